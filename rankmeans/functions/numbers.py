@@ -45,15 +45,22 @@ def parse_number_at(line: Column, position: int, dtype: str = "double") -> Colum
 def number_text(value: Column) -> Column:
     """The shortest decimal that reads back to the same double, such as ``0.5``, ``4.0`` or ``5.0E-4``."""
     plain = (value == 0) | ((F.abs(value) >= 1e-3) & (F.abs(value) < 1e7))
-    # Before Java 19, a cast prints some numbers outside the plain range with more digits than they need.
-    scientific = F.coalesce(*(_scientific_if_exact(value, digits) for digits in (15, 16, 17)))
-    unpadded = F.regexp_replace(scientific, r"(\.\d+?)0*E\+?(-?)0*(\d)", "$1E$2$3")
-    return F.coalesce(F.when(~plain, unpadded), value.cast("string"))
+    return F.coalesce(F.when(~plain, _shortest_scientific(value)), value.cast("string"))
 
 
-def _scientific_if_exact(value: Column, digits: int) -> Column:
-    text = F.format_string(f"%.{digits - 1}E", value)
-    return F.when(text.try_cast("double") == value, text)
+def _shortest_scientific(value: Column) -> Column:
+    """Before Java 19, a cast prints some of these with needless digits, so the lengths are tried in turn."""
+    # Java's formatter starts from those digits too. For whole numbers that fit a long, the true ones are at hand.
+    whole = F.when((F.abs(value) >= 2.0**53) & (F.abs(value) < 2.0**63), value.cast("bigint").cast("string"))
+    mantissa = F.regexp_replace(whole, r"^-?\d", "$0.").cast("decimal(19, 18)")
+    exponent = F.regexp_count(whole, F.lit(r"\d")) - 1
+
+    def if_exact(decimals: int) -> Column:
+        of_whole = F.concat(F.bround(mantissa, decimals), F.lit("E"), exponent)
+        text = F.coalesce(of_whole, F.format_string(f"%.{decimals}E", value))
+        return F.when(text.try_cast("double") == value, text)
+
+    return F.regexp_replace(F.coalesce(*map(if_exact, (14, 15, 16))), r"(\.\d+?)0*E\+?(-?)0*(\d)", "$1E$2$3")
 
 
 def _masked(text: Column) -> Column:

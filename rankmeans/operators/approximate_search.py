@@ -36,10 +36,10 @@ def assign_approximately(points: DataFrame, centroids: Centroids, max_excess: fl
 
         def visit(cell: np.ndarray, rows: np.ndarray) -> None:
             in_cell, gaps = nearest_slots(block[rows], coords[cell], Metric.EUCLIDEAN)
-            nearer = gaps < distances[rows]
+            nearer = (gaps < distances[rows]) | ((gaps == distances[rows]) & (cell[in_cell] > slots[rows]))
             slots[rows[nearer]], distances[rows[nearer]] = cell[in_cell[nearer]], gaps[nearer]
 
-        to_centres = np.array([np.linalg.norm(block - centre, axis=1) for centre in centres])
+        to_centres = _distance_matrix(centres, block)
         home = to_centres.argmin(axis=0)
         for no, cell in enumerate(cells):
             visit(cell, np.flatnonzero(home == no))
@@ -50,6 +50,14 @@ def assign_approximately(points: DataFrame, centroids: Centroids, max_excess: fl
     return assign_by_search(points, centroids, search)
 
 
+def _distance_matrix(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """All distances by one matrix product. Measuring from among the centres keeps it accurate far from the origin."""
+    origin = np.median(centres, axis=0)
+    centres, points = centres - origin, points - origin
+    squared = np.vecdot(centres, centres)[:, None] - 2 * centres @ points.T + np.vecdot(points, points)
+    return np.sqrt(squared.clip(min=0))
+
+
 def _divide(coords: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[float]]:
     """About as many cells as each one has centroids: their centres, the slots in them, and their radii."""
     generator = np.random.default_rng(0)

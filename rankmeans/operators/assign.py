@@ -39,17 +39,24 @@ def assign(points: DataFrame, centroids: Centroids, metric: Metric = Metric.EUCL
         coords = centroids.coords
         return assign_by_search(points, centroids, lambda block: nearest_slots(block, coords, metric))
 
-    point = [f"_x{dim}" for dim in range(centroids.width)]
-    gaps = {f"_gap{slot}": metric.sql(point, literals(row)) for slot, row in enumerate(centroids.coords)}
-    least = f"IF(features IS NULL, NULL, least({', '.join(gaps)}, double('inf')))"
+    measured, gaps = with_gaps(points, centroids.coords, metric)
     last_nearest = " ".join(reversed([f"WHEN {gap} THEN {id_}L" for gap, id_ in zip(gaps, centroids.ids)]))
-    return (
-        points.withColumns({name: F.expr(f"coalesce(features[{dim}], 0D)") for dim, name in enumerate(point)})
-        .withColumns({name: F.expr(gap) for name, gap in gaps.items()})
-        .withColumn("distance", F.expr(least))
-        .withColumn("centroid_id", F.expr(f"CASE distance {last_nearest} END"))
-        .drop(*point, *gaps)
-    )
+    return measured.withColumn("centroid_id", F.expr(f"CASE distance {last_nearest} END")).drop(*gaps)
+
+
+def with_gaps(points: DataFrame, coords: np.ndarray, metric: Metric) -> tuple[DataFrame, list[str]]:
+    """Adds a column for the distance to each of a few centroids, and the least ``distance``. Returns their names too."""
+    point = [f"_x{dim}" for dim in range(coords.shape[1])]
+    gaps = {f"_gap{slot}": F.expr(metric.sql(point, literals(row))) for slot, row in enumerate(coords)}
+    least = F.expr(f"IF(features IS NULL, NULL, least({', '.join(gaps)}, double('inf')))")
+    unpacked = points.withColumns({name: F.expr(f"coalesce(features[{dim}], 0D)") for dim, name in enumerate(point)})
+    return unpacked.withColumns(gaps).withColumn("distance", least).drop(*point), list(gaps)
+
+
+def members_of(points: DataFrame, centroids: Centroids) -> DataFrame:
+    """Like :func:`assign`, except that without centroids there are no rows."""
+    labelled = assign(points, centroids)
+    return labelled if centroids else labelled.limit(0)
 
 
 def assign_by_search(points: DataFrame, centroids: Centroids, search: Search) -> DataFrame:

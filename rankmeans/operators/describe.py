@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
 from rankmeans.frames import checkpoint, local_table
-from rankmeans.operators.assign import assign
+from rankmeans.operators.assign import assign, members_of
 from rankmeans.operators.selection import coordinate_medians, order_statistics
 
 
 def profile(points: DataFrame, centroids: Centroids) -> DataFrame:
     """For each ``centroid_id`` and ``dim``: size, mean, deviation, least, exact median, greatest and overall mean."""
-    labelled = assign(points, centroids).select("centroid_id", "features", centroids.slot_of("centroid_id").alias("slot"))
-    found = coordinate_medians(labelled, centroids.width, "slot", len(centroids)) if centroids else {}
+    labelled = members_of(points, centroids).withColumn("slot", centroids.slot_of("centroid_id"))
+    found = coordinate_medians(labelled, centroids.width, "slot", len(centroids))
     medians = local_table(
         points.sparkSession,
         ((centroids.ids[slot], *median) for slot, (_, values) in found.items() for median in enumerate(values)),

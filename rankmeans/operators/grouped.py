@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,8 +34,8 @@ GROUPS_PER_WAVE = 256
 class GroupFits(NamedTuple):
     clusters: DataFrame
     """The key, ``cluster_id``, ``centroid``, ``n_members``, and the members' ``min_member`` and ``max_member``."""
-    refused: DataFrame
-    """The groups that give no seed: the key, ``k``, ``n_points`` and a ``reason``."""
+    sizes: DataFrame
+    """The key, ``k`` and ``n_points`` of every group that has points, whether or not it could be fitted."""
 
 
 def fit_groups(
@@ -62,19 +62,28 @@ def fit_groups(
             F.sum(F.size("features")).alias("n_coordinates"),
         )
     )
-    reason = F.when(F.col("k") < seeding.least_k, "k_too_small").when(F.col("k") > F.col("n_points"), "too_few_points")
-    refused = groups.select(key, "k", "n_points", reason.alias("reason")).where(reason.isNotNull())
+    sizes, seedable = groups.select(key, "k", "n_points"), _why_refused(seeding).isNull()
 
     large = groups.where(F.col("n_coordinates") > max_coordinates_in_task)
-    n_large_by_width = dict(large.groupBy("width").agg(F.count_if(reason.isNull())).collect())
+    n_large_by_width = dict(large.groupBy("width").count().collect())
     if not n_large_by_width:
-        return GroupFits(_fit_in_tasks(points, key, seeding, rules), refused)
+        return GroupFits(_fit_in_tasks(points, key, seeding, rules), sizes)
 
-    small_points = lookup_join(points, large.select(key), [key], "left_anti")
-    n_waves = max(1, ceil(max(n_large_by_width.values()) / groups_per_wave))
-    waves = large.where(reason.isNull()).withColumn("wave", F.pmod(F.xxhash64(key), F.lit(n_waves)))
-    of_small = _fit_in_tasks(small_points, key, seeding, rules)
-    return GroupFits(of_small.unionByName(_fit_in_waves(points, waves, key, seeding, rules)), refused)
+    of_small = _fit_in_tasks(lookup_join(points, large.select(key), [key], "left_anti"), key, seeding, rules)
+    n_waves = ceil(max(n_large_by_width.values()) / groups_per_wave)
+    waves = large.where(seedable).withColumn("wave", F.pmod(F.xxhash64(key), F.lit(n_waves)))
+    return GroupFits(of_small.unionByName(_fit_in_waves(points, waves, key, seeding, rules)), sizes)
+
+
+def refused_groups(sizes: DataFrame, expected: DataFrame, key: str, seeding: SeedRule) -> DataFrame:
+    """The groups that gave no seed, with a ``reason``. ``expected`` has keys and their ``k``, with points or not."""
+    every = sizes.unionByName(expected.withColumn("n_points", F.lit(0))).groupBy(key, "k")
+    judged = every.agg(F.sum("n_points").alias("n_points")).withColumn("reason", _why_refused(seeding))
+    return judged.where(F.col("reason").isNotNull())
+
+
+def _why_refused(seeding: SeedRule) -> Column:
+    return F.when(F.col("k") < seeding.least_k, "k_too_small").when(F.col("k") > F.col("n_points"), "too_few_points")
 
 
 def _fit_in_tasks(points: DataFrame, key: str, seeding: SeedRule, rules: Rules) -> DataFrame:

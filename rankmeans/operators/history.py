@@ -19,14 +19,14 @@ REVIEW_ORDER = ("reviewed_at", "review_id")
 
 
 def label_changes(reviews: DataFrame, features: Sequence[str], centroids: Centroids) -> DataFrame:
-    """What each dated review says about its employee: ``features``, ``centroid_id`` and ``distance``.
+    """Adds what each dated review says about its employee: ``features``, ``centroid_id`` and ``distance``.
 
     For an erasure they are null. Its row has to be kept, so that an older review that comes later cannot undo it.
     Reviews that neither erase nor have all the features say nothing.
     """
     telling = reviews.where(F.col("reviewed_at").isNotNull() & (F.col("erased") | is_complete(features)))
     points = with_features(telling, features).withColumn("features", F.when(~F.col("erased"), F.col("features")))
-    return assign(points, centroids).select("employee_id", *REVIEW_ORDER, "features", "centroid_id", "distance")
+    return assign(points, centroids)
 
 
 def transitions(labelled: DataFrame, subject: str, order: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from rankmeans.centroids import Centroids
 from rankmeans.frames import by_dimension, checkpoint, local_table
 from rankmeans.functions.distances import Metric
 from rankmeans.operators.assign import assign
+from rankmeans.operators.frontier import ShrinkingScan
 from rankmeans.operators.lloyd import Fit, Rules
 from rankmeans.operators.points import points_from_columns, value_counts, with_features
 from rankmeans.operators.seeding import SeedRequest, SeedRule, rank_seeds
@@ -24,11 +25,15 @@ TO_FIXPOINT = Rules()
 KEEPING_IDS = Rules(keep_ids=True)
 
 
-def passes(training: TrainingSet, fit: Fit, rules: Rules = TO_FIXPOINT) -> Iterator[Fit]:
+def passes(
+    training: TrainingSet, fit: Fit, rules: Rules = TO_FIXPOINT, parts: Collection[int] | None = None
+) -> Iterator[Fit]:
     """Carries a fit on, yielding its state after each pass."""
-    while not fit.finished:
-        (fit,) = _advance(training, [fit], rules)
-        yield fit
+    with ShrinkingScan(training, rules.metric, parts) as scan:
+        while not fit.finished:
+            fit = fit.after(scan.tally(fit.centroids.coords), rules)
+            log.debug("pass %d: %d clusters at a cost of %g", fit.passes, len(fit.centroids), fit.cost)
+            yield fit
 
 
 def refine(training: TrainingSet, start: Centroids, rules: Rules = TO_FIXPOINT) -> Fit:
@@ -40,12 +45,17 @@ def refine_together(
     training: TrainingSet,
     starts: Sequence[Centroids],
     rules: Rules = TO_FIXPOINT,
-    parts: Sequence[Iterable[int]] | None = None,
+    parts: Sequence[Collection[int]] | None = None,
 ) -> list[Fit]:
     """Runs several fits side by side, in as many scans as the slowest one needs. Each may cover only some parts."""
     fits = [Fit.start(start) for start in starts]
-    while not all(fit.finished for fit in fits):
-        fits = _advance(training, fits, rules, parts)
+    parts = [training.sizes.keys()] * len(fits) if parts is None else parts
+    while len(running := [no for no, fit in enumerate(fits) if not fit.finished]) > 1:
+        coords = [fits[no].centroids.coords for no in running]
+        for no, tally in zip(running, training.tally(coords, rules.metric, [parts[no] for no in running])):
+            fits[no] = fits[no].after(tally, rules)
+    for no in running:
+        *_, fits[no] = passes(training, fits[no], rules, parts[no])
     return fits
 
 
@@ -128,12 +138,11 @@ class Model:
         absent = [name for name in self.features if name not in rows.columns]
         if absent:
             raise ValueError(f"the input lacks these features of the model: {', '.join(absent)}")
-        # The row travels as one struct, so that none of its columns can clash with a working column.
-        packed = rows.select(F.struct("*").alias("row"))
-        points = with_features(packed, [f"row.`{name}`" for name in self.features])
-        labelled = assign(points, self.centroids, self.metric)
-        kept = [F.col("row")[name].alias(name) for name in rows.columns if name not in ("cluster_id", "distance")]
-        return labelled.select(*kept, F.col("centroid_id").cast("int").alias("cluster_id"), "distance")
+        working = ("features", "centroid_id")
+        aside = {name: f"_own_{name}" for name in working}
+        points = with_features(rows.withColumnsRenamed(aside), [aside.get(name, name) for name in self.features])
+        labelled = assign(points, self.centroids, self.metric).withColumn("cluster_id", F.expr("int(centroid_id)"))
+        return labelled.drop(*working).withColumnsRenamed({own: name for name, own in aside.items()})
 
 
 def fit_column(
@@ -154,14 +163,3 @@ def fit_columns(
     """Clusters the rows in which all the given columns are finite. The columns are not scaled."""
     fit = fit_points(points_from_columns(rows, columns), len(columns), k, seeding, rules)
     return Model(tuple(columns), fit.centroids, rules.metric), fit
-
-
-def _advance(
-    training: TrainingSet, fits: Sequence[Fit], rules: Rules, parts: Sequence[Iterable[int]] | None = None
-) -> list[Fit]:
-    running = [no for no, fit in enumerate(fits) if not fit.finished]
-    covered = None if parts is None else [parts[no] for no in running]
-    tallies = training.tally([fits[no].centroids.coords for no in running], rules.metric, covered)
-    moved = {no: fits[no].after(tally, rules) for no, tally in zip(running, tallies)}
-    log.debug("made pass %d for %d of %d fits", fits[running[0]].passes + 1, len(running), len(fits))
-    return [moved.get(no, fit) for no, fit in enumerate(fits)]

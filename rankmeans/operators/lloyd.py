@@ -39,6 +39,18 @@ class Tally(NamedTuple):
     def plus(self, other: Tally) -> Tally:
         return Tally(*(mine + theirs for mine, theirs in zip(self, other)))
 
+    def minus(self, some: Tally) -> Tally:
+        """The totals without those of some of the same points."""
+        rest = Tally(*(mine - theirs for mine, theirs in zip(self, some)))
+        for totals in (rest.weights, rest.sums, rest.sse):
+            totals[rest.sizes == 0] = 0
+        return rest
+
+    def remeasured(self, old: np.ndarray, new: np.ndarray) -> Tally:
+        """The same clusters, with ``sse`` measured from the centroids ``new`` instead of ``old``."""
+        step, pull = new - old, self.sums - self.weights[:, None] * old
+        return self._replace(sse=self.sse + self.weights * np.vecdot(step, step) - 2 * np.vecdot(step, pull))
+
     def only(self, slots: np.ndarray) -> Tally:
         return Tally(*(totals[slots] for totals in self))
 
@@ -143,7 +155,10 @@ class Fit:
         if rules.min_gain is not None and self.passes and tally.sse.sum() >= (1 - rules.min_gain) * self.cost:
             return replace(self, converged=True, finished=True)
 
-        means = rules.metric.narrowed(tally.means())
+        # Spark adds doubles in no fixed order, so the same members can give means that differ in the last bit. The
+        # signature sees through that. One that returns after several passes shows a cycle, which would never end.
+        signature = tally.signature()
+        means = joined.coords if signature in self.signatures[-1:] else rules.metric.narrowed(tally.means())
         if not np.isfinite(means).all():
             raise OverflowError("the points of a cluster add up to more than a double can hold")
         if rules.keep_ids:
@@ -151,10 +166,7 @@ class Fit:
         else:
             centroids, sizes, weights = _merged(means, tally)
 
-        # Spark adds doubles in no fixed order, so the same members can give means that differ in the last bit. The
-        # signature sees through that. One that returns after several passes shows a cycle, which would never end.
-        signature = tally.signature()
-        converged = centroids == self.centroids or signature in self.signatures[-1:]
+        converged = centroids == self.centroids
         if rules.min_shift is not None:
             converged |= bool((rules.metric.between(means, joined.coords) <= rules.min_shift).all())
         passes = self.passes + 1

@@ -85,7 +85,8 @@ def _step(points: DataFrame, mixture: Mixture, min_variance: float) -> tuple[flo
     )
     rows = (
         mixture.with_memberships(points)
-        .select("features", "log_likelihood", F.posexplode("memberships").alias("component", "share"))
+        # For an inner explode, Spark would add a filter on the array's size, and compute it all again there.
+        .select("features", "log_likelihood", F.posexplode_outer("memberships").alias("component", "share"))
         .withColumn("mean", F.expr(f"element_at({matrix_sql(mixture.means)}, component + 1)"))
         .groupBy("component")
         .agg(*map(F.expr, totals))

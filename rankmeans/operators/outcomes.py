@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
 from rankmeans.frames import cached, checkpoint, local_table
-from rankmeans.operators.assign import assign
+from rankmeans.operators.assign import assign, members_of
 from rankmeans.operators.kmeans import refine_points
 from rankmeans.operators.lloyd import Rules
 from rankmeans.operators.points import group_means
@@ -28,8 +28,8 @@ def predict_by_nearest_mean(points: DataFrame, width: int, outcome: str) -> Data
     scaler = Scaler.fit(known, width)
     means = group_means(scaler.apply(known), [outcome], width).collect()
     centroids = Centroids.of([row[outcome] for row in means], np.reshape([row.centroid for row in means], (-1, width)))
-    predicted = assign(scaler.apply(unknown), centroids).withColumn("predicted", F.col("centroid_id").cast("boolean"))
-    return predicted.where(F.lit(bool(centroids))).drop("centroid_id")
+    labelled = members_of(scaler.apply(unknown), centroids)
+    return labelled.withColumn("predicted", F.col("centroid_id").cast("boolean")).drop("centroid_id")
 
 
 class RiskScores(NamedTuple):

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from datetime import date
 from itertools import islice
 
 from pyspark.sql import DataFrame
 
 from rankmeans.centroids import Centroids
+from rankmeans.functions.dates import period_start
 from rankmeans.operators.kmeans import cluster_table, passes, refine_points
 from rankmeans.operators.lloyd import Fit
 from rankmeans.operators.seeding import SeedRequest, SeedRule, rank_seeds
 from rankmeans.operators.training import TrainingSet
 from rankmeans.sources import storage
 from rankmeans.sources.models import read_fit, write_fit
+from rankmeans.sources.periods import split_by_period
 from rankmeans.sources.versions import Versions
 
 
@@ -50,23 +52,23 @@ def fit_resumably(
 
 
 def refit_periods(
-    points_by_period: Mapping[date, DataFrame], start: Centroids, models: Versions
+    points: DataFrame, instant: str, period: str, start: Centroids, models: Versions
 ) -> Iterator[tuple[date, Centroids, Fit]]:
-    """Fits each period from the centroids of the one before, yielding its first day, its start and its fit.
+    """Fits each UTC month or quarter from the centroids of the one before. Yields its first day, start and fit.
 
     Centroids keep their ids. Each fit is saved as the version named for that day, such as 20250401. Saved periods are
     read back and never changed, and fitting carries on after the last of them.
     """
-    parameters = {"start": start.to_json()}
-    saved = [date.fromisoformat(f"{number:08d}") for number in models.numbers()]
-    to_do = sorted(day for day in points_by_period if not saved or day > saved[-1])
-    for day in [*saved, *to_do]:
-        number = int(f"{day:%Y%m%d}")
-        if day in saved:
-            fit = read_fit(models.spark, models.folder(number), parameters)
-        else:
-            fit = refine_points(points_by_period[day], start)
-            with models.publish(number) as version:
-                write_fit(models.spark, fit, parameters, version)
+    parameters = {"period": period, "start": start.to_json()}
+    pending = points
+    for number in models.numbers():
+        day, fit = date.fromisoformat(f"{number:08d}"), read_fit(models.spark, models.folder(number), parameters)
+        yield day, start, fit
+        start, pending = fit.centroids, points.where(period_start(instant, period) > day)
+
+    for day, own_points in split_by_period(pending.select(instant, "features"), instant, period).items():
+        fit = refine_points(own_points, start)
+        with models.publish(int(f"{day:%Y%m%d}")) as version:
+            write_fit(models.spark, fit, parameters, version)
         yield day, start, fit
         start = fit.centroids

@@ -21,11 +21,11 @@ from rankmeans.frames import local_table
 # One scan returns about this many bands at most, which are shared out among the ranges that it cuts.
 BAND_BUDGET = 1 << 20
 _MIN_BANDS_PER_RANGE = 8
-_MAX_BANDS_PER_RANGE = 1 << 15
+_MAX_BANDS_PER_RANGE = 1 << 16
 
-# The first scan knows nothing about the values, so it spaces its bands evenly over the magnitudes 2^-24 to 2^40.
-_LOWEST_EXPONENT = -24
-_HIGHEST_EXPONENT = 40
+# The first scan knows nothing about the values. It spaces its bands evenly in the 16th root of their magnitude, which
+# serves as well as a logarithm and costs much less. All magnitudes beyond this one share a band.
+_GREATEST_MAGNITUDE = 2.0**48
 
 
 @dataclass(frozen=True)
@@ -38,9 +38,9 @@ class Bands:
     @classmethod
     def by_magnitude(cls, values: DataFrame, n_series: int, budget: int = BAND_BUDGET) -> Bands:
         """The first cut of ``(series, value, copies)`` rows. A band's parent is its series."""
-        steps = _bands_per_range(budget, n_series) / 2 / (_HIGHEST_EXPONENT - _LOWEST_EXPONENT)
-        exponent = f"least(greatest(log2(abs(value)), {_LOWEST_EXPONENT}), {_HIGHEST_EXPONENT})"
-        band = f"int(sign(value)) * (1 + int(({exponent} - {_LOWEST_EXPONENT}) * {steps}D))"
+        steps = _bands_per_range(budget, n_series) / 2 / _GREATEST_MAGNITUDE ** (1 / 16)
+        root = f"sqrt(sqrt(sqrt(sqrt(least(abs(value), {_GREATEST_MAGNITUDE}D)))))"
+        band = f"int(sign(value) * {root} * {steps}D)"
         return cls(values.selectExpr("int(series) AS parent", f"{band} AS band", "value", "copies"), budget)
 
     def count(self) -> pd.DataFrame:
@@ -107,8 +107,8 @@ def order_statistics(
 
 def coordinate_series(points: DataFrame, width: int, part: str = "0", copies: str = "1L") -> DataFrame:
     """Points as input for :func:`order_statistics`. Dimension ``dim`` of a part is series ``part * width + dim``."""
-    coordinates = points.selectExpr(f"{part} AS part", f"{copies} AS copies", "posexplode(features) AS (dim, value)")
-    return coordinates.selectExpr(f"part * {width} + dim AS series", "value", "copies")
+    coordinates = points.selectExpr(f"{part} AS part", f"{copies} AS copies", "posexplode_outer(features)")
+    return coordinates.selectExpr(f"part * {width} + pos AS series", "col AS value", "copies")
 
 
 class Median(NamedTuple):

@@ -15,7 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rankmeans.frames import cached
@@ -25,9 +25,7 @@ from rankmeans.operators.lloyd import MARK_BITS, Block, Tally
 from rankmeans.operators.points import per_dimension
 
 # Below this many coordinates, starting a task costs more than running it.
-_COORDINATES_PER_TASK = 400_000
-# Inputs of up to so many such tasks per core are repartitioned to suit the cores. Larger ones stay where they are.
-_SMALL_INPUT_TASKS_PER_CORE = 16
+COORDINATES_PER_TASK = 400_000
 _COORDINATES_PER_BLOCK = 1 << 16
 # Up to this many numbers, the tasks' totals are collected as they are. Beyond it they are added up in a shuffle first.
 MAX_COLLECTED_TOTALS = 250_000
@@ -67,9 +65,10 @@ class TrainingSet(AbstractContextManager):
         )
         with ExitStack() as caches:
             rows = caches.enter_context(cached(rows))
-            counts = rows.groupBy("part").agg(F.expr("sum(copies) AS n"), F.expr("count(*) AS n_rows")).collect()
+            counts = _count_parts(rows)
             self.sizes: dict[int, int] = {row.part: row.n for row in counts}
-            self._rows = _suit_to_cores(rows, sum(row.n_rows for row in counts) * width, caches)
+            self.n_coordinates = sum(row.n_rows for row in counts) * width
+            self._rows = _suit_to_cores(rows, self.n_coordinates, counts, caches)
             self._caches = caches.pop_all()
 
     def __exit__(self, *exception: object) -> None:
@@ -170,13 +169,25 @@ class TrainingSet(AbstractContextManager):
         return self._caches.enter_context(cached(blocks)), self._rows.rdd.getNumPartitions()
 
 
-def _suit_to_cores(rows: DataFrame, n_coordinates: int, caches: ExitStack) -> DataFrame:
-    """Gives a small input as many tasks as are worth starting, since every pass pays for them again."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, ceil(n_coordinates / _COORDINATES_PER_TASK))
-    if tasks > cores * _SMALL_INPUT_TASKS_PER_CORE:
-        return rows
-    return caches.enter_context(cached(rows.repartition(cores))) if tasks > 1 else rows.coalesce(tasks)
+def _count_parts(rows: DataFrame) -> list[Row]:
+    """Each part's points and rows, the last partition it has rows in, and how many it has rows in, counting up to 64."""
+    totals = (
+        "sum(copies) AS n",
+        "count(*) AS n_rows",
+        "max(partition) AS last_partition",
+        "bit_count(bit_or(shiftleft(1L, partition))) AS n_filled",
+    )
+    placed = rows.selectExpr("part", "copies", "spark_partition_id() AS partition")
+    return placed.groupBy("part").agg(*map(F.expr, totals)).collect()
+
+
+def _suit_to_cores(rows: DataFrame, n_coordinates: int, counts: list[Row], caches: ExitStack) -> DataFrame:
+    """Splits partitions that leave most cores idle, and joins tiny ones, since every pass pays for them again."""
+    tasks = max(1, ceil(n_coordinates / COORDINATES_PER_TASK))
+    at_once = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    if 2 * max((row.n_filled for row in counts), default=1) <= min(at_once, 64):
+        return caches.enter_context(cached(rows.repartition(at_once)))
+    return rows.coalesce(tasks) if tasks <= max((row.last_partition + 1 for row in counts), default=1) else rows
 
 
 def _packed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankmeans.frames import by_dimension, checkpoint
 from rankmeans.functions.distances import Metric
-from rankmeans.operators.grouped import GroupFits, fit_groups
+from rankmeans.operators.grouped import GroupFits, fit_groups, refused_groups
 from rankmeans.operators.lloyd import Rules
 from rankmeans.operators.points import group_means, value_counts
 from rankmeans.operators.seeding import SeedRule
@@ -28,9 +28,10 @@ def scalar_kmeans_each_field(spark: SparkSession, data_dir: str) -> DataFrame:
 def scalar_kmeans_per_employer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finds each employer the number of rating tiers it asks for. Those that cannot have it are listed in ``out_dir``."""
     ratings = values_at(read_table(spark, data_dir, "export_lines"), RATING_FIELD, "float")
-    wishes = read_table(spark, data_dir, "employers").select("employer_id", "wanted_k")
+    wishes = read_table(spark, data_dir, "employers").select("employer_id", F.col("wanted_k").alias("k"))
     values = lookup_join(value_counts(ratings, "value", ["employer_id"]), wishes, ["employer_id"], "left")
-    clusters, refused = _tiers_per_group(values.withColumn("k", F.coalesce("wanted_k", F.lit(DEFAULT_K))), "employer_id")
+    clusters, sizes = _tiers_per_group(values.fillna({"k": DEFAULT_K}), "employer_id")
+    refused = refused_groups(sizes, wishes.fillna({"k": DEFAULT_K}), "employer_id", SeedRule.FROM_TOP)
     refused.write.parquet(out_dir or fresh_folder(spark, "refused-employers"))
     return clusters
 
@@ -39,11 +40,9 @@ def vector_kmeans_per_file(spark: SparkSession, data_dir: str, out_dir: str | No
     """Clusters every export by itself, at its own width. Files with too few usable lines are listed in ``out_dir``."""
     points = points_per_file(export_lines(spark, data_dir, "file_name", "line_id"), "file_name")
     counted = points.withColumns({"k": F.lit(DEFAULT_K), "copies": F.lit(1)})
-    clusters, refused = fit_groups(counted, "file_name", "line_id", SeedRule.FROM_BOTTOM)
-
-    unusable = read_table(spark, data_dir, "export_lines").select("file_name").distinct()
-    unusable = unusable.join(points.select("file_name").distinct(), "file_name", "left_anti")
-    too_small = refused.union(unusable.selectExpr("file_name", str(DEFAULT_K), "0L", "'too_few_points'"))
+    clusters, sizes = fit_groups(counted, "file_name", "line_id", SeedRule.FROM_BOTTOM)
+    files = read_table(spark, data_dir, "export_lines").select("file_name", F.lit(DEFAULT_K).alias("k"))
+    too_small = refused_groups(sizes, files, "file_name", SeedRule.FROM_BOTTOM)
     too_small.write.parquet(out_dir or fresh_folder(spark, "small-files"))
     named = by_dimension(clusters, "centroid").withColumnRenamed("min_member", "first_line_id")
     return named.select("file_name", "first_line_id", "dim", "centroid", "n_members")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankmeans.operators.assign import assign
+from rankmeans.operators.assign import members_of
 from rankmeans.operators.kmeans import fit_column, fit_points
 from rankmeans.operators.quality import cluster_costs, compare_ks, separation, silhouettes, stability, with_share
 from rankmeans.sources.tables import N_MEASURES, centroid_set, staff_points
@@ -46,7 +46,7 @@ def scalar_vector_agreement(spark: SparkSession, data_dir: str, k: int = 3) -> D
     """Cross-tabulates the clusters by rating alone with those by all measures, to show how much the rating explains."""
     points = staff_points(spark, data_dir)
     by_rating, _ = fit_column(points, "rating", k)
-    by_all = assign(points, fit_points(points, N_MEASURES, k).centroids)
+    by_all = members_of(points, fit_points(points, N_MEASURES, k).centroids)
     both = by_rating.label(by_all.selectExpr("rating", "int(centroid_id) AS vector_cluster"))
-    pairs = both.groupBy(F.col("cluster_id").alias("scalar_cluster"), "vector_cluster").agg(F.count("*").alias("n_members"))
-    return with_share(pairs, "n_members", "scalar_cluster").where(F.lit(bool(by_rating.centroids)))
+    pairs = both.groupBy(F.col("cluster_id").alias("scalar_cluster"), "vector_cluster")
+    return with_share(pairs.agg(F.count("*").alias("n_members")), "n_members", "scalar_cluster")

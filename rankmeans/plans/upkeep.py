@@ -45,8 +45,8 @@ def fit_save_score(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def score_reviews(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Labels the usable reviews with a saved model. One that has no centroids labels none."""
     model = load_model(spark, model_dir)
-    labelled = model.label(review_points(spark, data_dir)).where(F.lit(bool(model.centroids)))
-    return labelled.select("review_id", "cluster_id", "distance")
+    labelled = model.label(review_points(spark, data_dir)).select("review_id", "cluster_id", "distance")
+    return labelled if model.centroids else labelled.limit(0)
 
 
 def upsert_cluster_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,8 +62,9 @@ def upsert_cluster_labels(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     if not labels.versions.numbers():
         labels.merge(first)
-    for batch in split_by_period(read_table(spark, data_dir, "reviews"), "entered_at", "month").values():
-        labels.merge(label_changes(batch, MEASURES, personas).drop("features"))
+    changes = label_changes(read_table(spark, data_dir, "reviews"), MEASURES, personas)
+    for batch in split_by_period(changes.select("entered_at", *first.columns), "entered_at", "month").values():
+        labels.merge(batch.drop("entered_at"))
     present = labels.read(first.schema).where(F.col("centroid_id").isNotNull())
     return present.select("employee_id", "centroid_id", "distance", "review_id")
 
@@ -83,12 +84,12 @@ def relabel_for_new_centroids(spark: SparkSession, data_dir: str, out_dir: str |
 
 def quarterly_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refits the personas on each quarter's reviews, from where the last quarter left them, and saves every version."""
-    points = review_points(spark, data_dir, "entered_at").select("entered_at", "features")
+    points = review_points(spark, data_dir, "entered_at")
     personas = centroid_set(spark, data_dir, "personas")
     models = Versions(spark, out_dir or fresh_folder(spark, "quarterly-models"))
     quarters = (
         movement_table(spark, start, fit).select(F.lit(day), "*")
-        for day, start, fit in refit_periods(split_by_period(points, "entered_at", "quarter"), personas, models)
+        for day, start, fit in refit_periods(points, "entered_at", "quarter", personas, models)
     )
     schema = "quarter_start date, centroid_id bigint, dim int, start_value double, centroid double, n_members bigint"
     return reduce(DataFrame.union, quarters, local_table(spark, [], schema))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
 from rankmeans.frames import by_dimension, cached, local_table
-from rankmeans.operators.assign import assign
+from rankmeans.operators.assign import members_of
 from rankmeans.operators.kmeans import cluster_table, fit_points, refine_points
 from rankmeans.operators.lloyd import Rules
 from rankmeans.operators.points import points_from_array
@@ -46,7 +46,7 @@ def reduced_kmeans(spark: SparkSession, data_dir: str, n_axes: int = 4, k: int =
     """Clusters skill vectors on their main axes of variation, which makes passes cheaper and leaves noise out."""
     points = skill_points(spark, data_dir)
     reduced = Projection.fit(points, N_SKILLS, n_axes).apply(points)
-    labelled = assign(reduced, fit_points(reduced, n_axes, k).centroids)
+    labelled = members_of(reduced, fit_points(reduced, n_axes, k).centroids)
     return labelled.selectExpr("employee_id", "int(centroid_id) AS cluster_id", "distance")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rankmeans.frames import local_table
 from rankmeans.sources import storage
 
 
@@ -54,11 +55,11 @@ class Versions:
 
     def read(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """Parquet folders of these versions. If there are none yet, a given schema makes it an empty table."""
-        if schema is not None:
-            return self.spark.read.schema(schema).parquet(*paths)
-        if not paths:
+        if paths:
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        if schema is None:
             raise FileNotFoundError(f"{self.root} holds no complete version")
-        return self.spark.read.parquet(*paths)
+        return local_table(self.spark, [], schema)
 
 
 @dataclass(frozen=True)

@@ -31,8 +31,7 @@ def track_means(reviews: DataFrame, features: Sequence[str], centroids: Centroid
     latest = LatestRows(output, "employee_id", REVIEW_ORDER)
     magnitude = F.expr("int(log2(greatest(abs(total), 1)) / 12)")
 
-    def handle(batch: DataFrame, version: str) -> None:
-        changes = label_changes(batch, features, centroids).drop("distance")
+    def handle(changes: DataFrame, version: str) -> None:
         before = latest.read(changes.schema, keys=changes)
         after = latest.winners(before.unionByName(changes))
         signed = after.withColumn("n_members", F.expr("1L")).unionByName(before.withColumn("n_members", F.expr("-1L")))
@@ -42,7 +41,8 @@ def track_means(reviews: DataFrame, features: Sequence[str], centroids: Centroid
         totals.where("n_members > 0").write.parquet(f"{version}/totals")
         latest.write(changes, version)
 
-    run_batches(reviews, folder, handle)
+    labelled = label_changes(reviews, features, centroids)
+    run_batches(labelled.select("employee_id", *REVIEW_ORDER, "centroid_id", "features"), folder, handle)
 
 
 def current_means(totals: DataFrame) -> DataFrame:
@@ -61,9 +61,7 @@ def track_moves(reviews: DataFrame, features: Sequence[str], centroids: Centroid
     arrival = ["entered_at", "review_id"]
     accepted = LatestRows(stream_output(reviews.sparkSession, folder), "employee_id", ["reviewed_at", *arrival])
 
-    def handle(batch: DataFrame, version: str) -> None:
-        labelled = assign(points_from_columns(batch, features), centroids)
-        fresh = labelled.select("employee_id", *accepted.order, "centroid_id")
+    def handle(fresh: DataFrame, version: str) -> None:
         known = accepted.read(fresh.schema, keys=fresh)
         together = known.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
         steps = together.distinct().withColumn("this", F.struct(*accepted.order, "centroid_id"))
@@ -74,4 +72,5 @@ def track_moves(reviews: DataFrame, features: Sequence[str], centroids: Centroid
         named.write.parquet(f"{version}/moves")
         accepted.write(fresh, version)
 
-    run_batches(reviews.where("NOT erased AND reviewed_at IS NOT NULL"), folder, handle)
+    points = points_from_columns(reviews.where("NOT erased AND reviewed_at IS NOT NULL"), features)
+    run_batches(assign(points, centroids).select("employee_id", *accepted.order, "centroid_id"), folder, handle)
