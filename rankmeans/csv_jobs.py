@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import checkpoint
+from rankmeans.frames import cached, checkpoint
 from rankmeans.functions.cluster_text import FLOAT32_LINES, VECTOR_LINES, LineFormat
 from rankmeans.functions.distances import Metric
 from rankmeans.operators.assign import assign
@@ -34,7 +34,7 @@ class CsvClusters(NamedTuple):
 def cluster_csv(
     spark: SparkSession, path: str, out_dir: str, column: int = 1, k: int = 3, strict: bool = False
 ) -> CsvClusters:
-    """Clusters one column into ``out_dir/scalar``, then all columns into ``out_dir/vector``. Both appear, or neither."""
+    """Clusters one column into ``out_dir/scalar``, then all into ``out_dir/vector``. Both appear, or neither."""
     VECTOR_SEEDING.check(k)
     with storage.publishing(spark, out_dir) as draft:
         scalar = cluster_csv_column(spark, path, f"{draft}/scalar", column, k, strict)
@@ -50,14 +50,14 @@ def cluster_csv_column(
     without that number is an error, and so is having fewer than ``k`` lines.
     """
     SCALAR_SEEDING.check(k)
-    judged = delimited.with_value(delimited.read_lines(spark, path), column, "float")
-    with storage.publishing(spark, out_dir) as draft, delimited.cached_compactly(judged) as judged:
-        delimited.set_aside(judged, f"{draft}/rejected", strict)
-        values = checkpoint(value_counts(judged, "value"))
+    lines = delimited.with_value(delimited.read_lines(spark, path), column, "float")
+    with storage.publishing(spark, out_dir) as draft, cached(delimited.without_good_text(lines, "value")) as checked:
+        delimited.set_aside(checked, f"{draft}/rejected", strict)
+        values = checkpoint(value_counts(checked, "value"))
         fit = fit_points(values, 1, k, SCALAR_SEEDING, Rules(Metric.FLOAT32), copies="copies")
         if strict and not fit.centroids:
             raise ValueError(f"{path} has fewer than {k} lines")
-        points = points_from_columns(judged, ["value"]).withColumn("member", F.col("features"))
+        points = points_from_columns(checked, ["value"]).withColumn("member", F.col("features"))
         _save(points, fit, Metric.FLOAT32, FLOAT32_LINES, f"{draft}/clusters")
     floats = {name: F.col(name).cast("float") for name in ("centroid", "min_member", "max_member")}
     return describe_tiers(values, fit.centroids, Metric.FLOAT32).withColumns(floats)
@@ -71,12 +71,12 @@ def cluster_csv_rows(spark: SparkSession, path: str, out_dir: str, k: int = 3, s
     is having fewer than ``k`` lines.
     """
     VECTOR_SEEDING.check(k)
-    parsed = delimited.with_numbers(delimited.read_lines(spark, path))
-    with storage.publishing(spark, out_dir) as draft, delimited.cached_compactly(parsed) as parsed:
-        width = delimited.first_width(parsed) or 1
-        judged = delimited.cut_to_width(parsed, F.lit(width))
-        delimited.set_aside(judged, f"{draft}/rejected", strict)
-        points = delimited.good_lines(judged)
+    storage.require_absent(spark, out_dir)
+    width = delimited.infer_width(spark, path) or 1
+    lines = delimited.cut_to_width(delimited.with_numbers(delimited.read_lines(spark, path)), F.lit(width))
+    with storage.publishing(spark, out_dir) as draft, cached(delimited.without_good_text(lines, "numbers")) as checked:
+        delimited.set_aside(checked, f"{draft}/rejected", strict)
+        points = delimited.good_lines(checked).withColumn("features", F.slice("numbers", 1, width))
         fit = fit_points(points, width, k, VECTOR_SEEDING)
         if strict and not fit.centroids:
             raise ValueError(f"{path} has fewer than {k} lines")

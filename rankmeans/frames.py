@@ -50,9 +50,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Gives every core a share of an input that has too few splits. Large inputs are returned as they are."""
+    """Shares out an input whose splits would leave most cores idle. Large inputs are returned as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

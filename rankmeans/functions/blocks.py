@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,14 +20,18 @@ def as_matrix(features: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def slices(n_points: int, n_centroids: int) -> Iterator[slice]:
+    """Cuts the points into pieces that can each be compared with all the centroids at once."""
+    step = max(1, _PAIRS_PER_SLICE // n_centroids)
+    return (slice(start, start + step) for start in range(0, n_points, step))
+
+
 def nearest_slots(points: np.ndarray, coords: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the row of ``coords`` that is nearest, the last one on a tie, and the distance to it."""
     screen = metric is Metric.EUCLIDEAN and not can_unroll(*coords.shape)
-    step = max(1, _PAIRS_PER_SLICE // len(coords))
     slots = np.empty(len(points), dtype=np.intp)
-    for start in range(0, len(points), step):
-        some = points[start : start + step]
-        slots[start : start + step] = _screen(some, coords) if screen else _scan(some, coords, metric)
+    for some in slices(len(points), len(coords)):
+        slots[some] = _screen(points[some], coords) if screen else _scan(points[some], coords, metric)
     return slots, metric.between(points, coords[slots])
 
 

@@ -55,7 +55,7 @@ VECTOR_LINES = LineFormat(tuple_text, TUPLE_CLOSE)
 
 
 def is_tuple_list(line: Column) -> Column:
-    """Whether a line has the punctuation of the vector format. Its numbers are for :func:`parse_tuples` to judge."""
+    """Whether a line has the punctuation of the vector format. Its numbers are for :func:`parse_tuples` to check."""
     enclosed = line.startswith(TUPLE_OPEN) & line.endswith(TUPLE_CLOSE)
     return enclosed & ~line.contains(" ") & ~line.contains(SEPARATOR + TUPLE_CLOSE)
 

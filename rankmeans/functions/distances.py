@@ -12,9 +12,11 @@ from collections.abc import Iterable, Sequence
 from enum import Enum
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankmeans.frames import with_column_once
+
 # Written-out distances compile to straight-line code. Beyond these sizes the generated methods grow too long for the
 # JVM to optimise, and a matrix product is faster anyway.
 MAX_UNROLLED_WIDTH = 16
@@ -67,37 +69,50 @@ def elements(array: str, width: int) -> list[str]:
     return [f"{array}[{dim}]" for dim in range(width)]
 
 
-def distance_sql(left: str, right: str, width: int, metric: Metric = Metric.EUCLIDEAN) -> str:
-    """The distance between two array expressions of the given width."""
+def distance_sql(left: str, right: str, width: int) -> str:
+    """The Euclidean distance between two array expressions of the given width."""
     if width <= MAX_UNROLLED_WIDTH:
-        return metric.sql(elements(left, width), elements(right, width))
-    term = "pow(a - b, 2)" if metric is Metric.EUCLIDEAN else "abs(a - b)"
-    total = f"aggregate(zip_with({left}, {right}, (a, b) -> {term}), 0D, (total, term) -> total + term)"
-    return f"sqrt({total})" if metric is Metric.EUCLIDEAN else total
+        return Metric.EUCLIDEAN.sql(elements(left, width), elements(right, width))
+    return f"sqrt(aggregate(zip_with({left}, {right}, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap))"
 
 
-def distance(left: str, right: str, width: int, metric: Metric = Metric.EUCLIDEAN) -> Column:
-    """The distance between two array columns of the same row."""
-    return F.expr(distance_sql(left, right, width, metric))
+def distance(left: str, right: str, width: int) -> Column:
+    """The Euclidean distance between two array columns of the same row."""
+    return F.expr(distance_sql(left, right, width))
 
 
-def distances_to(coords: np.ndarray, metric: Metric = Metric.EUCLIDEAN) -> Column:
-    """An array with the distance from ``features`` to each row of ``coords``."""
-    n_centroids, width = coords.shape
-    if can_unroll(n_centroids, width):
-        point = elements("features", width)
-        return F.expr(f"array({', '.join(metric.sql(point, literals(row)) for row in coords)})")
-    return F.expr(f"transform({matrix_sql(coords)}, other -> {distance_sql('features', 'other', width, metric)})")
+def with_gaps(points: DataFrame, centroids: Sequence[Sequence[str]], metric: Metric) -> tuple[DataFrame, list[str]]:
+    """Adds a column for the distance from ``features`` to each of a few centroids, and the least of them as ``_least``.
+
+    The centroids' coordinates are SQL expressions. The names of their columns are returned too.
+    """
+    # Coordinates that cannot be null keep the generated code short.
+    point = {f"_x{dim}": F.expr(f"coalesce(features[{dim}], 0D)") for dim in range(len(centroids[0]))}
+    gaps = {f"_gap{slot}": F.expr(metric.sql(list(point), centroid)) for slot, centroid in enumerate(centroids)}
+    least = F.expr(f"IF(features IS NULL, NULL, least({', '.join(gaps)}, double('inf')))")
+    return points.withColumns(point).withColumns(gaps).withColumn("_least", least).drop(*point), list(gaps)
 
 
-def nearest_among(candidates: str, width: int, metric: Metric = Metric.EUCLIDEAN) -> Column:
-    """The ``(distance, centroid_id)`` nearest to ``features`` in an array column of ``(centroid_id, coords)``.
+def with_last_nearest(measured: DataFrame, gaps: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """Replaces the columns of :func:`with_gaps` by the ``centroid_id`` of the last least one, and its ``distance``.
 
-    Ties go to the highest id. The struct's middle field sees to that, so such structs can be compared with each other.
+    They come out of a generator, so that no later filter or join on them copies all the distances into itself.
     """
-    gap = distance_sql("features", "other.coords", width, metric)
-    scored = f"struct({gap} AS distance, ~other.centroid_id AS precedence, other.centroid_id AS centroid_id)"
-    return F.expr(f"array_min(transform({candidates}, other -> {scored}))")
+    last_nearest = " ".join(reversed([f"WHEN {gap} THEN {id_}" for gap, id_ in zip(gaps, ids, strict=True)]))
+    nearest = f"inline(array(struct(CASE _least {last_nearest} END AS centroid_id, _least AS distance)))"
+    kept = (name for name in measured.columns if name not in (*gaps, "_least", "centroid_id", "distance"))
+    return measured.selectExpr(*(f"`{name.replace('`', '``')}`" for name in kept), nearest)
+
+
+def with_distances(points: DataFrame, coords: np.ndarray, name: str) -> DataFrame:
+    """Adds an array with the Euclidean distance from ``features`` to each row of ``coords``."""
+    n_centroids, width = coords.shape
+    if n_centroids and can_unroll(n_centroids, width):
+        measured, gaps = with_gaps(points, [literals(row) for row in coords], Metric.EUCLIDEAN)
+        return with_column_once(measured, name, F.array(*gaps)).drop(*gaps, "_least")
+    others = f"CAST({matrix_sql(coords)} AS array<array<double>>)"
+    distances = F.expr(f"transform({others}, other -> {distance_sql('features', 'other', width)})")
+    return with_column_once(points, name, distances)
 
 
 def vector_sql(values: Iterable[float]) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import inf
 
 from pyspark.sql import Column
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Spark's cast also accepts "NaN", "Infinity", "1d", hexadecimal and tabs. Masking every other character first leaves
 # it with exactly the decimals: digits with an optional sign, point, exponent and surrounding spaces.
-_FOREIGN_CHARACTERS = r"[^0-9eE+\-., ]+"
+_FOREIGN_CHARACTERS = r"[^0123456789eE+\-., ]+"
 
 
 def is_finite(value: Column) -> Column:
@@ -26,20 +27,21 @@ def all_finite(values: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The comma-separated fields of a line, without the trailing empty ones. Quotes have no special meaning."""
-    trimmed = F.rtrim(line, F.lit(","))
-    return F.when(line.rlike("[^,]"), F.split(trimmed, ",")).otherwise(F.array().cast("array<string>"))
+    return _fields(line, lambda text: text)
 
 
 def parse_numbers(line: Column, dtype: str = "double") -> Column:
     """Every field of a line as a number: null where it is not a decimal, infinite where it overflows."""
-    return split_fields(_masked(line)).try_cast(f"array<{dtype}>")
+    return _fields(line, _masked).try_cast(f"array<{dtype}>")
 
 
 def parse_number_at(line: Column, position: int, dtype: str = "double") -> Column:
     """One field of a line, counted from 0, parsed as in :func:`parse_numbers`. Null if the line is too short."""
     if position < 0:
         raise ValueError(f"a field position counts from 0, got {position}")
-    return _masked(F.split_part(line, F.lit(","), F.lit(position + 1))).try_cast(dtype)
+    # The added commas give a short line an empty field there. Cutting it out costs a third of splitting the line.
+    up_to_field = F.substring_index(F.concat(line, F.lit("," * position)), ",", position + 1)
+    return _masked(F.substring_index(up_to_field, ",", -1)).try_cast(dtype)
 
 
 def number_text(value: Column) -> Column:
@@ -63,5 +65,10 @@ def _shortest_scientific(value: Column) -> Column:
     return F.regexp_replace(F.coalesce(*map(if_exact, (14, 15, 16))), r"(\.\d+?)0*E\+?(-?)0*(\d)", "$1E$2$3")
 
 
+def _fields(line: Column, prepare: Callable[[Column], Column]) -> Column:
+    trimmed = F.rtrim(line, F.lit(","))
+    return F.when(trimmed != "", F.split(prepare(trimmed), ",")).otherwise(F.array().cast("array<string>"))
+
+
 def _masked(text: Column) -> Column:
     return F.regexp_replace(text, _FOREIGN_CHARACTERS, "?")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from rankmeans.centroids import Centroids
 from rankmeans.functions.blocks import nearest_slots
 from rankmeans.functions.distances import Metric
-from rankmeans.operators.assign import assign, assign_by_search
+from rankmeans.operators.assign import assign, search_in_batches, with_found
 from rankmeans.operators.lloyd import Block, Rules, refine_block
 from rankmeans.operators.seeding import spread_out
 
@@ -47,7 +47,7 @@ def assign_approximately(points: DataFrame, centroids: Centroids, max_excess: fl
             visit(cell, np.flatnonzero((home != no) & ((to_centres[no] - radii[no]) * margin < distances)))
         return slots, distances
 
-    return assign_by_search(points, centroids, search)
+    return with_found(points, search_in_batches(centroids, search))
 
 
 def _distance_matrix(centres: np.ndarray, points: np.ndarray) -> np.ndarray:

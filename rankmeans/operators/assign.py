@@ -10,67 +10,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankmeans.centroids import MAX_COORDINATES, Centroids, TooManyCentroids
-from rankmeans.frames import local_table, with_column_once
+from rankmeans.frames import with_column_once
 from rankmeans.functions.blocks import as_matrix, nearest_slots
 from rankmeans.functions.distances import (
     Metric,
     can_unroll,
-    distances_to,
     elements,
     literals,
     matrix_sql,
-    nearest_among,
+    with_distances,
+    with_gaps,
+    with_last_nearest,
 )
 from rankmeans.functions.numbers import is_finite
 from rankmeans.operators.pivot_search import assign_within_groups
 
 Search = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+"""Takes a matrix of points, and returns the slot of a centroid for each and the distance to it."""
 
 
 def assign(points: DataFrame, centroids: Centroids, metric: Metric = Metric.EUCLIDEAN) -> DataFrame:
     """Adds the ``centroid_id`` of the nearest centroid, the highest id on a tie, and the ``distance`` to it.
 
-    Both are null for rows without ``features``, and for all rows if there is no centroid.
+    Both are null for rows without ``features``, and for all rows if there is no centroid. A few narrow centroids are
+    compared in generated code, and others by matrix products on Arrow batches, with the same result.
     """
     centroids = Centroids(centroids.ids, metric.narrowed(centroids.coords)).distinct()
     if not centroids:
         return points.withColumns({"centroid_id": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")})
     if not can_unroll(len(centroids), centroids.width):
-        coords = centroids.coords
-        return assign_by_search(points, centroids, lambda block: nearest_slots(block, coords, metric))
+        return with_found(points, nearest_in_batches(centroids, metric))
+    measured, gaps = with_gaps(points, [literals(row) for row in centroids.coords], metric)
+    return with_last_nearest(measured, gaps, [f"{id_}L" for id_ in centroids.ids])
 
-    measured, gaps = with_gaps(points, centroids.coords, metric)
-    last_nearest = " ".join(reversed([f"WHEN {gap} THEN {id_}L" for gap, id_ in zip(gaps, centroids.ids)]))
-    return measured.withColumn("centroid_id", F.expr(f"CASE distance {last_nearest} END")).drop(*gaps)
 
-
-def with_gaps(points: DataFrame, coords: np.ndarray, metric: Metric) -> tuple[DataFrame, list[str]]:
-    """Adds a column for the distance to each of a few centroids, and the least ``distance``. Returns their names too."""
-    point = [f"_x{dim}" for dim in range(coords.shape[1])]
-    gaps = {f"_gap{slot}": F.expr(metric.sql(point, literals(row))) for slot, row in enumerate(coords)}
-    least = F.expr(f"IF(features IS NULL, NULL, least({', '.join(gaps)}, double('inf')))")
-    unpacked = points.withColumns({name: F.expr(f"coalesce(features[{dim}], 0D)") for dim, name in enumerate(point)})
-    return unpacked.withColumns(gaps).withColumn("distance", least).drop(*point), list(gaps)
-
-
-def members_of(points: DataFrame, centroids: Centroids) -> DataFrame:
+def members_of(points: DataFrame, centroids: Centroids, metric: Metric = Metric.EUCLIDEAN) -> DataFrame:
     """Like :func:`assign`, except that without centroids there are no rows."""
-    labelled = assign(points, centroids)
+    labelled = assign(points, centroids, metric)
     return labelled if centroids else labelled.limit(0)
 
 
-def assign_by_search(points: DataFrame, centroids: Centroids, search: Search) -> DataFrame:
-    """Like :func:`assign`, given a function from a matrix of points to their slots and distances."""
-    ids, width = centroids.ids, centroids.width
+def nearest_in_batches(centroids: Centroids, metric: Metric = Metric.EUCLIDEAN) -> Column:
+    """The ``(centroid_id, distance)`` nearest to ``features``. Several such columns share one trip to Python."""
+    return search_in_batches(centroids, lambda block: nearest_slots(block, centroids.coords, metric))
 
-    def nearest(features):
+
+def search_in_batches(centroids: Centroids, search: Search) -> Column:
+    """The ``(centroid_id, distance)`` that a search finds for ``features``."""
+
+    def find(features):
         absent = features.is_null().to_numpy(zero_copy_only=False)
         slots, distances = np.zeros(len(features), np.intp), np.zeros(len(features))
-        slots[~absent], distances[~absent] = search(as_matrix(features, width))
-        fields = [pa.array(ids[slots], mask=absent), pa.array(distances, mask=absent)]
+        slots[~absent], distances[~absent] = search(as_matrix(features, centroids.width))
+        fields = [pa.array(centroids.ids[slots], mask=absent), pa.array(distances, mask=absent)]
         return pa.StructArray.from_arrays(fields, names=["centroid_id", "distance"])
 
-    return _with_nearest(points, F.arrow_udf(nearest, "centroid_id bigint, distance double")("features"))
+    return F.arrow_udf(find, "centroid_id bigint, distance double")("features")
+
+
+def with_found(points: DataFrame, found: Column) -> DataFrame:
+    """Adds the fields of a ``(centroid_id, distance)`` as columns, which later filters do not compute again."""
+    return points.drop("centroid_id", "distance").select("*", F.inline(F.array(found)))
 
 
 def assign_from_table(
@@ -92,17 +92,15 @@ def assign_from_table(
         return assign_within_groups(points, table, ["_everything"], point_key, width, metric).drop("_everything")
 
 
-def assign_by_part(
-    points: DataFrame, part: str, centroids: Mapping[int, Centroids], width: int, metric: Metric = Metric.EUCLIDEAN
-) -> DataFrame:
-    """Like :func:`assign`, where each part has centroids of its own. Points of other parts are left out."""
-    candidates = local_table(
-        points.sparkSession,
-        ((no, list(zip(own.ids, own.coords))) for no, own in centroids.items()),
-        f"{part} int, _candidates array<struct<centroid_id: bigint, coords: array<double>>>",
-    )
-    joined = points.join(F.broadcast(candidates), part)
-    return _with_nearest(joined, nearest_among("_candidates", width, metric)).drop("_candidates")
+def nearest_by_part(
+    points: np.ndarray, parts: np.ndarray, centroids: Mapping[int, Centroids], metric: Metric
+) -> np.ndarray:
+    """Within a task, the slot of each point's nearest centroid among those of its part. It is 0 if there are none."""
+    slots = np.zeros(len(points), np.int32)
+    for part in np.unique(parts):
+        if centroids.get(part):
+            slots[parts == part], _ = nearest_slots(points[parts == part], centroids[part].coords, metric)
+    return slots
 
 
 def assign_with_runner_up(points: DataFrame, centroids: Centroids) -> DataFrame:
@@ -111,19 +109,17 @@ def assign_with_runner_up(points: DataFrame, centroids: Centroids) -> DataFrame:
     Those two are null if there is no such centroid.
     """
     centroids = centroids.distinct()
-    scored = F.zip_with(
-        distances_to(centroids.coords),
-        centroids.id_array(),
-        lambda gap, id_: F.struct(gap.alias("distance"), F.bitwise_not(id_), id_.alias("id")),
-    )
-    winner, runner_up = F.get("_by_distance", 0), F.get("_by_distance", 1)
+    scored = (f"struct(_gaps[{slot}] AS distance, {-slot}, {id_}L AS id)" for slot, id_ in enumerate(centroids.ids))
+    measured = with_distances(points, centroids.coords, "_gaps")
+    in_order = with_column_once(measured, "_in_order", F.expr(f"sort_array(array({', '.join(scored)}))"))
+    winner, runner_up = F.get("_in_order", 0), F.get("_in_order", 1)
     labels = {
         "centroid_id": winner["id"],
         "distance": winner["distance"],
         "runner_up_id": runner_up["id"],
         "runner_up_distance": runner_up["distance"],
     }
-    return with_column_once(points, "_by_distance", F.sort_array(scored)).withColumns(labels).drop("_by_distance")
+    return in_order.withColumns(labels).drop("_gaps", "_in_order")
 
 
 def impute(rows: DataFrame, columns: Sequence[str], centroids: Centroids) -> DataFrame:
@@ -146,8 +142,3 @@ def impute(rows: DataFrame, columns: Sequence[str], centroids: Centroids) -> Dat
     values = {name: F.col("_best.filled")[dim] for dim, name in enumerate(columns)}
     label = {"centroid_id": centroids.id_array()[F.col("_best.slot")]}
     return incomplete.withColumn("_best", best).withColumns(values | label).drop("_known", "_best")
-
-
-def _with_nearest(points: DataFrame, nearest: Column) -> DataFrame:
-    fields = {name: F.col(f"_nearest.{name}") for name in ("centroid_id", "distance")}
-    return points.withColumn("_nearest", nearest).withColumns(fields).drop("_nearest")

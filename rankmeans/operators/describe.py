@@ -31,8 +31,9 @@ def profile(points: DataFrame, centroids: Centroids) -> DataFrame:
     )
     dimension = Window.partitionBy("dim")
     overall = F.sum(F.col("mean_value") * F.col("n_members")).over(dimension) / F.sum("n_members").over(dimension)
-    described = labelled.select("centroid_id", F.posexplode("features").alias("dim", "value")).groupBy("centroid_id", "dim")
-    return described.agg(*map(F.expr, totals)).withColumn("overall_mean", overall).join(medians, ["centroid_id", "dim"])
+    cells = labelled.select("centroid_id", F.posexplode("features").alias("dim", "value"))
+    described = cells.groupBy("centroid_id", "dim").agg(*map(F.expr, totals))
+    return described.withColumn("overall_mean", overall).join(medians, ["centroid_id", "dim"])
 
 
 def exemplars(points: DataFrame, point_id: str, centroids: Centroids, per_cluster: int) -> DataFrame:
@@ -62,7 +63,7 @@ def outliers(points: DataFrame, point_id: str, centroids: Centroids, percentile:
 
 
 def approximate_spread(points: DataFrame, centroids: Centroids, percentiles: Sequence[int]) -> DataFrame:
-    """Each cluster's exact ``n_members``, with estimates of ``n_distinct`` points and of distances like ``p90_distance``.
+    """Each cluster's exact ``n_members``, and estimates of ``n_distinct`` points and distances like ``p90_distance``.
 
     The count has a standard error of 0.4%, and a percentile is within a thousandth of the ranks from the true one.
     Both come from sketches of a fixed size, and only those are shuffled.

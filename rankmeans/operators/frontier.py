@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from rankmeans.frames import with_column_once
 from rankmeans.functions.blocks import nearest_slots
-from rankmeans.functions.distances import Metric, can_unroll
-from rankmeans.operators.assign import with_gaps
+from rankmeans.functions.distances import Metric, can_unroll, literals, with_gaps
 from rankmeans.operators.lloyd import Tally
 from rankmeans.operators.training import TrainingSet
 
@@ -85,8 +84,8 @@ class ShrinkingScan(AbstractContextManager):
             return None
 
         points = self._training.points.where(F.col("part").isin(self._parts))
-        measured, gaps = with_gaps(points, anchor, self._metric)
-        n_within_reach = " + ".join(f"int({gap} <= (distance + {2 * reach}D) * {_SAFETY}D)" for gap in gaps)
+        measured, gaps = with_gaps(points, [literals(row) for row in anchor], self._metric)
+        n_within_reach = " + ".join(f"int({gap} <= (_least + {2 * reach}D) * {_SAFETY}D)" for gap in gaps)
         in_doubt = with_column_once(measured, "in_doubt", F.expr(f"{n_within_reach} > 1")).where("in_doubt")
         frontier = TrainingSet(in_doubt, self._training.width, copies="copies", weight="weight / copies")
         self._caches.enter_context(frontier)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankmeans.centroids import Centroids
-from rankmeans.frames import checkpoint, local_table
+from rankmeans.frames import checkpoint, local_table, shuffle_partitions
 from rankmeans.functions.blocks import as_matrix, nearest_slots
-from rankmeans.operators.assign import assign_by_part
+from rankmeans.operators.assign import nearest_by_part
 from rankmeans.operators.kmeans import TO_FIXPOINT, fit_from_ranks
 from rankmeans.operators.lloyd import Block, Rules, refine_block
 from rankmeans.operators.seeding import SeedRequest, SeedRule
@@ -27,7 +27,9 @@ from rankmeans.operators.skew import lookup_join
 from rankmeans.operators.training import TrainingSet
 from rankmeans.sources.storage import fresh_folder
 
-MAX_COORDINATES_IN_TASK = 250_000
+# A group is large if it has more than a task's fair share of all coordinates, held between these two limits.
+MIN_COORDINATES_IN_TASK = 250_000
+MAX_COORDINATES_IN_TASK = 8_000_000
 GROUPS_PER_WAVE = 256
 
 
@@ -64,13 +66,15 @@ def fit_groups(
     )
     sizes, seedable = groups.select(key, "k", "n_points"), _why_refused(seeding).isNull()
 
-    large = groups.where(F.col("n_coordinates") > max_coordinates_in_task)
-    n_large_by_width = dict(large.groupBy("width").count().collect())
-    if not n_large_by_width:
+    total, greatest = (n or 0 for n in groups.agg(F.sum("n_coordinates"), F.max("n_coordinates")).first())
+    fair_share = total // shuffle_partitions(points.sparkSession)
+    limit = min(max(fair_share, MIN_COORDINATES_IN_TASK), max_coordinates_in_task)
+    if greatest <= limit:
         return GroupFits(_fit_in_tasks(points, key, seeding, rules), sizes)
 
+    large = groups.where(F.col("n_coordinates") > limit)
     of_small = _fit_in_tasks(lookup_join(points, large.select(key), [key], "left_anti"), key, seeding, rules)
-    n_waves = ceil(max(n_large_by_width.values()) / groups_per_wave)
+    n_waves = ceil(large.count() / groups_per_wave)
     waves = large.where(seedable).withColumn("wave", F.pmod(F.xxhash64(key), F.lit(n_waves)))
     return GroupFits(of_small.unionByName(_fit_in_waves(points, waves, key, seeding, rules)), sizes)
 
@@ -78,8 +82,8 @@ def fit_groups(
 def refused_groups(sizes: DataFrame, expected: DataFrame, key: str, seeding: SeedRule) -> DataFrame:
     """The groups that gave no seed, with a ``reason``. ``expected`` has keys and their ``k``, with points or not."""
     every = sizes.unionByName(expected.withColumn("n_points", F.lit(0))).groupBy(key, "k")
-    judged = every.agg(F.sum("n_points").alias("n_points")).withColumn("reason", _why_refused(seeding))
-    return judged.where(F.col("reason").isNotNull())
+    checked = every.agg(F.sum("n_points").alias("n_points")).withColumn("reason", _why_refused(seeding))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def _why_refused(seeding: SeedRule) -> Column:
@@ -141,14 +145,17 @@ def _fit_side_by_side(points: DataFrame, key: str, ks: dict, width: int, seeding
     with TrainingSet(points, width, part="part", copies="copies") as training:
         fits = fit_from_ranks(training, [SeedRequest(k, seeding, part) for part, k in enumerate(ks.values())], rules)
 
-    centroids = local_table(
-        spark,
-        ((part, *centroid) for part, fit in enumerate(fits) for centroid in zip(fit.centroids.ids, fit.centroids.coords)),
-        "part int, cluster_id int, centroid array<double>",
-    )
+    by_part = {part: fit.centroids for part, fit in enumerate(fits)}
+
+    @F.arrow_udf("int")
+    def nearest(features, parts):
+        return pa.array(nearest_by_part(as_matrix(features, width), parts.to_numpy(), by_part, rules.metric))
+
+    rows = ((part, *centroid) for part, own in by_part.items() for centroid in enumerate(own.coords))
+    centroids = local_table(spark, rows, "part int, cluster_id int, centroid array<double>")
     return (
-        assign_by_part(points, "part", {part: fit.centroids for part, fit in enumerate(fits)}, width, rules.metric)
-        .groupBy(key, "part", F.col("centroid_id").cast("int").alias("cluster_id"))
+        points.withColumn("cluster_id", nearest("features", "part"))
+        .groupBy(key, "part", "cluster_id")
         .agg(*map(F.expr, ("sum(copies) AS n_members", "min(member) AS min_member", "max(member) AS max_member")))
         .join(F.broadcast(centroids), ["part", "cluster_id"])
         .drop("part")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
-from rankmeans.frames import local_table
+from rankmeans.frames import checkpoint, local_table
 from rankmeans.operators.assign import assign
 from rankmeans.operators.ordering import with_preceding_max
 from rankmeans.operators.points import is_complete, with_features
@@ -34,9 +34,9 @@ def transitions(labelled: DataFrame, subject: str, order: Sequence[str]) -> Data
 
     Gives ``from_id``, ``to_id``, ``n_transitions``, the distinct ``n_subjects``, and the ``share`` among ``from_id``.
     """
-    steps = labelled.select(subject, *order, F.struct(*order, "centroid_id").alias("this"))
+    steps = checkpoint(labelled.select(subject, *order, "centroid_id"))
     counts = (
-        with_preceding_max(steps, [subject], order, "this", "last")
+        with_preceding_max(steps.withColumn("this", F.struct(*order, "centroid_id")), [subject], order, "this", "last")
         .where(F.col("last").isNotNull())
         .groupBy(F.col("last.centroid_id").alias("from_id"), F.col("this.centroid_id").alias("to_id"))
         .agg(F.count("*").alias("n_transitions"), F.count_distinct(subject).alias("n_subjects"))
@@ -59,9 +59,13 @@ def drift(points: DataFrame, period: str, baseline: DataFrame, centroids: Centro
         .groupBy(period, "centroid_id")
         .agg(F.expr("struct(count(*) AS n, avg(distance) AS mean_distance) AS totals"))
         .groupBy(period)
-        .agg(F.expr("sum(totals.n) AS n"), F.expr("map_from_entries(collect_list(struct(centroid_id, totals))) AS by_id"))
+        .agg(
+            F.sum("totals.n").alias("n"),
+            F.map_from_entries(F.collect_list(F.struct("centroid_id", "totals"))).alias("by_id"),
+        )
     )
-    every = occupied.withColumn("centroid_id", F.explode(centroids.id_array())).join(F.broadcast(expected), "centroid_id")
+    every = occupied.withColumn("centroid_id", F.explode(centroids.id_array()))
+    every = every.join(F.broadcast(expected), "centroid_id")
     compared = every.withColumn("totals", F.try_element_at("by_id", "centroid_id")).selectExpr(
         period,
         "centroid_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankmeans.centroids import Centroids
 from rankmeans.frames import by_dimension, checkpoint, local_table
 from rankmeans.functions.distances import Metric
-from rankmeans.operators.assign import assign
+from rankmeans.operators.assign import assign, members_of
 from rankmeans.operators.frontier import ShrinkingScan
 from rankmeans.operators.lloyd import Fit, Rules
 from rankmeans.operators.points import points_from_columns, value_counts, with_features
@@ -100,8 +100,9 @@ def cluster_table(spark: SparkSession, fit: Fit) -> DataFrame:
 
 
 def movement_table(spark: SparkSession, start: Centroids, fit: Fit) -> DataFrame:
-    """For a fit that kept its ids: ``centroid_id``, ``dim``, the ``start_value``, the ``centroid`` and ``n_members``."""
-    rows = zip(fit.centroids.ids, start.coords[start.ids.searchsorted(fit.centroids.ids)], fit.centroids.coords, fit.sizes)
+    """For a fit that kept its ids: ``centroid_id``, ``dim``, ``start_value``, final ``centroid`` and ``n_members``."""
+    survivors = start[start.ids.searchsorted(fit.centroids.ids)]
+    rows = zip(survivors.ids, survivors.coords, fit.centroids.coords, fit.sizes)
     schema = "centroid_id bigint, start_value array<double>, centroid array<double>, n_members bigint"
     moved = by_dimension(local_table(spark, rows, schema), "start_value", "centroid")
     return moved.select("centroid_id", "dim", "start_value", "centroid", "n_members")
@@ -112,7 +113,7 @@ def describe_tiers(values: DataFrame, centroids: Centroids, metric: Metric = Met
     centroid = F.lit(centroids.coords[:, 0].tolist()).cast("array<double>")[F.col("cluster_id")]
     value = F.col("features")[0]
     return (
-        assign(values, centroids, metric)
+        members_of(values, centroids, metric)
         .groupBy(centroids.slot_of("centroid_id").alias("cluster_id"))
         .agg(F.sum("copies").alias("n_members"), F.min(value).alias("min_member"), F.max(value).alias("max_member"))
         .select("cluster_id", centroid.alias("centroid"), "n_members", "min_member", "max_member")

@@ -25,7 +25,7 @@ class Mixture(NamedTuple):
     def with_memberships(self, points: DataFrame) -> DataFrame:
         """Adds ``memberships``, each component's probability of having made the point, and its ``log_likelihood``."""
         if not len(self.weights):
-            return points.selectExpr("*", "CAST(array() AS array<double>) AS memberships", "double(NULL) AS log_likelihood")
+            return points.selectExpr("*", "CAST(array() AS array<double>) AS memberships", "0D AS log_likelihood")
         logs = {f"_log{no}": F.expr(self._log_density(no)) for no in range(len(self.weights))}
         # Densities are taken relative to the greatest, so that a far outlier does not make them all underflow.
         odds = {f"_odds{no}": F.expr(f"exp({log} - _top)") for no, log in enumerate(logs)}
@@ -65,7 +65,11 @@ def fit_mixture(points: DataFrame, start: Centroids, min_variance: float = 1e-4,
 
 def _from_hard_clusters(points: DataFrame, centroids: Centroids, min_variance: float) -> Mixture:
     width = centroids.width
-    moments = (F.count("*").alias("n"), per_dimension("avg", width).alias("mean"), per_dimension("var_pop", width).alias("variance"))
+    moments = (
+        F.count("*").alias("n"),
+        per_dimension("avg", width).alias("mean"),
+        per_dimension("var_pop", width).alias("variance"),
+    )
     rows = sorted(assign(points, centroids).groupBy("centroid_id").agg(*moments).collect())
     sizes = np.array([row.n for row in rows], dtype=float)
     means, variances = (np.reshape([row[name] for row in rows], (-1, width)) for name in ("mean", "variance"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankmeans.frames import checkpoint
+from rankmeans.frames import checkpoint, shuffle_partitions
 from rankmeans.operators.skew import has_hot_key, lookup_join
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -24,7 +24,10 @@ def with_rank(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -
     Without keys the whole table is one group. The order should end in a unique column, which settles ties.
     """
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    runs = checkpoint(in_order.withColumns({"_run": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}))
+    place = {"_run": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
+    if not keys:
+        keys, place["_everything"] = ["_everything"], F.lit(0)
+    runs = checkpoint(in_order.withColumns(place))
 
     group = Window.partitionBy(*keys)
     rows_before = F.sum("_size").over(group.orderBy("_run")) - F.col("_size")
@@ -49,20 +52,28 @@ def with_sections(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
 
 
 def with_preceding_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Adds the greatest ``value`` among the earlier rows of each group, or null for a group's first row."""
+    """Adds the greatest ``value`` among the earlier rows of each group, or null for a group's first row.
+
+    The rows are read more than once, so a costly input should be cached or checkpointed.
+    """
     if not has_hot_key(rows, keys):
         earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
         return rows.withColumn(name, F.max(value).over(earlier))
 
     runs = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_run", F.spark_partition_id()))
     earlier_runs = Window.partitionBy(*keys).orderBy("_run").rowsBetween(*_EARLIER_ROWS)
-    # Only the first group of a run can have begun in an earlier one, so this has at most one row per partition.
+    # Only the first and the last group of a run can reach beyond it, so this has at most one row per partition.
+    ends = F.array(F.min(F.struct(*keys, value)), F.max(F.struct(*keys, value)))
     carried = (
-        runs.groupBy(*keys, "_run")
+        runs.groupBy("_run")
+        .agg(ends.alias("_ends"))
+        .select("_run", F.inline("_ends"))
+        .groupBy(*keys, "_run")
         .agg(F.max(value).alias("_max"))
         .select(*keys, "_run", F.max("_max").over(earlier_runs).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
     earlier_in_run = Window.partitionBy(*keys, "_run").orderBy(*order).rowsBetween(*_EARLIER_ROWS)
     preceding = F.greatest(F.max(value).over(earlier_in_run), "_carried")
-    return runs.join(F.broadcast(carried), [*keys, "_run"], "left").select(*rows.columns, preceding.alias(name))
+    run_per_task = runs.repartitionById(shuffle_partitions(rows.sparkSession), "_run")
+    return run_per_task.join(F.broadcast(carried), [*keys, "_run"], "left").select(*rows.columns, preceding.alias(name))

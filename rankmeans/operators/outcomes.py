@@ -20,9 +20,9 @@ from rankmeans.operators.seeding import random_seeds
 
 
 def predict_by_nearest_mean(points: DataFrame, width: int, outcome: str) -> DataFrame:
-    """For each point without an outcome, the ``predicted`` one whose mean is nearer, true on a tie, and the ``distance``.
+    """Gives each point without an outcome the ``predicted`` one, whose mean is nearer, and the ``distance`` to it.
 
-    The dimensions are standardized on the points whose outcome is known. Without any, there are no rows.
+    A tie predicts true. Dimensions are standardized on the points with an outcome; without any, there are no rows.
     """
     known, unknown = points.where(F.col(outcome).isNotNull()), points.where(F.col(outcome).isNull())
     scaler = Scaler.fit(known, width)
@@ -74,7 +74,8 @@ def score_by_cluster(points: DataFrame, point_id: str, width: int, outcome: str,
 def _area_under_roc(risks: dict[int, float], counts: Counter) -> float | None:
     """The chance that a point with the outcome has a higher risk than one without it. Ties count half."""
     levels, level_of = np.unique(list(risks.values()), return_inverse=True)
-    yes, no = (np.bincount(level_of, [counts[id_, happened] for id_ in risks], len(levels)) for happened in (True, False))
+    yes = np.bincount(level_of, [counts[id_, True] for id_ in risks], len(levels))
+    no = np.bincount(level_of, [counts[id_, False] for id_ in risks], len(levels))
     if not (yes.any() and no.any()):
         return None
     return float(yes @ (no.cumsum() - no / 2) / (yes.sum() * no.sum()))

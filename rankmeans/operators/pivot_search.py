@@ -1,23 +1,33 @@
 """Exact nearest-centroid search where every group has its own centroids, and a group may have any number of them.
 
-A point is compared with a short list of its group's centroids, the *pivots*. For most groups that list is complete.
-The other centroids of a crowded group are filed under their nearest pivot, and those cells are searched in the same
-way, one level per join. The triangle inequality tells which cells cannot hold anything nearer, so a point visits few.
+Most groups have a handful. Their list is joined to the points, and the distances are computed in generated code.
+
+A crowded group is searched through a bounded sample of its centroids, the *pivots*. Its other centroids, if there are
+any, are filed under their nearest pivot, and those cells are searched in the same way, one level per shuffle. The
+triangle inequality tells which cells cannot hold anything nearer, so a point visits few of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
+from math import inf
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rankmeans.frames import checkpoint
-from rankmeans.functions.distances import Metric, distance_sql, nearest_among
-from rankmeans.operators.skew import lookup_join
+from rankmeans.frames import checkpoint, shuffle_partitions
+from rankmeans.functions.blocks import as_matrix, nearest_slots, slices
+from rankmeans.functions.distances import Metric, can_unroll, elements, with_gaps, with_last_nearest
+from rankmeans.operators.skew import lookup_join, salt_hot_keys
 
-PIVOTS_PER_CELL = 64
+PIVOTS_PER_CELL = 2048
+_MAX_LISTED = 8
 
 # Bounds are widened by this factor, so that floating-point error, even in 32 bits, never hides a tie.
 _SAFETY = 1 + 1e-6
@@ -37,76 +47,113 @@ def assign_within_groups(
     ``centroids`` has the keys, ``coords`` and a ``centroid_id`` that is unique over all groups; the highest wins a tie.
     ``point_key`` identifies a point. Points of groups without centroids are left out.
     """
-    waiting = centroids.groupBy(*keys, "coords").agg(F.max("centroid_id").alias("centroid_id"))
-    cell, visits, levels = list(keys), points, []
-    while True:
-        cells, waiting = _choose_pivots(waiting, cell, width, metric, pivots_per_cell)
-        nearest = nearest_among("_pivots", width, metric)
-        met = lookup_join(visits, cells, cell).withColumn("_best", F.least("_best", nearest) if levels else nearest)
-        levels.append(met if waiting is None else checkpoint(met.select(*_carried(met), _worth_a_visit(width, metric))))
-        if waiting is None:
-            break
-        cell = ["_cell"]
-        visits = levels[-1].select(*point_key, "features", "_best", F.explode("_next_cells").alias("_cell"))
-
-    found, *deeper = levels
-    if deeper:
-        candidates = reduce(DataFrame.union, (level.select(*point_key, "_best") for level in deeper))
-        best_below = candidates.groupBy(*point_key).agg(F.min("_best").alias("_below"))
-        found = found.join(best_below, list(point_key), "left").withColumn("_best", F.least("_best", "_below"))
-    return found.select(*points.columns, "_best.centroid_id", "_best.distance")
-
-
-def _choose_pivots(
-    centroids: DataFrame, cell: list[str], width: int, metric: Metric, pivots_per_cell: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """One row per cell with its ``_pivots``, and the other centroids, if any, filed under the pivots' own cells.
-
-    In that case ``_radii`` maps a pivot to the distance of the farthest centroid filed under it.
-    """
-    # Spark cuts each cell down to this limit in every task before it shuffles, so a crowded cell is no hot spot.
-    drawn = Window.partitionBy(*cell).orderBy(F.xxhash64("centroid_id"), "centroid_id")
-    is_pivot = F.col("_draw") <= pivots_per_cell
-    cells = checkpoint(
-        centroids.withColumn("_draw", F.row_number().over(drawn))
-        .where(F.col("_draw") <= pivots_per_cell + 1)
-        .groupBy(*cell)
-        .agg(
-            F.collect_list(F.when(is_pivot, F.struct("centroid_id", "coords"))).alias("_pivots"),
-            F.bool_or(~is_pivot).alias("_crowded"),
+    keys = list(keys)
+    centroids = centroids.groupBy(*keys, "coords").agg(F.max("centroid_id").alias("centroid_id"))
+    most = max(n for n in range(_MAX_LISTED + 1) if n == 0 or can_unroll(n, width))
+    lists = checkpoint(_as_lists(_draw(centroids, keys, most + 1), keys))
+    longest = lists.agg(F.max(F.size("_listed"))).first()[0] or 1
+    listed = lookup_join(points, lists, keys)
+    if longest <= most:
+        return _nearest_listed(listed, longest, width, metric)
+
+    crowded = F.size("_listed") > most
+    their_centroids = lookup_join(centroids, lists.where(crowded).select(*keys), keys)
+    search = _PivotSearch(width, metric, pivots_per_cell)
+    searched = search.run(listed.where(crowded).drop("_listed"), their_centroids, keys, point_key)
+    return searched.unionByName(_nearest_listed(listed.where(~crowded), most, width, metric)) if most else searched
+
+
+def _draw(centroids: DataFrame, cell: list[str], n: int) -> DataFrame:
+    """Up to ``n`` centroids of each cell. Spark applies the limit before it shuffles, so no cell is a hot spot."""
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy(F.xxhash64("centroid_id"), "centroid_id"))
+    return centroids.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+
+def _as_lists(drawn: DataFrame, cell: list[str]) -> DataFrame:
+    """One row per cell, with its drawn centroids ``_listed`` in order of id."""
+    fields = [name for name in drawn.columns if name not in (*cell, "centroid_id")]
+    return drawn.groupBy(*cell).agg(F.sort_array(F.collect_list(F.struct("centroid_id", *fields))).alias("_listed"))
+
+
+def _nearest_listed(points: DataFrame, longest: int, width: int, metric: Metric) -> DataFrame:
+    # A shorter list repeats its last centroid.
+    entries = [f"_listed[least({slot}, size(_listed) - 1)]" for slot in range(longest)]
+    coords = {f"_coords{slot}": F.expr(f"{entry}.coords") for slot, entry in enumerate(entries)}
+    measured, gaps = with_gaps(points.withColumns(coords), [elements(name, width) for name in coords], metric)
+    return with_last_nearest(measured, gaps, [f"{entry}.centroid_id" for entry in entries]).drop("_listed", *coords)
+
+
+@dataclass(frozen=True)
+class _PivotSearch:
+    width: int
+    metric: Metric
+    pivots_per_cell: int
+
+    def run(self, points: DataFrame, centroids: DataFrame, cell: list[str], point_key: Sequence[str]) -> DataFrame:
+        visits, answers = points.withColumn("_bound", F.lit(inf)), []
+        centroids = checkpoint(centroids)
+        while True:
+            pivots = checkpoint(_draw(centroids, cell, self.pivots_per_cell))
+            others = centroids.join(pivots, "centroid_id", "left_anti")
+            if others.isEmpty():
+                answers.append(self._meet(visits, pivots, cell))
+                break
+            to_file = others.selectExpr(*cell, "centroid_id AS own_id", "coords AS features")
+            filed = checkpoint(self._meet(to_file, pivots, cell))
+            radii = filed.groupBy("centroid_id").agg(F.max("distance").alias("radius"))
+            answers.append(checkpoint(self._meet(visits, pivots.join(radii, "centroid_id", "left"), cell)))
+
+            cell = ["_cell"]
+            centroids = filed.selectExpr("centroid_id AS _cell", "own_id AS centroid_id", "features AS coords")
+            bound = F.least("_bound", "distance").alias("_bound")
+            visits = answers[-1].select(*points.columns, bound, F.explode("_next_cells").alias("_cell"))
+
+        columns = [*points.columns, "centroid_id", "distance"]
+        candidates = reduce(DataFrame.union, (level.select(*columns) for level in answers))
+        if len(answers) == 1:
+            return candidates
+        best = F.min_by(F.struct(*columns), F.struct("distance", F.bitwise_not("centroid_id")))
+        return candidates.groupBy(*point_key).agg(best.alias("best")).select("best.*")
+
+    def _meet(self, points: DataFrame, pivots: DataFrame, cell: list[str]) -> DataFrame:
+        """Adds the nearest pivot of each point's cell, and if the pivots have a ``radius``, the ``_next_cells``.
+
+        A join would copy the list of pivots into every row. Instead it is sorted in just ahead of its cell's points.
+        """
+        salted, lists = salt_hot_keys(points, _as_lists(pivots, cell), cell)
+        together = salted.unionByName(lists, allowMissingColumns=True)
+        in_order = (
+            together.repartition(shuffle_partitions(points.sparkSession), *cell, "_salt")
+            .sortWithinPartitions(*cell, "_salt", F.col("_listed").isNull())
+            .select(*points.columns, "_listed")
         )
-    )
-    crowded = cells.where("_crowded")
-    if crowded.isEmpty():
-        return cells, None
-
-    filed = checkpoint(
-        lookup_join(centroids, crowded, cell)
-        .where(~F.array_contains("_pivots.centroid_id", F.col("centroid_id")))
-        .withColumn("features", F.col("coords"))
-        .select(*cell, "centroid_id", "coords", nearest_among("_pivots", width, metric).alias("_pivot"))
-    )
-    radii = (
-        filed.groupBy(*cell, F.col("_pivot.centroid_id").alias("pivot_id"))
-        .agg(F.max("_pivot.distance").alias("radius"))
-        .groupBy(*cell)
-        .agg(F.map_from_entries(F.collect_list(F.struct("pivot_id", "radius"))).alias("_radii"))
-    )
-    below = filed.select(F.col("_pivot.centroid_id").alias("_cell"), "centroid_id", "coords")
-    return cells.join(radii, cell, "left"), below
-
-
-def _worth_a_visit(width: int, metric: Metric) -> Column:
-    """The pivots under which a centroid may lie that is at least as near as the best one so far.
-
-    Such a centroid is within the pivot's radius, and it is no nearer to any other pivot than to this one.
-    """
-    gaps = f"transform(_pivots, pivot -> {distance_sql('features', 'pivot.coords', width, metric)})"
-    reach = "_best.distance + least(try_element_at(_radii, id), _best.distance + array_min(gaps))"
-    within_reach = f"map_contains_key(_radii, id) AND gaps[slot] <= ({reach}) * {_SAFETY}D"
-    cells = f"transform(array({gaps}), gaps -> filter(_pivots.centroid_id, (id, slot) -> {within_reach}))[0]"
-    return F.expr(f"IF(_crowded, {cells}, NULL) AS _next_cells")
-
-
-def _carried(met: DataFrame) -> list[str]:
-    return [name for name in met.columns if name not in ("_pivots", "_radii", "_crowded")]
+        added = StructType.fromDDL("centroid_id bigint, distance double, _next_cells array<bigint>")
+        return in_order.mapInArrow(self._answer, StructType([*in_order.drop("_listed").schema, *added]))
+
+    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivots = None
+        for batch in batches:
+            for before, end in pairwise([-1, *np.flatnonzero(batch["_listed"].is_valid()), len(batch)]):
+                pivots = batch["_listed"][before].values if before >= 0 else pivots
+                if points := batch[before + 1 : end].drop_columns("_listed"):
+                    yield self._answer_cell(points, pivots)
+
+    def _answer_cell(self, points: pa.RecordBatch, pivots: pa.StructArray) -> pa.RecordBatch:
+        ids, coords = pivots.field("centroid_id").to_numpy(), as_matrix(pivots.field("coords"), self.width)
+        features = as_matrix(points["features"], self.width)
+        slots, distances = nearest_slots(features, coords, self.metric)
+
+        next_cells = [None] * len(points)
+        if "radius" in pivots.type.names:
+            # A centroid under a pivot is within its radius, and no nearer to any other pivot. A pivot that has nothing
+            # under it has a radius of NaN, which fails the comparison.
+            radii = pivots.field("radius").to_numpy(zero_copy_only=False)
+            bounds = np.minimum(points["_bound"].to_numpy(), distances)[:, None]
+            for some in slices(len(points), len(coords)):
+                reach = bounds[some] + np.minimum(radii, bounds[some] + distances[some, None])
+                within_reach = self.metric.between(features[some, None], coords[None]) <= reach * _SAFETY
+                next_cells[some] = [ids[row] for row in within_reach]
+
+        lists = pa.array(next_cells, pa.list_(pa.int64()))
+        found = {"centroid_id": ids[slots], "distance": distances, "_next_cells": lists}
+        return pa.record_batch(dict(zip(points.column_names, points.columns)) | found)

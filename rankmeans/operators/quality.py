@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
 from rankmeans.frames import local_table
-from rankmeans.functions.distances import Metric, distance, distances_to, vector_sql
-from rankmeans.operators.assign import assign
+from rankmeans.functions.distances import Metric, distance, literals, vector_sql, with_distances
+from rankmeans.operators.assign import assign, nearest_in_batches
 from rankmeans.operators.kmeans import KEEPING_IDS, fit_from_ranks, refine_together
 from rankmeans.operators.lloyd import Rules
 from rankmeans.operators.points import per_dimension
@@ -57,7 +57,7 @@ def separation(points: DataFrame, centroids: Centroids) -> DataFrame:
     """
     spark, labelled = points.sparkSession, assign(points, centroids)
     means, sizes, _ = cluster_moments(labelled, centroids.width)
-    with_mean = labelled.join(F.broadcast(means.to_table(spark)), "centroid_id", "left")
+    with_mean = labelled.join(F.broadcast(means.to_table(spark)), "centroid_id")
     measured = with_mean.groupBy("centroid_id").agg(F.avg(distance("features", "coords", means.width))).collect()
     scatters = np.array([scatter for _, scatter in sorted(measured)])
 
@@ -87,14 +87,15 @@ def silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
     if len(means) < 2:
         return local_table(points.sparkSession, ((*cluster, None, None) for cluster in zip(means.ids, sizes)), schema)
 
-    to_clusters = F.zip_with(distances_to(means.coords), F.expr(vector_sql(variances)), lambda gap, own: gap * gap + own)
+    squared = (f"_gaps[{slot}] * _gaps[{slot}] + {variance}" for slot, variance in enumerate(literals(variances)))
     scores = (
-        labelled.withColumns({"_to": to_clusters, "_own": means.slot_of("centroid_id")})
+        with_distances(labelled, means.coords, "_gaps")
+        .withColumns({"_to": F.expr(f"array({', '.join(squared)})"), "_own": means.slot_of("centroid_id")})
         .selectExpr(
             "centroid_id",
-            f"{vector_sql(sizes)}[_own] AS n",
-            "_to[_own] * try_divide(n, n - 1) AS inside",
-            "array_min(filter(_to, (gap, slot) -> slot != _own)) AS outside",
+            f"{vector_sql(sizes)}[_own] AS _n",
+            "_to[_own] * try_divide(_n, _n - 1) AS inside",
+            "array_min(concat(slice(_to, 1, _own), slice(_to, _own + 2, size(_to)))) AS outside",
         )
         .groupBy("centroid_id")
         .agg(F.expr("avg(coalesce(try_divide(outside - inside, greatest(inside, outside)), 0D))"))
@@ -106,7 +107,7 @@ def silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
 
 
 def compare_ks(points: DataFrame, width: int, ks: Sequence[int], max_passes: int) -> DataFrame:
-    """Fits every ``k`` below the number of points, side by side, and marks the ``best`` by Calinski-Harabasz ``score``."""
+    """Fits each ``k`` below the number of points, side by side. The ``best`` has the top Calinski-Harabasz score."""
     with TrainingSet(points, width) as training:
         n, ks = training.size, sorted(k for k in ks if k < training.size)
         requests = [SeedRequest(k, SeedRule.EXACT_K) for k in (1, *ks)]
@@ -135,13 +136,13 @@ def stability(points: DataFrame, point_id: str, start: Centroids, n_folds: int)
         others = [[other for other in folds if other != fold] for fold in folds]
         fits = refine_together(training, [start] * n_folds, KEEPING_IDS, others)
 
-    votes = points.select(point_id, "features", F.array().cast("array<bigint>").alias("votes"))
-    for fit in fits:
-        if fit.centroids:
-            votes = assign(votes, fit.centroids).withColumn("votes", F.array_append("votes", F.col("centroid_id")))
-    counted = "struct(size(votes) - size(array_remove(votes, label)) AS n_votes, label AS centroid_id)"
-    winners = votes.withColumn("winner", F.expr(f"array_max(transform(array_distinct(votes), label -> {counted}))"))
-    return winners.select(point_id, "winner.centroid_id", "winner.n_votes", F.expr("size(array_distinct(votes)) AS n_labels"))
+    ballots = (nearest_in_batches(fit.centroids)["centroid_id"] for fit in fits if fit.centroids)
+    votes = {f"vote{no}": ballot for no, ballot in enumerate(ballots)} or {"vote": F.lit(None).cast("bigint")}
+    support = {vote: " + ".join(f"int({vote} = {other})" for other in votes) for vote in votes}
+    counted = ", ".join(f"struct({n_votes} AS n_votes, {vote} AS centroid_id)" for vote, n_votes in support.items())
+    outcome = (f"array_max(array({counted})) AS winner", f"size(array_distinct(array({', '.join(votes)}))) AS n_labels")
+    decided = points.withColumns(votes).selectExpr(point_id, *outcome)
+    return decided.select(point_id, "winner.centroid_id", "winner.n_votes", "n_labels")
 
 
 def with_share(counts: DataFrame, amount: str, within: str, name: str = "share") -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rankmeans.frames import checkpoint
 from rankmeans.functions.distances import Metric
@@ -21,21 +22,17 @@ def unnest_members(clusters: DataFrame) -> DataFrame:
     return clusters.select("*", F.posexplode("members").alias("member_no", "member")).drop("members")
 
 
-def as_vectors(clusters: DataFrame) -> DataFrame:
-    """Scalar clusters as vector clusters of width 1."""
-    vectors = {"centroid": "array(double(centroid))", "members": "transform(members, member -> array(double(member)))"}
-    return clusters.withColumns({name: F.expr(vector) for name, vector in vectors.items()})
-
-
 def refine_once(clusters: DataFrame, keys: Sequence[str], width: int, metric: Metric = Metric.EUCLIDEAN) -> DataFrame:
     """Lets every member join the nearest centroid of its grouping, the highest ``line_id`` on a tie, and averages.
 
     There is one row for each line that gets members: ``line_id``, the keys, ``old_centroid``, ``new_centroid``,
-    ``n_members``, and ``n_moved`` for those that came from another line.
+    ``n_members``, and ``n_moved`` for those that came from another line. Scalar centroids come back as arrays of one.
     """
     clusters = checkpoint(clusters.select("line_id", *keys, "centroid", "members"))
-    centroids = clusters.select(*keys, F.col("line_id").alias("centroid_id"), F.col("centroid").alias("coords"))
-    members = unnest_members(clusters).select(*keys, "line_id", "member_no", F.col("member").alias("features"))
+    vector = "{}" if isinstance(clusters.schema["centroid"].dataType, ArrayType) else "array(double({}))"
+    centroids = clusters.selectExpr(*keys, "line_id AS centroid_id", f"{vector.format('centroid')} AS coords")
+    features = f"{vector.format('member')} AS features"
+    members = unnest_members(clusters).selectExpr(*keys, "line_id", "member_no", features)
     means = (
         assign_within_groups(members, centroids, keys, ["line_id", "member_no"], width, metric)
         .groupBy("centroid_id")
@@ -55,9 +52,10 @@ def match_revisions(clusters: DataFrame, key: str, revision: str) -> DataFrame:
     old lines that are in no pair, and ``converged`` if there are as many pairs as old lines. Pairs are counted by
     multiplying, and are never formed.
     """
-    sides = f"inline(array(struct(bigint({revision}) AS step, false AS old), struct({revision} + 1L AS step, true AS old)))"
+    # Each line takes part in two steps: as a new line in its own revision, and as an old one in the next.
+    as_new, as_old = f"struct({revision} + 0L AS step, false AS old)", f"struct({revision} + 1L AS step, true AS old)"
     by_centroid = (
-        clusters.selectExpr(key, "centroid", sides)
+        clusters.selectExpr(key, "centroid", f"inline(array({as_new}, {as_old}))")
         .groupBy(key, "step", "centroid")
         .agg(F.expr("count_if(old) AS before"), F.expr("count_if(NOT old) AS after"))
     )
@@ -68,4 +66,5 @@ def match_revisions(clusters: DataFrame, key: str, revision: str) -> DataFrame:
         "sum(IF(after = 0, before, 0)) AS n_lost",
     )
     compared = by_centroid.groupBy(key, "step").agg(*map(F.expr, totals)).where("n_old > 0 AND n_new > 0")
-    return compared.selectExpr(key, f"int(step) AS {revision}", "n_old", "n_new", "n_pairs", "n_lost", "n_pairs = n_old AS converged")
+    counts = ("n_old", "n_new", "n_pairs", "n_lost")
+    return compared.selectExpr(key, f"int(step) AS {revision}", *counts, "n_pairs = n_old AS converged")

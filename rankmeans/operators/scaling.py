@@ -62,6 +62,7 @@ class Projection(NamedTuple):
 
     def apply(self, points: DataFrame) -> DataFrame:
         """Replaces ``features`` by the coordinates on the axes."""
-        centred = [f"({x} - {mean})" for x, mean in zip(elements("features", len(self.mean)), literals(self.mean))]
+        terms = enumerate(zip(elements("features", len(self.mean)), literals(self.mean)))
+        centred = {f"_centred{dim}": F.expr(f"coalesce({x} - {mean}, 0D)") for dim, (x, mean) in terms}
         along = (" + ".join(f"{x} * {weight}" for x, weight in zip(centred, literals(axis))) for axis in self.axes.T)
-        return points.withColumn("features", F.expr(f"array({', '.join(along)})"))
+        return points.withColumns(centred).withColumn("features", F.expr(f"array({', '.join(along)})")).drop(*centred)

@@ -13,6 +13,8 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 2_000
+# Splits are placed by hash. Making them smaller than a task's share evens out the collisions.
+_SPLITS_PER_SHARE = 8
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -22,13 +24,25 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one task's share of the rows, with the ``n_splits`` that each one needs.
+    """The keys that hold more than one task's share of the rows, with the ``n_shares`` that each one holds.
 
     There are always fewer of them than shuffle partitions.
     """
     counts = rows.groupBy(*keys).count()
     share = _fair_share(rows, counts.agg(F.sum("count")).scalar())
-    return counts.select(*keys, F.ceil(F.col("count") / share).alias("n_splits")).where("n_splits > 1")
+    return counts.select(*keys, F.ceil(F.col("count") / share).alias("n_shares")).where("n_shares > 1")
+
+
+def salt_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Adds a ``_salt`` to both sides of a lookup, which splits the rows of hot keys and repeats their table rows.
+
+    The salt is a hash of a row's content, so that it is the same in a retry. Rows should carry something unique.
+    """
+    hot = F.broadcast(checkpoint(hot_keys(rows, keys)))
+    n_splits = F.coalesce(F.col("n_shares") * _SPLITS_PER_SHARE, F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_splits))
+    repeated = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_splits - 1)))
+    return salted.drop("n_shares"), repeated.drop("n_shares")
 
 
 def lookup_join(
@@ -40,20 +54,15 @@ def lookup_join(
 ) -> DataFrame:
     """Joins many rows to a table with one row per key. ``how`` is ``inner``, ``left`` or ``left_anti``.
 
-    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled, and the rows of a hot key
-    are spread over several tasks by a hash of their content, so they should carry something unique.
+    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled, with hot keys salted.
     """
     keys = list(keys)
     table = checkpoint(table)
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), keys, how)
-
-    hot = F.broadcast(checkpoint(hot_keys(rows, keys)))
-    n_splits = F.coalesce("n_splits", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_splits))
-    repeated = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_splits - 1)))
-    return salted.drop("n_splits").join(repeated.drop("n_splits"), [*keys, "_salt"], how).drop("_salt")
+    rows, table = salt_hot_keys(rows, table, keys)
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
 def _fair_share(rows: DataFrame, total: Column) -> Column:

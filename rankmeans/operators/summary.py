@@ -23,7 +23,7 @@ FAN_IN = 32
 
 
 def summarize(points: DataFrame, width: int, size: int, fan_in: int = FAN_IN) -> DataFrame:
-    """At most ``size`` rows of ``point_no``, ``features`` and ``weight``. The weights add up to the number of points."""
+    """At most ``size`` rows of ``point_no``, ``features`` and ``weight``, the number of points that each stands for."""
     weighted = points.selectExpr("features", "1D AS weight")
     n_tasks = weighted.rdd.getNumPartitions()
     while n_tasks > 1:
@@ -41,7 +41,8 @@ def _condense_partitions(weighted: DataFrame, width: int, size: int) -> DataFram
                 held = [_box_means(*map(np.concatenate, zip(*held)), size)]
         if held:
             means, weights = _box_means(*map(np.concatenate, zip(*held)), size)
-            yield pa.record_batch({"point_no": np.arange(len(means), dtype=np.int32), "features": means.tolist(), "weight": weights})
+            numbers = np.arange(len(means), dtype=np.int32)
+            yield pa.record_batch({"point_no": numbers, "features": means.tolist(), "weight": weights})
 
     return weighted.mapInArrow(condense, "point_no int, features array<double>, weight double")
 

@@ -69,10 +69,11 @@ class TrainingSet(AbstractContextManager):
             self.sizes: dict[int, int] = {row.part: row.n for row in counts}
             self.n_coordinates = sum(row.n_rows for row in counts) * width
             self._rows = _suit_to_cores(rows, self.n_coordinates, counts, caches)
-            self._caches = caches.pop_all()
+            self._row_caches, self._block_cache = caches.pop_all(), ExitStack()
 
     def __exit__(self, *exception: object) -> None:
-        self._caches.close()
+        self._block_cache.close()
+        self._row_caches.close()
 
     @property
     def size(self) -> int:
@@ -166,11 +167,17 @@ class TrainingSet(AbstractContextManager):
         """The points packed into dense matrices, which reach NumPy without any work per row, and the task count."""
         width = self.width
         blocks = self.points.mapInArrow(lambda batches: _packed(batches, width), _BLOCK_SCHEMA)
-        return self._caches.enter_context(cached(blocks)), self._rows.rdd.getNumPartitions()
+        self._block_cache.enter_context(cached(blocks))
+        n_tasks = self._rows.rdd.getNumPartitions()
+        if not self._narrow:
+            # All further passes over wide points read the blocks, so the rows need not be kept as well.
+            blocks.count()
+            self._row_caches.close()
+        return blocks, n_tasks
 
 
 def _count_parts(rows: DataFrame) -> list[Row]:
-    """Each part's points and rows, the last partition it has rows in, and how many it has rows in, counting up to 64."""
+    """Each part's points and rows, the last partition it has rows in, and in how many it has, counting up to 64."""
     totals = (
         "sum(copies) AS n",
         "count(*) AS n_rows",

@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
 from rankmeans.frames import cached
+from rankmeans.functions.blocks import as_matrix
 from rankmeans.functions.distances import Metric, distance
-from rankmeans.operators.assign import assign, assign_by_part
+from rankmeans.operators.assign import assign, nearest_by_part
 from rankmeans.operators.kmeans import fit_from_ranks, refine, refine_points, refine_together
 from rankmeans.operators.lloyd import Fit, Rules
 from rankmeans.operators.seeding import SeedRequest, SeedRule, farthest_first, random_seeds, rank_seeds, uniform_hash
@@ -73,17 +75,26 @@ def bisect(points: DataFrame, width: int, levels: Sequence[str]) -> DataFrame:
 
     All the splits of one level share their scans. A group that cannot be split has only child 0.
     """
-    columns = points.columns
-    points = points.withColumn("_path", F.lit(0))
+    splits: list[dict[int, Centroids]] = []
     for _ in levels:
-        with TrainingSet(points, width, part="_path") as training:
+        with TrainingSet(points.withColumn("_path", _path_through(splits, width)), width, part="_path") as training:
             fits = fit_from_ranks(training, [SeedRequest(2, SeedRule.EXACT_K, path) for path in training.sizes])
-        only_child = Centroids.numbered(np.zeros((1, width)))
-        children = {path: fit.centroids or only_child for path, fit in zip(training.sizes, fits)}
-        labelled = assign_by_part(points, "_path", children, width)
-        points = labelled.select(*columns, F.expr("int(_path * 2 + coalesce(centroid_id, 0)) AS _path"))
-    bits = {name: F.bit_get("_path", F.lit(bit)).cast("int") for bit, name in enumerate(reversed(levels))}
-    return points.withColumns(bits).select(*columns, *levels)
+        splits = [*splits, {path: fit.centroids for path, fit in zip(training.sizes, fits)}]
+    children = {name: F.expr(f"int(getbit(_path, {len(levels) - depth}))") for depth, name in enumerate(levels, 1)}
+    return points.withColumn("_path", _path_through(splits, width)).withColumns(children).drop("_path")
+
+
+def _path_through(splits: Sequence[dict[int, Centroids]], width: int) -> Column:
+    """The children that ``features`` joins from the top down, as the bits of one number."""
+
+    @F.arrow_udf("int")
+    def descend(features):
+        block, paths = as_matrix(features, width), np.zeros(len(features), np.int32)
+        for children in splits:
+            paths = 2 * paths + nearest_by_part(block, paths, children, Metric.EUCLIDEAN)
+        return pa.array(paths)
+
+    return descend("features") if splits else F.lit(0)
 
 
 class Medians(NamedTuple):
@@ -100,7 +111,8 @@ def fit_medians(points: DataFrame, start: Centroids, max_passes: int) -> Medians
     with TrainingSet(points, start.width) as training:
         for _ in range(max_passes):
             before = fit.centroids
-            labelled = assign(training.points, before, Metric.MANHATTAN).withColumn("slot", before.slot_of("centroid_id"))
+            labelled = assign(training.points, before, Metric.MANHATTAN)
+            labelled = labelled.withColumn("slot", before.slot_of("centroid_id"))
             medians = coordinate_medians(labelled, start.width, "slot", len(before))
             coords = np.reshape([median.values for median in medians.values()], (-1, start.width))
             fit = Medians(Centroids(before.ids[list(medians)], coords), [median.n for median in medians.values()])

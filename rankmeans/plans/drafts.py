@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankmeans.frames import by_dimension, spread
 from rankmeans.functions.distances import Metric, distance
-from rankmeans.operators.saved_clusters import as_vectors, match_revisions, refine_once, unnest_members
+from rankmeans.operators.saved_clusters import match_revisions, refine_once, unnest_members
 from rankmeans.sources.cluster_files import parse_scalar_clusters, parse_vector_clusters
 from rankmeans.sources.delimited import good_lines, set_aside
 from rankmeans.sources.storage import fresh_folder
@@ -24,7 +24,10 @@ def read_scalar_clusters(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def read_vector_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reads vector drafts into one row per member, with its distance from its centroid. Malformed lines go to ``out_dir``."""
+    """Reads vector drafts into one row per member, with its distance from its centroid.
+
+    Malformed lines go to ``out_dir``, with the reason.
+    """
     lines = _vector_lines(spark, data_dir)
     set_aside(lines, out_dir or fresh_folder(spark, "malformed-vector-drafts"))
     measures = (F.col("member")[dim].alias(name) for dim, name in enumerate(MEASURES))
@@ -40,7 +43,7 @@ def project_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_scalar_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makes one k-means pass over every scalar draft, to show how many members were placed wrongly by eye."""
-    refined = refine_once(as_vectors(good_lines(_scalar_lines(spark, data_dir))), DRAFT, 1, Metric.FLOAT32)
+    refined = refine_once(good_lines(_scalar_lines(spark, data_dir)), DRAFT, 1, Metric.FLOAT32)
     centroids = (F.col(name)[0].cast("float").alias(name) for name in ("old_centroid", "new_centroid"))
     return refined.select("line_id", *DRAFT, *centroids, "n_members", "n_moved")
 
@@ -63,7 +66,7 @@ def match_vector_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scalar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_scalar_clusters(read_table(spark, data_dir, "scalar_groupings"))
+    return parse_scalar_clusters(spread(read_table(spark, data_dir, "scalar_groupings")))
 
 
 def _vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,9 @@ def cluster_file(
     """Clusters the exports by rating and then by all columns, saves both as text, and lists the centroids of both."""
     out_dir = out_dir or fresh_folder(spark, "cluster-file")
     scalar, vector = cluster_csv(spark, _exports_as_text(spark, data_dir), out_dir, column, k, strict)
-    of_scalar = scalar.selectExpr("'scalar' AS job", "cluster_id", "0 AS dim", "double(centroid) AS centroid", "n_members")
-    return of_scalar.unionByName(by_dimension(vector, "centroid").withColumn("job", F.lit("vector")))
+    scalar = scalar.selectExpr("'scalar' AS job", "cluster_id", "array(double(centroid)) AS centroid", "n_members")
+    both = scalar.unionByName(vector.withColumn("job", F.lit("vector")))
+    return by_dimension(both, "centroid").select("job", "cluster_id", "dim", "centroid", "n_members")
 
 
 def scalar_kmeans_file(

@@ -56,7 +56,8 @@ def scalar_convergence_trace(spark: SparkSession, data_dir: str, k: int = 3) ->
         for fit in states
         for cluster in zip(fit.centroids.ids, fit.centroids.coords[:, 0], fit.sizes)
     )
-    return local_table(spark, rows, "round_no int, cluster_id int, centroid double, n_members bigint, converged boolean")
+    schema = "round_no int, cluster_id int, centroid double, n_members bigint, converged boolean"
+    return local_table(spark, rows, schema)
 
 
 def vector_convergence_trace(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -90,7 +91,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_early_stop(spark: SparkSession, data_dir: str, min_shift: float = 10.0, max_passes: int = 20) -> DataFrame:
-    """Clusters line items, which settle slowly, until the centroids hardly move or the passes run out, and says which."""
+    """Clusters line items, which settle slowly, until centroids hardly move or the passes run out, and says which."""
     points = points_from_columns(read_table(spark, data_dir, "lineitem"), LINEITEM_MEASURES)
     fit = fit_points(points, len(LINEITEM_MEASURES), 3, rules=Rules(min_shift=min_shift, max_passes=max_passes))
     return _coordinates(spark, fit).withColumns({"rounds": F.lit(fit.passes), "converged": F.lit(fit.converged)})
@@ -121,8 +122,8 @@ def kmedians(spark: SparkSession, data_dir: str, max_passes: int = 50) -> DataFr
 
 def sampled_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lets the personas settle on a tenth of the staff, to save on passes, then counts and costs them on everyone."""
-    points = staff_points(spark, data_dir)
-    fit = refine_on_sample(points, "employee_id", centroid_set(spark, data_dir, "personas"), fraction=0.1, at_least=2000)
+    points, personas = staff_points(spark, data_dir), centroid_set(spark, data_dir, "personas")
+    fit = refine_on_sample(points, "employee_id", personas, fraction=0.1, at_least=2000)
     costs = cluster_costs(points, fit.centroids).withColumnRenamed("coords", "centroid")
     return by_dimension(costs, "centroid").select("centroid_id", "dim", "centroid", "n_members", "sse")
 

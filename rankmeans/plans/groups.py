@@ -26,7 +26,7 @@ def scalar_kmeans_each_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scalar_kmeans_per_employer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Finds each employer the number of rating tiers it asks for. Those that cannot have it are listed in ``out_dir``."""
+    """Finds each employer as many rating tiers as it asks for. Those that cannot have so many go to ``out_dir``."""
     ratings = values_at(read_table(spark, data_dir, "export_lines"), RATING_FIELD, "float")
     wishes = read_table(spark, data_dir, "employers").select("employer_id", F.col("wanted_k").alias("k"))
     values = lookup_join(value_counts(ratings, "value", ["employer_id"]), wishes, ["employer_id"], "left")
@@ -51,7 +51,8 @@ def vector_kmeans_per_file(spark: SparkSession, data_dir: str, out_dir: str | No
 def group_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages the skill vectors of each employer's departments, taking department names exactly as they were typed."""
     staff = read_table(spark, data_dir, "staff").select("employee_id", "employer_id", "department").fillna("")
-    means = group_means(skill_points(spark, data_dir).join(staff, "employee_id"), ["employer_id", "department"], N_SKILLS)
+    placed = skill_points(spark, data_dir).join(staff, "employee_id")
+    means = group_means(placed, ["employer_id", "department"], N_SKILLS)
     return by_dimension(means, "centroid").select("employer_id", "department", "dim", "centroid", "n_members")
 
 

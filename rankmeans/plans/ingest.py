@@ -13,7 +13,7 @@ from rankmeans.sources.versions import Versions
 
 
 def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tells each export's width, and whether a strict three-cluster fit would accept it, so that senders can be told."""
+    """Tells each export's width, and whether a strict three-cluster fit would take it, before one is paid for."""
     return check_files(export_lines(spark, data_dir, "file_name", "line_id"), "file_name", RATING_FIELD, k=3)
 
 
@@ -26,5 +26,6 @@ def load_points(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Loads the exports into a typed table and a quarantine, and tells what became of each line. Safe to run again."""
     store = PointStore(Versions(spark, out_dir or fresh_folder(spark, "points")), EXPORT_FIELDS)
     store.load(export_lines(spark, data_dir, "line_id", "employer_id", "file_name"))
-    every_line = store.points().withColumn("status", F.lit("ok")).unionByName(store.quarantine(), allowMissingColumns=True)
+    loaded = store.points().withColumn("status", F.lit("ok"))
+    every_line = loaded.unionByName(store.quarantine(), allowMissingColumns=True)
     return every_line.select("line_id", "n_fields", "status", "bad_position", *EXPORT_FIELDS)

@@ -5,7 +5,7 @@ from rankmeans.plans.shared_sql import numbers
 _PARSED = f"(SELECT *, {numbers()} AS fields FROM export_lines)"
 
 FILE_CHECKS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT file_name, line_id, len(fields) AS n_fields,
         first(len(fields)) OVER (PARTITION BY file_name ORDER BY line_id) AS width,
         fields[2] IS NULL AS bad_scalar,
@@ -18,7 +18,7 @@ SELECT file_name, count(*) AS n_lines, width::INT AS width,
     min(line_id) FILTER (bad_scalar OR bad_vector) AS first_bad_line_id,
     n_bad_scalar = 0 AND n_lines >= 3 AS scalar_ok,
     n_bad_vector = 0 AND n_lines >= 3 AS vector_ok
-FROM judged GROUP BY file_name, judged.width
+FROM checked GROUP BY file_name, checked.width
 """
 
 FIELD_PROFILE = f"""
@@ -29,7 +29,7 @@ FROM cells GROUP BY place
 """
 
 LOADED_LINES = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT line_id, fields,
         CASE WHEN len(fields) = 0 THEN 'empty' WHEN list_count(fields) < len(fields) THEN 'not_number'
             WHEN len(fields) < 8 THEN 'short' ELSE 'ok' END AS status,
@@ -39,5 +39,5 @@ SELECT line_id, len(fields)::INT AS n_fields, status,
     (list_position(list_transform(fields, lambda x: x IS NULL), true) - 1)::INT AS bad_position,
     good[1] AS morale, good[2] AS rating, good[3] AS projects, good[4] AS workload,
     good[5] AS tenure, good[6] AS absence, good[7] AS promoted, good[8] AS remote
-FROM judged
+FROM checked
 """

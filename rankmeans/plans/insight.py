@@ -31,7 +31,8 @@ def cluster_profile(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
 
 def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags the employees who are farther from their persona than 99% of its members."""
-    return outliers(staff_points(spark, data_dir), "employee_id", centroid_set(spark, data_dir, "personas"), percentile=99)
+    personas = centroid_set(spark, data_dir, "personas")
+    return outliers(staff_points(spark, data_dir), "employee_id", personas, percentile=99)
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:

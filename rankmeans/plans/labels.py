@@ -32,7 +32,7 @@ def assign_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gives every employee the nearest persona, the distance to it and its coordinates as text, or nulls if incomplete."""
+    """Gives every employee the nearest persona, the distance and its coordinates as text, or nulls if incomplete."""
     personas = centroid_set(spark, data_dir, "personas")
     names = personas.to_table(spark).select("centroid_id", vector_label(F.col("coords")).alias("centroid_label"))
     labelled = assign(with_features(read_table(spark, data_dir, "staff"), MEASURES), personas)

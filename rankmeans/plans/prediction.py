@@ -25,7 +25,7 @@ def nearest_centroid_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 def attrition_risk_from_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scores every employee by the resignation rate of a learned segment.
 
-    A fifth of the staff is held out of the learning. How well the scores rank them is logged and written to ``out_dir``.
+    A fifth of the staff is held out. How well the scores rank them is logged, and written to ``out_dir``.
     """
     points = staff_points(spark, data_dir).withColumn("held_out", F.col("employee_id") % 5 == 0)
     with publishing(spark, out_dir or fresh_folder(spark, "attrition-risk")) as draft:

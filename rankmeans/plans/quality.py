@@ -1,4 +1,4 @@
-"""Jobs that judge a clustering of the staff."""
+"""Jobs that assess a clustering of the staff."""
 
 from __future__ import annotations
 

@@ -29,7 +29,8 @@ def rank_each_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def values_at_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Looks up every whole percentile of four line item columns, exactly and without interpolation."""
     lineitem = read_table(spark, data_dir, "lineitem")
-    values = lineitem.select(F.posexplode(F.array(*LINEITEM_MEASURES)).alias("series", "value"), F.lit(1).alias("copies"))
+    cells = F.posexplode(F.array(*LINEITEM_MEASURES)).alias("series", "value")
+    values = lineitem.select(cells, F.lit(1).alias("copies"))
 
     def percentile_ranks(series: int, n: int) -> list[int]:
         return [pct * (n - 1) // 100 for pct in range(101)]

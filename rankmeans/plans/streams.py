@@ -46,7 +46,7 @@ def stream_assign_reviews(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_weekly_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Counts and costs each persona's reviews by the week they were made in. Those over two weeks late are set aside."""
+    """Counts and costs each persona's reviews by the week they were made. Those over two weeks late are set aside."""
     personas, out_dir = centroid_set(spark, data_dir, "personas"), _new_folder(spark, out_dir, "weekly-totals")
     for reviews in _review_feed(spark, data_dir):
         total_by_week(reviews, MEASURES, personas, timedelta(days=14), out_dir)

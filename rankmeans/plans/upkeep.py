@@ -21,7 +21,7 @@ from rankmeans.sources.versions import LatestRows, Versions
 
 
 def label_staff_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3) -> DataFrame:
-    """Clusters the staff, and writes every row with its label to ``staff``, by cluster, and the ``clusters`` beside it."""
+    """Clusters the staff, and writes every row with its label to ``staff``, by cluster, with ``clusters`` beside it."""
     staff, out_dir = read_table(spark, data_dir, "staff"), out_dir or fresh_folder(spark, "staff-segments")
     with publishing(spark, out_dir) as draft:
         model, fit = fit_columns(staff, MEASURES, k)

@@ -20,7 +20,7 @@ from rankmeans.sources.tables import EMBEDDING_WIDTH, N_SKILLS, centroid_set, re
 
 
 def resumable_wide_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 8) -> DataFrame:
-    """Clusters skill vectors in two sittings: one pass, a stop, and a second run that carries on from the saved state."""
+    """Clusters skill vectors in two sittings: one pass, a stop, and a run that carries on from the saved state."""
     points, out_dir = skill_points(spark, data_dir), out_dir or fresh_folder(spark, "resumable-fit")
     fit_resumably(points, N_SKILLS, k, out_dir, stop_after=1)
     fit = fit_resumably(points, N_SKILLS, k, out_dir)
@@ -51,7 +51,7 @@ def reduced_kmeans(spark: SparkSession, data_dir: str, n_axes: int = 4, k: int =
 
 
 def kmeans_best_of_restarts(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 12) -> DataFrame:
-    """Learns exactly twelve skill clusters, keeping the best of several starts. Their costs are written to ``out_dir``."""
+    """Learns exactly ``k`` skill clusters, keeping the best of several starts. Their costs go to ``out_dir``."""
     points = skill_points(spark, data_dir)
     with publishing(spark, out_dir or fresh_folder(spark, "restarts")) as draft:
         best, costs = best_of_restarts(points, "employee_id", N_SKILLS, k)

@@ -1,18 +1,17 @@
 """Headerless numeric CSV.
 
 The functions here take a DataFrame with the raw text in ``line`` and a ``line_id`` that orders the lines as they were
-read. Those that judge lines add a ``problem``, which is null for a good line.
+read. Those that check lines add a ``problem``, which is null for a good line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import cached, checkpoint, shuffle_partitions, with_column_once
+from rankmeans.frames import checkpoint, with_column_once
 from rankmeans.functions.numbers import all_finite, is_finite, parse_number_at, parse_numbers, split_fields
 from rankmeans.operators.skew import lookup_join
 
@@ -26,14 +25,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_id`` is a struct: the file, the byte at which the task's split of it starts, and a number that rises there.
     """
-    place = "_metadata.file_path AS file, _metadata.file_block_start AS split, monotonically_increasing_id() AS serial"
-    return spark.read.text(path).selectExpr(f"struct({place}) AS line_id", "value AS line")
+    return _with_line_ids(spark.read.text(path))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Writes headerless text files that :func:`read_lines` gives back in the same order."""
-    in_order = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "line_id").sortWithinPartitions("line_id")
-    in_order.select("line").write.text(folder)
+    lines.orderBy("line_id").select("line").write.text(folder)
 
 
 def with_value(lines: DataFrame, position: int, dtype: str = "double") -> DataFrame:
@@ -69,18 +66,18 @@ def with_numbers(lines: DataFrame) -> DataFrame:
     return parsed.withColumns({"n_fields": F.size("numbers"), "problem": problem})
 
 
-@contextmanager
-def cached_compactly(parsed: DataFrame) -> Iterator[DataFrame]:
-    """Caches parsed lines of :func:`read_lines`. The fields of ``line_id`` go in as columns, which Spark compresses."""
-    place = parsed.schema["line_id"].dataType.names
-    with cached(parsed.select("*", "line_id.*").drop("line_id")) as flat:
-        yield flat.withColumn("line_id", F.struct(*place)).drop(*place)
-
+def infer_width(spark: SparkSession, path: str) -> int | None:
+    """The number of fields in the first all-number line of the files, or None if there is none.
 
-def first_width(parsed: DataFrame) -> int | None:
-    """The number of fields in the first line that :func:`with_numbers` found no problem in."""
-    firsts = good_lines(parsed).select("line_id", "n_fields").orderBy("line_id").take(1)
-    return firsts[0].n_fields if firsts else None
+    That line is nearly always in the first split of the first file. The rest is parsed only if it is not.
+    """
+    text = spark.read.text(path)
+    first_file = urlsplit(min(text.inputFiles(), default="")).path
+    first_split = F.col("_metadata.file_path").endswith(first_file) & (F.col("_metadata.file_block_start") == 0)
+    for lines in map(_with_line_ids, (text.where(first_split), text)):
+        if first := good_lines(with_numbers(lines)).select("line_id", "n_fields").orderBy("line_id").first():
+            return first.n_fields
+    return None
 
 
 def cut_to_width(parsed: DataFrame, width: Column) -> DataFrame:
@@ -98,14 +95,20 @@ def points_per_file(lines: DataFrame, file: str) -> DataFrame:
     return good_lines(cut).select(file, "line_id", "features")
 
 
-def good_lines(judged: DataFrame) -> DataFrame:
+def without_good_text(checked: DataFrame, parsed: str) -> DataFrame:
+    """What is worth caching of checked lines: one parsed column, and the id, text and problem of bad lines only."""
+    bad = F.col("problem").isNotNull()
+    return checked.select(parsed, "problem", *(F.when(bad, F.col(name)).alias(name) for name in ("line_id", "line")))
+
+
+def good_lines(checked: DataFrame) -> DataFrame:
     """The lines that have no problem."""
-    return judged.where(F.col("problem").isNull())
+    return checked.where(F.col("problem").isNull())
 
 
-def set_aside(judged: DataFrame, folder: str, strict: bool = False) -> None:
+def set_aside(checked: DataFrame, folder: str, strict: bool = False) -> None:
     """Writes the ``line_id``, ``line`` and ``problem`` of the bad lines, or if ``strict`` raises on the first one."""
-    bad = judged.where(F.col("problem").isNotNull()).select("line_id", "line", "problem")
+    bad = checked.where(F.col("problem").isNotNull()).select("line_id", "line", "problem")
     if not strict:
         bad.write.parquet(folder)
     elif first := bad.orderBy("line_id").first():
@@ -160,3 +163,8 @@ def profile_fields(lines: DataFrame) -> DataFrame:
         "stddev_pop(value) AS std_dev",
     )
     return all_values(lines).groupBy("field_no").agg(*map(F.expr, totals))
+
+
+def _with_line_ids(text: DataFrame) -> DataFrame:
+    place = "_metadata.file_path AS file, _metadata.file_block_start AS split, monotonically_increasing_id() AS serial"
+    return text.selectExpr(f"struct({place}) AS line_id", "value AS line")

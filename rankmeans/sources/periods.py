@@ -17,7 +17,7 @@ def write_batches(rows: DataFrame, batch: Column, folder: str) -> dict[str, str]
 
 
 def split_by_period(rows: DataFrame, instant: str, period: str) -> dict[date, DataFrame]:
-    """The rows of each UTC month or quarter that has any, by its first day and in order. Each reads only its own files."""
+    """The rows of each UTC month or quarter that has any, in order of its first day. Each reads only its own files."""
     spark = rows.sparkSession
     folders = write_batches(rows, period_start(instant, period), storage.fresh_folder(spark, f"by-{period}"))
     return {date.fromisoformat(day): spark.read.schema(rows.schema).parquet(path) for day, path in folders.items()}

@@ -27,16 +27,17 @@ class PointStore:
             loaded = self.points().select("line_id").union(self.quarantine().select("line_id"))
             lines = lines.join(loaded, "line_id", "left_anti")
 
-        judged = cut_to_width(with_numbers(lines), F.lit(len(self.fields))).drop("features")
+        checked = cut_to_width(with_numbers(lines), F.lit(len(self.fields))).drop("features")
         good = F.col("problem").isNull()
         kept = [name for name in lines.columns if name != "line"]
         typed = [F.col("numbers")[position].alias(name) for position, name in enumerate(self.fields)]
         is_number = F.transform("numbers", lambda number: F.coalesce(is_finite(number), F.lit(False)))
         bad_position = (F.nullifzero(F.array_position(is_number, False)) - 1).cast("int").alias("bad_position")
         status = F.col("problem").alias("status")
-        with cached(judged) as judged, self.versions.publish() as folder:
-            judged.where(good).select(*kept, "n_fields", *typed).write.parquet(f"{folder}/points")
-            judged.where(~good).select(*kept, "n_fields", status, bad_position, "line").write.parquet(f"{folder}/quarantine")
+        with cached(checked) as checked, self.versions.publish() as folder:
+            checked.where(good).select(*kept, "n_fields", *typed).write.parquet(f"{folder}/points")
+            bad = checked.where(~good).select(*kept, "n_fields", status, bad_position, "line")
+            bad.write.parquet(f"{folder}/quarantine")
 
     def points(self) -> DataFrame:
         """The good lines, with ``n_fields`` and one double column for each field."""

@@ -53,7 +53,9 @@ class _Cluster:
         self.n_members += n_members
 
 
-def adapt_clusters(reviews: DataFrame, features: Sequence[str], start: Centroids, rules: Adaptation, folder: str) -> None:
+def adapt_clusters(
+    reviews: DataFrame, features: Sequence[str], start: Centroids, rules: Adaptation, folder: str
+) -> None:
     """Updates the clusters with each month's reviews. An id is never used twice. See :func:`cluster_history`."""
 
     def step(state: dict | None, month: date, points: DataFrame, n_points: int) -> dict:
@@ -100,7 +102,9 @@ def _initial(start: Centroids) -> dict:
     return {"month": "", "next_id": max(start.ids.tolist(), default=-1) + 1, "live": live}
 
 
-def _place_points(points: DataFrame, n_points: int, live: list[_Cluster], width: int, rules: Adaptation) -> list[_Cluster]:
+def _place_points(
+    points: DataFrame, n_points: int, live: list[_Cluster], width: int, rules: Adaptation
+) -> list[_Cluster]:
     """Moves the clusters towards their points, and returns new ones for the dense cells of strays.
 
     This is one aggregate. It gives a row per cluster, and at most ``1 / opening_share`` rows for cells.

@@ -34,7 +34,7 @@ def total_by_week(
 ) -> None:
     """Keeps ``totals`` per week of ``reviewed_at`` and cluster, and appends reviews entered too long after to ``late``.
 
-    Lateness is judged from a review's own two timestamps. A watermark would make it depend on the batches.
+    Lateness follows from a review's own two timestamps. A watermark would make it depend on the batches.
     """
     output = stream_output(reviews.sparkSession, folder)
     delay = F.unix_micros("entered_at") - F.unix_micros("reviewed_at")
@@ -58,9 +58,9 @@ def total_by_employer(lines: DataFrame, column: int, centroids: Centroids, folde
     """Keeps ``totals`` of one CSV field per employer and cluster, and appends lines without it to ``quarantine``."""
     output = stream_output(lines.sparkSession, folder)
 
-    def handle(judged: DataFrame, version: str) -> None:
-        judged.where("problem IS NOT NULL").drop("value").write.parquet(f"{version}/quarantine")
-        labelled = assign(points_from_columns(judged, ["value"]), centroids, Metric.FLOAT32)
+    def handle(checked: DataFrame, version: str) -> None:
+        checked.where("problem IS NOT NULL").drop("value").write.parquet(f"{version}/quarantine")
+        labelled = assign(points_from_columns(checked, ["value"]), centroids, Metric.FLOAT32)
         amounts = labelled.selectExpr("*", "1L AS n_members", "double(value) AS total", "landed_at AS last_landed_at")
         combine = {"n_members": "sum", "total": "sum", "last_landed_at": "max"}
         totals = add_to_totals(output, amounts, ["employer_id", "centroid_id"], combine)

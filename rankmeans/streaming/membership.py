@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
-from rankmeans.frames import by_dimension
+from rankmeans.frames import by_dimension, cached
 from rankmeans.operators.assign import assign
 from rankmeans.operators.history import REVIEW_ORDER, label_changes
 from rankmeans.operators.ordering import with_preceding_max
@@ -56,7 +56,7 @@ def track_moves(reviews: DataFrame, features: Sequence[str], centroids: Centroid
 
     Reviews must arrive in order of ``entered_at``, then ``review_id``. One is accepted unless it was made before the
     last accepted one. That one is thus simply the greatest so far by time of review and then of arrival, which a window
-    finds without going through the reviews one by one. A repeat is not greater than its original, so it changes nothing.
+    finds without going through the reviews one by one. A repeat is no greater than its original, and changes nothing.
     """
     arrival = ["entered_at", "review_id"]
     accepted = LatestRows(stream_output(reviews.sparkSession, folder), "employee_id", ["reviewed_at", *arrival])
@@ -64,12 +64,12 @@ def track_moves(reviews: DataFrame, features: Sequence[str], centroids: Centroid
     def handle(fresh: DataFrame, version: str) -> None:
         known = accepted.read(fresh.schema, keys=fresh)
         together = known.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
-        steps = together.distinct().withColumn("this", F.struct(*accepted.order, "centroid_id"))
-        moves = with_preceding_max(steps, ["employee_id"], ["fresh", *arrival], "this", "last").where(
-            "this > last AND centroid_id != last.centroid_id"
-        )
-        named = moves.selectExpr("review_id", "employee_id", "last.centroid_id AS from_id", "centroid_id AS to_id")
-        named.write.parquet(f"{version}/moves")
+        with cached(together.distinct()) as once_each:
+            steps = once_each.withColumn("this", F.struct(*accepted.order, "centroid_id"))
+            steps = with_preceding_max(steps, ["employee_id"], ["fresh", *arrival], "this", "last")
+            moves = steps.where("this > last AND centroid_id != last.centroid_id")
+            named = moves.selectExpr("review_id", "employee_id", "last.centroid_id AS from_id", "centroid_id AS to_id")
+            named.write.parquet(f"{version}/moves")
         accepted.write(fresh, version)
 
     points = points_from_columns(reviews.where("NOT erased AND reviewed_at IS NOT NULL"), features)

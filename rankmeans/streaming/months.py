@@ -26,7 +26,7 @@ def fold_months(reviews: DataFrame, features: Sequence[str], folder: str, step:
     spark = reviews.sparkSession
 
     def handle(batch: DataFrame, version: str) -> None:
-        points = points_from_columns(batch, features).select("features", period_start("entered_at", "month").alias("month"))
+        points = points_from_columns(batch, features).withColumn("month", period_start("entered_at", "month"))
         state, states = latest_state(spark, folder), []
         for month, n_points in sorted(points.groupBy("month").count().collect()):
             state = step(state, month, points.where(F.col("month") == month), n_points)

@@ -15,7 +15,9 @@ from rankmeans.operators.points import group_means
 from rankmeans.streaming.months import fold_months, latest_state
 
 
-def follow_drift(reviews: DataFrame, features: Sequence[str], start: Centroids, folder: str, decay: float = 0.5) -> None:
+def follow_drift(
+    reviews: DataFrame, features: Sequence[str], start: Centroids, folder: str, decay: float = 0.5
+) -> None:
     """Moves the centroids with each month that has reviews, and saves them with their weights.
 
     When a month begins, all weights are multiplied by ``decay``. Its points join the centroids as they stood at that

@@ -161,7 +161,7 @@ def labels_of(points: np.ndarray, clusters: list[tuple[tuple, np.ndarray]]) -> l
 
 def coordinate_rows(clusters: list[tuple[tuple, np.ndarray]]) -> list[tuple]:
     """Rows of cluster number, dimension, coordinate and size."""
-    return [(no, *coordinate, mask.sum()) for no, (centre, mask) in enumerate(clusters) for coordinate in enumerate(centre)]
+    return [(no, *cell, mask.sum()) for no, (centre, mask) in enumerate(clusters) for cell in enumerate(centre)]
 
 
 def tier_rows(values: np.ndarray, k: int = 3, distance=euclidean) -> list[tuple]:
@@ -174,12 +174,14 @@ def optimal_tier_rows(values: np.ndarray) -> list[tuple]:
     """Tries all pairs of cuts, in exact arithmetic. Rows are as for :func:`tier_rows`, with the cost added."""
     distinct, counts = (array.tolist() for array in np.unique(values, return_counts=True))
     n, total, squares = (
-        [0, *accumulate(count * Fraction(value) ** power for value, count in zip(distinct, counts))] for power in range(3)
+        [0, *accumulate(count * Fraction(value) ** power for value, count in zip(distinct, counts))]
+        for power in range(3)
     )
 
     def tier(start: int, end: int) -> tuple:
         size, mean = n[end] - n[start], (total[end] - total[start]) / (n[end] - n[start])
-        return float(mean), int(size), distinct[start], distinct[end - 1], squares[end] - squares[start] - size * mean**2
+        cost = squares[end] - squares[start] - size * mean**2
+        return float(mean), int(size), distinct[start], distinct[end - 1], cost
 
     if not distinct:
         return []

@@ -43,7 +43,10 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run thousands of tiny queries, so their time goes into planning and compiling.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
         # Far from UTC, so that any calendar arithmetic that leans on the session's zone goes wrong.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

@@ -134,7 +134,8 @@ def _measures(random: Random) -> list:
         return HALFWAY_POINT
     *_, projects, workload, tenure = PERSONAS[random.choice([0, 1, 1, 2, 3, 5])]
     scores = [random.randint(0, 100) / 100 for _ in range(2)]
-    return [*scores, int(projects) + random.randint(-1, 1), int(random.gauss(workload, 12)), int(random.gauss(tenure, 9))]
+    hours_and_months = [int(random.gauss(workload, 12)), int(random.gauss(tenure, 9))]
+    return [*scores, int(projects) + random.randint(-1, 1), *hours_and_months]
 
 
 def _near(random: Random, centre: list[float], digits: int) -> list[float]:

@@ -50,4 +50,10 @@ def text_lines(folder: Path) -> list[str]:
 
 
 def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    """The plan as text, with no list of columns or aggregates cut short."""
+    setting = "spark.sql.debug.maxToStringFields"
+    result.sparkSession.conf.set(setting, "1000")
+    try:
+        return result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        result.sparkSession.conf.unset(setting)

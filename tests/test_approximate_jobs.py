@@ -167,7 +167,8 @@ def test_attrition_risk_is_the_rate_among_those_not_held_out(spark, data_dir):
     outcomes = {row["employee_id"]: row["resigned"] for row in brute.staff(data_dir)[0]}
     scores = rows_of(prediction.attrition_risk_from_clusters(spark, data_dir))
     assert sorted(row[:2] for row in scores) == [(id_, id_ % 5 == 0) for id_ in sorted(outcomes)]
-    learned = [(cluster, outcomes[id_]) for id_, held_out, cluster, _ in scores if not held_out and outcomes[id_] is not None]
+    learned = [(cluster, outcomes[id_]) for id_, held_out, cluster, _ in scores if not held_out]
+    learned = [(cluster, outcome) for cluster, outcome in learned if outcome is not None]
     for cluster, risk in {row[2:] for row in scores}:
         known = [outcome for other, outcome in learned if other == cluster] or [outcome for _, outcome in learned]
         assert 0 <= cluster < 16 and risk == (pytest.approx(np.mean(known)) if known else None)

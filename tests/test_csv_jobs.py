@@ -45,7 +45,8 @@ def test_the_known_ratings_give_the_known_clusters(spark, source, tmp_path):
 
 def test_the_command_line_writes_both_formats(spark, source, tmp_path, capsys):
     cli.main([str(source), f"{tmp_path}/out", "--column", "0", "--strict"])
-    assert text_lines(tmp_path / "out/scalar/clusters") == ["0.5,0.0,1.0", "10.5,10.0,11.0", "20.0,20.0", "21.5,21.0,22.0"]
+    scalar_lines = text_lines(tmp_path / "out/scalar/clusters")
+    assert scalar_lines == ["0.5,0.0,1.0", "10.5,10.0,11.0", "20.0,20.0", "21.5,21.0,22.0"]
     assert text_lines(tmp_path / "out/vector/clusters") == [
         '"(0.5,0.5)","(0.0,1.0)","(1.0,0.0)"',
         '"(10.5,10.5)","(10.0,11.0)","(11.0,10.0)"',
@@ -102,7 +103,10 @@ def test_a_stop_in_the_second_job_publishes_neither(spark, source, tmp_path, mon
 
 def test_long_member_lists_are_joined_from_fragments_in_order(spark, tmp_path):
     members = spark.range(3000).selectExpr(
-        "IF(id % 100 = 0, 2, 1) AS owner", "IF(id % 70 = 0, 'few', 'many') AS centroid", "-id AS place", "string(id) AS member"
+        "IF(id % 100 = 0, 2, 1) AS owner",
+        "IF(id % 70 = 0, 'few', 'many') AS centroid",
+        "-id AS place",
+        "string(id) AS member",
     )
     write_member_lists(members, "owner", ["place"], f"{tmp_path}/out", max_members_in_task=30)
     for owner in (1, 2):
@@ -125,6 +129,12 @@ def test_files_are_joined_by_the_file_system_where_it_can(spark, tmp_path, monke
 
 def test_malformed_cluster_lines_get_a_reason(spark):
     # These lines are corrupted on purpose.
-    reasons = {'"(1,2)"': None, " ": "empty", '"(1,2)",': "not_tuples", '"(1,2,3)"': "wrong_width", '"(1,x)"': "not_number"}
+    reasons = {
+        '"(1,2)"': None,
+        " ": "empty",
+        '"(1,2)",': "not_tuples",
+        '"(1,2,3)"': "wrong_width",
+        '"(1,x)"': "not_number",
+    }
     parsed = parse_vector_clusters(local_table(spark, zip(reasons), "line string"), 2)
     assert dict(rows_of(parsed.select("line", "problem"))) == reasons

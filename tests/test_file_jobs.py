@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 from collections import defaultdict
 
 import numpy as np
@@ -20,7 +19,9 @@ def scalar_clusters_in(folder):
 
 
 def vector_clusters_in(folder):
-    items = ([brute.parse(item[1:-1]) for item in line] for line in csv.reader(text_lines(folder), strict=True))
+    lines = text_lines(folder)
+    assert all(line.startswith('"(') and line.endswith(')"') for line in lines)
+    items = ([brute.parse(item) for item in line[2:-2].split(')","(')] for line in lines)
     return sorted((centroid, sorted(members)) for centroid, *members in items)
 
 
@@ -28,7 +29,8 @@ def assert_scalar_output(folder, data_dir):
     lines = brute.export_lines(data_dir, np.float32)
     values = brute.field_points(lines, 1)
     clusters = brute.fit(values, rule="from_top", distance=brute.float32_gap)
-    assert scalar_clusters_in(folder / "clusters") == [(centre[0], sorted(values[mask, 0])) for centre, mask in clusters]
+    expected = [(centre[0], sorted(values[mask, 0])) for centre, mask in clusters]
+    assert scalar_clusters_in(folder / "clusters") == expected
     rejected = pq.read_table(folder / "rejected")["line"].to_pylist()
     assert sorted(rejected) == sorted(line["line"] for line in lines if not brute.finite(line["fields"][1:2]))
     return values, clusters

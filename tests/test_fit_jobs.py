@@ -46,8 +46,8 @@ def test_vector_convergence_trace(spark, data_dir):
     _, points = brute.staff(data_dir)
     passes, expected = brute.lloyd(points, brute.seeds(points, 3)), []
     for pass_no, made in enumerate(passes, 1):
-        sizes = Counter(made.labels).values()
-        expected.append((pass_no, len(sizes), min(sizes), max(sizes), (made.distances**2).sum(), pass_no == len(passes)))
+        sizes, cost = Counter(made.labels).values(), (made.distances**2).sum()
+        expected.append((pass_no, len(sizes), min(sizes), max(sizes), cost, pass_no == len(passes)))
     assert_rows(fits.vector_convergence_trace(spark, data_dir), expected)
 
 
@@ -95,7 +95,11 @@ def test_kmeans_weighted(spark, data_dir):
 
 def test_kmedians(spark, data_dir):
     (_, points), start = brute.staff(data_dir), brute.centroid_set(data_dir)
-    passes = brute.lloyd(points, start, brute.manhattan, lambda mask: np.sort(points[mask], axis=0)[mask.sum() // 2], 50)
+
+    def median(members):
+        return np.sort(points[members], axis=0)[members.sum() // 2]
+
+    passes = brute.lloyd(points, start, brute.manhattan, median, limit=50)
     expected = [(id_, dim, *rest) for last in passes[-1:] for id_, dim, _, *rest in movement_rows(start, last)]
     assert_rows(fits.kmedians(spark, data_dir), expected, tolerance=0)
 
@@ -214,7 +218,8 @@ def test_label_staff_segments(spark, data_dir, tmp_path):
     assert_rows(result, [(id_, *labels.get(id_, (None, None))) for id_ in everyone])
 
     original = read_table(spark, data_dir, "staff")
-    assert original.exceptAll(spark.read.schema(original.schema).parquet(f"{tmp_path}/out/staff")[original.columns]).isEmpty()
+    written = spark.read.schema(original.schema).parquet(f"{tmp_path}/out/staff")
+    assert original.exceptAll(written.select(original.columns)).isEmpty()
     sizes = spark.read.parquet(f"{tmp_path}/out/clusters").select("cluster_id", "n_members")
     assert_rows(sizes, [(no, mask.sum()) for no, (_, mask) in enumerate(clusters)])
     assert all((tmp_path / "out" / "staff" / f"cluster_id={no}").is_dir() for no in range(len(clusters)))
@@ -223,7 +228,8 @@ def test_label_staff_segments(spark, data_dir, tmp_path):
 def test_fit_save_score(spark, data_dir):
     reviews, points = brute.usable_reviews(data_dir)
     labels = brute.labels_of(points, brute.fit(brute.staff(data_dir)[1]))
-    assert_rows(upkeep.fit_save_score(spark, data_dir), [(row["review_id"], *label) for row, label in zip(reviews, labels)])
+    expected = [(row["review_id"], *label) for row, label in zip(reviews, labels)]
+    assert_rows(upkeep.fit_save_score(spark, data_dir), expected)
 
 
 def test_quarterly_refit(spark, data_dir):
@@ -248,7 +254,8 @@ def test_stream_online_kmeans(spark, data_dir):
         labels, _ = brute.nearest(points[months == month], centroids)
         for id_ in set(labels):
             joined = points[months == month][labels == id_]
-            centroids[id_] = (weights[id_] * np.array(centroids[id_]) + joined.sum(axis=0)) / (weights[id_] + len(joined))
+            total = weights[id_] * np.array(centroids[id_]) + joined.sum(axis=0)
             weights[id_] += len(joined)
+            centroids[id_] = total / weights[id_]
     expected = [(id_, *cell, weights[id_]) for id_, centre in centroids.items() for cell in enumerate(centre)]
     assert_rows(streams.stream_online_kmeans(spark, data_dir), expected)

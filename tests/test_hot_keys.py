@@ -24,7 +24,8 @@ from tests.support import assert_rows, points_frame, rows_of
 @pytest.fixture
 def lopsided(spark):
     """Key 0 has a third of the rows."""
-    return spark.range(18_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS key", "pmod(hash(id), 50) + id div 99 AS x")
+    columns = ("id", "IF(id % 3 = 0, 0, id % 500) AS key", "pmod(hash(id), 50) + id div 99 AS x")
+    return spark.range(18_000).selectExpr(*columns)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
@@ -90,7 +91,8 @@ def test_the_pivot_search_is_exact_in_crowded_groups(spark, width, metric):
         points = np.float32(generator.normal(size=(600, 1)) * 10.0 ** generator.integers(0, 9, (600, 1))).astype(float)
         coords, gap = np.float32(generator.random((200, 1))).astype(float), brute.float32_gap
     members = points_frame(spark, points).withColumn("key", F.expr("id % 3"))
-    centroids = points_frame(spark, coords).selectExpr("bigint(id < 4) AS key", "id AS centroid_id", "features AS coords")
+    centroids = points_frame(spark, coords).toDF("centroid_id", "coords")
+    centroids = centroids.withColumn("key", F.expr("bigint(centroid_id < 4)"))
 
     expected = []
     for key, own in enumerate([range(4, 200), range(4)]):
@@ -108,7 +110,8 @@ def test_a_table_of_centroids_beyond_the_limit_is_joined_instead_of_collected(sp
 
 def test_large_groups_get_the_same_clusters_without_being_gathered(spark):
     generator = np.random.default_rng(6)
-    shapes = {"a": (90, 2, 3), "b": (61, 2, 2), "c": (70, 2, 3), "d": (40, 3, 3), "small": (7, 2, 3), "no k": (80, 2, 0)}
+    # The number of points, the width and k of each group.
+    shapes = {"a": (90, 2, 3), "b": (61, 2, 2), "c": (70, 2, 3), "d": (40, 3, 3), "few": (7, 2, 3), "no k": (80, 2, 0)}
     rows = [
         (key, k, no, 1 + no % 2, generator.integers(0, 5, width) + no % 3 * 20.0)
         for key, (n, width, k) in shapes.items()

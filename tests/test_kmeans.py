@@ -119,7 +119,8 @@ def test_a_saved_model_labels_rows_and_leaves_their_columns_alone(spark, tmp_pat
     loaded = load_model(spark, f"{tmp_path}/model")
     assert loaded == model
 
-    rows = local_table(spark, [(1, 4.0, 3.3, "x"), (2, None, 1.0, "y")], "centroid_id int, a double, b double, features string")
+    clashing = "centroid_id int, a double, b double, features string"
+    rows = local_table(spark, [(1, 4.0, 3.3, "x"), (2, None, 1.0, "y")], clashing)
     labelled = loaded.label(rows).select(*rows.columns, "cluster_id", "distance")
     assert_rows(labelled, [(1, 4.0, 3.3, "x", 0, 5.0), (2, None, 1.0, "y", None, None)])
     with pytest.raises(ValueError, match="lacks these features of the model: b"):

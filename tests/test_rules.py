@@ -48,7 +48,8 @@ def test_a_fit_on_a_grid_full_of_ties_matches_brute_force(points, k):
     seeds = brute.seeds(block.points, k)
     fit, passes = refine_block(block, Centroids.ordered(seeds), Rules()), brute.lloyd(block.points, seeds)
     assert fit.converged and fit.passes == len(passes)
-    assert list(zip(map(tuple, fit.centroids.coords), fit.sizes)) == [(at, mask.sum()) for at, mask in passes[-1].clusters()]
+    clusters = list(zip(map(tuple, fit.centroids.coords), fit.sizes))
+    assert clusters == [(centre, mask.sum()) for centre, mask in passes[-1].clusters()]
 
 
 def test_a_fit_ends_although_its_sums_never_repeat_to_the_bit():
@@ -69,7 +70,8 @@ def test_a_fit_that_cycles_ends_without_claiming_convergence():
 
 def test_stopping_early():
     block, start = block_of(np.arange(1000)[:, None]), Centroids.ordered([[0.0], [1.0]])
-    capped, coarse, full = (refine_block(block, start, rules) for rules in (Rules(max_passes=2), Rules(min_shift=20), Rules()))
+    all_rules = (Rules(max_passes=2), Rules(min_shift=20), Rules())
+    capped, coarse, full = (refine_block(block, start, rules) for rules in all_rules)
     assert (capped.passes, capped.converged) == (2, False)
     assert coarse.converged and full.converged and 2 < coarse.passes < full.passes
 

@@ -20,7 +20,8 @@ from tests.support import assert_rows, points_frame
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session("yarn", {"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -75,7 +76,8 @@ def test_refitting_carries_on_after_the_last_saved_period(spark, tmp_path):
     def refit(*rows):
         dated = [(datetime(2025, month, 1, tzinfo=UTC), [value]) for month, value in rows]
         points = local_table(spark, dated, "at timestamp, features array<double>")
-        fits = refit_periods(points, "at", "quarter", Centroids.of([7, 9], [[0.0], [10.0]]), Versions(spark, str(tmp_path)))
+        start = Centroids.of([7, 9], [[0.0], [10.0]])
+        fits = refit_periods(points, "at", "quarter", start, Versions(spark, str(tmp_path)))
         return [(day, start.coords.ravel().tolist(), fit.centroids.coords.ravel().tolist()) for day, start, fit in fits]
 
     first = (date(2025, 1, 1), [0.0, 10.0], [1.0, 8.0])

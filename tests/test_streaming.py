@@ -17,7 +17,9 @@ from rankmeans.streaming.membership import current_means, track_means, track_mov
 from rankmeans.streaming.online import drifted_centroids, follow_drift
 from tests.support import assert_rows
 
-REVIEW_COLUMNS = "review_id long, employee_id long, reviewed_at timestamp, entered_at timestamp, erased boolean, x double"
+REVIEW_COLUMNS = (
+    "review_id bigint, employee_id bigint, reviewed_at timestamp, entered_at timestamp, erased boolean, x double"
+)
 LOW, HIGH = 1, 2
 CENTROIDS = Centroids.of([LOW, HIGH], [[0.0], [10.0]])
 
@@ -58,7 +60,8 @@ def run(spark, tmp_path, monkeypatch):
 
 def test_each_review_is_labelled_once(run):
     first = [review(1, 1.0), review(1, 1.0), review(2, None), review(3, 9.0, erased=True)]
-    output = run(lambda stream, folder: label_reviews(stream, ["x"], CENTROIDS, folder), first, [review(4, 5.0, made=900), *first])
+    years_later = [review(4, 5.0, made=900), *first]
+    output = run(lambda stream, folder: label_reviews(stream, ["x"], CENTROIDS, folder), first, years_later)
     assert_rows(output.read_appended("labelled"), [(1, 1, LOW, 1.0), (4, 1, HIGH, 5.0)])
     assert_rows(output.read_appended("rejected"), [(2, 1, None)])
 
@@ -70,7 +73,8 @@ def test_weekly_totals_take_old_weeks_and_set_late_reviews_aside(run):
         [review(1, 2.0), late, review(3, 9.0, made=700)],
         [review(1, 2.0), late, review(4, 3.0, made=6, entered=20)],
     )
-    assert_rows(output.read_latest("totals"), [(day(0).date(), LOW, 2, 13.0, 3.0), (day(700).date(), HIGH, 1, 1.0, 1.0)])
+    weeks = [(day(0).date(), LOW, 2, 13.0, 3.0), (day(700).date(), HIGH, 1, 1.0, 1.0)]
+    assert_rows(output.read_latest("totals"), weeks)
     assert_rows(output.read_appended("late").select("review_id"), [(2,)])
 
 
@@ -89,7 +93,7 @@ def test_replaced_and_erased_points_leave_no_trace_in_the_means(run):
     output = run(
         lambda stream, folder: track_means(stream, ["x"], CENTROIDS, folder),
         [review(1, 1e30), review(2, 9.1, employee=2), review(3, 1.0, employee=3), review(4, 0, 4, made=5, erased=True)],
-        [review(5, 9.3, made=1), review(6, 0, employee=3, made=1, erased=True), review(7, 1.0, employee=4), review(1, 1e30)],
+        [review(5, 9.3, made=1), review(6, 0, 3, made=1, erased=True), review(7, 1.0, employee=4), review(1, 1e30)],
     )
     assert_rows(current_means(output.read_latest("totals")), [(HIGH, 0, 2, 9.2)])
 
@@ -116,11 +120,12 @@ def test_a_month_cut_in_two_is_applied_as_one(spark, run, tmp_path):
 def test_clusters_open_merge_and_retire(spark, run, tmp_path):
     rules = Adaptation(radius=5, merge_distance=3, opening_count=3, retiring_share=0.2, decay=0.1)
     months = [[0, 0, 10, 10, 50, 50, 50, 99], [4] * 6 + [6] * 4]
-    deliveries = [[review(100 * no + place, x, made=31 * no) for place, x in enumerate(xs)] for no, xs in enumerate(months)]
+    deliveries = [[review(100 * no + id_, x, made=31 * no) for id_, x in enumerate(xs)] for no, xs in enumerate(months)]
     run(lambda stream, folder: adapt_clusters(stream, ["x"], CENTROIDS, rules, folder), *deliveries)
     january, february = date(2025, 1, 1), date(2025, 2, 1)
+    history = cluster_history(spark, str(tmp_path))
     assert_rows(
-        cluster_history(spark, str(tmp_path)).select("month_start", "n_strays", "centroid_id", "event", "n_members", "merged_into"),
+        history.select("month_start", "n_strays", "centroid_id", "event", "n_members", "merged_into"),
         [
             (january, 1, LOW, "kept", 2, None),
             (january, 1, HIGH, "kept", 2, None),
