@@ -49,10 +49,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Shares out an input whose splits would leave most cores idle. Large inputs are returned as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, unique_key) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

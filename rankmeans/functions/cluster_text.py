@@ -61,7 +61,7 @@ def is_tuple_list(line: Column) -> Column:
 
 
 def parse_tuples(line: Column) -> Column:
-    """The tuples of a vector line as arrays of numbers, with a null for each field that is not a decimal."""
+    """The tuples of a vector line as arrays of numbers, with NaN for each field that is not a decimal."""
     inside = F.substring(line, len(TUPLE_OPEN) + 1, F.length(line) - len(TUPLE_OPEN + TUPLE_CLOSE))
     tuples = F.split(inside, rf"\Q{TUPLE_CLOSE}{SEPARATOR}{TUPLE_OPEN}\E")
     return F.transform(tuples, lambda fields: parse_numbers(fields))

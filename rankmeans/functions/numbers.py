@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's cast also accepts "NaN", "Infinity", "1d", hexadecimal and tabs. Masking every other character first leaves
-# it with exactly the decimals: digits with an optional sign, point, exponent and surrounding spaces.
-_FOREIGN_CHARACTERS = r"[^0123456789eE+\-., ]+"
+# Spark's own cast also accepts "Infinity", "1d", hexadecimal and tabs, and pays for an exception on every bad field.
+# So fields are held against this pattern first. All quantifiers are possessive, which keeps megabyte lines linear.
+_DECIMAL = r" *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+"
+_OTHER_FIELD = rf"(?<![^,])(?!{_DECIMAL}(?![^,]))[^,]*+"
+# Most lines hold nothing but numbers like 7 and 0.5, which is quicker to see.
+_PLAIN_LINE = r"\A\d++(?:\.\d++)?+(?:,\d++(?:\.\d++)?+)*+\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -27,21 +29,29 @@ def all_finite(values: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The comma-separated fields of a line, without the trailing empty ones. Quotes have no special meaning."""
-    return _fields(line, lambda text: text)
+    trimmed = _trimmed(line)
+    return F.when(trimmed != "", F.split(trimmed, ",")).otherwise(F.array())
 
 
 def parse_numbers(line: Column, dtype: str = "double") -> Column:
-    """Every field of a line as a number: null where it is not a decimal, infinite where it overflows."""
-    return _fields(line, _masked).try_cast(f"array<{dtype}>")
+    """The same fields as numbers: NaN where one is not a decimal, and infinite where it overflows."""
+    trimmed = _trimmed(line)
+    fields = (
+        F.when(line.rlike(_PLAIN_LINE), F.split(line, ","))
+        .when(trimmed != "", F.split(F.regexp_replace(trimmed, _OTHER_FIELD, "NaN"), ","))
+        .otherwise(F.array())
+    )
+    return fields.cast(f"array<{dtype}>")
 
 
 def parse_number_at(line: Column, position: int, dtype: str = "double") -> Column:
-    """One field of a line, counted from 0, parsed as in :func:`parse_numbers`. Null if the line is too short."""
+    """One field of a line, counted from 0: null if it is absent or not a decimal, and infinite if it overflows."""
     if position < 0:
         raise ValueError(f"a field position counts from 0, got {position}")
     # The added commas give a short line an empty field there. Cutting it out costs a third of splitting the line.
     up_to_field = F.substring_index(F.concat(line, F.lit("," * position)), ",", position + 1)
-    return _masked(F.substring_index(up_to_field, ",", -1)).try_cast(dtype)
+    field = F.substring_index(up_to_field, ",", -1)
+    return F.when(field.rlike(rf"\A{_DECIMAL}\z"), field).cast(dtype)
 
 
 def number_text(value: Column) -> Column:
@@ -65,10 +75,5 @@ def _shortest_scientific(value: Column) -> Column:
     return F.regexp_replace(F.coalesce(*map(if_exact, (14, 15, 16))), r"(\.\d+?)0*E\+?(-?)0*(\d)", "$1E$2$3")
 
 
-def _fields(line: Column, prepare: Callable[[Column], Column]) -> Column:
-    trimmed = F.rtrim(line, F.lit(","))
-    return F.when(trimmed != "", F.split(prepare(trimmed), ",")).otherwise(F.array().cast("array<string>"))
-
-
-def _masked(text: Column) -> Column:
-    return F.regexp_replace(text, _FOREIGN_CHARACTERS, "?")
+def _trimmed(line: Column) -> Column:
+    return F.rtrim(line, F.lit(","))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import by_dimension, spread
+from rankmeans.frames import by_dimension
 from rankmeans.functions.distances import Metric, distance
 from rankmeans.operators.saved_clusters import match_revisions, refine_once, unnest_members
 from rankmeans.sources.cluster_files import parse_scalar_clusters, parse_vector_clusters
 from rankmeans.sources.delimited import good_lines, set_aside
 from rankmeans.sources.storage import fresh_folder
-from rankmeans.sources.tables import MEASURES, N_MEASURES, read_table
+from rankmeans.sources.tables import MEASURES, N_MEASURES, text_rows
 
 DRAFT = ("grouping_id", "revision")
 
@@ -66,8 +66,8 @@ def match_vector_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scalar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_scalar_clusters(spread(read_table(spark, data_dir, "scalar_groupings")))
+    return parse_scalar_clusters(text_rows(spark, data_dir, "scalar_groupings"))
 
 
 def _vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_vector_clusters(spread(read_table(spark, data_dir, "vector_groupings")), N_MEASURES)
+    return parse_vector_clusters(text_rows(spark, data_dir, "vector_groupings"), N_MEASURES)

@@ -14,14 +14,14 @@ from rankmeans.operators.seeding import SeedRule
 from rankmeans.operators.skew import lookup_join
 from rankmeans.sources.delimited import all_values, points_per_file, values_at
 from rankmeans.sources.storage import fresh_folder
-from rankmeans.sources.tables import N_SKILLS, RATING_FIELD, export_lines, read_table, skill_points
+from rankmeans.sources.tables import N_SKILLS, RATING_FIELD, read_table, skill_points, text_rows
 
 DEFAULT_K = 3
 
 
 def scalar_kmeans_each_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds tiers for every column of the exports, from one reading of the lines."""
-    values = value_counts(all_values(export_lines(spark, data_dir), "float"), "value", ["field_no"])
+    values = value_counts(all_values(text_rows(spark, data_dir), "float"), "value", ["field_no"])
     return _tiers_per_group(values.withColumn("k", F.lit(DEFAULT_K)), "field_no").clusters
 
 
@@ -38,7 +38,7 @@ def scalar_kmeans_per_employer(spark: SparkSession, data_dir: str, out_dir: str
 
 def vector_kmeans_per_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clusters every export by itself, at its own width. Files with too few usable lines are listed in ``out_dir``."""
-    points = points_per_file(export_lines(spark, data_dir, "file_name", "line_id"), "file_name")
+    points = points_per_file(text_rows(spark, data_dir), "file_name")
     counted = points.withColumns({"k": F.lit(DEFAULT_K), "copies": F.lit(1)})
     clusters, sizes = fit_groups(counted, "file_name", "line_id", SeedRule.FROM_BOTTOM)
     files = read_table(spark, data_dir, "export_lines").select("file_name", F.lit(DEFAULT_K).alias("k"))

@@ -8,24 +8,24 @@ from pyspark.sql import functions as F
 from rankmeans.sources.delimited import check_files, profile_fields
 from rankmeans.sources.point_store import PointStore
 from rankmeans.sources.storage import fresh_folder
-from rankmeans.sources.tables import EXPORT_FIELDS, RATING_FIELD, export_lines
+from rankmeans.sources.tables import EXPORT_FIELDS, RATING_FIELD, text_rows
 from rankmeans.sources.versions import Versions
 
 
 def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells each export's width, and whether a strict three-cluster fit would take it, before one is paid for."""
-    return check_files(export_lines(spark, data_dir, "file_name", "line_id"), "file_name", RATING_FIELD, k=3)
+    return check_files(text_rows(spark, data_dir), "file_name", RATING_FIELD, k=3)
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles every column of the exports, to show which are worth clustering and which would dominate distances."""
-    return profile_fields(export_lines(spark, data_dir))
+    return profile_fields(text_rows(spark, data_dir))
 
 
 def load_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loads the exports into a typed table and a quarantine, and tells what became of each line. Safe to run again."""
     store = PointStore(Versions(spark, out_dir or fresh_folder(spark, "points")), EXPORT_FIELDS)
-    store.load(export_lines(spark, data_dir, "line_id", "employer_id", "file_name"))
+    store.load(text_rows(spark, data_dir))
     loaded = store.points().withColumn("status", F.lit("ok"))
     every_line = loaded.unionByName(store.quarantine(), allowMissingColumns=True)
     return every_line.select("line_id", "n_fields", "status", "bad_position", *EXPORT_FIELDS)

@@ -14,10 +14,10 @@ from rankmeans.sources.tables import (
     MEASURES,
     N_MEASURES,
     centroid_set,
-    export_lines,
     read_table,
     skill_points,
     staff_points,
+    text_rows,
 )
 
 
@@ -61,12 +61,12 @@ def attrition_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cluster_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates in one scan how many different export lines each persona has, and how far from it they lie."""
-    points = leading_points(export_lines(spark, data_dir), N_MEASURES)
+    points = leading_points(text_rows(spark, data_dir), N_MEASURES)
     return approximate_spread(points, centroid_set(spark, data_dir, "personas"), percentiles=(50, 90, 99))
 
 
 def weighted_point_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condenses all export lines into 2,000 weighted points, on which clusterings can be tried at little cost."""
-    summary = summarize(leading_points(export_lines(spark, data_dir), N_MEASURES), N_MEASURES, size=2000)
+    summary = summarize(leading_points(text_rows(spark, data_dir), N_MEASURES), N_MEASURES, size=2000)
     measures = (F.col("features")[dim].alias(name) for dim, name in enumerate(MEASURES))
     return summary.select("point_no", *measures, "weight")

@@ -3,10 +3,17 @@
 A cluster may be far larger than any one machine's memory, and so may its line. A long line is therefore never put
 together in memory. Tasks write its members in parallel, as fragments without line breaks, and the file system joins
 the fragments into one file.
+
+Some stores cannot join files. There, a small output is joined by copying. A large one is left as numbered pieces,
+``part-00007.000000000`` and so on, which give the line when they are concatenated, and is marked with a file
+``_IN_PIECES``. The readers here take either form.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +26,12 @@ from rankmeans.sources import storage
 
 # Lines of up to so many members are put together by one task. Longer ones are written as fragments.
 MAX_MEMBERS_IN_TASK = 50_000
+# The most that one write copies where the file system cannot join files.
+MAX_COPIED_BYTES = 1 << 30
+
+_MEMBERS_PER_FRAGMENT = 1_000_000
+_PIECES_MARKER = "_IN_PIECES"
+_PART_NUMBER = r"part-(\d+)"
 
 
 def parse_scalar_clusters(lines: DataFrame) -> DataFrame:
@@ -47,11 +60,9 @@ def write_clusters(labelled: DataFrame, centroids: Centroids, layout: LineFormat
     spark = labelled.sparkSession
     members = labelled.select(F.col("centroid_id").alias("cluster_no"), layout.item(F.col("member")).alias("member"))
     heads = centroids.to_table(spark).select("centroid_id", layout.item(F.col("coords"))).collect()
-    with storage.publishing(spark, folder) as draft, storage.work_folder(spark, draft) as work:
+    with storage.publishing(spark, folder) as draft:
         if heads:
-            _write_fragments(members, work)
-        for cluster_no, head in heads:
-            _join_fragments(spark, work, cluster_no, head, draft)
+            _write_long_lines(members, ((cluster_no, head, draft) for cluster_no, head in heads), draft)
         storage.write_text(spark, f"{draft}/_SUCCESS", "")
 
 
@@ -60,8 +71,10 @@ def count_members(spark: SparkSession, folder: str, layout: LineFormat) -> dict[
 
     With the boundary between members as the end of a record, many tasks share the reading of even a single line.
     """
+    cluster_no = F.regexp_extract("file_name", _PART_NUMBER, 1).cast("bigint")
     items = spark.read.text(folder, lineSep=layout.boundary).select("_metadata.file_name")
-    return {_part_number(name): n_items - 1 for name, n_items in items.groupBy("file_name").count().collect()}
+    per_file = items.groupBy("file_name").count()
+    return dict(per_file.groupBy(cluster_no).agg(F.sum("count") - 1).collect())
 
 
 def write_member_lists(
@@ -81,16 +94,25 @@ def write_member_lists(
             return
         tagged = lookup_join(members, long_lines, line_key, "left")
         _write_short_lines(tagged.where(F.col("cluster_no").isNull()), owner, order, draft)
-        with storage.work_folder(spark, draft) as work:
-            _write_fragments(tagged.where(F.col("cluster_no").isNotNull()).orderBy("cluster_no", *order), work)
-            for owner_id, head, cluster_no in long_lines.toLocalIterator():
-                _join_fragments(spark, work, cluster_no, head, f"{draft}/{owner}={owner_id}")
+        in_order = tagged.where(F.col("cluster_no").isNotNull()).orderBy("cluster_no", *order)
+        heads = ((no, head, f"{draft}/{owner}={owner_id}") for owner_id, head, no in long_lines.toLocalIterator())
+        _write_long_lines(in_order, heads, draft)
 
 
 def read_member_lists(spark: SparkSession, folder: str, owner: str) -> DataFrame:
     """The ``owner`` and ``line`` of everything that :func:`write_member_lists` wrote. Each line must fit in a row."""
     schema = f"line string, {owner} bigint"
-    return spark.read.schema(schema).text(folder) if storage.children(spark, folder) else local_table(spark, [], schema)
+    if not storage.children(spark, folder):
+        return local_table(spark, [], schema)
+    text = spark.read.schema(schema).text(folder)
+    if not storage.exists(spark, f"{folder}/{_PIECES_MARKER}"):
+        return text
+
+    named = text.withColumn("file", F.col("_metadata.file_name"))
+    is_piece = F.col("file").rlike(r"\.\d+$")
+    pieces = named.where(is_piece).groupBy(owner, F.substring_index("file", ".", 1))
+    joined = pieces.agg(F.array_join(F.sort_array(F.collect_list(F.struct("file", "line")))["line"], "").alias("line"))
+    return named.where(~is_piece).select(text.columns).union(joined.select(text.columns))
 
 
 def _split_head(parsed: DataFrame) -> DataFrame:
@@ -108,21 +130,36 @@ def _write_short_lines(members: DataFrame, owner: str, order: list[str], folder:
     lines.sortWithinPartitions(owner, "centroid").drop("centroid").write.mode("append").partitionBy(owner).text(folder)
 
 
-def _write_fragments(members: DataFrame, work: str) -> None:
-    members.select("cluster_no", "member").write.partitionBy("cluster_no").text(f"{work}/fragments", lineSep=SEPARATOR)
-
-
-def _join_fragments(spark: SparkSession, work: str, cluster_no: int, head: str, folder: str) -> None:
-    """Makes one line of a centroid and its fragments, which the tasks have numbered in order."""
-    own = f"{work}/fragments/cluster_no={cluster_no}"
-    fragments = sorted(storage.children(spark, own), key=lambda name: (_part_number(name), len(name), name))
-    storage.write_text(spark, f"{own}/head", head + SEPARATOR)
-    *pieces, last = (f"{own}/{name}" for name in ("head", *fragments))
-    storage.copy_with_new_ending(spark, last, f"{own}/end", SEPARATOR, "\n")
-    storage.concatenate(spark, [*pieces, f"{own}/end"], f"{own}/line")
-    storage.make_folder(spark, folder)
-    storage.rename(spark, f"{own}/line", f"{folder}/part-{cluster_no:05d}")
+def _write_long_lines(members: DataFrame, heads: Iterable[tuple[int, str, str]], draft: str) -> None:
+    """Writes a line for each ``cluster_no`` in ``heads``, which also gives its centroid and the folder it goes in."""
+    spark = members.sparkSession
+    with storage.work_folder(spark, draft) as work:
+        writer = members.select("cluster_no", "member").write.option("maxRecordsPerFile", _MEMBERS_PER_FRAGMENT)
+        writer.partitionBy("cluster_no").text(f"{work}/fragments", lineSep=SEPARATOR)
+        join = storage.can_join_in_place(spark, work) or storage.size_in_bytes(spark, work) <= MAX_COPIED_BYTES
+
+        for cluster_no, head, folder in heads:
+            own, line_file = f"{work}/fragments/cluster_no={cluster_no}", f"{folder}/part-{cluster_no:05d}"
+            pieces = _pieces_of_line(spark, own, head)
+            storage.make_folder(spark, folder)
+            if join:
+                storage.concatenate(spark, pieces, f"{own}/line")
+                storage.rename(spark, f"{own}/line", line_file)
+            else:
+                for piece_no, piece in enumerate(pieces):
+                    storage.rename(spark, piece, f"{line_file}.{piece_no:09d}")
+    if not join:
+        storage.write_text(spark, f"{draft}/{_PIECES_MARKER}", "")
+
+
+def _pieces_of_line(spark: SparkSession, folder: str, head: str) -> list[str]:
+    """The files that make up a line: the centroid, then the tasks' fragments in order, the last with a line break."""
+    fragments = sorted(storage.children(spark, folder), key=lambda name: (_part_number(name), len(name), name))
+    storage.write_text(spark, f"{folder}/head", head + SEPARATOR)
+    *pieces, last = (f"{folder}/{name}" for name in ("head", *fragments))
+    storage.copy_with_new_ending(spark, last, f"{folder}/end", SEPARATOR, "\n")
+    return [*pieces, f"{folder}/end"]
 
 
 def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+    return int(re.match(_PART_NUMBER, file_name)[1])

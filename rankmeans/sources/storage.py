@@ -7,7 +7,6 @@ relies on the file system renaming a folder in one step.
 from __future__ import annotations
 
 import json
-import logging
 import posixpath
 import tempfile
 import uuid
@@ -17,8 +16,6 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -112,15 +109,22 @@ def copy_with_new_ending(spark: SparkSession, source: str, target: str, old: str
         out.write(new.encode())
 
 
+def can_join_in_place(spark: SparkSession, path: str) -> bool:
+    """Whether the file system joins files itself. HDFS does so by relinking their blocks, and moves no data."""
+    return _file_system(spark, path).hasPathCapability(_path(spark, path), "fs.capability.paths.concat")
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    return _file_system(spark, folder).getContentSummary(_path(spark, folder)).getLength()
+
+
 def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
     """Joins files of one folder, in order, into a new file of that folder. The sources may be used up.
 
-    HDFS does this by relinking blocks and moves no data. Where the file system has no such operation, the bytes are
-    streamed through a small buffer.
+    Unless :func:`can_join_in_place`, the bytes are copied through this process, so the caller should check their size.
     """
     file_system, target_path = _file_system(spark, target), _path(spark, target)
-    if not file_system.hasPathCapability(target_path, "fs.capability.paths.concat"):
-        log.info("the file system cannot join files in place; copying %d parts into %s", len(sources), target)
+    if not can_join_in_place(spark, target):
         with closing(file_system.create(target_path, False)) as out:
             for source in sources:
                 _copy_into(spark, source, out)

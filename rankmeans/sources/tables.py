@@ -79,6 +79,6 @@ def review_points(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return points_from_columns(reviews.select("review_id", *columns, *MEASURES).distinct(), MEASURES)
 
 
-def export_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The raw ``line`` of the exports with the given columns, shared among all cores because parsing is costly."""
-    return spread(read_table(spark, data_dir, "export_lines").select(*columns, "line"))
+def text_rows(spark: SparkSession, data_dir: str, name: str = "export_lines") -> DataFrame:
+    """A table of raw lines, shared among all cores because parsing whole lines is costly."""
+    return spread(read_table(spark, data_dir, name), "line_id")

@@ -63,7 +63,9 @@ def adapt_clusters(
         decay = rules.decay if month.isoformat() > state["month"] else 1.0
         live = [_Cluster(old["centroid_id"], old["centroid"], old["weight"] * decay) for old in state["live"]]
         live += _place_points(points, n_points, live, start.width, rules)
-        closed = _merge_neighbours(live, rules) + _retire_faded(live, rules)
+        gone = _merge_neighbours(live, rules) + _retire_faded(live, rules)
+        # A cluster that is gone in the step that opened it never gets an id.
+        closed = [cluster for cluster in gone if cluster.centroid_id is not None]
         new_ids = count(state["next_id"])
         for cluster in live:
             if cluster.centroid_id is None:
@@ -73,7 +75,7 @@ def adapt_clusters(
             "next_id": next(new_ids),
             "n_strays": n_points - sum(cluster.n_members for cluster in live + closed),
             "live": [asdict(cluster) for cluster in live],
-            "closed": [asdict(cluster) for cluster in closed if cluster.centroid_id is not None],
+            "closed": [asdict(cluster) for cluster in closed],
         }
 
     fold_months(reviews, features, folder, step)

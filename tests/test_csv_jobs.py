@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from rankmeans import cli, csv_jobs
 from rankmeans.csv_jobs import cluster_csv, cluster_csv_column, cluster_csv_rows
 from rankmeans.frames import local_table
-from rankmeans.sources import storage
-from rankmeans.sources.cluster_files import parse_scalar_clusters, parse_vector_clusters, write_member_lists
+from rankmeans.sources import cluster_files, storage
+from rankmeans.sources.cluster_files import (
+    parse_scalar_clusters,
+    parse_vector_clusters,
+    read_member_lists,
+    write_member_lists,
+)
 from rankmeans.sources.delimited import BadLines, read_lines
 from tests.support import assert_rows, rows_of, text_lines
 
@@ -101,7 +106,7 @@ def test_a_stop_in_the_second_job_publishes_neither(spark, source, tmp_path, mon
     assert list(tmp_path.iterdir()) == [source]
 
 
-def test_long_member_lists_are_joined_from_fragments_in_order(spark, tmp_path):
+def test_long_member_lists_are_joined_from_fragments_in_order(spark, many_tasks, tmp_path):
     members = spark.range(3000).selectExpr(
         "IF(id % 100 = 0, 2, 1) AS owner",
         "IF(id % 70 = 0, 'few', 'many') AS centroid",
@@ -117,6 +122,18 @@ def test_long_member_lists_are_joined_from_fragments_in_order(spark, tmp_path):
         write_member_lists(members, "owner", ["place"], f"{tmp_path}/out")
 
 
+def test_output_too_large_to_copy_is_left_in_pieces_that_read_back(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(cluster_files, "MAX_COPIED_BYTES", 0)
+    cluster_csv_column(spark, str(source), f"{tmp_path}/out", column=0)
+    pieces = sorted((tmp_path / "out/clusters").glob("part-*"))
+    assert "".join(piece.read_text() for piece in pieces) == "0.5,0.0,1.0\n10.5,10.0,11.0\n20.0,20.0\n21.5,21.0,22.0\n"
+    assert len(pieces) > 4 and (tmp_path / "out/clusters/_IN_PIECES").exists()
+
+    members = spark.range(12).selectExpr("1 AS owner", "IF(id < 2, 'a', 'b') AS centroid", "id", "string(id) AS member")
+    write_member_lists(members, "owner", ["id"], f"{tmp_path}/lists", max_members_in_task=5)
+    assert_rows(read_member_lists(spark, f"{tmp_path}/lists", "owner"), [("a,0,1", 1), ("b,2,3,4,5,6,7,8,9,10,11", 1)])
+
+
 def test_files_are_joined_by_the_file_system_where_it_can(spark, tmp_path, monkeypatch):
     joining = storage._file_system(spark, str(tmp_path)).getRawFileSystem()
     monkeypatch.setattr(storage, "_file_system", lambda *_: joining)

@@ -22,7 +22,7 @@ from tests.support import assert_rows, points_frame, rows_of
 
 
 @pytest.fixture
-def lopsided(spark):
+def lopsided(spark, many_tasks):
     """Key 0 has a third of the rows."""
     columns = ("id", "IF(id % 3 = 0, 0, id % 500) AS key", "pmod(hash(id), 50) + id div 99 AS x")
     return spark.range(18_000).selectExpr(*columns)

@@ -29,7 +29,14 @@ def test_only_decimals_are_numbers(spark, dtype, python_type):
         expected = brute.parse(line, python_type)
         assert [value if brute.finite([value]) else None for value in values] == expected, line
         assert usable == brute.finite(expected)
-        assert second == (values[1] if len(values) > 1 else None)
+        assert (second if brute.finite([second]) else None) == (expected[1] if len(expected) > 1 else None)
+
+
+@pytest.mark.parametrize("ending", ["7", " 7e0 ,,"])
+def test_a_line_of_megabytes_is_parsed_in_full(spark, ending):
+    numbers = parse_numbers(F.col("line"))
+    lines = local_table(spark, [("0.25," * 400_000 + ending,)], "line string")
+    assert rows_of(lines.select(F.size(numbers), F.element_at(numbers, -1))) == [(400_001, 7.0)]
 
 
 def test_numbers_print_as_their_shortest_decimal(spark):
