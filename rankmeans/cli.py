@@ -1,39 +1,75 @@
-"""The command line: cluster a headerless numeric CSV and save the clusters as text."""
+"""The command line: cluster a headerless numeric CSV, or run one of the ready-made jobs."""
 
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from inspect import getdoc, signature
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from rankmeans.csv_jobs import cluster_csv, cluster_csv_column, cluster_csv_rows
+from rankmeans.plans.catalog import JOBS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = ArgumentParser(prog="rankmeans", description="Cluster a headerless numeric CSV with rank-seeded k-means.")
-    parser.add_argument("input", help="a CSV file, or a folder of them")
-    parser.add_argument("output", help="the folder to make; it must not exist")
-    parser.add_argument("--only", choices=["scalar", "vector"], help="cluster only the one column, or only whole lines")
-    parser.add_argument("--column", type=int, default=1, help="the one column, counted from 0 (default: %(default)s)")
-    parser.add_argument("-k", type=int, default=3, help="the number of clusters to aim for (default: %(default)s)")
-    parser.add_argument("--strict", action="store_true", help="fail on a bad line instead of setting it aside")
-    options = parser.parse_args(arguments)
+    parser = ArgumentParser(prog="rankmeans", description="Deterministic, rank-seeded k-means clustering on Spark.")
+    commands = parser.add_subparsers(required=True)
+
+    csv = commands.add_parser("csv", help="cluster a headerless numeric CSV and save the clusters as text")
+    csv.add_argument("input", help="a CSV file, or a folder of them")
+    csv.add_argument("output", help="the folder to make; it must not exist")
+    csv.add_argument("--only", choices=["scalar", "vector"], help="cluster only the one column, or only whole lines")
+    csv.add_argument("--column", type=int, default=1, help="the one column, counted from 0 (default: %(default)s)")
+    csv.add_argument("-k", type=int, default=3, help="the number of clusters to aim for (default: %(default)s)")
+    csv.add_argument("--strict", action="store_true", help="fail on a bad line instead of setting it aside")
+    csv.set_defaults(command=_cluster_csv)
+
+    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
+
+    run = commands.add_parser("run", help="run a ready-made job")
+    run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list of jobs")
+    run.add_argument("data_dir", help="the folder of Parquet tables")
+    run.add_argument("--out-dir", help="for a job that writes files, where they go")
+    run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
+    run.set_defaults(command=_run_job)
 
-    spark = SparkSession.builder.appName("rankmeans").getOrCreate()
+    options = parser.parse_args(arguments)
     try:
-        results = _run(spark, options)
+        options.command(options)
     except (ValueError, FileExistsError, AnalysisException) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
-    for clusters in results:
-        clusters.orderBy("cluster_id").show(clusters.count(), truncate=False)
 
 
-def _run(spark: SparkSession, options: Namespace) -> Sequence[DataFrame]:
+def _cluster_csv(options: Namespace) -> None:
     shared = {"path": options.input, "out_dir": options.output, "k": options.k, "strict": options.strict}
     if options.only == "scalar":
-        return [cluster_csv_column(spark, column=options.column, **shared)]
-    if options.only == "vector":
-        return [cluster_csv_rows(spark, **shared)]
-    return cluster_csv(spark, column=options.column, **shared)
+        results = [cluster_csv_column(_session(), column=options.column, **shared)]
+    elif options.only == "vector":
+        results = [cluster_csv_rows(_session(), **shared)]
+    else:
+        results = cluster_csv(_session(), column=options.column, **shared)
+    for clusters in results:
+        clusters.orderBy("cluster_id").show(clusters.count(), truncate=False)
+
+
+def _list_jobs(options: Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name}\n    {getdoc(job).splitlines()[0].replace('``', '')}")
+
+
+def _run_job(options: Namespace) -> None:
+    job = JOBS[options.job]
+    extra = {"out_dir": options.out_dir} if options.out_dir else {}
+    if extra and "out_dir" not in signature(job).parameters:
+        raise ValueError(f"{options.job} writes no files; use --save to keep its result")
+    result = job(_session(), options.data_dir, **extra)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show()
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("rankmeans").getOrCreate()

@@ -20,6 +20,11 @@ def as_matrix(features: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def as_lists(points: np.ndarray) -> pa.ListArray:
+    """A matrix as an Arrow column, with one list for each row."""
+    return pa.ListArray.from_arrays(np.arange(len(points) + 1) * points.shape[1], points.ravel())
+
+
 def slices(n_points: int, n_centroids: int) -> Iterator[slice]:
     """Cuts the points into pieces that can each be compared with all the centroids at once."""
     step = max(1, _PAIRS_PER_SLICE // n_centroids)
@@ -35,8 +40,24 @@ def nearest_slots(points: np.ndarray, coords: np.ndarray, metric: Metric) -> tup
     return slots, metric.between(points, coords[slots])
 
 
+def rough_distances(coords: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Euclidean distances by one matrix product, a row per centroid, and for each point a bound on their error."""
+    # Measuring from among the centroids keeps the error small far from the origin.
+    origin = np.median(coords, axis=0)
+    coords, points = coords - origin, points - origin
+    of_centroids, of_points = np.vecdot(coords, coords), np.vecdot(points, points)
+    squared = of_centroids[:, None] - 2 * coords @ points.T + of_points
+    error = _relative_error(coords.shape[1]) * (of_centroids.max() + of_points)
+    return np.sqrt(squared.clip(min=0)), np.sqrt(error)
+
+
+def _relative_error(width: int) -> float:
+    """A generous bound on the floating-point error of a few dot products, relative to their largest term."""
+    return 8 * (width + 4) * np.finfo(float).eps
+
+
 def _scan(points: np.ndarray, coords: np.ndarray, metric: Metric) -> np.ndarray:
-    return len(coords) - 1 - metric.between(points[:, None], coords[None, ::-1]).argmin(axis=1)
+    return len(coords) - 1 - metric.between(points[None], coords[::-1, None]).argmin(axis=0)
 
 
 def _screen(points: np.ndarray, coords: np.ndarray) -> np.ndarray:
@@ -51,7 +72,7 @@ def _screen(points: np.ndarray, coords: np.ndarray) -> np.ndarray:
         scores[rows, slots] = np.inf
         # No centroid that could beat the winner gives rise to a larger term than the square of this.
         reach = 3 * np.linalg.norm(points, axis=1) + lengths[slots]
-        error = 8 * (coords.shape[1] + 4) * np.finfo(float).eps * reach**2
+        error = _relative_error(coords.shape[1]) * reach**2
         unsure = ~(scores.min(axis=1) > best + error)
     if unsure.any():
         slots[unsure] = _scan(points[unsure], coords, Metric.EUCLIDEAN)

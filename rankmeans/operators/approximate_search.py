@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from rankmeans.centroids import Centroids
-from rankmeans.functions.blocks import nearest_slots
+from rankmeans.functions.blocks import nearest_slots, rough_distances
 from rankmeans.functions.distances import Metric
 from rankmeans.operators.assign import assign, search_in_batches, with_found
 from rankmeans.operators.lloyd import Block, Rules, refine_block
@@ -39,25 +39,17 @@ def assign_approximately(points: DataFrame, centroids: Centroids, max_excess: fl
             nearer = (gaps < distances[rows]) | ((gaps == distances[rows]) & (cell[in_cell] > slots[rows]))
             slots[rows[nearer]], distances[rows[nearer]] = cell[in_cell[nearer]], gaps[nearer]
 
-        to_centres = _distance_matrix(centres, block)
+        to_centres, error = rough_distances(centres, block)
         home = to_centres.argmin(axis=0)
         for no, cell in enumerate(cells):
             visit(cell, np.flatnonzero(home == no))
         for no, cell in enumerate(cells):
-            visit(cell, np.flatnonzero((home != no) & ((to_centres[no] - radii[no]) * margin < distances)))
+            visit(cell, np.flatnonzero((home != no) & ((to_centres[no] - error - radii[no]) * margin < distances)))
         return slots, distances
 
     return with_found(points, search_in_batches(centroids, search))
 
 
-def _distance_matrix(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """All distances by one matrix product. Measuring from among the centres keeps it accurate far from the origin."""
-    origin = np.median(centres, axis=0)
-    centres, points = centres - origin, points - origin
-    squared = np.vecdot(centres, centres)[:, None] - 2 * centres @ points.T + np.vecdot(points, points)
-    return np.sqrt(squared.clip(min=0))
-
-
 def _divide(coords: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[float]]:
     """About as many cells as each one has centroids: their centres, the slots in them, and their radii."""
     generator = np.random.default_rng(0)

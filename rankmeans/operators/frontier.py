@@ -9,96 +9,105 @@ frontier gets a frontier of its own. The bound is that of G. Hamerly, "Making k-
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from contextlib import AbstractContextManager, ExitStack
 from math import inf, sqrt
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from rankmeans.frames import with_column_once
 from rankmeans.functions.blocks import nearest_slots
-from rankmeans.functions.distances import Metric, can_unroll, literals, with_gaps
+from rankmeans.functions.distances import Metric
 from rankmeans.operators.lloyd import Tally
 from rankmeans.operators.training import TrainingSet
 
-# A pass over fewer coordinates than this costs no more than starting its job.
+# Passes over fewer coordinates than this are too cheap to be worth a frontier.
 MIN_COORDINATES = 50_000_000
 
 # A frontier leaves the centroids room for this many steps as long as their last one.
 _STEPS_OF_ROOM = 10
 # Its reach must be below this share of the typical distance to a centroid, or of the reach of the frontier around it.
-_MAX_RELATIVE_REACH = 0.25
-# Widens the bound beyond any floating-point error in the distances.
-_SAFETY = 1 + 1e-9
+_NARROWING = 0.25
 
 
-class _Frontier(NamedTuple):
-    anchor: np.ndarray
+class _Anchor(NamedTuple):
+    """Where the centroids of one fit stood when the frontier was drawn, and the totals of the points outside it."""
+
+    coords: np.ndarray
     reach: float
     settled: Tally
-    """The totals of all other points, measured from the anchor."""
-    scan: ShrinkingScan
+
+    def settled_at(self, coords: np.ndarray) -> Tally:
+        slots, _ = _follow(self.coords, coords)
+        return self.settled.only(slots).remeasured(self.coords[slots], coords)
 
 
 class ShrinkingScan(AbstractContextManager):
-    """Makes the successive passes of one fit over some parts of a training set, by default all."""
+    """Makes the successive passes of some numbered fits, each over its own ``parts`` of a training set."""
 
     def __init__(
-        self, training: TrainingSet, metric: Metric, parts: Collection[int] | None = None, outer_reach: float = inf
+        self,
+        training: TrainingSet,
+        metric: Metric,
+        parts: Mapping[int, Collection[int]],
+        max_relative_reach: float = _NARROWING,
     ) -> None:
-        self._training, self._metric, self._outer_reach = training, metric, outer_reach
-        self._parts = list(training.sizes if parts is None else parts)
-        self._last_full_pass: tuple[np.ndarray, Tally] | None = None
-        self._frontier: _Frontier | None = None
+        self._training, self._metric, self._parts = training, metric, parts
+        worthwhile = metric is Metric.EUCLIDEAN and training.n_coordinates >= MIN_COORDINATES
+        self._max_relative_reach = max_relative_reach if worthwhile else 0.0
+        self._last_full_pass: dict[int, tuple[np.ndarray, Tally]] = {}
+        self._anchors: dict[int, _Anchor] = {}
+        self._frontier: ShrinkingScan | None = None
         self._caches = ExitStack()
 
     def __exit__(self, *exception: object) -> None:
         self._caches.close()
 
-    def tally(self, coords: np.ndarray) -> Tally:
-        """The totals of a pass with these centroids."""
-        if self._frontier and _follow(self._frontier.anchor, coords).shift > self._frontier.reach:
+    def tally(self, coords: Mapping[int, np.ndarray]) -> dict[int, Tally]:
+        """The totals of a pass with the centroids of the fits that are still running."""
+        if self._frontier and not all(self._within_reach(fit, own) for fit, own in coords.items()):
             self._caches.close()
-            self._frontier = self._last_full_pass = None
-        if self._last_full_pass and not self._frontier:
-            self._frontier = self._find_frontier(*self._last_full_pass, coords)
+            self._frontier, self._last_full_pass = None, {}
+        if self._last_full_pass and self._max_relative_reach and not self._frontier:
+            self._draw_frontier(coords)
 
         if self._frontier:
-            anchor, _, settled, scan = self._frontier
-            slots = _follow(anchor, coords).slots
-            return scan.tally(coords).plus(settled.only(slots).remeasured(anchor[slots], coords))
-        (whole,) = self._training.tally([coords], self._metric, [self._parts])
-        self._last_full_pass = coords, whole
-        return whole
-
-    def _find_frontier(self, anchor: np.ndarray, whole: Tally, coords: np.ndarray) -> _Frontier | None:
-        """Splits the points as they lay around ``anchor``, if the step from there to ``coords`` makes it worthwhile."""
-        suitable = self._metric is Metric.EUCLIDEAN and len(anchor) > 1 and can_unroll(*anchor.shape)
-        if not (suitable and whole.sizes.any() and self._training.n_coordinates >= MIN_COORDINATES):
-            return None
-        reach = _STEPS_OF_ROOM * _follow(anchor, coords).shift
-        typical_distance = sqrt(whole.sse.sum() / whole.weights.sum())
-        if not 0 < reach < _MAX_RELATIVE_REACH * min(typical_distance, self._outer_reach):
-            return None
-
-        points = self._training.points.where(F.col("part").isin(self._parts))
-        measured, gaps = with_gaps(points, [literals(row) for row in anchor], self._metric)
-        n_within_reach = " + ".join(f"int({gap} <= (_least + {2 * reach}D) * {_SAFETY}D)" for gap in gaps)
-        in_doubt = with_column_once(measured, "in_doubt", F.expr(f"{n_within_reach} > 1")).where("in_doubt")
-        frontier = TrainingSet(in_doubt, self._training.width, copies="copies", weight="weight / copies")
-        self._caches.enter_context(frontier)
-        scan = self._caches.enter_context(ShrinkingScan(frontier, self._metric, outer_reach=reach))
-        return _Frontier(anchor, reach, whole.minus(scan.tally(anchor)), scan)
-
-
-class _Movement(NamedTuple):
-    slots: np.ndarray
-    shift: float
-
-
-def _follow(anchor: np.ndarray, coords: np.ndarray) -> _Movement:
-    """The slot that each centroid had in ``anchor``, and the longest move. It is infinite if they do not pair up."""
-    slots, moves = nearest_slots(coords, anchor, Metric.EUCLIDEAN)
-    return _Movement(slots, float(moves.max()) if sorted(slots) == list(range(len(anchor))) else inf)
+            on_frontier = self._frontier.tally(coords)
+            return {fit: on_frontier[fit].plus(self._anchors[fit].settled_at(own)) for fit, own in coords.items()}
+        tallies = self._training.tally(coords, self._metric, self._parts)
+        self._last_full_pass = {fit: (coords[fit], tallies[fit]) for fit in coords}
+        return tallies
+
+    def _within_reach(self, fit: int, coords: np.ndarray) -> bool:
+        _, shift = _follow(self._anchors[fit].coords, coords)
+        return shift <= self._anchors[fit].reach
+
+    def _draw_frontier(self, coords: Mapping[int, np.ndarray]) -> None:
+        """Splits the points as they lay in the last pass, if the steps from there to ``coords`` are short enough."""
+        before, wholes, typical, relative_step = {}, {}, {}, 0.0
+        for fit in coords:
+            before[fit], wholes[fit] = self._last_full_pass[fit]
+            typical[fit] = sqrt(wholes[fit].sse.sum() / wholes[fit].weights.sum()) if wholes[fit].sse.any() else 1.0
+            _, shift = _follow(before[fit], coords[fit])
+            relative_step = max(relative_step, shift / typical[fit])
+        relative_reach = _STEPS_OF_ROOM * relative_step
+        if not 0 < relative_reach < self._max_relative_reach:
+            return
+
+        reaches = {fit: relative_reach * typical[fit] for fit in coords}
+        points = self._caches.enter_context(self._training.in_doubt(before, self._parts, reaches))
+        if 2 * points.size > sum(whole.sizes.sum() for whole in wholes.values()):
+            # So many points are in doubt that little would be saved. Try again when the steps are shorter.
+            self._caches.close()
+            self._max_relative_reach = relative_reach * _NARROWING
+            return
+        scan = ShrinkingScan(points, self._metric, {fit: [fit] for fit in coords}, relative_reach * _NARROWING)
+        self._frontier = self._caches.enter_context(scan)
+        doubtful = scan.tally(before)
+        self._anchors = {fit: _Anchor(before[fit], reaches[fit], wholes[fit].minus(doubtful[fit])) for fit in coords}
+
+
+def _follow(before: np.ndarray, coords: np.ndarray) -> tuple[np.ndarray, float]:
+    """The slot that each centroid had before, and the longest move. It is infinite if they do not pair up."""
+    slots, moves = nearest_slots(coords, before, Metric.EUCLIDEAN)
+    return slots, float(moves.max()) if sorted(slots) == list(range(len(before))) else inf

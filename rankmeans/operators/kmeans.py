@@ -25,15 +25,25 @@ TO_FIXPOINT = Rules()
 KEEPING_IDS = Rules(keep_ids=True)
 
 
-def passes(
-    training: TrainingSet, fit: Fit, rules: Rules = TO_FIXPOINT, parts: Collection[int] | None = None
-) -> Iterator[Fit]:
+def passes(training: TrainingSet, fit: Fit, rules: Rules = TO_FIXPOINT) -> Iterator[Fit]:
     """Carries a fit on, yielding its state after each pass."""
-    with ShrinkingScan(training, rules.metric, parts) as scan:
-        while not fit.finished:
-            fit = fit.after(scan.tally(fit.centroids.coords), rules)
-            log.debug("pass %d: %d clusters at a cost of %g", fit.passes, len(fit.centroids), fit.cost)
-            yield fit
+    return (fit for (fit,) in passes_together(training, [fit], rules))
+
+
+def passes_together(
+    training: TrainingSet,
+    fits: Sequence[Fit],
+    rules: Rules = TO_FIXPOINT,
+    parts: Sequence[Collection[int]] | None = None,
+) -> Iterator[list[Fit]]:
+    """Carries several fits on side by side, each over its own parts, and yields their states after each scan."""
+    covered = dict(enumerate([training.sizes.keys()] * len(fits) if parts is None else parts))
+    with ShrinkingScan(training, rules.metric, covered) as scan:
+        while running := {no: fit.centroids.coords for no, fit in enumerate(fits) if not fit.finished}:
+            tallies = scan.tally(running)
+            fits = [fit.after(tallies[no], rules) if no in running else fit for no, fit in enumerate(fits)]
+            log.info("made pass %d for %d of %d fits", max(fit.passes for fit in fits), len(running), len(fits))
+            yield fits
 
 
 def refine(training: TrainingSet, start: Centroids, rules: Rules = TO_FIXPOINT) -> Fit:
@@ -49,13 +59,8 @@ def refine_together(
 ) -> list[Fit]:
     """Runs several fits side by side, in as many scans as the slowest one needs. Each may cover only some parts."""
     fits = [Fit.start(start) for start in starts]
-    parts = [training.sizes.keys()] * len(fits) if parts is None else parts
-    while len(running := [no for no, fit in enumerate(fits) if not fit.finished]) > 1:
-        coords = [fits[no].centroids.coords for no in running]
-        for no, tally in zip(running, training.tally(coords, rules.metric, [parts[no] for no in running])):
-            fits[no] = fits[no].after(tally, rules)
-    for no in running:
-        *_, fits[no] = passes(training, fits[no], rules, parts[no])
+    for latest in passes_together(training, fits, rules, parts):
+        fits = latest
     return fits
 
 

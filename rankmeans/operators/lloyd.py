@@ -63,6 +63,19 @@ class Tally(NamedTuple):
         return blake2b(repr(clusters).encode(), digest_size=16).hexdigest()
 
 
+class Lineup(NamedTuple):
+    """The numbered fits that share a pass: their centroids, and which of them cover each part of the points."""
+
+    coords: dict[int, np.ndarray]
+    fits_of_part: list[list[int]]
+    width: int
+    metric: Metric
+
+    @property
+    def most_centroids(self) -> int:
+        return max(map(len, self.coords.values()))
+
+
 class Block(NamedTuple):
     """Points that are held in the memory of one task, each with its copies, weight and hash."""
 

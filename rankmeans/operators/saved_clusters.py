@@ -1,4 +1,4 @@
-"""Working on clusters that were read from text, one row per line with its ``centroid`` and ``members``.
+"""Clusters as member lists: one row per line of a cluster file, with its ``centroid`` and ``members``.
 
 The lines that share some key columns form one *grouping*, and every grouping is treated on its own.
 """
@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from rankmeans.frames import checkpoint
 from rankmeans.functions.distances import Metric
+from rankmeans.operators.ordering import with_rank
 from rankmeans.operators.pivot_search import assign_within_groups
 from rankmeans.operators.points import per_dimension
 
@@ -22,6 +23,16 @@ def unnest_members(clusters: DataFrame) -> DataFrame:
     return clusters.select("*", F.posexplode("members").alias("member_no", "member")).drop("members")
 
 
+def nest_members(rows: DataFrame, keys: Sequence[str], member: str, tiebreak: str, page_size: int) -> DataFrame:
+    """The sorted ``members`` of each cluster, repeats kept, in arrays of at most ``page_size`` with a ``page_no``.
+
+    ``tiebreak`` names a unique column. Pages keep every row small, however large the cluster.
+    """
+    ranked = with_rank(rows.select(*keys, member, tiebreak), [member, tiebreak], keys)
+    pages = ranked.groupBy(*keys, F.expr(f"rank_no div {page_size} AS page_no"))
+    return pages.agg(F.sort_array(F.collect_list(member)).alias("members"))
+
+
 def refine_once(clusters: DataFrame, keys: Sequence[str], width: int, metric: Metric = Metric.EUCLIDEAN) -> DataFrame:
     """Lets every member join the nearest centroid of its grouping, the highest ``line_id`` on a tie, and averages.
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rankmeans.functions.blocks import as_matrix
+from rankmeans.functions.blocks import as_lists, as_matrix
 
 # Summaries on the way are kept finer than the last one, so that their errors add little to it.
 _HEADROOM = 4
@@ -42,7 +42,7 @@ def _condense_partitions(weighted: DataFrame, width: int, size: int) -> DataFram
         if held:
             means, weights = _box_means(*map(np.concatenate, zip(*held)), size)
             numbers = np.arange(len(means), dtype=np.int32)
-            yield pa.record_batch({"point_no": numbers, "features": means.tolist(), "weight": weights})
+            yield pa.record_batch({"point_no": numbers, "features": as_lists(means), "weight": weights})
 
     return weighted.mapInArrow(condense, "point_no int, features array<double>, weight double")
 

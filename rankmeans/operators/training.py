@@ -8,37 +8,29 @@ Several fits can share a pass. Each point belongs to one *part*, and each fit sa
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Mapping
 from contextlib import AbstractContextManager, ExitStack
 from functools import cached_property
 from math import ceil
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rankmeans.frames import cached
-from rankmeans.functions.blocks import as_matrix
-from rankmeans.functions.distances import MAX_UNROLLED_WIDTH, Metric, can_unroll, literals
-from rankmeans.operators.lloyd import MARK_BITS, Block, Tally
-from rankmeans.operators.points import per_dimension
+from rankmeans.functions.distances import MAX_UNROLLED_WIDTH, Metric, can_unroll
+from rankmeans.operators import block_passes, row_passes
+from rankmeans.operators.lloyd import Lineup, Tally
 
 # Below this many coordinates, starting a task costs more than running it.
 COORDINATES_PER_TASK = 400_000
-_COORDINATES_PER_BLOCK = 1 << 16
-# Up to this many numbers, the tasks' totals are collected as they are. Beyond it they are added up in a shuffle first.
-MAX_COLLECTED_TOTALS = 250_000
-
-_BLOCK_SCHEMA = "part int, points binary, copies binary, weights binary, hashes binary"
-_TALLY_SCHEMA = "fit int, slot int, sizes long, weights double, sums array<double>, sse double, marks array<long>"
 
 
 class TrainingSet(AbstractContextManager):
     """Caches points for the length of a ``with`` block.
 
-    ``part`` is a small non-negative integer. ``copies`` says how many equal points a row stands for. ``weight`` says
-    how hard each of them pulls on a mean; it has no effect on sizes and ranks.
+    The options are column names or SQL expressions. ``part`` is a small non-negative integer. ``copies`` says how many
+    equal points a row stands for. ``weight`` says how hard each of them pulls on a mean; sizes and ranks ignore it.
     """
 
     def __init__(
@@ -52,10 +44,9 @@ class TrainingSet(AbstractContextManager):
     ) -> None:
         self.width = width
         self._narrow = width <= MAX_UNROLLED_WIDTH
-        self._coordinates = [f"x{dim}" for dim in range(width)]
-        self._weight = "copies * weight" if weight else "double(copies)"
         # Narrow points are cached column by column, and declared not null, which keeps the generated code short.
-        unpacked = [f"coalesce(features[{dim}], 0D) AS x{dim}" for dim in range(width)]
+        names = row_passes.coordinate_columns(width)
+        unpacked = [f"coalesce(features[{dim}], 0D) AS {name}" for dim, name in enumerate(names)]
         rows = points.selectExpr(
             *(unpacked if self._narrow else ["features"]),
             "xxhash64(features) AS hash",
@@ -68,7 +59,8 @@ class TrainingSet(AbstractContextManager):
             counts = _count_parts(rows)
             self.sizes: dict[int, int] = {row.part: row.n for row in counts}
             self.n_coordinates = sum(row.n_rows for row in counts) * width
-            self._rows = _suit_to_cores(rows, self.n_coordinates, counts, caches)
+            rows, self._n_tasks = _suit_to_cores(rows, self.n_coordinates, counts, caches)
+            self._rows = rows.withColumn("weight", F.expr("copies * weight" if weight else "double(copies)"))
             self._row_caches, self._block_cache = caches.pop_all(), ExitStack()
 
     def __exit__(self, *exception: object) -> None:
@@ -83,97 +75,57 @@ class TrainingSet(AbstractContextManager):
     @property
     def points(self) -> DataFrame:
         """The cached points: ``part``, ``features``, ``copies``, their ``weight`` in all, and a ``hash``."""
-        features = f"array({', '.join(self._coordinates)}) AS features" if self._narrow else "features"
-        return self._rows.selectExpr("part", features, "copies", f"{self._weight} AS weight", "hash")
+        features = F.array(*row_passes.coordinate_columns(self.width)) if self._narrow else F.col("features")
+        return self._rows.select("part", features.alias("features"), "copies", "weight", "hash")
 
     def tally(
-        self, coords: Sequence[np.ndarray], metric: Metric, parts: Sequence[Iterable[int]] | None = None
-    ) -> list[Tally]:
-        """One pass for several fits at once: their centroids, and the parts that each covers (by default all)."""
-        fits_of_part: list[list[int]] = [[] for _ in range(max(self.sizes, default=-1) + 1)]
-        for fit, covered in enumerate([self.sizes] * len(coords) if parts is None else parts):
-            for part in self.sizes.keys() & set(covered):
-                fits_of_part[part].append(fit)
-
-        tallies = [Tally.zeros(len(centroids), self.width) for centroids in coords]
-        if not any(fits_of_part):
+        self, coords: Mapping[int, np.ndarray], metric: Metric, parts: Mapping[int, Collection[int]]
+    ) -> dict[int, Tally]:
+        """One pass for several numbered fits at once, given their centroids and the parts that each covers."""
+        lineup = self._line_up(coords, metric, parts)
+        tallies = {fit: Tally.zeros(*centroids.shape) for fit, centroids in coords.items()}
+        if not any(lineup.fits_of_part):
             return tallies
-        add_up = self._add_up_rows if can_unroll(max(map(len, coords)), self.width) else self._add_up_blocks
-        for fit, slot, *amounts in add_up(coords, fits_of_part, metric).collect():
+        if can_unroll(lineup.most_centroids, self.width):
+            added_up = row_passes.add_up(self._rows, lineup)
+        else:
+            added_up = block_passes.add_up(self._blocks, lineup, self._n_tasks)
+        for fit, slot, *amounts in added_up.collect():
             for totals, amount in zip(tallies[fit], amounts):
                 totals[slot] += amount
         return tallies
 
-    def _add_up_rows(self, coords: Sequence[np.ndarray], fits_of_part: list[list[int]], metric: Metric) -> DataFrame:
-        """A pass in generated code, for a few narrow centroids.
-
-        Each row looks its centroids up by part, in a constant. They are therefore data and not code, and every pass
-        reuses the code that the first one compiled.
-        """
-        n_slots = max(map(len, coords))
-        gaps = [f"gap{slot}" for slot in range(n_slots)]
-
-        def model(fit: int) -> str:
-            # Copies of the first centroid fill the unused slots. They stand before it, so they lose every tie.
-            unused = n_slots - len(coords[fit])
-            padded = np.pad(coords[fit], ((unused, 0), (0, 0)), mode="edge")
-            return f"struct({fit} AS fit, {unused} AS unused, struct({', '.join(literals(padded.flat))}) AS coords)"
-
-        def gap(slot: int) -> str:
-            centroid = [f"coords.col{slot * self.width + dim + 1}" for dim in range(self.width)]
-            return f"{metric.sql(self._coordinates, centroid)} AS {gaps[slot]}"
-
-        models = ", ".join(f"array({', '.join(map(model, fits))})" for fits in fits_of_part)
-        last_nearest = " ".join(f"WHEN {gaps[slot]} THEN {slot}" for slot in reversed(range(n_slots)))
-        marks = (f"shiftright(shiftleft(hash, {skipped}), {64 - MARK_BITS})" for skipped in (0, MARK_BITS))
-        totals = (
-            "sum(copies)",
-            f"sum({self._weight})",
-            f"array({', '.join(f'sum({self._weight} * {name})' for name in self._coordinates)})",
-            f"sum({self._weight} * gap * gap)",
-            f"array({', '.join(f'sum({mark})' for mark in marks)})",
-        )
-        return (
-            self._rows.selectExpr("*", f"inline(array({models})[part])")
-            .selectExpr("*", *map(gap, range(n_slots)), f"least({', '.join(gaps)}, double('inf')) AS gap")
-            .groupBy("fit", F.expr(f"CASE gap {last_nearest} END - unused AS slot"))
-            .agg(*(F.expr(f"{total} AS {name}") for total, name in zip(totals, Tally._fields)))
-        )
-
-    def _add_up_blocks(self, coords: Sequence[np.ndarray], fits_of_part: list[list[int]], metric: Metric) -> DataFrame:
-        """A pass by matrix products, for wide or many centroids."""
-        width = self.width
-
-        def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tallies = [Tally.zeros(len(centroids), width) for centroids in coords]
-            for part, block in _unpacked(batches, width):
-                for fit in fits_of_part[part]:
-                    tallies[fit] = tallies[fit].plus(block.tally(coords[fit], metric))
-            for fit, tally in enumerate(tallies):
-                slots = np.flatnonzero(tally.sizes).astype(np.int32)
-                if len(slots):
-                    totals = {name: values.tolist() for name, values in tally.only(slots)._asdict().items()}
-                    yield pa.record_batch({"fit": np.full_like(slots, fit), "slot": slots, **totals})
-
-        blocks, n_tasks = self._blocks
-        partial = blocks.mapInArrow(tally_partition, _TALLY_SCHEMA)
-        if n_tasks * sum(centroids.size for centroids in coords) <= MAX_COLLECTED_TOTALS:
-            return partial
-        sums, marks = per_dimension("sum", width, "sums"), per_dimension("sum", 2, "marks")
-        return partial.groupBy("fit", "slot").agg(F.sum("sizes"), F.sum("weights"), sums, F.sum("sse"), marks)
+    def in_doubt(
+        self, coords: Mapping[int, np.ndarray], parts: Mapping[int, Collection[int]], reaches: Mapping[int, float]
+    ) -> TrainingSet:
+        """The points that might change cluster if a fit's centroids moved by up to its reach. Each fit's are a part."""
+        lineup = self._line_up(coords, Metric.EUCLIDEAN, parts)
+        margins = {fit: 2 * reach for fit, reach in reaches.items()}
+        if not any(lineup.fits_of_part):
+            points = self.points.limit(0)
+        elif can_unroll(lineup.most_centroids, self.width):
+            points = row_passes.in_doubt(self._rows, lineup, margins)
+        else:
+            points = block_passes.in_doubt(self._blocks, lineup, margins)
+        return TrainingSet(points, self.width, part="part", copies="copies", weight="weight / copies")
+
+    def _line_up(
+        self, coords: Mapping[int, np.ndarray], metric: Metric, parts: Mapping[int, Collection[int]]
+    ) -> Lineup:
+        fits_of_part: list[list[int]] = [[] for _ in range(max(self.sizes, default=-1) + 1)]
+        for fit in coords:
+            for part in self.sizes.keys() & parts[fit]:
+                fits_of_part[part].append(fit)
+        return Lineup(dict(coords), fits_of_part, self.width, metric)
 
     @cached_property
-    def _blocks(self) -> tuple[DataFrame, int]:
-        """The points packed into dense matrices, which reach NumPy without any work per row, and the task count."""
-        width = self.width
-        blocks = self.points.mapInArrow(lambda batches: _packed(batches, width), _BLOCK_SCHEMA)
-        self._block_cache.enter_context(cached(blocks))
-        n_tasks = self._rows.rdd.getNumPartitions()
+    def _blocks(self) -> DataFrame:
+        blocks = self._block_cache.enter_context(cached(block_passes.pack(self.points, self.width)))
         if not self._narrow:
             # All further passes over wide points read the blocks, so the rows need not be kept as well.
             blocks.count()
             self._row_caches.close()
-        return blocks, n_tasks
+        return blocks
 
 
 def _count_parts(rows: DataFrame) -> list[Row]:
@@ -188,31 +140,14 @@ def _count_parts(rows: DataFrame) -> list[Row]:
     return placed.groupBy("part").agg(*map(F.expr, totals)).collect()
 
 
-def _suit_to_cores(rows: DataFrame, n_coordinates: int, counts: list[Row], caches: ExitStack) -> DataFrame:
-    """Splits partitions that leave most cores idle, and joins tiny ones, since every pass pays for them again."""
-    tasks = max(1, ceil(n_coordinates / COORDINATES_PER_TASK))
-    at_once = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+def _suit_to_cores(rows: DataFrame, n_coordinates: int, counts: list[Row], caches: ExitStack) -> tuple[DataFrame, int]:
+    """Splits partitions that leave most cores idle, and joins tiny ones, since every pass pays for them again.
+
+    Also returns how many partitions have rows, at most.
+    """
+    worth_starting = max(1, ceil(n_coordinates / COORDINATES_PER_TASK))
+    at_once = min(worth_starting, rows.sparkSession.sparkContext.defaultParallelism)
     if 2 * max((row.n_filled for row in counts), default=1) <= min(at_once, 64):
-        return caches.enter_context(cached(rows.repartition(at_once)))
-    return rows.coalesce(tasks) if tasks <= max((row.last_partition + 1 for row in counts), default=1) else rows
-
-
-def _packed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    rows_per_block = max(1, _COORDINATES_PER_BLOCK // width)
-    for batch in batches:
-        parts = batch["part"].to_numpy()
-        others = (batch[name].to_numpy() for name in ("copies", "weight", "hash"))
-        whole = Block(as_matrix(batch["features"], width), *others)
-        for part in np.unique(parts):
-            rows = np.flatnonzero(parts == part)
-            for some in np.array_split(rows, ceil(len(rows) / rows_per_block)):
-                fields = {name: [values[some].tobytes()] for name, values in whole._asdict().items()}
-                yield pa.record_batch({"part": [part], **fields})
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, Block]]:
-    dtypes = (np.float64, np.int64, np.float64, np.int64)
-    for batch in batches:
-        for part, *fields in zip(*batch.columns):
-            points, *others = (np.frombuffer(field.as_buffer(), dtype) for field, dtype in zip(fields, dtypes))
-            yield part.as_py(), Block(points.reshape(-1, width), *others)
+        return caches.enter_context(cached(rows.repartition(at_once))), at_once
+    present = max((row.last_partition + 1 for row in counts), default=1)
+    return (rows.coalesce(worth_starting), worth_starting) if worth_starting <= present else (rows, present)

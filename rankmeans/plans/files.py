@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from rankmeans.centroids import Centroids
 from rankmeans.csv_jobs import cluster_csv, cluster_csv_column, cluster_csv_rows
 from rankmeans.frames import by_dimension
-from rankmeans.functions.cluster_text import SCALAR_LINES, VECTOR_LINES, LineFormat
+from rankmeans.functions.cluster_text import SCALAR_LINES, VECTOR_LINES, LineFormat, vector_label
 from rankmeans.functions.numbers import split_fields
 from rankmeans.operators.assign import assign
 from rankmeans.operators.points import points_from_columns
+from rankmeans.operators.saved_clusters import nest_members
 from rankmeans.sources.cluster_files import read_member_lists, write_member_lists
 from rankmeans.sources.delimited import read_lines, write_lines
 from rankmeans.sources.storage import fresh_folder
@@ -76,6 +77,15 @@ def export_vector_clusters(spark: SparkSession, data_dir: str, out_dir: str | No
     return _export(points, personas, VECTOR_LINES, out_dir or fresh_folder(spark, "persona-members"))
 
 
+def member_lists(spark: SparkSession, data_dir: str, page_size: int = 500) -> DataFrame:
+    """Lists the sorted ratings in each band, over all employers, in pages that stay small however large a band is."""
+    points = points_from_columns(read_table(spark, data_dir, "staff"), ["rating"])
+    labelled = assign(points, centroid_set(spark, data_dir, "rating_bands"))
+    pages = nest_members(labelled, ["centroid_id"], "rating", "employee_id", page_size)
+    listed = {"n_members": F.size("members").cast("bigint"), "members": vector_label(F.col("members"))}
+    return pages.withColumns(listed).select("centroid_id", "page_no", "n_members", "members")
+
+
 def _exports_as_text(spark: SparkSession, data_dir: str) -> str:
     folder = fresh_folder(spark, "exports")
     write_lines(read_table(spark, data_dir, "export_lines"), folder)

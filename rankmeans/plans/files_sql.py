@@ -2,16 +2,18 @@
 
 from rankmeans.plans.shared_sql import FIELDS, STAFF_PERSONAS, joined_text, nearest
 
+_RATED = "(SELECT * FROM staff WHERE isfinite(rating))"
+_STAFF_BANDS = nearest(_RATED, "employee_id", "rating_bands", "abs(rating - coords[1])")
+
 LINES_BY_FIELD_COUNT = f"""
 SELECT len({FIELDS})::INT AS n_fields, count(*) AS n_lines, max(length(line))::INT AS longest_line
 FROM export_lines GROUP BY 1
 """
 
 SCALAR_MEMBER_LINES = f"""
-WITH rated AS (SELECT * FROM staff WHERE isfinite(rating))
 SELECT employer_id, centroid_id, count(*) AS n_members,
     coords[1]::VARCHAR || ',' || string_agg(rating::VARCHAR, ',' ORDER BY rating) AS line
-FROM {nearest("rated", "employee_id", "rating_bands", "abs(rating - coords[1])")}
+FROM {_STAFF_BANDS}
 GROUP BY employer_id, centroid_id, coords
 """
 
@@ -22,3 +24,10 @@ SELECT employer_id, centroid_id, count(*) AS n_members,
 FROM {STAFF_PERSONAS}
 GROUP BY employer_id, centroid_id, coords
 """
+
+MEMBER_PAGES = f"""
+WITH paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY centroid_id ORDER BY rating) - 1) // 500 AS page_no FROM {_STAFF_BANDS})
+SELECT centroid_id, page_no, count(*) AS n_members, string_agg(rating::VARCHAR, ',' ORDER BY rating) AS members
+FROM paged GROUP BY centroid_id, page_no
+"""

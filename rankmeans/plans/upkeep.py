@@ -37,18 +37,11 @@ def fit_save_score(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     with publishing(spark, out_dir) as draft:
         model, _ = fit_columns(read_table(spark, data_dir, "staff"), MEASURES, k)
         save_model(spark, model, f"{draft}/model")
-        scored = score_reviews(spark, data_dir, f"{draft}/model")
+        scored = _score_reviews(spark, data_dir, f"{draft}/model")
         scored.write.parquet(f"{draft}/reviews")
     return spark.read.schema(scored.schema).parquet(f"{out_dir}/reviews")
 
 
-def score_reviews(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Labels the usable reviews with a saved model. One that has no centroids labels none."""
-    model = load_model(spark, model_dir)
-    labelled = model.label(review_points(spark, data_dir)).select("review_id", "cluster_id", "distance")
-    return labelled if model.centroids else labelled.limit(0)
-
-
 def upsert_cluster_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keeps a table of everyone's current persona: it starts from the staff, and each month's reviews are merged in.
 
@@ -107,3 +100,10 @@ def monthly_cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     points = review_points(spark, data_dir, "reviewed_at").where(F.col("reviewed_at").isNotNull())
     by_month = points.withColumn("month_start", period_start("reviewed_at", "month"))
     return drift(by_month, "month_start", staff_points(spark, data_dir), centroid_set(spark, data_dir, "personas"))
+
+
+def _score_reviews(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Labels the usable reviews with a saved model. One that has no centroids labels none."""
+    model = load_model(spark, model_dir)
+    labelled = model.label(review_points(spark, data_dir)).select("review_id", "cluster_id", "distance")
+    return labelled if model.centroids else labelled.limit(0)

@@ -49,7 +49,7 @@ def test_the_known_ratings_give_the_known_clusters(spark, source, tmp_path):
 
 
 def test_the_command_line_writes_both_formats(spark, source, tmp_path, capsys):
-    cli.main([str(source), f"{tmp_path}/out", "--column", "0", "--strict"])
+    cli.main(["csv", str(source), f"{tmp_path}/out", "--column", "0", "--strict"])
     scalar_lines = text_lines(tmp_path / "out/scalar/clusters")
     assert scalar_lines == ["0.5,0.0,1.0", "10.5,10.0,11.0", "20.0,20.0", "21.5,21.0,22.0"]
     assert text_lines(tmp_path / "out/vector/clusters") == [
@@ -59,10 +59,17 @@ def test_the_command_line_writes_both_formats(spark, source, tmp_path, capsys):
     ]
     assert "[10.5, 10.5]" in capsys.readouterr().out
     with pytest.raises(SystemExit):
-        cli.main([str(source), f"{tmp_path}/out"])
+        cli.main(["csv", str(source), f"{tmp_path}/out"])
     assert "already exists" in capsys.readouterr().err
 
 
+def test_the_command_line_lists_and_runs_ready_made_jobs(spark, data_dir, tmp_path, capsys):
+    cli.main(["jobs"])
+    assert "assign_vector\n    Gives every employee" in capsys.readouterr().out
+    cli.main(["run", "assign_vector", data_dir, "--save", f"{tmp_path}/labels"])
+    assert pq.read_table(tmp_path / "labels").num_rows == pq.read_table(f"{data_dir}/staff.parquet").num_rows
+
+
 def test_the_first_good_line_of_the_first_file_sets_the_width(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text("x,y,z\n1,2\n3\n")

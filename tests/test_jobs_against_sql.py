@@ -40,6 +40,7 @@ JOBS_AND_SQL = {
     files.delimited_scan: files_sql.LINES_BY_FIELD_COUNT,
     files.export_scalar_clusters: files_sql.SCALAR_MEMBER_LINES,
     files.export_vector_clusters: files_sql.VECTOR_MEMBER_LINES,
+    files.member_lists: files_sql.MEMBER_PAGES,
     ingest.check_input_files: ingest_sql.FILE_CHECKS,
     ingest.field_profile: ingest_sql.FIELD_PROFILE,
     ingest.load_points: ingest_sql.LOADED_LINES,

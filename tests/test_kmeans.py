@@ -7,8 +7,8 @@ import pytest
 
 from rankmeans import Centroids, Fit, Metric, Model, Rules, SeedRule, fit_column, fit_columns, fit_points
 from rankmeans.frames import local_table
-from rankmeans.operators import frontier, training
-from rankmeans.operators.kmeans import passes, refine_together
+from rankmeans.operators import block_passes, frontier, training
+from rankmeans.operators.kmeans import passes, passes_together, refine_together
 from rankmeans.operators.training import TrainingSet
 from rankmeans.operators.variants import best_of_restarts, refine_on_sample
 from rankmeans.sources.models import load_model, save_model
@@ -59,7 +59,7 @@ def test_partitioning_does_not_change_the_clusters_and_no_cache_is_left(spark):
     "width, n_centroids, collected", [(3, 4, 10**6), (3, 40, 10**6), (20, 4, 10**6), (20, 4, 0)], ids=str
 )
 def test_every_way_of_making_a_pass_gives_the_same_totals(spark, monkeypatch, width, n_centroids, collected):
-    monkeypatch.setattr(training, "MAX_COLLECTED_TOTALS", collected)
+    monkeypatch.setattr(block_passes, "MAX_PARTIAL_TOTALS", collected)
     monkeypatch.setattr(training, "COORDINATES_PER_TASK", 100)
     generator = np.random.default_rng(1)
     points = generator.integers(0, 4, (400, width)).astype(float)
@@ -68,8 +68,8 @@ def test_every_way_of_making_a_pass_gives_the_same_totals(spark, monkeypatch, wi
 
     rows = points_frame(spark, points)
     with TrainingSet(rows, width, part="id % 4", copies="id % 3 + 1", weight="id % 2 + 0.5") as held:
-        tallies = held.tally(coords, Metric.EUCLIDEAN, covered)
-    for tally, centroids, parts in zip(tallies, coords, covered):
+        tallies = held.tally(dict(enumerate(coords)), Metric.EUCLIDEAN, dict(enumerate(covered)))
+    for tally, centroids, parts in zip(tallies.values(), coords, covered):
         slots, distances = brute.nearest(points, dict(enumerate(centroids)))
         copies = (slots == np.arange(len(centroids))[:, None]) * np.isin(ids % 4, parts) * (ids % 3 + 1)
         weights = copies * (ids % 2 + 0.5)
@@ -78,22 +78,40 @@ def test_every_way_of_making_a_pass_gives_the_same_totals(spark, monkeypatch, wi
         assert tally.sse == pytest.approx(weights @ distances**2)
 
 
-def test_scanning_only_the_frontier_changes_no_pass(spark, monkeypatch):
+@pytest.mark.parametrize("width", [2, 20])
+def test_scanning_only_the_frontier_changes_no_pass(spark, monkeypatch, width):
     monkeypatch.setattr(frontier, "MIN_COORDINATES", 0)
     scanned, tally = [], TrainingSet.tally
     monkeypatch.setattr(TrainingSet, "tally", lambda held, *args: scanned.append(held.size) or tally(held, *args))
     # The centroids lie one above the other, so their lexicographic order keeps changing.
-    points = np.random.default_rng(4).random((20_000, 2)) * [1, 6]
-    seeds = [(0.4, 4.4), (0.5, 0.8), (0.6, 2.4)]
-
-    with TrainingSet(points_frame(spark, points), 2) as held:
-        states = list(passes(held, Fit.start(Centroids.ordered(seeds))))
-    for fit, expected in zip(states, brute.lloyd(points, seeds), strict=True):
-        assert fit.sizes.tolist() == [mask.sum() for _, mask in expected.clusters()]
-        assert fit.cost == pytest.approx((expected.distances**2).sum(), rel=1e-12)
+    padding = ((0, 0), (0, width - 2))
+    points = np.pad(np.random.default_rng(4).random((20_000, 2)) * [1, 6], padding)
+    starts = [np.pad(seeds, padding) for seeds in ([(0.4, 4.4), (0.5, 0.8), (0.6, 2.4)], [(0.5, 1.0), (0.6, 4.0)])]
+
+    with TrainingSet(points_frame(spark, points), width, part="id % 2") as held:
+        fits = [Fit.start(Centroids.ordered(seeds)) for seeds in starts]
+        states = list(passes_together(held, fits, parts=[[0, 1], [1]]))
+    for own_states, own_points, seeds in zip(zip(*states), (points, points[1::2]), starts):
+        expected = brute.lloyd(own_points, list(map(tuple, seeds)))
+        assert own_states[-1].passes == len(expected)
+        for fit, made in zip(own_states, expected):
+            assert fit.sizes.tolist() == [mask.sum() for _, mask in made.clusters()]
+            assert fit.cost == pytest.approx((made.distances**2).sum(), rel=1e-12)
     assert np.median(scanned) < len(points) / 4
 
 
+@pytest.mark.parametrize("width", [2, 20])
+def test_a_fit_survives_losing_its_cached_points_after_every_pass(spark, width):
+    points = np.random.default_rng(2).random((60, width))
+    seeds, costs = sorted(map(tuple, points[:2])), []
+    with TrainingSet(points_frame(spark, points), width) as held:
+        for fit in passes(held, Fit.start(Centroids.ordered(seeds))):
+            costs.append(fit.cost)
+            for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached_rdd.unpersist(True)
+    assert costs == pytest.approx([(made.distances**2).sum() for made in brute.lloyd(points, seeds)])
+
+
 def test_a_fit_without_points_ends_without_centroids(spark):
     start = Centroids.numbered([[0.0], [5.0]])
     with TrainingSet(points_frame(spark, [[1], [4]]), 1) as held:
