@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
 from itertools import combinations, count
 from math import dist
+from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from rankmeans.centroids import Centroids
 from rankmeans.frames import local_table
 from rankmeans.operators.assign import assign
-from rankmeans.operators.points import group_means
-from rankmeans.streaming.months import fold_months, saved_states
+from rankmeans.operators.points import per_dimension
+from rankmeans.streaming.months import Arrivals, fold_months, saved_months
 
 
 @dataclass(frozen=True)
@@ -56,76 +56,92 @@ class _Cluster:
 def adapt_clusters(
     reviews: DataFrame, features: Sequence[str], start: Centroids, rules: Adaptation, folder: str
 ) -> None:
-    """Updates the clusters with each month's reviews. An id is never used twice. See :func:`cluster_history`."""
-
-    def step(state: dict | None, month: date, points: DataFrame, n_points: int) -> dict:
-        state = state or _initial(start)
-        decay = rules.decay if month.isoformat() > state["month"] else 1.0
-        live = [_Cluster(old["centroid_id"], old["centroid"], old["weight"] * decay) for old in state["live"]]
-        live += _place_points(points, n_points, live, start.width, rules)
-        gone = _merge_neighbours(live, rules) + _retire_faded(live, rules)
-        # A cluster that is gone in the step that opened it never gets an id.
-        closed = [cluster for cluster in gone if cluster.centroid_id is not None]
-        new_ids = count(state["next_id"])
-        for cluster in live:
-            if cluster.centroid_id is None:
-                cluster.centroid_id = next(new_ids)
-        return {
-            "month": month.isoformat(),
-            "next_id": next(new_ids),
-            "n_strays": n_points - sum(cluster.n_members for cluster in live + closed),
-            "live": [asdict(cluster) for cluster in live],
-            "closed": [asdict(cluster) for cluster in closed],
-        }
-
-    fold_months(reviews, features, folder, step)
+    """Updates the clusters with each month's reviews. An id is never used twice. See :func:`cluster_history`.
+
+    A month's points are added up against the clusters as they stood when it began, and all decisions follow from those
+    totals. They are provisional until the next month begins, so it does not matter how the stream is cut into batches.
+    """
+    spark = reviews.sparkSession
+
+    def step(state: dict, arrivals: Arrivals) -> dict:
+        if arrivals.begin_month:
+            state = {"at_month_start": state["clusters"], "n_points": 0, "totals": None}
+        before, n_points = state["at_month_start"], state["n_points"] + arrivals.n_points
+        amounts = _place_points(arrivals.points, before["live"], start.width, rules.radius)
+        if state["totals"]:
+            amounts = amounts.unionByName(spark.read.schema(amounts.schema).parquet(f"{folder}/{state['totals']}"))
+        sums = per_dimension("sum", start.width, "sums")
+        totals = amounts.groupBy("home", "cell").agg(F.sum("n").alias("n"), sums.alias("sums"))
+
+        saved_as = f"open-months/{uuid4().hex}" if arrivals.may_continue else None
+        if saved_as:
+            totals.write.parquet(f"{folder}/{saved_as}")
+            totals = spark.read.schema(totals.schema).parquet(f"{folder}/{saved_as}")
+        return state | {"n_points": n_points, "totals": saved_as, "clusters": _adapt(before, totals, n_points, rules)}
+
+    live = [asdict(_Cluster(*centroid)) for centroid in zip(start.ids.tolist(), start.coords.tolist())]
+    initial = {"clusters": {"live": live, "next_id": max(start.ids.tolist(), default=-1) + 1}}
+    fold_months(reviews, features, folder, initial, step)
 
 
 def cluster_history(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each step and cluster, whose ``event`` is ``kept``, ``opened``, ``merged`` or ``retired``.
+    """One row for each month and cluster, whose ``event`` is ``kept``, ``opened``, ``merged`` or ``retired``.
 
-    ``n_members`` are the step's points that the cluster took in. With the step's ``n_strays`` they add up to all.
+    ``n_members`` are the month's points that the cluster took in. With the month's ``n_strays`` they add up to all.
     """
+    outcomes = {month: state["clusters"] for month, state in saved_months(spark, folder).items()}
     rows = (
-        (step_no, date.fromisoformat(state["month"]), state["n_strays"], *cluster.values())
-        for step_no, state in enumerate(saved_states(spark, folder))
-        for cluster in state["live"] + state["closed"]
+        (month, *cluster.values(), outcome["n_strays"])
+        for month, outcome in outcomes.items()
+        for cluster in outcome["live"] + outcome["closed"]
     )
     return local_table(
         spark,
         rows,
-        "step_no int, month_start date, n_strays bigint, centroid_id bigint, centroid array<double>, weight double, "
-        "n_members bigint, event string, merged_into bigint",
+        "month_start date, centroid_id bigint, centroid array<double>, weight double, n_members bigint, event string, "
+        "merged_into bigint, n_strays bigint",
     )
 
 
-def _initial(start: Centroids) -> dict:
-    live = [asdict(_Cluster(*centroid)) for centroid in zip(start.ids.tolist(), start.coords.tolist())]
-    return {"month": "", "next_id": max(start.ids.tolist(), default=-1) + 1, "live": live}
-
+def _place_points(points: DataFrame, live: list[dict], width: int, radius: float) -> DataFrame:
+    """Gives each point the id of its ``home`` cluster, or if it is a stray, its grid ``cell``."""
+    coords = np.reshape([cluster["centroid"] for cluster in live], (-1, width))
+    near = F.col("distance") <= radius
+    cell = F.array(*(F.rint(F.col("features")[dim] / radius) for dim in range(width)))
+    return assign(points, Centroids.of([cluster["centroid_id"] for cluster in live], coords)).select(
+        F.when(near, F.col("centroid_id")).alias("home"),
+        F.when(near, None).otherwise(cell).alias("cell"),
+        F.expr("1L AS n"),
+        F.col("features").alias("sums"),
+    )
 
-def _place_points(
-    points: DataFrame, n_points: int, live: list[_Cluster], width: int, rules: Adaptation
-) -> list[_Cluster]:
-    """Moves the clusters towards their points, and returns new ones for the dense cells of strays.
 
-    This is one aggregate. It gives a row per cluster, and at most ``1 / opening_share`` rows for cells.
-    """
-    by_id = {cluster.centroid_id: cluster for cluster in live}
-    centroids = Centroids.of(list(by_id), np.reshape([cluster.centroid for cluster in live], (-1, width)))
-    near = F.col("distance") <= rules.radius
-    cell = F.array(*(F.rint(F.col("features")[dim] / rules.radius) for dim in range(width)))
-    homes = {"home": F.when(near, F.col("centroid_id")), "cell": F.when(near, None).otherwise(cell)}
-    groups = group_means(assign(points, centroids).withColumns(homes), list(homes), width)
-    dense = F.col("n_members") >= max(rules.opening_count, rules.opening_share * n_points)
-
-    opened = []
-    for home, _, mean, n in groups.where(F.col("home").isNotNull() | dense).collect():
+def _adapt(before: dict, totals: DataFrame, n_points: int, rules: Adaptation) -> dict:
+    """The clusters after a month. Only a row per cluster and at most ``1 / opening_share`` cells are collected."""
+    kept = (_Cluster(old["centroid_id"], old["centroid"], old["weight"] * rules.decay) for old in before["live"])
+    by_id, opened = {cluster.centroid_id: cluster for cluster in kept}, []
+    dense = F.col("n") >= max(rules.opening_count, rules.opening_share * n_points)
+    for home, _, n, sums in totals.where(F.col("home").isNotNull() | dense).collect():
+        mean = [total / n for total in sums]
         if home is None:
             opened.append(_Cluster(None, mean, float(n), n, "opened"))
         else:
             by_id[home].take_in(mean, n, n)
-    return sorted(opened, key=lambda cluster: cluster.centroid)
+
+    live = [*by_id.values(), *sorted(opened, key=lambda cluster: cluster.centroid)]
+    gone = _merge_neighbours(live, rules) + _retire_faded(live, rules)
+    # A cluster that is gone in the month that opened it never gets an id.
+    closed = [cluster for cluster in gone if cluster.centroid_id is not None]
+    new_ids = count(before["next_id"])
+    for cluster in live:
+        if cluster.centroid_id is None:
+            cluster.centroid_id = next(new_ids)
+    return {
+        "live": [asdict(cluster) for cluster in live],
+        "closed": [asdict(cluster) for cluster in closed],
+        "next_id": next(new_ids),
+        "n_strays": n_points - sum(cluster.n_members for cluster in live + closed),
+    }
 
 
 def _merge_neighbours(live: list[_Cluster], rules: Adaptation) -> list[_Cluster]:

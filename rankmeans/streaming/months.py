@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,39 +14,53 @@ from rankmeans.operators.points import points_from_columns
 from rankmeans.sources import storage
 from rankmeans.streaming.batches import first_deliveries, run_batches, stream_output
 
-Step = Callable[[dict | None, date, DataFrame, int], dict]
-"""Takes the state so far, the first day of a month, points of that month and their number. Returns the new state."""
 
+class Arrivals(NamedTuple):
+    """The points that one batch brings for one month."""
 
-def fold_months(reviews: DataFrame, features: Sequence[str], folder: str, step: Step) -> None:
-    """Calls ``step`` for the usable reviews of each UTC month of ``entered_at``, and saves every state it returns.
+    points: DataFrame
+    n_points: int
+    begin_month: bool
+    """These are the month's first points."""
+    may_continue: bool
+    """A later batch may bring more for the same month."""
+
+
+def fold_months(
+    reviews: DataFrame, features: Sequence[str], folder: str, initial: dict, step: Callable[[dict, Arrivals], dict]
+) -> None:
+    """Takes a JSON state through the usable reviews of each UTC month of ``entered_at``, and saves it after each.
 
     Reviews must first arrive in order of ``entered_at``. A repeat has the same timestamp as its original, so a day's
-    ids are enough to recognize it. A month that is spread over several batches takes several steps.
+    reviews are enough to recognize it. A month that is spread over several batches takes several steps.
     """
-    spark = reviews.sparkSession
 
     def handle(batch: DataFrame, version: str) -> None:
-        points = points_from_columns(batch, features).withColumn("month", period_start("entered_at", "month"))
-        state, states = latest_state(spark, folder), []
-        for month, n_points in sorted(points.groupBy("month").count().collect()):
-            state = step(state, month, points.where(F.col("month") == month), n_points)
-            states.append(state)
-        storage.write_json(spark, f"{version}/states.json", {"latest": state, "steps": states})
+        current, state = latest_month(reviews.sparkSession, folder) or (date.min, initial)
+        states = {} if current == date.min else {current: state}
+        month_so_far = F.greatest(period_start("entered_at", "month"), F.lit(current.isoformat()).cast("date"))
+        points = points_from_columns(batch, features).withColumn("month", month_so_far)
+        sizes = dict(points.groupBy("month").count().collect())
+        for month in sorted(sizes):
+            own = points.where(F.col("month") == month)
+            state = states[month] = step(state, Arrivals(own, sizes[month], month > current, month == max(sizes)))
+        storage.write_json(reviews.sparkSession, f"{version}/months.json", {str(day): states[day] for day in states})
 
     wanted = reviews.where(~F.col("erased")).select("review_id", "entered_at", *features)
     run_batches(first_deliveries(wanted.withWatermark("entered_at", "1 day")), folder, handle)
 
 
-def latest_state(spark: SparkSession, folder: str) -> dict | None:
-    """The state after the last step, or None before the first."""
-    output = stream_output(spark, folder)
-    number = output.latest()
-    return None if number is None else storage.read_json(spark, f"{output.folder(number)}/states.json")["latest"]
+def latest_month(spark: SparkSession, folder: str) -> tuple[date, dict] | None:
+    """The first day of the latest month and the state it has led to so far, or None before the first review."""
+    return max(_read_states(spark, folder, slice(-1, None)).items(), default=None)
+
+
+def saved_months(spark: SparkSession, folder: str) -> dict[date, dict]:
+    """The state after each month so far, in order."""
+    return _read_states(spark, folder, slice(None))
 
 
-def saved_states(spark: SparkSession, folder: str) -> list[dict]:
-    """The states after all steps so far, in order."""
+def _read_states(spark: SparkSession, folder: str, versions: slice) -> dict[date, dict]:
     output = stream_output(spark, folder)
-    batches = (storage.read_json(spark, f"{output.folder(number)}/states.json") for number in output.numbers())
-    return [state for batch in batches for state in batch["steps"]]
+    saved = (storage.read_json(spark, f"{output.folder(number)}/months.json") for number in output.numbers()[versions])
+    return {date.fromisoformat(day): state for months in saved for day, state in months.items()}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from rankmeans.centroids import Centroids
 from rankmeans.frames import local_table
 from rankmeans.operators.assign import assign
 from rankmeans.operators.points import group_means
-from rankmeans.streaming.months import fold_months, latest_state
+from rankmeans.streaming.months import Arrivals, fold_months, latest_month
 
 
 def follow_drift(
@@ -24,35 +23,26 @@ def follow_drift(
     moment, and each centroid becomes the weighted mean of itself and its points. One without points stays in place.
     """
 
-    def step(state: dict | None, month: date, points: DataFrame, n_points: int) -> dict:
-        state = state or _initial(start)
-        if month.isoformat() > state["month"]:
-            decayed = [weight * decay for weight in state["weights"]]
-            state = state | {"month": month.isoformat(), "at_month_start": state["centroids"], "weights": decayed}
-        labelled = assign(points, Centroids.from_json(state["at_month_start"]))
-        arrivals = group_means(labelled, ["centroid_id"], start.width).collect()
-        centroids, weights = absorb(Centroids.from_json(state["centroids"]), state["weights"], arrivals)
-        return state | {"centroids": centroids.to_json(), "weights": weights.tolist()}
+    def step(state: dict, arrivals: Arrivals) -> dict:
+        coords, weights = Centroids.from_json(state["centroids"]).coords, np.array(state["weights"])
+        if arrivals.begin_month:
+            state, weights = state | {"at_month_start": state["centroids"]}, weights * decay
+        labelled = assign(arrivals.points, Centroids.from_json(state["at_month_start"]))
+        for centroid_id, mean, n in group_means(labelled, ["centroid_id"], start.width).collect():
+            slot = start.ids.searchsorted(centroid_id)
+            coords[slot] = np.average([coords[slot], mean], axis=0, weights=[weights[slot], n])
+            weights[slot] += n
+        return state | {"centroids": Centroids(start.ids, coords).to_json(), "weights": weights.tolist()}
 
-    fold_months(reviews, features, folder, step)
+    fold_months(reviews, features, folder, _initial(start), step)
 
 
 def drifted_centroids(spark: SparkSession, start: Centroids, folder: str) -> DataFrame:
     """The current ``centroid`` and ``weight`` for each ``centroid_id``."""
-    state = latest_state(spark, folder) or _initial(start)
+    _, state = latest_month(spark, folder) or (None, _initial(start))
     rows = zip(state["centroids"]["ids"], state["centroids"]["coords"], state["weights"])
     return local_table(spark, rows, "centroid_id bigint, centroid array<double>, weight double")
 
 
-def absorb(centroids: Centroids, weights: Sequence[float], arrivals: Sequence[tuple]) -> tuple[Centroids, np.ndarray]:
-    """Pulls centroids towards new members, given as rows of centroid id, their mean and their number."""
-    coords, weights = centroids.coords.copy(), np.array(weights, dtype=float)
-    for centroid_id, mean, n in arrivals:
-        slot = centroids.ids.searchsorted(centroid_id)
-        coords[slot] = np.average([coords[slot], mean], axis=0, weights=[weights[slot], n]) if weights[slot] else mean
-        weights[slot] += n
-    return Centroids(centroids.ids, coords), weights
-
-
 def _initial(start: Centroids) -> dict:
-    return {"month": "", "centroids": start.to_json(), "weights": [0.0] * len(start)}
+    return {"centroids": start.to_json(), "weights": [0.0] * len(start)}

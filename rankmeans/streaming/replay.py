@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankmeans.frames import shuffle_partitions
 from rankmeans.sources import storage
 from rankmeans.sources.periods import write_batches
 
+_MIN_ROWS_PER_PARTITION = 20_000
+
 
 def replay(table: DataFrame, arrival: str, n_deliveries: int) -> Iterator[DataFrame]:
     """Delivers a table to a file stream in equal spans of its ``arrival`` timestamp, yielding the stream after each.
@@ -19,8 +23,8 @@ def replay(table: DataFrame, arrival: str, n_deliveries: int) -> Iterator[DataFr
     spark = table.sparkSession
     folder = storage.fresh_folder(spark, "replay")
     moment = F.unix_seconds(arrival)
-    first, last = table.agg(F.min(moment), F.max(moment)).first()
-    if first is None:
+    first, last, n_rows = table.agg(F.min(moment), F.max(moment), F.count("*")).first()
+    if not n_rows:
         deliveries = {"0": f"{folder}/waiting"}
         table.write.parquet(deliveries["0"])
     else:
@@ -28,7 +32,21 @@ def replay(table: DataFrame, arrival: str, n_deliveries: int) -> Iterator[DataFr
         deliveries = write_batches(table, span, f"{folder}/waiting")
 
     storage.make_folder(spark, f"{folder}/inbox")
-    stream = spark.readStream.schema(table.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
+    reader = _session_for(spark, n_rows).readStream.schema(table.schema)
+    stream = reader.parquet(f"{folder}/inbox", recursiveFileLookup=True)
     for number in sorted(deliveries, key=int):
         storage.rename(spark, deliveries[number], f"{folder}/inbox/{number}")
         yield stream
+
+
+def _session_for(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A copy of the session, with no more shuffle partitions than the rows need.
+
+    Spark does not merge the small partitions of a stream's state, and each of them is a store to open and commit.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    needed = max(1, ceil(n_rows / _MIN_ROWS_PER_PARTITION))
+    session.conf.set("spark.sql.shuffle.partitions", min(needed, shuffle_partitions(spark)))
+    return session

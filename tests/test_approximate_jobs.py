@@ -187,9 +187,9 @@ def test_attrition_risk_ranks_held_out_leavers_first(spark, tmp_path):
 
 def test_stream_adaptive_clusters_accounts_for_every_review(spark, data_dir):
     history = streams.stream_adaptive_clusters(spark, data_dir).toPandas()
-    steps = history.groupby(["month_start", "step_no"]).agg({"n_members": "sum", "n_strays": "first"})
-    by_month = steps.sum(axis=1).groupby("month_start").sum().to_dict()
+    assert not history.duplicated(["month_start", "centroid_id"]).any()
+    by_month = history.groupby("month_start").agg({"n_members": "sum", "n_strays": "first"}).sum(axis=1).to_dict()
     assert by_month == Counter(row["entered_at"].date().replace(day=1) for row in brute.usable_reviews(data_dir)[0])
     assert (history["n_strays"] >= 0).all()
-    for _, events in history.sort_values("step_no").groupby("centroid_id")["event"]:
+    for _, events in history.sort_values("month_start").groupby("centroid_id")["event"]:
         assert "opened" not in events.tolist()[1:] and not {"merged", "retired"} & set(events.tolist()[:-1])

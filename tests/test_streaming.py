@@ -117,10 +117,11 @@ def test_a_month_cut_in_two_is_applied_as_one(spark, run, tmp_path):
     assert_rows(drifted_centroids(spark, CENTROIDS, str(tmp_path)), [(LOW, [1.5], 2.0), (HIGH, [6.0], 0.5)])
 
 
-def test_clusters_open_merge_and_retire(spark, run, tmp_path):
+def test_clusters_open_merge_and_retire_wherever_the_batches_end(spark, run, tmp_path):
     rules = Adaptation(radius=5, merge_distance=3, opening_count=3, retiring_share=0.2, decay=0.1)
     months = [[0, 0, 10, 10, 50, 50, 50, 99], [4] * 6 + [6] * 4]
-    deliveries = [[review(100 * no + id_, x, made=31 * no) for id_, x in enumerate(xs)] for no, xs in enumerate(months)]
+    reviews = [review(100 * no + id_, x, made=31 * no) for no, xs in enumerate(months) for id_, x in enumerate(xs)]
+    deliveries = [reviews[:5], [review(999, 0.0, erased=True)], reviews[5:10], reviews[10:]]
     run(lambda stream, folder: adapt_clusters(stream, ["x"], CENTROIDS, rules, folder), *deliveries)
     january, february = date(2025, 1, 1), date(2025, 2, 1)
     history = cluster_history(spark, str(tmp_path))
