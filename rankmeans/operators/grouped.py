@@ -25,7 +25,7 @@ from rankmeans.operators.lloyd import Block, Rules, refine_block
 from rankmeans.operators.seeding import SeedRequest, SeedRule
 from rankmeans.operators.skew import lookup_join
 from rankmeans.operators.training import TrainingSet
-from rankmeans.sources.storage import fresh_folder
+from rankmeans.sources.storage import fresh_folder, work_folder
 
 # A group is large if it has more than a task's fair share of all coordinates, held between these two limits.
 MIN_COORDINATES_IN_TASK = 250_000
@@ -126,15 +126,15 @@ def _seeds_in_block(block: Block, ranks: list[int]) -> Centroids:
 def _fit_in_waves(points: DataFrame, groups: DataFrame, key: str, seeding: SeedRule, rules: Rules) -> DataFrame:
     """Files the points by wave first, so that each wave reads only its own."""
     spark = points.sparkSession
-    folder = fresh_folder(spark, "large-groups")
-    lookup_join(points, groups.select(key, "width", "wave"), [key]).write.parquet(folder, partitionBy=["width", "wave"])
-
-    results = []
-    waves = groups.groupBy("width", "wave").agg(F.collect_list(F.struct(key, "k")))
-    for width, wave, keys_and_ks in waves.toLocalIterator():
-        wave_points = spark.read.schema(points.schema).parquet(f"{folder}/width={width}/wave={wave}")
-        results.append(f"{folder}/clusters-{width}-{wave}")
-        _fit_side_by_side(wave_points, key, dict(keys_and_ks), width, seeding, rules).write.parquet(results[-1])
+    folder, results = fresh_folder(spark, "clusters-of-large-groups"), []
+    with work_folder(spark) as work:
+        filed = lookup_join(points, groups.select(key, "width", "wave"), [key])
+        filed.write.parquet(f"{work}/points", partitionBy=["width", "wave"])
+        waves = groups.groupBy("width", "wave").agg(F.collect_list(F.struct(key, "k")))
+        for width, wave, keys_and_ks in waves.toLocalIterator():
+            wave_points = spark.read.schema(points.schema).parquet(f"{work}/points/width={width}/wave={wave}")
+            results.append(f"{folder}/{width}-{wave}")
+            _fit_side_by_side(wave_points, key, dict(keys_and_ks), width, seeding, rules).write.parquet(results[-1])
     return spark.read.schema(_cluster_schema(points, key)).parquet(*results)
 
 

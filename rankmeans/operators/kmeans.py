@@ -139,16 +139,18 @@ class Model:
     centroids: Centroids
     metric: Metric = Metric.EUCLIDEAN
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Adds ``cluster_id`` and ``distance`` to every row. Both are null where a feature is null or not finite."""
-        absent = [name for name in self.features if name not in rows.columns]
-        if absent:
+    def label(self, rows: DataFrame, cluster: str = "cluster_id", distance: str = "distance") -> DataFrame:
+        """Adds two new columns to every row. Both are null where a feature is null or not finite."""
+        if absent := [name for name in self.features if name not in rows.columns]:
             raise ValueError(f"the input lacks these features of the model: {', '.join(absent)}")
-        working = ("features", "centroid_id")
-        aside = {name: f"_own_{name}" for name in working}
+        if taken := [name for name in (cluster, distance) if name in rows.columns]:
+            raise ValueError(f"the input already has {' and '.join(taken)}; choose other names for the new columns")
+
+        # The input's own columns of these names are set aside while the operators use them.
+        aside = {name: f"_own_{name}" for name in ("features", "centroid_id", "distance")}
         points = with_features(rows.withColumnsRenamed(aside), [aside.get(name, name) for name in self.features])
-        labelled = assign(points, self.centroids, self.metric).withColumn("cluster_id", F.expr("int(centroid_id)"))
-        return labelled.drop(*working).withColumnsRenamed({own: name for name, own in aside.items()})
+        labelled = assign(points, self.centroids, self.metric).withColumn("centroid_id", F.expr("int(centroid_id)"))
+        return labelled.drop("features").toDF(*rows.columns, cluster, distance)
 
 
 def fit_column(

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
-from rankmeans.frames import local_table
+from rankmeans.frames import local_table, with_column_once
 from rankmeans.functions.distances import Metric, distance, literals, vector_sql, with_distances
 from rankmeans.operators.assign import assign, nearest_in_batches
 from rankmeans.operators.kmeans import KEEPING_IDS, fit_from_ranks, refine_together
@@ -118,7 +118,9 @@ def compare_ks(points: DataFrame, width: int, ks: Sequence[int], max_passes: int
             return None
         return ((undivided.cost_about_means - sse) / (n_clusters - 1)) / (sse / (n - n_clusters))
 
-    outcomes = {k: (len(fit.centroids), fit.cost_about_means) for k, fit in zip(ks, fits)}
+    # Two ks may end in the same clusters. They get the very same cost, so that their tie goes to the lower one.
+    costs = {fit.signatures[-1]: fit.cost_about_means for fit in fits}
+    outcomes = {k: (len(fit.centroids), costs[fit.signatures[-1]]) for k, fit in zip(ks, fits)}
     scores = {k: score(*outcome) for k, outcome in outcomes.items()}
     best = max((k for k in ks if scores[k] is not None), key=scores.get, default=None)
     rows = ((k, *outcomes[k], scores[k], k == best) for k in ks)
@@ -136,15 +138,19 @@ def stability(points: DataFrame, point_id: str, start: Centroids, n_folds: int)
         others = [[other for other in folds if other != fold] for fold in folds]
         fits = refine_together(training, [start] * n_folds, KEEPING_IDS, others)
 
-    ballots = (nearest_in_batches(fit.centroids)["centroid_id"] for fit in fits if fit.centroids)
-    votes = {f"vote{no}": ballot for no, ballot in enumerate(ballots)} or {"vote": F.lit(None).cast("bigint")}
-    support = {vote: " + ".join(f"int({vote} = {other})" for other in votes) for vote in votes}
-    counted = ", ".join(f"struct({n_votes} AS n_votes, {vote} AS centroid_id)" for vote, n_votes in support.items())
-    outcome = (f"array_max(array({counted})) AS winner", f"size(array_distinct(array({', '.join(votes)}))) AS n_labels")
-    decided = points.withColumns(votes).selectExpr(point_id, *outcome)
-    return decided.select(point_id, "winner.centroid_id", "winner.n_votes", "n_labels")
+    # Written out for all the fits at once, the distances would be too long for generated code.
+    ballots = [nearest_in_batches(fit.centroids)["centroid_id"] for fit in fits if fit.centroids]
+    voted = with_column_once(points, "votes", F.array(*ballots).cast("array<bigint>"))
 
+    def support(vote: Column) -> Column:
+        n_votes = F.size("votes") - F.size(F.array_remove("votes", vote))
+        return F.when(vote.isNotNull(), F.struct(n_votes.alias("n_votes"), vote.alias("centroid_id")))
 
-def with_share(counts: DataFrame, amount: str, within: str, name: str = "share") -> DataFrame:
-    """Adds each row's share of the total for its key. It is meant for reports that have a few rows per key."""
-    return counts.withColumn(name, F.col(amount) / F.sum(amount).over(Window.partitionBy(within)))
+    decided = voted.withColumn("winner", F.array_max(F.array(*(support(F.get("votes", fold)) for fold in folds))))
+    n_labels = F.size(F.array_distinct("votes")).alias("n_labels")
+    return decided.select(point_id, "winner.centroid_id", "winner.n_votes", n_labels)
+
+
+def with_share(counts: DataFrame, amount: str, within: str) -> DataFrame:
+    """Adds each row's ``share`` of the total for its key. It is meant for reports that have a few rows per key."""
+    return counts.withColumn("share", F.col(amount) / F.sum(amount).over(Window.partitionBy(within)))

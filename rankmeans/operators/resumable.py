@@ -66,7 +66,7 @@ def refit_periods(
         yield day, start, fit
         start, pending = fit.centroids, points.where(period_start(instant, period) > day)
 
-    for day, own_points in split_by_period(pending.select(instant, "features"), instant, period).items():
+    for day, own_points in split_by_period(pending.select(instant, "features"), instant, period):
         fit = refine_points(own_points, start)
         with models.publish(int(f"{day:%Y%m%d}")) as version:
             write_fit(models.spark, fit, parameters, version)

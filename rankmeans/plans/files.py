@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
 from rankmeans.csv_jobs import cluster_csv, cluster_csv_column, cluster_csv_rows
-from rankmeans.frames import by_dimension
+from rankmeans.frames import by_dimension, checkpoint
 from rankmeans.functions.cluster_text import SCALAR_LINES, VECTOR_LINES, LineFormat, vector_label
 from rankmeans.functions.numbers import split_fields
 from rankmeans.operators.assign import assign
@@ -15,7 +18,7 @@ from rankmeans.operators.points import points_from_columns
 from rankmeans.operators.saved_clusters import nest_members
 from rankmeans.sources.cluster_files import read_member_lists, write_member_lists
 from rankmeans.sources.delimited import read_lines, write_lines
-from rankmeans.sources.storage import fresh_folder
+from rankmeans.sources.storage import fresh_folder, work_folder
 from rankmeans.sources.tables import RATING_FIELD, centroid_set, read_table, staff_points
 
 
@@ -29,7 +32,8 @@ def cluster_file(
 ) -> DataFrame:
     """Clusters the exports by rating and then by all columns, saves both as text, and lists the centroids of both."""
     out_dir = out_dir or fresh_folder(spark, "cluster-file")
-    scalar, vector = cluster_csv(spark, _exports_as_text(spark, data_dir), out_dir, column, k, strict)
+    with _exports_as_text(spark, data_dir) as path:
+        scalar, vector = cluster_csv(spark, path, out_dir, column, k, strict)
     scalar = scalar.selectExpr("'scalar' AS job", "cluster_id", "array(double(centroid)) AS centroid", "n_members")
     both = scalar.unionByName(vector.withColumn("job", F.lit("vector")))
     return by_dimension(both, "centroid").select("job", "cluster_id", "dim", "centroid", "n_members")
@@ -45,7 +49,8 @@ def scalar_kmeans_file(
 ) -> DataFrame:
     """Clusters one column of the exports, saves each cluster with its members as a line, and describes the clusters."""
     out_dir = out_dir or fresh_folder(spark, "scalar-clusters")
-    return cluster_csv_column(spark, _exports_as_text(spark, data_dir), out_dir, column, k, strict)
+    with _exports_as_text(spark, data_dir) as path:
+        return cluster_csv_column(spark, path, out_dir, column, k, strict)
 
 
 def vector_kmeans_file(
@@ -53,15 +58,16 @@ def vector_kmeans_file(
 ) -> DataFrame:
     """Clusters all columns of the exports, saves each cluster with its members as a line, and lists the centroids."""
     out_dir = out_dir or fresh_folder(spark, "vector-clusters")
-    clusters = cluster_csv_rows(spark, _exports_as_text(spark, data_dir), out_dir, k, strict)
+    with _exports_as_text(spark, data_dir) as path:
+        clusters = cluster_csv_rows(spark, path, out_dir, k, strict)
     return by_dimension(clusters, "centroid").select("cluster_id", "dim", "centroid", "n_members")
 
 
 def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the exports as text files and counts their lines by number of fields, to show which layouts occur."""
-    lines = read_lines(spark, _exports_as_text(spark, data_dir))
-    by_width = lines.groupBy(F.size(split_fields(F.col("line"))).alias("n_fields"))
-    return by_width.agg(F.count("*").alias("n_lines"), F.max(F.length("line")).alias("longest_line"))
+    with _exports_as_text(spark, data_dir) as path:
+        by_width = read_lines(spark, path).groupBy(F.size(split_fields(F.col("line"))).alias("n_fields"))
+        return checkpoint(by_width.agg(F.count("*").alias("n_lines"), F.max(F.length("line")).alias("longest_line")))
 
 
 def export_scalar_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,10 +92,12 @@ def member_lists(spark: SparkSession, data_dir: str, page_size: int = 500) -> Da
     return pages.withColumns(listed).select("centroid_id", "page_no", "n_members", "members")
 
 
-def _exports_as_text(spark: SparkSession, data_dir: str) -> str:
-    folder = fresh_folder(spark, "exports")
-    write_lines(read_table(spark, data_dir, "export_lines"), folder)
-    return folder
+@contextmanager
+def _exports_as_text(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """Lays the export lines out in order as headerless text files, for the length of a block."""
+    with work_folder(spark) as work:
+        write_lines(read_table(spark, data_dir, "export_lines"), f"{work}/exports")
+        yield f"{work}/exports"
 
 
 def _export(points: DataFrame, centroids: Centroids, layout: LineFormat, out_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def upsert_cluster_labels(spark: SparkSession, data_dir: str, out_dir: str | Non
     if not labels.versions.numbers():
         labels.merge(first)
     changes = label_changes(read_table(spark, data_dir, "reviews"), MEASURES, personas)
-    for batch in split_by_period(changes.select("entered_at", *first.columns), "entered_at", "month").values():
+    for _, batch in split_by_period(changes.select("entered_at", *first.columns), "entered_at", "month"):
         labels.merge(batch.drop("entered_at"))
     present = labels.read(first.schema).where(F.col("centroid_id").isNotNull())
     return present.select("employee_id", "centroid_id", "distance", "review_id")

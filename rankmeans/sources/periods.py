@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,12 @@ def write_batches(rows: DataFrame, batch: Column, folder: str) -> dict[str, str]
     return {name.removeprefix("batch="): f"{folder}/{name}" for name in storage.children(rows.sparkSession, folder)}
 
 
-def split_by_period(rows: DataFrame, instant: str, period: str) -> dict[date, DataFrame]:
-    """The rows of each UTC month or quarter that has any, in order of its first day. Each reads only its own files."""
+def split_by_period(rows: DataFrame, instant: str, period: str) -> Iterator[tuple[date, DataFrame]]:
+    """Yields the first day and the rows of each UTC month or quarter that has any, in order.
+
+    Each reads only its own files, which are removed when the iteration ends.
+    """
     spark = rows.sparkSession
-    folders = write_batches(rows, period_start(instant, period), storage.fresh_folder(spark, f"by-{period}"))
-    return {date.fromisoformat(day): spark.read.schema(rows.schema).parquet(path) for day, path in folders.items()}
+    with storage.work_folder(spark) as work:
+        for day, folder in write_batches(rows, period_start(instant, period), f"{work}/periods").items():
+            yield date.fromisoformat(day), spark.read.schema(rows.schema).parquet(folder)

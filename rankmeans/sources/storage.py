@@ -65,9 +65,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Makes a new hidden folder, and removes it with whatever the block left in it."""
-    folder = posixpath.join(parent, f"_work-{uuid.uuid4().hex}")
+def work_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """Makes a new hidden folder, by default in the shared one, and removes it with whatever the block left in it."""
+    folder = posixpath.join(shared_folder(spark) if parent is None else parent, f"_work-{uuid.uuid4().hex}")
     make_folder(spark, folder)
     try:
         yield folder

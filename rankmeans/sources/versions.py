@@ -19,7 +19,7 @@ from rankmeans.sources import storage
 class Versions:
     """Numbered folders under one root. A version may hold several tables and files, and never changes.
 
-    Old versions stay in place for readers that still use them.
+    There should be one writer at a time. Old versions stay in place for readers that still use them.
     """
 
     spark: SparkSession

@@ -21,22 +21,23 @@ def replay(table: DataFrame, arrival: str, n_deliveries: int) -> Iterator[DataFr
     Run the job on every yielded stream, with the same folder. It restarts from its checkpoint each time.
     """
     spark = table.sparkSession
-    folder = storage.fresh_folder(spark, "replay")
     moment = F.unix_seconds(arrival)
     first, last, n_rows = table.agg(F.min(moment), F.max(moment), F.count("*")).first()
-    if not n_rows:
-        deliveries = {"0": f"{folder}/waiting"}
-        table.write.parquet(deliveries["0"])
-    else:
-        span = F.floor((moment - first) * n_deliveries / (last - first + 1))
-        deliveries = write_batches(table, span, f"{folder}/waiting")
-
-    storage.make_folder(spark, f"{folder}/inbox")
-    reader = _session_for(spark, n_rows).readStream.schema(table.schema)
-    stream = reader.parquet(f"{folder}/inbox", recursiveFileLookup=True)
-    for number in sorted(deliveries, key=int):
-        storage.rename(spark, deliveries[number], f"{folder}/inbox/{number}")
-        yield stream
+    with storage.work_folder(spark) as work:
+        if n_rows:
+            span = F.floor((moment - first) * n_deliveries / (last - first + 1))
+            deliveries = write_batches(table, span, f"{work}/waiting")
+        else:
+            # One empty file still makes a batch, so the job's tables come to exist.
+            deliveries = {"0": f"{work}/waiting"}
+            table.write.parquet(deliveries["0"])
+
+        storage.make_folder(spark, f"{work}/inbox")
+        reader = _session_for(spark, n_rows).readStream.schema(table.schema)
+        stream = reader.parquet(f"{work}/inbox", recursiveFileLookup=True)
+        for number in sorted(deliveries, key=int):
+            storage.rename(spark, deliveries[number], f"{work}/inbox/{number}")
+            yield stream
 
 
 def _session_for(spark: SparkSession, n_rows: int) -> SparkSession:

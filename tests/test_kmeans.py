@@ -9,6 +9,7 @@ from rankmeans import Centroids, Fit, Metric, Model, Rules, SeedRule, fit_column
 from rankmeans.frames import local_table
 from rankmeans.operators import block_passes, frontier, training
 from rankmeans.operators.kmeans import passes, passes_together, refine_together
+from rankmeans.operators.quality import compare_ks
 from rankmeans.operators.training import TrainingSet
 from rankmeans.operators.variants import best_of_restarts, refine_on_sample
 from rankmeans.sources.models import load_model, save_model
@@ -119,6 +120,17 @@ def test_a_fit_without_points_ends_without_centroids(spark):
     assert (len(fitted.centroids), len(starved.centroids)) == (2, 0)
 
 
+def test_of_two_ks_that_end_in_the_same_clusters_the_lower_is_best(spark):
+    points = [[0.0]] + [[0.1]] * 30 + [[9.1]] * 30 + [[9.3]]
+    outcomes = compare_ks(points_frame(spark, points), 1, [2, 3, 4, 99], max_passes=20)
+    assert_rows(outcomes.select("k", "n_clusters", "best"), [(2, 2, True), (3, 2, False), (4, 2, False)])
+
+
+def test_clusters_of_equal_points_cost_nothing_and_get_no_score(spark):
+    outcomes = compare_ks(points_frame(spark, [[0.1]] * 30 + [[9.1]] * 30), 1, [2], max_passes=20)
+    assert_rows(outcomes, [(2, 2, 0.0, None, False)], tolerance=0)
+
+
 def test_restarts_find_rare_points_beside_a_hot_one(spark):
     points = [[0.0, 0.0]] * 3000 + [[no, 1.0] for no in range(4)]
     best, costs = best_of_restarts(points_frame(spark, points), "id", 2, k=6)
@@ -139,7 +151,11 @@ def test_a_saved_model_labels_rows_and_leaves_their_columns_alone(spark, tmp_pat
 
     clashing = "centroid_id int, a double, b double, features string"
     rows = local_table(spark, [(1, 4.0, 3.3, "x"), (2, None, 1.0, "y")], clashing)
-    labelled = loaded.label(rows).select(*rows.columns, "cluster_id", "distance")
-    assert_rows(labelled, [(1, 4.0, 3.3, "x", 0, 5.0), (2, None, 1.0, "y", None, None)])
+    labelled = loaded.label(rows)
+    assert labelled.columns == [*rows.columns, "cluster_id", "distance"]
+    twice = loaded.label(labelled, "again", "how_far")
+    assert_rows(twice, [(1, 4.0, 3.3, "x", 0, 5.0, 0, 5.0), (2, None, 1.0, "y", None, None, None, None)])
+    with pytest.raises(ValueError, match="already has cluster_id and distance"):
+        loaded.label(labelled)
     with pytest.raises(ValueError, match="lacks these features of the model: b"):
         loaded.label(rows.drop("b"))
