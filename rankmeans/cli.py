@@ -55,8 +55,8 @@ def _cluster_csv(options: Namespace) -> None:
 
 
 def _list_jobs(options: Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name}\n    {getdoc(job).splitlines()[0].replace('``', '')}")
+    entries = (f"{name}\n    {getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    print("\n".join(entries).replace("``", ""))
 
 
 def _run_job(options: Namespace) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from enum import Enum
+from math import isfinite
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -60,8 +61,8 @@ def can_unroll(n_centroids: int, width: int) -> bool:
 
 
 def literals(values: Iterable[float]) -> list[str]:
-    """Finite doubles as SQL literals that lose no precision."""
-    return [f"{float(value)!r}D" for value in values]
+    """Doubles as SQL literals that lose no precision."""
+    return [f"{value!r}D" if isfinite(value) else f"double('{value}')" for value in map(float, values)]
 
 
 def elements(array: str, width: int) -> list[str]:

@@ -27,11 +27,11 @@ members AS (
 _MATCHES = """
 sizes AS (SELECT grouping_id, revision, count(*) AS n FROM clusters GROUP BY ALL),
 partners AS (
-    SELECT old.grouping_id, old.revision + 1 AS revision, old.line_id, count(new.line_id) AS n_partners
+    SELECT old.grouping_id, old.revision::BIGINT + 1 AS revision, old.line_id, count(new.line_id) AS n_partners
     FROM clusters old LEFT JOIN clusters new
-        ON new.grouping_id = old.grouping_id AND new.revision = old.revision + 1 AND new.centroid = old.centroid
+        ON new.grouping_id = old.grouping_id AND new.revision = old.revision::BIGINT + 1 AND new.centroid = old.centroid
     GROUP BY ALL)
-SELECT grouping_id, revision, count(*) AS n_old, n AS n_new, sum(n_partners)::BIGINT AS n_pairs,
+SELECT grouping_id, revision::INT AS revision, count(*) AS n_old, n AS n_new, sum(n_partners)::BIGINT AS n_pairs,
     count(*) FILTER (n_partners = 0) AS n_lost, n_pairs = n_old AS converged
 FROM partners JOIN sizes USING (grouping_id, revision) GROUP BY grouping_id, revision, n"""
 

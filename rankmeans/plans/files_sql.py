@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`rankmeans.plans.files`."""
 
-from rankmeans.plans.shared_sql import FIELDS, STAFF_PERSONAS, joined_text, nearest
+from rankmeans.plans.shared_sql import FIELDS, STAFF_PERSONAS, joined_text, nearest, number_text
 
 _RATED = "(SELECT * FROM staff WHERE isfinite(rating))"
 _STAFF_BANDS = nearest(_RATED, "employee_id", "rating_bands", "abs(rating - coords[1])")
@@ -12,7 +12,7 @@ FROM export_lines GROUP BY 1
 
 SCALAR_MEMBER_LINES = f"""
 SELECT employer_id, centroid_id, count(*) AS n_members,
-    coords[1]::VARCHAR || ',' || string_agg(rating::VARCHAR, ',' ORDER BY rating) AS line
+    {joined_text("coords")} || ',' || string_agg({number_text("rating")}, ',' ORDER BY rating) AS line
 FROM {_STAFF_BANDS}
 GROUP BY employer_id, centroid_id, coords
 """
@@ -28,6 +28,6 @@ GROUP BY employer_id, centroid_id, coords
 MEMBER_PAGES = f"""
 WITH paged AS (
     SELECT *, (row_number() OVER (PARTITION BY centroid_id ORDER BY rating) - 1) // 500 AS page_no FROM {_STAFF_BANDS})
-SELECT centroid_id, page_no, count(*) AS n_members, string_agg(rating::VARCHAR, ',' ORDER BY rating) AS members
+SELECT centroid_id, page_no, count(*) AS n_members, string_agg({number_text("rating")}, ',' ORDER BY rating) AS members
 FROM paged GROUP BY centroid_id, page_no
 """

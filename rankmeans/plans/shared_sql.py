@@ -38,9 +38,18 @@ def nearest(points: str, point_id: str, set_name: str = "personas", distance: st
         QUALIFY row_number() OVER (PARTITION BY {point_id} ORDER BY {distance}, centroid_id DESC) = 1)"""
 
 
+def number_text(value: str) -> str:
+    """A double as the cluster formats print it."""
+    candidates = (f"printf('%.{decimals}E', {value})" for decimals in (14, 15, 16))
+    shortest = " ".join(f"WHEN {text}::DOUBLE = {value} THEN {text}" for text in candidates)
+    scientific = rf"regexp_replace(CASE {shortest} END, '(\.\d+?)0*E\+?(-?)0*(\d)', '\1E\2\3')"
+    plain = f"{value} = 0 OR (abs({value}) >= 1e-3 AND abs({value}) < 1e7)"
+    return f"CASE WHEN {plain} THEN {value}::VARCHAR ELSE {scientific} END"
+
+
 def joined_text(vector: str) -> str:
-    """Coordinates joined by commas. DuckDB prints like the cluster formats only from 0.001 up to 10^7."""
-    return f"array_to_string(list_transform({vector}, lambda x: x::VARCHAR), ',')"
+    """Numbers joined by commas."""
+    return f"array_to_string(list_transform({vector}, lambda x: {number_text('x')}), ',')"
 
 
 def utc_start(period: str, instant: str) -> str:

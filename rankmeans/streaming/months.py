@@ -31,8 +31,9 @@ def fold_months(
 ) -> None:
     """Takes a JSON state through the usable reviews of each UTC month of ``entered_at``, and saves it after each.
 
-    Reviews must first arrive in order of ``entered_at``. A repeat has the same timestamp as its original, so a day's
-    reviews are enough to recognize it. A month that is spread over several batches takes several steps.
+    Reviews must first arrive in order of ``entered_at``. A repeat has the same timestamp as its original, so only the
+    last day's reviews are remembered, and anything older is taken for a repeat. A month that is spread over several
+    batches takes several steps.
     """
 
     def handle(batch: DataFrame, version: str) -> None:
@@ -46,8 +47,10 @@ def fold_months(
             state = states[month] = step(state, Arrivals(own, sizes[month], month > current, month == max(sizes)))
         storage.write_json(reviews.sparkSession, f"{version}/months.json", {str(day): states[day] for day in states})
 
-    wanted = reviews.where(~F.col("erased")).select("review_id", "entered_at", *features)
-    run_batches(first_deliveries(wanted.withWatermark("entered_at", "1 day")), folder, handle)
+    # A watermark starts in 1970, and would drop anything earlier as late.
+    arrived = F.greatest("entered_at", F.timestamp_seconds(F.lit(1))).alias("arrived")
+    wanted = reviews.where(~F.col("erased")).select("review_id", "entered_at", arrived, *features)
+    run_batches(first_deliveries(wanted.withWatermark("arrived", "1 day")), folder, handle)
 
 
 def latest_month(spark: SparkSession, folder: str) -> tuple[date, dict] | None:

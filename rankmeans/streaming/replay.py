@@ -16,17 +16,18 @@ _MIN_ROWS_PER_PARTITION = 20_000
 
 
 def replay(table: DataFrame, arrival: str, n_deliveries: int) -> Iterator[DataFrame]:
-    """Delivers a table to a file stream in equal spans of its ``arrival`` timestamp, yielding the stream after each.
+    """Delivers a table to a file stream in order of its ``arrival`` timestamp, yielding the stream after each part.
 
-    Run the job on every yielded stream, with the same folder. It restarts from its checkpoint each time.
+    The parts are about equally large. Run the job on every yielded stream, with the same folder; it restarts from its
+    checkpoint each time.
     """
     spark = table.sparkSession
     moment = F.unix_seconds(arrival)
-    first, last, n_rows = table.agg(F.min(moment), F.max(moment), F.count("*")).first()
+    shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
+    ends, n_rows = table.agg(F.percentile_approx(moment, shares, 100), F.count("*")).first()
     with storage.work_folder(spark) as work:
         if n_rows:
-            span = F.floor((moment - first) * n_deliveries / (last - first + 1))
-            deliveries = write_batches(table, span, f"{work}/waiting")
+            deliveries = write_batches(table, sum((moment > end).cast("int") for end in ends), f"{work}/waiting")
         else:
             # One empty file still makes a batch, so the job's tables come to exist.
             deliveries = {"0": f"{work}/waiting"}

@@ -179,7 +179,8 @@ def _staff(random: Random) -> list[tuple]:
         )
         for employee in range(-20, 380)
     ]
-    return [*rows, (999, 1, *[None] * 10)]
+    extreme = (2**63 - 1, 2, "sales", 5e-4, 2e-5, 3, 150, 40, 1e9, 1e-9, None, "")
+    return [*rows, extreme, (999, 1, *[None] * 10)]
 
 
 def _reviews(random: Random) -> list[tuple]:
@@ -191,6 +192,8 @@ def _reviews(random: Random) -> list[tuple]:
         employee = 7 if random.random() < 1 / 3 else random.randint(350, 400)
         measures = (_spoiled(random, value) for value in _measures(random))
         rows.append((review, employee, 1, reviewed, entered, random.random() < 0.1, *measures))
+    long_ago = (datetime(1582, 10, 10, tzinfo=UTC), datetime(1969, 12, 31, tzinfo=UTC))
+    rows.append((-1, 7, 1, *long_ago, False, *HALFWAY_POINT))
     return rows + random.sample(rows, 30) + [rows[0]] * 20
 
 
