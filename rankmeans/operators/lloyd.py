@@ -171,9 +171,7 @@ class Fit:
         # Spark adds doubles in no fixed order, so the same members can give means that differ in the last bit. The
         # signature sees through that. One that returns after several passes shows a cycle, which would never end.
         signature = tally.signature()
-        means = joined.coords if signature in self.signatures[-1:] else rules.metric.narrowed(tally.means())
-        if not np.isfinite(means).all():
-            raise OverflowError("the points of a cluster add up to more than a double can hold")
+        means = joined.coords if signature in self.signatures[-1:] else _means(tally, joined, rules.metric)
         if rules.keep_ids:
             centroids, sizes, weights = Centroids(joined.ids, means), tally.sizes, tally.weights
         else:
@@ -195,6 +193,14 @@ def refine_block(block: Block, start: Centroids, rules: Rules) -> Fit:
     return fit
 
 
+def _means(tally: Tally, joined: Centroids, metric: Metric) -> np.ndarray:
+    means = metric.narrowed(tally.means())
+    if not np.isfinite(means).all():
+        raise OverflowError("the points of a cluster add up to more than a double can hold")
+    # Members that all lie on their centroid leave it exactly in place, although their sum over their number may not.
+    return np.where(tally.sse[:, None] == 0, joined.coords, means)
+
+
 def _merged(means: np.ndarray, tally: Tally) -> tuple[Centroids, np.ndarray, np.ndarray]:
     centroids = Centroids.ordered(means)
     slot_of = {tuple(row): slot for slot, row in enumerate(centroids.coords.tolist())}

@@ -14,11 +14,12 @@ from functools import cached_property
 from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rankmeans.frames import cached
 from rankmeans.functions.distances import MAX_UNROLLED_WIDTH, Metric, can_unroll
+from rankmeans.functions.numbers import all_finite
 from rankmeans.operators import block_passes, row_passes
 from rankmeans.operators.lloyd import Lineup, Tally
 
@@ -47,9 +48,9 @@ class TrainingSet(AbstractContextManager):
         # Narrow points are cached column by column, and declared not null, which keeps the generated code short.
         names = row_passes.coordinate_columns(width)
         unpacked = [f"coalesce(features[{dim}], 0D) AS {name}" for dim, name in enumerate(names)]
-        rows = points.selectExpr(
+        rows = points.withColumn("_hash", _hash_of_point(width)).selectExpr(
             *(unpacked if self._narrow else ["features"]),
-            "xxhash64(features) AS hash",
+            "_hash AS hash",
             f"int({part or 0}) AS part",
             f"bigint({copies or 1}) AS copies",
             *([f"double({weight}) AS weight"] if weight else []),
@@ -128,6 +129,12 @@ class TrainingSet(AbstractContextManager):
         return blocks
 
 
+def _hash_of_point(width: int) -> Column:
+    """A hash of ``features``. It fails the job on a row that is no point, which would otherwise spoil the means."""
+    is_point = (F.size("features") == width) & all_finite(F.col("features"))
+    return F.when(is_point, F.xxhash64("features")).otherwise(F.raise_error(f"features must be {width} finite numbers"))
+
+
 def _count_parts(rows: DataFrame) -> list[Row]:
     """Each part's points and rows, the last partition it has rows in, and in how many it has, counting up to 64."""
     totals = (

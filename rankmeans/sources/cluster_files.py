@@ -14,12 +14,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
 from rankmeans.frames import checkpoint, local_table, shuffle_partitions, with_column_once
-from rankmeans.functions.cluster_text import SEPARATOR, LineFormat, is_tuple_list, parse_tuples
+from rankmeans.functions.cluster_text import SEPARATOR, TUPLE_CLOSE, TUPLE_OPEN, LineFormat, is_tuple_list, parse_tuples
 from rankmeans.functions.numbers import all_finite, parse_numbers
 from rankmeans.operators.skew import lookup_join
 from rankmeans.sources import storage
@@ -66,15 +66,24 @@ def write_clusters(labelled: DataFrame, centroids: Centroids, layout: LineFormat
         storage.write_text(spark, f"{draft}/_SUCCESS", "")
 
 
-def count_members(spark: SparkSession, folder: str, layout: LineFormat) -> dict[int, int]:
-    """Reads back a folder of :func:`write_clusters`, and counts the members of each cluster.
+def read_clusters(spark: SparkSession, folder: str, layout: LineFormat) -> DataFrame:
+    """Reads a folder of :func:`write_clusters` as rows of ``cluster_id``, ``centroid`` and ``member``, both arrays.
 
-    With the boundary between members as the end of a record, many tasks share the reading of even a single line.
+    No task holds a whole line, so the clusters may be of any size.
     """
-    cluster_no = F.regexp_extract("file_name", _PART_NUMBER, 1).cast("bigint")
-    items = spark.read.text(folder, lineSep=layout.boundary).select("_metadata.file_name")
-    per_file = items.groupBy("file_name").count()
-    return dict(per_file.groupBy(cluster_no).agg(F.sum("count") - 1).collect())
+    numbers = parse_numbers(F.btrim("item", F.lit(TUPLE_OPEN + TUPLE_CLOSE + "\n")))
+    items = _read_items(spark, folder, layout).withColumn("serial", F.monotonically_increasing_id())
+    items = checkpoint(items.select(_cluster_of_file(), "file", "split", "serial", numbers.alias("member")))
+    head = F.min(F.struct("file", "serial", "member")).alias("head")
+    firsts = items.where("split = 0").groupBy("cluster_id").agg(head)
+    members = lookup_join(items, firsts, ["cluster_id"]).where("serial != head.serial")
+    return members.select("cluster_id", F.col("head.member").alias("centroid"), "member")
+
+
+def count_members(spark: SparkSession, folder: str, layout: LineFormat) -> dict[int, int]:
+    """The size of each cluster in a folder of :func:`write_clusters`, from one scan that parses nothing."""
+    per_file = _read_items(spark, folder, layout).groupBy("file").count()
+    return dict(per_file.groupBy(_cluster_of_file()).agg(F.sum("count") - 1).collect())
 
 
 def write_member_lists(
@@ -115,6 +124,16 @@ def read_member_lists(spark: SparkSession, folder: str, owner: str) -> DataFrame
     return named.where(~is_piece).select(text.columns).union(joined.select(text.columns))
 
 
+def _read_items(spark: SparkSession, folder: str, layout: LineFormat) -> DataFrame:
+    """With the boundary between items as the end of a record, many tasks share the reading of even a single line."""
+    text = spark.read.text(folder, lineSep=layout.boundary)
+    return text.selectExpr("_metadata.file_name AS file", "_metadata.file_block_start AS split", "value AS item")
+
+
+def _cluster_of_file() -> Column:
+    return F.regexp_extract("file", _PART_NUMBER, 1).cast("int").alias("cluster_id")
+
+
 def _split_head(parsed: DataFrame) -> DataFrame:
     parts = {"centroid": F.get("_items", 0), "members": F.slice("_items", 2, F.size("_items"))}
     return parsed.withColumns(parts).drop("_items")

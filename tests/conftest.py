@@ -58,7 +58,10 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
-    """Stops Spark from merging small shuffles into one task, which would hide mistakes at task boundaries."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Makes Spark use many tasks even on small files and shuffles, so that mistakes at their boundaries show."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "4096"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for key in settings:
+        spark.conf.unset(key)

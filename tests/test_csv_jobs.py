@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rankmeans import cli, csv_jobs
+from rankmeans import Centroids, assign, cli, csv_jobs
 from rankmeans.csv_jobs import cluster_csv, cluster_csv_column, cluster_csv_rows
 from rankmeans.frames import local_table
+from rankmeans.functions.cluster_text import SCALAR_LINES, VECTOR_LINES
 from rankmeans.sources import cluster_files, storage
 from rankmeans.sources.cluster_files import (
     parse_scalar_clusters,
     parse_vector_clusters,
+    read_clusters,
     read_member_lists,
+    write_clusters,
     write_member_lists,
 )
 from rankmeans.sources.delimited import BadLines, read_lines
-from tests.support import assert_rows, rows_of, text_lines
+from tests.support import assert_rows, points_frame, rows_of, text_lines
 
 # 14,999 ratings, as value:count, whose three clusters are known. The 233 at 0.62 lie exactly between two seeds.
 KNOWN_RATINGS = """
@@ -113,6 +117,18 @@ def test_a_stop_in_the_second_job_publishes_neither(spark, source, tmp_path, mon
     assert list(tmp_path.iterdir()) == [source]
 
 
+@pytest.mark.parametrize("copied", [0, 1 << 30], ids=["in pieces", "joined"])
+@pytest.mark.parametrize("layout, width", [(SCALAR_LINES, 1), (VECTOR_LINES, 3)], ids=["scalar", "vector"])
+def test_written_clusters_read_back_exactly(spark, many_tasks, tmp_path, monkeypatch, layout, width, copied):
+    monkeypatch.setattr(cluster_files, "MAX_COPIED_BYTES", copied)
+    points = np.random.default_rng(0).normal(size=(1500, width)) * 10.0 ** (np.arange(1500)[:, None] % 20 - 8)
+    centroids = Centroids.ordered(points[:3])
+    labelled = assign(points_frame(spark, points), centroids).withColumn("member", F.col("features"))
+    write_clusters(labelled, centroids, layout, f"{tmp_path}/out")
+    expected = labelled.join(centroids.to_table(spark), "centroid_id").select("centroid_id", "coords", "member")
+    assert_rows(read_clusters(spark, f"{tmp_path}/out", layout), rows_of(expected))
+
+
 def test_long_member_lists_are_joined_from_fragments_in_order(spark, many_tasks, tmp_path):
     members = spark.range(3000).selectExpr(
         "IF(id % 100 = 0, 2, 1) AS owner",

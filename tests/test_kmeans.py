@@ -24,6 +24,7 @@ from tests.support import assert_rows, points_frame
         pytest.param([1, 2, 3, 10, 11, 12, 20, 21, 22, 23], 3, [1.5, 3, 11, 21.5], [2, 1, 3, 4], 2, id="extra seed"),
         pytest.param([0, 1, 2, 3, 5, 6], 2, [1, 14 / 3], [3, 3], 2, id="a tie goes up"),
         pytest.param([5] * 6, 3, [5], [6], 1, id="equal seeds merge"),
+        pytest.param([0.1] * 3, 1, [0.1], [3], 1, id="equal values keep their mean"),
         pytest.param([1, None, np.nan, np.inf, 2], 3, [], [], 0, id="too few values"),
     ],
 )
@@ -113,6 +114,12 @@ def test_a_fit_survives_losing_its_cached_points_after_every_pass(spark, width):
     assert costs == pytest.approx([(made.distances**2).sum() for made in brute.lloyd(points, seeds)])
 
 
+@pytest.mark.parametrize("odd", [None, [1.0], [1.0, None], [1.0, np.nan]], ids=str)
+def test_a_row_that_is_no_point_fails_the_fit(spark, odd):
+    with pytest.raises(Exception, match="features must be 2 finite numbers"):
+        fit_points(local_table(spark, [([0.0, 0.0],), (odd,)], "features array<double>"), 2, 2)
+
+
 def test_a_fit_without_points_ends_without_centroids(spark):
     start = Centroids.numbered([[0.0], [5.0]])
     with TrainingSet(points_frame(spark, [[1], [4]]), 1) as held:
