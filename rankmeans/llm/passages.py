@@ -38,7 +38,7 @@ from rankmeans.llm.arrays import (
     window_minima,
 )
 from rankmeans.llm.frequent import FrequentKeys, frequent_keys
-from rankmeans.llm.groups import map_blocks
+from rankmeans.llm.groups import map_blocks, opens_group
 from rankmeans.llm.rows import free_name, id_or_stand_in, with_fields
 from rankmeans.llm.texts import Bytes, Words, binary_array, slices
 
@@ -196,7 +196,8 @@ def _route_bucket(packs: pa.Table) -> pa.Table:
     segments = segments[np.repeat(counts > 1, counts) | (segments["anchor"] & 3 > 0)]
 
     segments["anchor"] &= ~np.uint32(2)
-    segments = segments.take(np.lexsort([segments[name] for name in ("start", "doc", "anchor")]))
+    segments = segments.take(np.lexsort([segments[name] for name in ("start", "version", "doc", "anchor")]))
+    segments = segments[opens_run(*(segments[name] for name in (*_DOCUMENT, "start")))]
     bounds = run_offsets(opens_run(segments["anchor"]))
     first, counts = segments.take(bounds[:-1]), np.diff(bounds)
     split = first["anchor"] & 1 > 0
@@ -228,6 +229,8 @@ def _cut_pieces(search: RepeatSearch, batches: Iterator[pa.RecordBatch]) -> Iter
 def _search_block(search: RepeatSearch, block: pa.RecordBatch) -> Iterator[dict]:
     """Yields the repeated spans of a block, without hashes, and the distinct windows of split anchors, with them."""
     block = block.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
+    # A repeated row has given each of its pieces more than once.
+    block = block.filter(opens_group(block, (*_DOCUMENT, "start")))
     distinct = block["piece"].dictionary_encode()
     piece_of = distinct.indices.to_numpy()
     _, first_row, n_copies = np.unique(piece_of, return_index=True, return_counts=True)

@@ -85,7 +85,7 @@ def mark_repeated_windows(codes: np.ndarray, offsets: np.ndarray, width: int) ->
     """Marks the starts of the windows of ``width`` words, each inside one piece, that equal another such window."""
     block = ReferenceBlock(codes, offsets)
     starts, ends = block.factors()
-    first_crossing = np.maximum(starts, ends - width + 1)
+    first_crossing = np.maximum(starts, ends - max(width, 2) + 1)
     repeated = mark_ranges(starts, first_crossing, len(block.words))
 
     last_window = block.ends[block.ends.searchsorted(starts)] - width
