@@ -73,7 +73,7 @@ def filter_urls(
     hosts = host_reputation(unlabelled.union(outcomes.select("url", "bad")), confidence, long_suffixes)
     host, path = F.col("host"), F.col("path")
     parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    rated = with_lookup(parsed, host, hosts.select("host", "bad_share", "bad_share_low"), "host")
+    rated = with_lookup(parsed, _bare(host), hosts.select("host", "bad_share", "bad_share_low"), "host")
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     names = (F.when(rule.fits(host, path), rule.host + rule.path) for rule in longest_first)
@@ -93,7 +93,7 @@ def host_reputation(
     its ``weight`` in pages, and ``bad_share_low``, a Wilson bound on those pages that stands in for the beta quantile.
     """
     counts = F.count("bad").alias("n"), F.count_if("bad").alias("n_bad")
-    hosts = outcomes.groupBy(url_host(F.col("url")).alias("host")).agg(*counts)
+    hosts = outcomes.groupBy(_bare(url_host(F.col("url"))).alias("host")).agg(*counts)
     nodes = hosts.withColumns(_ancestors(F.col("host"), long_suffixes))
 
     # Upwards. However many pages a node has, it tells its parent no more than about one prior's worth.
@@ -121,9 +121,13 @@ def host_reputation(
     return above.select("host", "domain", "suffix", F.col("n").alias("n_labelled"), "n_bad", *estimates)
 
 
-def _ancestors(host: Column, long_suffixes: Sequence[str]) -> dict[str, Column]:
-    """The levels above a host, which ignore its user and port. A numeric address is a domain of its own."""
-    name = F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", "")
+def _bare(host: Column) -> Column:
+    """A host without user, port or final dot, which must not give it a fresh reputation."""
+    return F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", "")
+
+
+def _ancestors(name: Column, long_suffixes: Sequence[str]) -> dict[str, Column]:
+    """The levels above a host. A numeric address is a domain of its own."""
     is_address = name.rlike(r"^[\d.]+$|^\[")
     n_labels = F.when(F.substring_index(name, ".", -2).isin(*long_suffixes), 2).otherwise(1)
     domain, suffix = (F.call_function("substring_index", name, F.lit("."), -n) for n in (n_labels + 1, n_labels))
