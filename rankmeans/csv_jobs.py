@@ -2,16 +2,20 @@
 
 A job's output folder holds ``clusters``, with one line per cluster, and ``rejected``, a Parquet table of the lines it
 could not use and why. The folder appears only once it is complete and has been read back, and never replaces another.
+
+The text is parsed once, into a working table from which each later step reads only its own columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import cached, checkpoint
+from rankmeans.frames import checkpoint
 from rankmeans.functions.cluster_text import FLOAT32_LINES, VECTOR_LINES, LineFormat
 from rankmeans.functions.distances import Metric
 from rankmeans.operators.assign import assign
@@ -20,7 +24,7 @@ from rankmeans.operators.lloyd import Fit, Rules
 from rankmeans.operators.points import points_from_columns, value_counts
 from rankmeans.operators.seeding import SeedRule
 from rankmeans.sources import delimited, storage
-from rankmeans.sources.cluster_files import count_members, write_clusters
+from rankmeans.sources.cluster_files import count_members, fill_cluster_folder
 
 SCALAR_SEEDING = SeedRule.FROM_TOP
 VECTOR_SEEDING = SeedRule.FROM_BOTTOM
@@ -32,13 +36,21 @@ class CsvClusters(NamedTuple):
 
 
 def cluster_csv(
-    spark: SparkSession, path: str, out_dir: str, column: int = 1, k: int = 3, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    out_dir: str,
+    column: int = 1,
+    k: int = 3,
+    strict: bool = False,
+    width: int | None = None,
 ) -> CsvClusters:
     """Clusters one column into ``out_dir/scalar``, then all into ``out_dir/vector``. Both appear, or neither."""
     VECTOR_SEEDING.check(k)
-    with storage.publishing(spark, out_dir) as draft:
-        scalar = cluster_csv_column(spark, path, f"{draft}/scalar", column, k, strict)
-        return CsvClusters(scalar, cluster_csv_rows(spark, path, f"{draft}/vector", k, strict))
+    lines = delimited.with_value_and_numbers(delimited.read_lines(spark, path), column, "float")
+    width = width or delimited.infer_width(spark, path) or 1
+    with storage.publishing(spark, out_dir) as draft, _stored(delimited.cut_to_width(lines, F.lit(width))) as parsed:
+        scalar = _cluster_values(parsed.withColumn("problem", F.col("value_problem")), f"{draft}/scalar", k, strict)
+        return CsvClusters(scalar, _cluster_numbers(parsed, f"{draft}/vector", k, strict, width))
 
 
 def cluster_csv_column(
@@ -51,42 +63,62 @@ def cluster_csv_column(
     """
     SCALAR_SEEDING.check(k)
     lines = delimited.with_value(delimited.read_lines(spark, path), column, "float")
-    with storage.publishing(spark, out_dir) as draft, cached(delimited.without_good_text(lines, "value")) as checked:
-        delimited.set_aside(checked, f"{draft}/rejected", strict)
-        values = checkpoint(value_counts(checked, "value"))
-        fit = fit_points(values, 1, k, SCALAR_SEEDING, Rules(Metric.FLOAT32), copies="copies")
-        if strict and not fit.centroids:
-            raise ValueError(f"{path} has fewer than {k} lines")
-        points = points_from_columns(checked, ["value"]).withColumn("member", F.col("features"))
-        _save(points, fit, Metric.FLOAT32, FLOAT32_LINES, f"{draft}/clusters")
-    floats = {name: F.col(name).cast("float") for name in ("centroid", "min_member", "max_member")}
-    return describe_tiers(values, fit.centroids, Metric.FLOAT32).withColumns(floats)
+    with storage.publishing(spark, out_dir) as draft, _stored(lines) as parsed:
+        return _cluster_values(parsed, draft, k, strict)
 
 
-def cluster_csv_rows(spark: SparkSession, path: str, out_dir: str, k: int = 3, strict: bool = False) -> DataFrame:
-    """Clusters whole lines, as doubles. The first all-number line sets the width.
+def cluster_csv_rows(
+    spark: SparkSession, path: str, out_dir: str, k: int = 3, strict: bool = False, width: int | None = None
+) -> DataFrame:
+    """Clusters whole lines, as doubles. Unless a ``width`` is given, the first all-number line sets it.
 
     Surplus fields do not count for distances, but are written with their member. Returns ``cluster_id``, the
     ``centroid`` as an array and ``n_members``. If ``strict``, an empty, short or non-numeric line is an error, and so
     is having fewer than ``k`` lines.
     """
     VECTOR_SEEDING.check(k)
-    storage.require_absent(spark, out_dir)
-    width = delimited.infer_width(spark, path) or 1
-    lines = delimited.cut_to_width(delimited.with_numbers(delimited.read_lines(spark, path)), F.lit(width))
-    with storage.publishing(spark, out_dir) as draft, cached(delimited.without_good_text(lines, "numbers")) as checked:
-        delimited.set_aside(checked, f"{draft}/rejected", strict)
-        points = delimited.good_lines(checked).withColumn("features", F.slice("numbers", 1, width))
-        fit = fit_points(points, width, k, VECTOR_SEEDING)
-        if strict and not fit.centroids:
-            raise ValueError(f"{path} has fewer than {k} lines")
-        _save(points.withColumn("member", F.col("numbers")), fit, Metric.EUCLIDEAN, VECTOR_LINES, f"{draft}/clusters")
-    return cluster_table(spark, fit).selectExpr("int(centroid_id) AS cluster_id", "centroid", "n_members")
+    lines = delimited.with_numbers(delimited.read_lines(spark, path))
+    width = width or delimited.infer_width(spark, path) or 1
+    with storage.publishing(spark, out_dir) as draft, _stored(delimited.cut_to_width(lines, F.lit(width))) as parsed:
+        return _cluster_numbers(parsed, draft, k, strict, width)
+
+
+@contextmanager
+def _stored(checked: DataFrame) -> Iterator[DataFrame]:
+    """Keeps checked lines in a working table for the length of a block, with the id and text of bad lines only."""
+    spark = checked.sparkSession
+    bad = F.coalesce(*(name for name in checked.columns if name.endswith("problem"))).isNotNull()
+    kept = checked.drop("n_fields", "features").withColumns({name: F.when(bad, F.col(name)) for name in ("line_id", "line")})
+    with storage.work_folder(spark) as work:
+        kept.write.parquet(f"{work}/parsed")
+        yield spark.read.schema(kept.schema).parquet(f"{work}/parsed")
+
+
+def _cluster_values(parsed: DataFrame, folder: str, k: int, strict: bool) -> DataFrame:
+    delimited.set_aside(parsed, f"{folder}/rejected", strict)
+    values = checkpoint(value_counts(parsed, "value"))
+    fit = fit_points(values, 1, k, SCALAR_SEEDING, Rules(Metric.FLOAT32), copies="copies")
+    if strict and not fit.centroids:
+        raise ValueError(f"the input has fewer than {k} lines")
+    points = points_from_columns(parsed, ["value"]).withColumn("member", F.col("features"))
+    _save(points, fit, Metric.FLOAT32, FLOAT32_LINES, f"{folder}/clusters")
+    floats = {name: F.col(name).cast("float") for name in ("centroid", "min_member", "max_member")}
+    return describe_tiers(values, fit.centroids, Metric.FLOAT32).withColumns(floats)
+
+
+def _cluster_numbers(parsed: DataFrame, folder: str, k: int, strict: bool, width: int) -> DataFrame:
+    delimited.set_aside(parsed, f"{folder}/rejected", strict)
+    points = delimited.good_lines(parsed).withColumn("features", F.slice("numbers", 1, width))
+    fit = fit_points(points, width, k, VECTOR_SEEDING)
+    if strict and not fit.centroids:
+        raise ValueError(f"the input has fewer than {k} lines")
+    _save(points.withColumn("member", F.col("numbers")), fit, Metric.EUCLIDEAN, VECTOR_LINES, f"{folder}/clusters")
+    return cluster_table(parsed.sparkSession, fit).selectExpr("int(centroid_id) AS cluster_id", "centroid", "n_members")
 
 
 def _save(points: DataFrame, fit: Fit, metric: Metric, layout: LineFormat, folder: str) -> None:
     """Writes the clusters, and checks that the folder reads back to their sizes."""
-    write_clusters(assign(points, fit.centroids, metric), fit.centroids, layout, folder)
+    fill_cluster_folder(assign(points, fit.centroids, metric), fit.centroids, layout, folder)
     written = count_members(points.sparkSession, folder, layout)
     fitted = dict(zip(fit.centroids.ids.tolist(), fit.sizes.tolist()))
     if fit.converged and written != fitted:

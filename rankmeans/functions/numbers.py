@@ -33,21 +33,29 @@ def split_fields(line: Column) -> Column:
     return F.when(trimmed != "", F.split(trimmed, ",")).otherwise(F.array())
 
 
-def parse_numbers(line: Column, dtype: str = "double") -> Column:
-    """The same fields as numbers: NaN where one is not a decimal, and infinite where it overflows."""
+def decimal_fields(line: Column) -> Column:
+    """The same fields, with the text ``NaN`` for each that is not a decimal, so that all can be cast."""
     trimmed = _trimmed(line)
-    fields = (
+    return (
         F.when(line.rlike(_PLAIN_LINE), F.split(line, ","))
         .when(trimmed != "", F.split(F.regexp_replace(trimmed, _OTHER_FIELD, "NaN"), ","))
         .otherwise(F.array())
     )
-    return fields.cast(f"array<{dtype}>")
 
 
-def parse_number_at(line: Column, position: int, dtype: str = "double") -> Column:
-    """One field of a line, counted from 0: null if it is absent or not a decimal, and infinite if it overflows."""
+def parse_numbers(line: Column, dtype: str = "double") -> Column:
+    """The same fields as numbers: NaN where one is not a decimal, and infinite where it overflows."""
+    return decimal_fields(line).cast(f"array<{dtype}>")
+
+
+def check_position(position: int) -> None:
     if position < 0:
         raise ValueError(f"a field position counts from 0, got {position}")
+
+
+def parse_number_at(line: Column, position: int, dtype: str = "double") -> Column:
+    """One field of a line, counted from 0: null if it is absent or not a decimal, and infinite if it overflows."""
+    check_position(position)
     # The added commas give a short line an empty field there. Cutting it out costs a third of splitting the line.
     up_to_field = F.substring_index(F.concat(line, F.lit("," * position)), ",", position + 1)
     field = F.substring_index(up_to_field, ",", -1)

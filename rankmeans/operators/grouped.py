@@ -48,22 +48,19 @@ def fit_groups(
     rules: Rules = TO_FIXPOINT,
     max_coordinates_in_task: int = MAX_COORDINATES_IN_TASK,
     groups_per_wave: int = GROUPS_PER_WAVE,
+    groups: DataFrame | None = None,
 ) -> GroupFits:
     """Clusters the points of each non-null ``key`` from rank seeds.
 
     ``points`` has ``features``, ``copies`` and ``k``. The width and ``k`` may differ between groups but not within one.
     ``member`` names a numeric column, unique within a group, whose least and greatest value each cluster reports.
-    The points are read more than once, so a costly input should be checkpointed.
+    The points are read more than once, so a costly input should be checkpointed. A caller that knows each key's ``k``,
+    ``n_points``, ``width`` and ``n_coordinates`` saves a scan by passing them as ``groups``.
     """
     points = points.select(key, "k", "features", F.col("copies").cast("bigint"), F.col(member).alias("member"))
-    groups = checkpoint(
-        points.groupBy(key).agg(
-            F.max("k").alias("k"),
-            F.sum("copies").alias("n_points"),
-            F.max(F.size("features")).alias("width"),
-            F.sum(F.size("features")).alias("n_coordinates"),
-        )
-    )
+    if groups is None:
+        totals = "max(k) AS k", "sum(copies) AS n_points", "max(n) AS width", "sum(n) AS n_coordinates"
+        groups = checkpoint(points.withColumn("n", F.size("features")).groupBy(key).agg(*map(F.expr, totals)))
     sizes, seedable = groups.select(key, "k", "n_points"), _why_refused(seeding).isNull()
 
     total, greatest = (n or 0 for n in groups.agg(F.sum("n_coordinates"), F.max("n_coordinates")).first())

@@ -17,7 +17,7 @@ from rankmeans.operators.assign import assign
 from rankmeans.operators.points import points_from_columns
 from rankmeans.operators.saved_clusters import nest_members
 from rankmeans.sources.cluster_files import read_member_lists, write_member_lists
-from rankmeans.sources.delimited import read_lines, write_lines
+from rankmeans.sources.delimited import first_width, read_lines, write_lines
 from rankmeans.sources.storage import fresh_folder, work_folder
 from rankmeans.sources.tables import RATING_FIELD, centroid_set, read_table, staff_points
 
@@ -33,7 +33,7 @@ def cluster_file(
     """Clusters the exports by rating and then by all columns, saves both as text, and lists the centroids of both."""
     out_dir = out_dir or fresh_folder(spark, "cluster-file")
     with _exports_as_text(spark, data_dir) as path:
-        scalar, vector = cluster_csv(spark, path, out_dir, column, k, strict)
+        scalar, vector = cluster_csv(spark, path, out_dir, column, k, strict, _export_width(spark, data_dir))
     scalar = scalar.selectExpr("'scalar' AS job", "cluster_id", "array(double(centroid)) AS centroid", "n_members")
     both = scalar.unionByName(vector.withColumn("job", F.lit("vector")))
     return by_dimension(both, "centroid").select("job", "cluster_id", "dim", "centroid", "n_members")
@@ -59,7 +59,7 @@ def vector_kmeans_file(
     """Clusters all columns of the exports, saves each cluster with its members as a line, and lists the centroids."""
     out_dir = out_dir or fresh_folder(spark, "vector-clusters")
     with _exports_as_text(spark, data_dir) as path:
-        clusters = cluster_csv_rows(spark, path, out_dir, k, strict)
+        clusters = cluster_csv_rows(spark, path, out_dir, k, strict, _export_width(spark, data_dir))
     return by_dimension(clusters, "centroid").select("cluster_id", "dim", "centroid", "n_members")
 
 
@@ -94,12 +94,17 @@ def member_lists(spark: SparkSession, data_dir: str, page_size: int = 500) -> Da
 
 @contextmanager
 def _exports_as_text(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """Lays the export lines out in order as headerless text files, for the length of a block."""
+    """Lays the export lines out as headerless text files, for the length of a block."""
     with work_folder(spark) as work:
         write_lines(read_table(spark, data_dir, "export_lines"), f"{work}/exports")
         yield f"{work}/exports"
 
 
+def _export_width(spark: SparkSession, data_dir: str) -> int | None:
+    """This is all that depends on the order of the lines, so they need not be sorted to be laid out."""
+    return first_width(read_table(spark, data_dir, "export_lines"))
+
+
 def _export(points: DataFrame, centroids: Centroids, layout: LineFormat, out_dir: str) -> DataFrame:
     spark, line, order = points.sparkSession, F.col("line"), ["features", "employee_id"]
     heads = centroids.distinct().to_table(spark).select("centroid_id", layout.item(F.col("coords")).alias("centroid"))

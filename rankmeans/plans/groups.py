@@ -38,9 +38,10 @@ def scalar_kmeans_per_employer(spark: SparkSession, data_dir: str, out_dir: str
 
 def vector_kmeans_per_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clusters every export by itself, at its own width. Files with too few usable lines are listed in ``out_dir``."""
-    points = points_per_file(text_rows(spark, data_dir), "file_name")
+    points, measured = points_per_file(text_rows(spark, data_dir), "file_name")
     counted = points.withColumns({"k": F.lit(DEFAULT_K), "copies": F.lit(1)})
-    clusters, sizes = fit_groups(counted, "file_name", "line_id", SeedRule.FROM_BOTTOM)
+    measured = measured.withColumns({"k": F.lit(DEFAULT_K), "n_coordinates": F.expr("n_points * width")})
+    clusters, sizes = fit_groups(counted, "file_name", "line_id", SeedRule.FROM_BOTTOM, groups=measured)
     files = read_table(spark, data_dir, "export_lines").select("file_name", F.lit(DEFAULT_K).alias("k"))
     too_small = refused_groups(sizes, files, "file_name", SeedRule.FROM_BOTTOM)
     too_small.write.parquet(out_dir or fresh_folder(spark, "small-files"))

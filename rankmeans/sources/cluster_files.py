@@ -1,37 +1,23 @@
 """Reading and writing clusters as text, one line per cluster: the centroid, then every member.
 
-A cluster may be far larger than any one machine's memory, and so may its line. A long line is therefore never put
-together in memory. Tasks write its members in parallel, as fragments without line breaks, and the file system joins
-the fragments into one file.
-
-Some stores cannot join files. There, a small output is joined by copying. A large one is left as numbered pieces,
-``part-00007.000000000`` and so on, which give the line when they are concatenated, and is marked with a file
-``_IN_PIECES``. The readers here take either form.
+A cluster may be far larger than any one machine's memory, and so may its line. The format is the same at every size.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
-from rankmeans.frames import checkpoint, local_table, shuffle_partitions, with_column_once
+from rankmeans.frames import cached, checkpoint, local_table, shuffle_partitions, with_column_once
 from rankmeans.functions.cluster_text import SEPARATOR, TUPLE_CLOSE, TUPLE_OPEN, LineFormat, is_tuple_list, parse_tuples
 from rankmeans.functions.numbers import all_finite, parse_numbers
 from rankmeans.operators.skew import lookup_join
 from rankmeans.sources import storage
+from rankmeans.sources.long_lines import write_long_lines
 
-# Lines of up to so many members are put together by one task. Longer ones are written as fragments.
+# Lines of up to so many members are put together by one task. Longer ones are written by many.
 MAX_MEMBERS_IN_TASK = 50_000
-# The most that one write copies where the file system cannot join files.
-MAX_COPIED_BYTES = 1 << 30
-
-_MEMBERS_PER_FRAGMENT = 1_000_000
-_PIECES_MARKER = "_IN_PIECES"
-_PART_NUMBER = r"part-(\d+)"
 
 
 def parse_scalar_clusters(lines: DataFrame) -> DataFrame:
@@ -53,17 +39,22 @@ def parse_vector_clusters(lines: DataFrame, width: int) -> DataFrame:
 
 
 def write_clusters(labelled: DataFrame, centroids: Centroids, layout: LineFormat, folder: str) -> None:
-    """Writes a new folder with one file, of one line, for each centroid. Nothing is shuffled.
+    """Writes a new folder with one file, of one line, for each centroid. No member is shuffled.
 
     ``labelled`` has each point's ``centroid_id``, counted from 0, and as ``member`` the vector to write for it.
     """
-    spark = labelled.sparkSession
-    members = labelled.select(F.col("centroid_id").alias("cluster_no"), layout.item(F.col("member")).alias("member"))
-    heads = centroids.to_table(spark).select("centroid_id", layout.item(F.col("coords"))).collect()
-    with storage.publishing(spark, folder) as draft:
-        if heads:
-            _write_long_lines(members, ((cluster_no, head, draft) for cluster_no, head in heads), draft)
-        storage.write_text(spark, f"{draft}/_SUCCESS", "")
+    with storage.publishing(labelled.sparkSession, folder) as draft:
+        fill_cluster_folder(labelled, centroids, layout, draft)
+
+
+def fill_cluster_folder(labelled: DataFrame, centroids: Centroids, layout: LineFormat, folder: str) -> None:
+    """Like :func:`write_clusters`, inside a folder that the caller is publishing."""
+    spark, line_no = labelled.sparkSession, F.col("centroid_id").alias("line_no")
+    if centroids:
+        names = layout.item(F.col("coords")).alias("head"), F.format_string("part-%05d", "centroid_id").alias("file")
+        members = labelled.select(line_no, layout.item(F.col("member")).alias("item"))
+        write_long_lines(members, centroids.to_table(spark).select(line_no, *names), folder)
+    storage.write_text(spark, f"{folder}/_SUCCESS", "")
 
 
 def read_clusters(spark: SparkSession, folder: str, layout: LineFormat) -> DataFrame:
@@ -73,8 +64,8 @@ def read_clusters(spark: SparkSession, folder: str, layout: LineFormat) -> DataF
     """
     numbers = parse_numbers(F.btrim("item", F.lit(TUPLE_OPEN + TUPLE_CLOSE + "\n")))
     items = _read_items(spark, folder, layout).withColumn("serial", F.monotonically_increasing_id())
-    items = checkpoint(items.select(_cluster_of_file(), "file", "split", "serial", numbers.alias("member")))
-    head = F.min(F.struct("file", "serial", "member")).alias("head")
+    items = checkpoint(items.select(_cluster_of_file(), "split", "serial", numbers.alias("member")))
+    head = F.min(F.struct("serial", "member")).alias("head")
     firsts = items.where("split = 0").groupBy("cluster_id").agg(head)
     members = lookup_join(items, firsts, ["cluster_id"]).where("serial != head.serial")
     return members.select("cluster_id", F.col("head.member").alias("centroid"), "member")
@@ -83,45 +74,33 @@ def read_clusters(spark: SparkSession, folder: str, layout: LineFormat) -> DataF
 def count_members(spark: SparkSession, folder: str, layout: LineFormat) -> dict[int, int]:
     """The size of each cluster in a folder of :func:`write_clusters`, from one scan that parses nothing."""
     per_file = _read_items(spark, folder, layout).groupBy("file").count()
-    return dict(per_file.groupBy(_cluster_of_file()).agg(F.sum("count") - 1).collect())
+    return dict(per_file.select(_cluster_of_file(), F.col("count") - 1).collect())
 
 
-def write_member_lists(
-    members: DataFrame, owner: str, order: list[str], folder: str, max_members_in_task: int = MAX_MEMBERS_IN_TASK
-) -> None:
+def write_member_lists(members: DataFrame, owner: str, order: list[str], folder: str) -> None:
     """Writes a new folder with one subfolder for each integer ``owner``, which holds one line per ``centroid``.
 
     ``members`` has both the ``centroid`` and the ``member`` as text. Members are listed by the ``order`` columns, of
     which the last should be unique so that many equal members can be shared among tasks.
     """
     spark, line_key = members.sparkSession, [owner, "centroid"]
-    too_long = members.groupBy(*line_key).count().where(F.col("count") > max_members_in_task)
-    with storage.publishing(spark, folder) as draft:
-        long_lines = checkpoint(too_long.select(*line_key, F.monotonically_increasing_id().alias("cluster_no")))
+    with storage.publishing(spark, folder) as draft, cached(members):
+        too_long = members.groupBy(*line_key).count().where(F.col("count") > MAX_MEMBERS_IN_TASK)
+        long_lines = checkpoint(too_long.select(*line_key, F.monotonically_increasing_id().alias("line_no")))
         if long_lines.isEmpty():
             _write_short_lines(members, owner, order, draft)
             return
         tagged = lookup_join(members, long_lines, line_key, "left")
-        _write_short_lines(tagged.where(F.col("cluster_no").isNull()), owner, order, draft)
-        in_order = tagged.where(F.col("cluster_no").isNotNull()).orderBy("cluster_no", *order)
-        heads = ((no, head, f"{draft}/{owner}={owner_id}") for owner_id, head, no in long_lines.toLocalIterator())
-        _write_long_lines(in_order, heads, draft)
+        _write_short_lines(tagged.where("line_no IS NULL"), owner, order, draft)
+        items = tagged.where("line_no IS NOT NULL").orderBy("line_no", *order).withColumnRenamed("member", "item")
+        names = {"head": F.col("centroid"), "file": F.format_string(f"{owner}=%d/part-%05d", owner, "line_no")}
+        write_long_lines(items, long_lines.withColumns(names), draft)
 
 
 def read_member_lists(spark: SparkSession, folder: str, owner: str) -> DataFrame:
     """The ``owner`` and ``line`` of everything that :func:`write_member_lists` wrote. Each line must fit in a row."""
     schema = f"line string, {owner} bigint"
-    if not storage.children(spark, folder):
-        return local_table(spark, [], schema)
-    text = spark.read.schema(schema).text(folder)
-    if not storage.exists(spark, f"{folder}/{_PIECES_MARKER}"):
-        return text
-
-    named = text.withColumn("file", F.col("_metadata.file_name"))
-    is_piece = F.col("file").rlike(r"\.\d+$")
-    pieces = named.where(is_piece).groupBy(owner, F.substring_index("file", ".", 1))
-    joined = pieces.agg(F.array_join(F.sort_array(F.collect_list(F.struct("file", "line")))["line"], "").alias("line"))
-    return named.where(~is_piece).select(text.columns).union(joined.select(text.columns))
+    return spark.read.schema(schema).text(folder) if storage.children(spark, folder) else local_table(spark, [], schema)
 
 
 def _read_items(spark: SparkSession, folder: str, layout: LineFormat) -> DataFrame:
@@ -131,7 +110,7 @@ def _read_items(spark: SparkSession, folder: str, layout: LineFormat) -> DataFra
 
 
 def _cluster_of_file() -> Column:
-    return F.regexp_extract("file", _PART_NUMBER, 1).cast("int").alias("cluster_id")
+    return F.regexp_extract("file", r"part-(\d+)", 1).cast("int").alias("cluster_id")
 
 
 def _split_head(parsed: DataFrame) -> DataFrame:
@@ -142,43 +121,8 @@ def _split_head(parsed: DataFrame) -> DataFrame:
 def _write_short_lines(members: DataFrame, owner: str, order: list[str], folder: str) -> None:
     listed = F.sort_array(F.collect_list(F.struct(*order, "member")))["member"]
     lines = (
-        members.repartition(shuffle_partitions(members.sparkSession), owner)
+        members.repartition(shuffle_partitions(members.sparkSession), owner, "centroid")
         .groupBy(owner, "centroid")
         .agg(F.concat_ws(SEPARATOR, "centroid", listed).alias("line"))
     )
     lines.sortWithinPartitions(owner, "centroid").drop("centroid").write.mode("append").partitionBy(owner).text(folder)
-
-
-def _write_long_lines(members: DataFrame, heads: Iterable[tuple[int, str, str]], draft: str) -> None:
-    """Writes a line for each ``cluster_no`` in ``heads``, which also gives its centroid and the folder it goes in."""
-    spark = members.sparkSession
-    with storage.work_folder(spark, draft) as work:
-        writer = members.select("cluster_no", "member").write.option("maxRecordsPerFile", _MEMBERS_PER_FRAGMENT)
-        writer.partitionBy("cluster_no").text(f"{work}/fragments", lineSep=SEPARATOR)
-        join = storage.can_join_in_place(spark, work) or storage.size_in_bytes(spark, work) <= MAX_COPIED_BYTES
-
-        for cluster_no, head, folder in heads:
-            own, line_file = f"{work}/fragments/cluster_no={cluster_no}", f"{folder}/part-{cluster_no:05d}"
-            pieces = _pieces_of_line(spark, own, head)
-            storage.make_folder(spark, folder)
-            if join:
-                storage.concatenate(spark, pieces, f"{own}/line")
-                storage.rename(spark, f"{own}/line", line_file)
-            else:
-                for piece_no, piece in enumerate(pieces):
-                    storage.rename(spark, piece, f"{line_file}.{piece_no:09d}")
-    if not join:
-        storage.write_text(spark, f"{draft}/{_PIECES_MARKER}", "")
-
-
-def _pieces_of_line(spark: SparkSession, folder: str, head: str) -> list[str]:
-    """The files that make up a line: the centroid, then the tasks' fragments in order, the last with a line break."""
-    fragments = sorted(storage.children(spark, folder), key=lambda name: (_part_number(name), len(name), name))
-    storage.write_text(spark, f"{folder}/head", head + SEPARATOR)
-    *pieces, last = (f"{folder}/{name}" for name in ("head", *fragments))
-    storage.copy_with_new_ending(spark, last, f"{folder}/end", SEPARATOR, "\n")
-    return [*pieces, f"{folder}/end"]
-
-
-def _part_number(file_name: str) -> int:
-    return int(re.match(_PART_NUMBER, file_name)[1])

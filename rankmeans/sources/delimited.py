@@ -12,9 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmeans.frames import checkpoint, with_column_once
-from rankmeans.functions.numbers import all_finite, is_finite, parse_number_at, parse_numbers, split_fields
+from rankmeans.functions.numbers import (
+    all_finite,
+    check_position,
+    decimal_fields,
+    is_finite,
+    parse_number_at,
+    parse_numbers,
+    split_fields,
+)
 from rankmeans.operators.skew import lookup_join
 
+_BYTE_ORDER_MARK = "\ufeff"
+# The first all-number line is looked for among so many lines before all are parsed.
+_LIKELY_FIRST_LINES = 1_000
+
 
 class BadLines(ValueError):
     """A strict job has met a line that it cannot use."""
@@ -29,16 +41,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Writes headerless text files that :func:`read_lines` gives back in the same order."""
-    lines.orderBy("line_id").select("line").write.text(folder)
+    """Writes headerless text files, one per partition, from which :func:`read_lines` gives the same lines back."""
+    # Readers drop a byte order mark at the start of a file, so a first line that begins with one needs another.
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    lines.select(F.concat(mark, "line")).write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def with_value(lines: DataFrame, position: int, dtype: str = "double") -> DataFrame:
     """Adds the ``value`` of one field, counted from 0. Lines with a ``missing`` or ``not_number`` field have none."""
     parsed = with_column_once(lines, "value", parse_number_at(F.col("line"), position, dtype))
-    good, too_short = is_finite(F.col("value")), F.size(split_fields(F.col("line"))) <= position
-    problem = F.when(good, None).when(too_short, "missing").otherwise("not_number")
-    return parsed.withColumns({"value": F.when(good, F.col("value")), "problem": problem})
+    return _check_value(parsed, F.size(split_fields(F.col("line"))) <= position, "problem")
 
 
 def values_at(lines: DataFrame, position: int, dtype: str = "double") -> DataFrame:
@@ -61,9 +74,22 @@ def leading_points(lines: DataFrame, width: int) -> DataFrame:
 
 def with_numbers(lines: DataFrame) -> DataFrame:
     """Adds all the fields as ``numbers``, and ``n_fields``. A line may be ``empty``, or hold a ``not_number``."""
-    parsed = with_column_once(lines, "numbers", parse_numbers(F.col("line")))
-    problem = F.when(F.size("numbers") == 0, "empty").when(~all_finite(F.col("numbers")), "not_number")
-    return parsed.withColumns({"n_fields": F.size("numbers"), "problem": problem})
+    return _check_numbers(with_column_once(lines, "numbers", parse_numbers(F.col("line"))))
+
+
+def with_value_and_numbers(lines: DataFrame, position: int, dtype: str) -> DataFrame:
+    """Splits each line once for :func:`with_numbers` and :func:`with_value`, whose problem is ``value_problem``."""
+    check_position(position)
+    fields = F.col("_fields")
+    parsed = with_column_once(lines, "_fields", decimal_fields(F.col("line"))).withColumns(
+        {"value": F.get(fields, position).cast(dtype), "numbers": fields.cast("array<double>")}
+    )
+    return _check_value(_check_numbers(parsed), F.size(fields) <= position, "value_problem").drop("_fields")
+
+
+def first_width(lines: DataFrame) -> int | None:
+    """The number of fields in the all-number line with the lowest ``line_id``, or None if there is none."""
+    return _width_among(lines.select("line_id", "line").orderBy("line_id").limit(_LIKELY_FIRST_LINES), lines)
 
 
 def infer_width(spark: SparkSession, path: str) -> int | None:
@@ -74,10 +100,7 @@ def infer_width(spark: SparkSession, path: str) -> int | None:
     text = spark.read.text(path)
     first_file = urlsplit(min(text.inputFiles(), default="")).path
     first_split = F.col("_metadata.file_path").endswith(first_file) & (F.col("_metadata.file_block_start") == 0)
-    for lines in map(_with_line_ids, (text.where(first_split), text)):
-        if first := good_lines(with_numbers(lines)).select("line_id", "n_fields").orderBy("line_id").first():
-            return first.n_fields
-    return None
+    return _width_among(_with_line_ids(text.where(first_split)), _with_line_ids(text))
 
 
 def cut_to_width(parsed: DataFrame, width: Column) -> DataFrame:
@@ -86,19 +109,18 @@ def cut_to_width(parsed: DataFrame, width: Column) -> DataFrame:
     return parsed.withColumns({"problem": problem, "features": F.slice("numbers", 1, width)})
 
 
-def points_per_file(lines: DataFrame, file: str) -> DataFrame:
-    """The ``line_id`` and ``features`` of the usable lines, each file cut to the width of its first good line."""
+def points_per_file(lines: DataFrame, file: str) -> tuple[DataFrame, DataFrame]:
+    """The ``line_id`` and ``features`` of the usable lines, each file cut to the width of its first good line.
+
+    Also returns the ``width`` and ``n_points`` of each file that has any. Both come from one count of the lines.
+    """
     parsed = with_numbers(lines).select(file, "line_id", "numbers", "n_fields", "problem")
     good = checkpoint(good_lines(parsed))
-    widths = good.groupBy(file).agg(F.min_by("n_fields", "line_id").alias("width"))
-    cut = cut_to_width(lookup_join(good, widths, [file]), F.col("width"))
-    return good_lines(cut).select(file, "line_id", "features")
-
-
-def without_good_text(checked: DataFrame, parsed: str) -> DataFrame:
-    """What is worth caching of checked lines: one parsed column, and the id, text and problem of bad lines only."""
-    bad = F.col("problem").isNotNull()
-    return checked.select(parsed, "problem", *(F.when(bad, F.col(name)).alias(name) for name in ("line_id", "line")))
+    shapes = good.groupBy(file, "n_fields").agg(F.count("*").alias("n"), F.min("line_id").alias("first_id"))
+    shapes = shapes.withColumn("width", F.expr(f"min_by(n_fields, first_id) OVER (PARTITION BY {file})"))
+    files = checkpoint(shapes.where("n_fields >= width").groupBy(file, "width").agg(F.sum("n").alias("n_points")))
+    cut = cut_to_width(lookup_join(good, files.drop("n_points"), [file]), F.col("width"))
+    return good_lines(cut).select(file, "line_id", "features"), files
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
@@ -165,6 +187,24 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     return all_values(lines).groupBy("field_no").agg(*map(F.expr, totals))
 
 
+def _check_value(parsed: DataFrame, too_short: Column, name: str) -> DataFrame:
+    good = is_finite(F.col("value"))
+    problem = F.when(good, None).when(too_short, "missing").otherwise("not_number")
+    return parsed.withColumns({"value": F.when(good, F.col("value")), name: problem})
+
+
+def _check_numbers(parsed: DataFrame) -> DataFrame:
+    problem = F.when(F.size("numbers") == 0, "empty").when(~all_finite(F.col("numbers")), "not_number")
+    return parsed.withColumns({"n_fields": F.size("numbers"), "problem": problem})
+
+
+def _width_among(first_lines: DataFrame, all_lines: DataFrame) -> int | None:
+    for lines in (first_lines, all_lines):
+        if first := good_lines(with_numbers(lines)).select("line_id", "n_fields").orderBy("line_id").first():
+            return first.n_fields
+    return None
+
+
 def _with_line_ids(text: DataFrame) -> DataFrame:
     place = "_metadata.file_path AS file, _metadata.file_block_start AS split, monotonically_increasing_id() AS serial"
     return text.selectExpr(f"struct({place}) AS line_id", "value AS line")

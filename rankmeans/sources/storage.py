@@ -102,11 +102,9 @@ def read_json(spark: SparkSession, path: str) -> dict:
         return json.loads(bytes(stream.readAllBytes()))
 
 
-def copy_with_new_ending(spark: SparkSession, source: str, target: str, old: str, new: str) -> None:
-    """Copies a file that ends in ``old``, with ``new`` in its place."""
-    with closing(_file_system(spark, target).create(_path(spark, target), False)) as out:
-        _copy_into(spark, source, out, leave_out=len(old.encode()))
-        out.write(new.encode())
+def address(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI, which means the same on every machine."""
+    return _file_system(spark, path).makeQualified(_path(spark, path)).toUri().toASCIIString()
 
 
 def can_join_in_place(spark: SparkSession, path: str) -> bool:
@@ -114,21 +112,9 @@ def can_join_in_place(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).hasPathCapability(_path(spark, path), "fs.capability.paths.concat")
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    return _file_system(spark, folder).getContentSummary(_path(spark, folder)).getLength()
-
-
-def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
-    """Joins files of one folder, in order, into a new file of that folder. The sources may be used up.
-
-    Unless :func:`can_join_in_place`, the bytes are copied through this process, so the caller should check their size.
-    """
+def join_in_place(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Has the file system join files of one folder, in order, into a new one there. The sources may be used up."""
     file_system, target_path = _file_system(spark, target), _path(spark, target)
-    if not can_join_in_place(spark, target):
-        with closing(file_system.create(target_path, False)) as out:
-            for source in sources:
-                _copy_into(spark, source, out)
-        return
     paths = spark.sparkContext._gateway.new_array(_hadoop_class(spark, "fs.Path"), len(sources))
     for position, source in enumerate(sources):
         paths[position] = _path(spark, source)
@@ -136,13 +122,6 @@ def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> Non
     file_system.concat(target_path, paths)
 
 
-def _copy_into(spark: SparkSession, source: str, out: JavaObject, leave_out: int = 0) -> None:
-    file_system, path = _file_system(spark, source), _path(spark, source)
-    length = file_system.getFileStatus(path).getLen() - leave_out
-    with closing(_hadoop_class(spark, "util.LimitInputStream")(file_system.open(path), length)) as stream:
-        stream.transferTo(out)
-
-
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
 

@@ -87,14 +87,16 @@ COLUMN_TYPES = {
 }
 
 
-def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
+def write_table(folder: Path, name: str, rows: list[tuple], n_files: int = 1) -> None:
     schema = pa.schema(COLUMN_TYPES[name])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"{name}.parquet")
+    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+    for no in range(n_files):
+        table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows[no::n_files]], schema)
+        pq.write_table(table, folder / f"{name}.parquet" / f"part-{no}.parquet")
 
 
-def write_tables(folder: Path, max_rows: int | None = None) -> None:
-    """Writes all the tables in shuffled order. ``max_rows`` cuts down all but the centroids and employers."""
+def write_tables(folder: Path, max_rows: int | None = None, n_files: int = 2) -> None:
+    """Writes all the tables in shuffled order. The last two arguments apply to all but the centroids and employers."""
     random = Random(7)
     profiles = [[random.uniform(2, 8) for _ in range(32)] for _ in range(6)]
     growing = {
@@ -109,7 +111,7 @@ def write_tables(folder: Path, max_rows: int | None = None) -> None:
         "embeddings": _vectors(random, [profile * 2 for profile in profiles], 80),
     }
     for name, rows in growing.items():
-        write_table(folder, name, random.sample(rows, len(rows))[:max_rows])
+        write_table(folder, name, random.sample(rows, len(rows))[:max_rows], n_files)
 
     sets = {
         "rating_bands": [[0.625], [0.375], [0.875], [0.875], [5.0]],

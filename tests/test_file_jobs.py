@@ -8,9 +8,18 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from rankmeans.plans import files, fits, groups
+from rankmeans.plans import drafts, files, fits, groups
+from rankmeans.sources import cluster_files, long_lines
 from tests import brute_force as brute
-from tests.support import assert_rows, text_lines
+from tests import made_up
+from tests.support import assert_rows, rows_of, text_lines
+
+
+@pytest.fixture(autouse=True)
+def small_fragments(monkeypatch):
+    """Sends even these small clusters down the path of the largest ones."""
+    monkeypatch.setattr(long_lines, "ITEMS_PER_FRAGMENT", 25)
+    monkeypatch.setattr(cluster_files, "MAX_MEMBERS_IN_TASK", 20)
 
 
 def scalar_clusters_in(folder):
@@ -72,6 +81,30 @@ def test_cluster_file(spark, data_dir, tmp_path):
     assert_rows(result, [(job, *row) for job, clusters in jobs.items() for row in brute.coordinate_rows(clusters)])
 
 
+@pytest.mark.parametrize("job", [files.export_scalar_clusters, files.export_vector_clusters])
+def test_an_export_has_one_full_line_per_cluster_at_every_size(spark, data_dir, tmp_path, monkeypatch, job):
+    from_fragments = job(spark, data_dir, f"{tmp_path}/long")
+    monkeypatch.undo()
+    expected = job(spark, data_dir, f"{tmp_path}/short")
+    assert_rows(from_fragments, rows_of(expected))
+    written = [line for folder in tmp_path.glob("long/employer_id=*") for line in text_lines(folder)]
+    assert_rows(expected.select("line"), zip(written))
+
+
+@pytest.mark.parametrize(
+    "job, table, problems",
+    [
+        (drafts.read_scalar_clusters, "scalar_groupings", {"1,2": None, ",": "empty", "1,1e39": "not_number"}),
+        (drafts.read_vector_clusters, "vector_groupings", {'"(1,1,1,1,1)"': None, '"(1)"': "wrong_width", "": "empty"}),
+    ],
+)
+def test_malformed_drafts_are_set_aside_with_their_reason(spark, tmp_path, job, table, problems):
+    # These lines are corrupted on purpose.
+    made_up.write_table(tmp_path, table, [(no, 1, 1, line) for no, line in enumerate(problems)])
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(pq.read_table(tmp_path / "out"), [(no, *item) for no, item in enumerate(problems.items()) if item[1]])
+
+
 def test_scalar_kmeans_each_field(spark, data_dir):
     lines = brute.export_lines(data_dir, np.float32)
     expected = [
