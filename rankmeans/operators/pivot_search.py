@@ -9,7 +9,7 @@ triangle inequality tells which cells cannot hold anything nearer, so a point vi
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -41,18 +41,20 @@ def assign_within_groups(
     width: int,
     metric: Metric = Metric.EUCLIDEAN,
     pivots_per_cell: int = PIVOTS_PER_CELL,
+    unnest: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Adds the ``centroid_id`` and ``distance`` of the nearest centroid that has the same keys as the point.
 
     ``centroids`` has the keys, ``coords`` and a ``centroid_id`` that is unique over all groups; the highest wins a tie.
-    ``point_key`` identifies a point. Points of groups without centroids are left out.
+    ``point_key`` identifies a point. Points of groups without centroids are left out. Rows that each hold many points
+    are joined as they are, and only then turned into points by ``unnest``.
     """
     keys = list(keys)
     centroids = centroids.groupBy(*keys, "coords").agg(F.max("centroid_id").alias("centroid_id"))
     most = max(n for n in range(_MAX_LISTED + 1) if n == 0 or can_unroll(n, width))
     lists = checkpoint(_as_lists(_draw(centroids, keys, most + 1), keys))
     longest = lists.agg(F.max(F.size("_listed"))).first()[0] or 1
-    listed = lookup_join(points, lists, keys)
+    listed = unnest(lookup_join(points, lists, keys))
     if longest <= most:
         return _nearest_listed(listed, longest, width, metric)
 

@@ -42,10 +42,12 @@ def refine_once(clusters: DataFrame, keys: Sequence[str], width: int, metric: Me
     clusters = checkpoint(clusters.select("line_id", *keys, "centroid", "members"))
     vector = "{}" if isinstance(clusters.schema["centroid"].dataType, ArrayType) else "array(double({}))"
     centroids = clusters.selectExpr(*keys, "line_id AS centroid_id", f"{vector.format('centroid')} AS coords")
-    features = f"{vector.format('member')} AS features"
-    members = unnest_members(clusters).selectExpr(*keys, "line_id", "member_no", features)
+
+    def as_points(lines: DataFrame) -> DataFrame:
+        return unnest_members(lines).withColumn("features", F.expr(vector.format("member"))).drop("centroid", "member")
+
     means = (
-        assign_within_groups(members, centroids, keys, ["line_id", "member_no"], width, metric)
+        assign_within_groups(clusters, centroids, keys, ["line_id", "member_no"], width, metric, unnest=as_points)
         .groupBy("centroid_id")
         .agg(
             per_dimension("avg", width).alias("new_centroid"),
