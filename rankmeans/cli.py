@@ -10,8 +10,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rankmeans.csv_jobs import cluster_csv, cluster_csv_column, cluster_csv_rows
+from rankmeans.frames import releasing_checkpoints
 from rankmeans.plans.catalog import JOBS
 
+# A fit runs many short queries that differ only in their constants, and checkpoints a few tables on the way.
+SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="rankmeans", description="Deterministic, rank-seeded k-means clustering on Spark.")
@@ -31,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list of jobs")
     run.add_argument("data_dir", help="the folder of Parquet tables")
-    run.add_argument("--out-dir", help="for a job that writes files, where they go")
+    run.add_argument("--out-dir", help="for a job that writes files, where to keep them")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
     run.set_defaults(command=_run_job)
 
@@ -44,14 +53,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _cluster_csv(options: Namespace) -> None:
     shared = {"path": options.input, "out_dir": options.output, "k": options.k, "strict": options.strict}
-    if options.only == "scalar":
-        results = [cluster_csv_column(_session(), column=options.column, **shared)]
-    elif options.only == "vector":
-        results = [cluster_csv_rows(_session(), **shared)]
-    else:
-        results = cluster_csv(_session(), column=options.column, **shared)
-    for clusters in results:
-        clusters.orderBy("cluster_id").show(clusters.count(), truncate=False)
+    with releasing_checkpoints(spark := _session()):
+        if options.only == "scalar":
+            results = [cluster_csv_column(spark, column=options.column, **shared)]
+        elif options.only == "vector":
+            results = [cluster_csv_rows(spark, **shared)]
+        else:
+            results = cluster_csv(spark, column=options.column, **shared)
+        for clusters in results:
+            clusters.orderBy("cluster_id").show(clusters.count(), truncate=False)
 
 
 def _list_jobs(options: Namespace) -> None:
@@ -61,15 +71,17 @@ def _list_jobs(options: Namespace) -> None:
 
 def _run_job(options: Namespace) -> None:
     job = JOBS[options.job]
-    extra = {"out_dir": options.out_dir} if options.out_dir else {}
-    if extra and "out_dir" not in signature(job).parameters:
+    writes_files = "out_dir" in signature(job).parameters
+    if options.out_dir and not writes_files:
         raise ValueError(f"{options.job} writes no files; use --save to keep its result")
-    result = job(_session(), options.data_dir, **extra)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show()
+    with releasing_checkpoints(spark := _session()) as work:
+        extra = {"out_dir": options.out_dir or f"{work}/out"} if writes_files else {}
+        result = job(spark, options.data_dir, **extra)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show()
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("rankmeans").getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.appName("rankmeans").config(map=SETTINGS).getOrCreate()

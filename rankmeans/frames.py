@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rankmeans.sources.storage import shared_folder
+from rankmeans.sources.storage import shared_folder, work_folder
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -44,6 +44,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def releasing_checkpoints(spark: SparkSession) -> Iterator[str]:
+    """Yields a working folder, and removes it with all checkpoints of the block, whose DataFrames end with it."""
+    context, shared = spark.sparkContext, shared_folder(spark)
+    with work_folder(spark) as work:
+        context.setCheckpointDir(work)
+        try:
+            yield work
+        finally:
+            context.setCheckpointDir(shared)
+
+
+def fingerprint(rows: DataFrame, row_hash: Column) -> dict[str, int]:
+    """The number of rows and the sum of their hashes, which tell tables apart however they are partitioned."""
+    n_rows, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
+    return {"n_rows": n_rows, "hash_sum": int(total or 0)}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks read a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,8 +7,10 @@ from datetime import date
 from itertools import islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
+from rankmeans.frames import fingerprint
 from rankmeans.functions.dates import period_start
 from rankmeans.operators.kmeans import cluster_table, passes, refine_points
 from rankmeans.operators.lloyd import Fit
@@ -30,13 +32,13 @@ def fit_resumably(
 ) -> Fit:
     """Clusters from rank seeds, saving the state in ``passes`` after every pass, and at the end ``clusters`` once.
 
-    ``stop_after`` limits the passes of this run. State made with another ``k``, seeding, width or number of points is
-    refused. A pass that was not saved in full is made again.
+    ``stop_after`` limits the passes of this run. State made with another ``k``, seeding or width, or from other
+    points, is refused. A pass that was not saved in full is made again.
     """
     spark = points.sparkSession
     saved = Versions(spark, f"{folder}/passes")
     with TrainingSet(points, width) as training:
-        parameters = {"k": k, "seeding": seeding.value, "width": width, "n_points": training.size}
+        parameters = {"k": k, "seeding": seeding.value, "width": width} | fingerprint(training.points, F.col("hash"))
         if (latest := saved.latest()) is None:
             fit = Fit.start(*rank_seeds(training, [SeedRequest(k, seeding)]))
         else:

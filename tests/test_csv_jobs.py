@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from rankmeans import Centroids, assign, cli, csv_jobs
 from rankmeans.csv_jobs import cluster_csv, cluster_csv_column, cluster_csv_rows
 from rankmeans.frames import local_table
 from rankmeans.functions.cluster_text import SCALAR_LINES, VECTOR_LINES
-from rankmeans.sources import cluster_files, storage
+from rankmeans.sources import cluster_files, long_lines, storage
 from rankmeans.sources.cluster_files import (
     parse_scalar_clusters,
     parse_vector_clusters,
@@ -20,7 +22,7 @@ from rankmeans.sources.cluster_files import (
     write_clusters,
     write_member_lists,
 )
-from rankmeans.sources.delimited import BadLines, read_lines
+from rankmeans.sources.delimited import BadLines, first_width, read_lines, write_lines
 from tests.support import assert_rows, points_frame, rows_of, text_lines
 
 # 14,999 ratings, as value:count, whose three clusters are known. The 233 at 0.62 lie exactly between two seeds.
@@ -44,6 +46,16 @@ def source(tmp_path):
     return tmp_path / "in.csv"
 
 
+@pytest.fixture(params=["joined by tasks", "joined by the file system"])
+def either_store(request, spark, tmp_path, monkeypatch):
+    """Makes fragments small, on a file system that can join files and on one that cannot."""
+    monkeypatch.setattr(long_lines, "ITEMS_PER_FRAGMENT", 90)
+    if request.param == "joined by the file system":
+        joining = storage._file_system(spark, str(tmp_path)).getRawFileSystem()
+        monkeypatch.setattr(storage, "_file_system", lambda *_: joining)
+        monkeypatch.setattr(long_lines, "_stream_lines", None)
+
+
 def test_the_known_ratings_give_the_known_clusters(spark, source, tmp_path):
     counts = (pair.split(":") for pair in KNOWN_RATINGS.split())
     source.write_text("".join(f"1,{value}\n" * int(count) for value, count in counts))
@@ -74,6 +86,26 @@ def test_the_command_line_lists_and_runs_ready_made_jobs(spark, data_dir, tmp_pa
     assert pq.read_table(tmp_path / "labels").num_rows == pq.read_table(f"{data_dir}/staff.parquet").num_rows
 
 
+def test_a_finished_command_leaves_only_its_outputs(spark, data_dir, tmp_path):
+    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    cli.main(["run", "vector_kmeans_per_file", data_dir, "--save", f"{tmp_path}/clusters"])
+    assert pq.read_table(tmp_path / "clusters").num_rows
+    assert not [path for path in set(shared.rglob("*")) - before if path.is_file()]
+
+
+def test_lines_are_laid_out_without_a_shuffle_and_keep_a_byte_order_mark(spark, tmp_path):
+    lines = local_table(spark, enumerate(["\ufeff1,2", "1,2,3", "\ufeff4", ""]), "line_id bigint, line string").coalesce(1)
+    spark.sparkContext.setJobGroup("layout", "")
+    write_lines(lines, f"{tmp_path}/text")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert_rows(read_lines(spark, f"{tmp_path}/text").select("line"), rows_of(lines.select("line")))
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("layout")] == [1]
+    assert first_width(lines) == 3
+    assert first_width(spark.range(3_000).selectExpr("id AS line_id", "IF(id < 2000, 'x', '1,2') AS line")) == 2
+
+
 def test_the_first_good_line_of_the_first_file_sets_the_width(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text("x,y,z\n1,2\n3\n")
@@ -111,16 +143,14 @@ def test_a_stop_in_the_second_job_publishes_neither(spark, source, tmp_path, mon
     def stop(*args):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(csv_jobs, "cluster_csv_rows", stop)
+    monkeypatch.setattr(csv_jobs, "_cluster_numbers", stop)
     with pytest.raises(KeyboardInterrupt):
         cluster_csv(spark, str(source), f"{tmp_path}/out")
     assert list(tmp_path.iterdir()) == [source]
 
 
-@pytest.mark.parametrize("copied", [0, 1 << 30], ids=["in pieces", "joined"])
 @pytest.mark.parametrize("layout, width", [(SCALAR_LINES, 1), (VECTOR_LINES, 3)], ids=["scalar", "vector"])
-def test_written_clusters_read_back_exactly(spark, many_tasks, tmp_path, monkeypatch, layout, width, copied):
-    monkeypatch.setattr(cluster_files, "MAX_COPIED_BYTES", copied)
+def test_written_clusters_read_back_exactly(spark, many_tasks, either_store, tmp_path, layout, width):
     points = np.random.default_rng(0).normal(size=(1500, width)) * 10.0 ** (np.arange(1500)[:, None] % 20 - 8)
     centroids = Centroids.ordered(points[:3])
     labelled = assign(points_frame(spark, points), centroids).withColumn("member", F.col("features"))
@@ -129,14 +159,15 @@ def test_written_clusters_read_back_exactly(spark, many_tasks, tmp_path, monkeyp
     assert_rows(read_clusters(spark, f"{tmp_path}/out", layout), rows_of(expected))
 
 
-def test_long_member_lists_are_joined_from_fragments_in_order(spark, many_tasks, tmp_path):
+def test_long_member_lists_are_joined_from_fragments_in_order(spark, many_tasks, either_store, tmp_path, monkeypatch):
+    monkeypatch.setattr(cluster_files, "MAX_MEMBERS_IN_TASK", 30)
     members = spark.range(3000).selectExpr(
         "IF(id % 100 = 0, 2, 1) AS owner",
         "IF(id % 70 = 0, 'few', 'many') AS centroid",
         "-id AS place",
         "string(id) AS member",
     )
-    write_member_lists(members, "owner", ["place"], f"{tmp_path}/out", max_members_in_task=30)
+    write_member_lists(members, "owner", ["place"], f"{tmp_path}/out")
     for owner in (1, 2):
         own = [row for row in sorted(rows_of(members), key=lambda row: row[2]) if row[0] == owner]
         expected = [",".join([head, *(row[3] for row in own if row[1] == head)]) for head in ("few", "many")]
@@ -145,26 +176,10 @@ def test_long_member_lists_are_joined_from_fragments_in_order(spark, many_tasks,
         write_member_lists(members, "owner", ["place"], f"{tmp_path}/out")
 
 
-def test_output_too_large_to_copy_is_left_in_pieces_that_read_back(spark, source, tmp_path, monkeypatch):
-    monkeypatch.setattr(cluster_files, "MAX_COPIED_BYTES", 0)
-    cluster_csv_column(spark, str(source), f"{tmp_path}/out", column=0)
-    pieces = sorted((tmp_path / "out/clusters").glob("part-*"))
-    assert "".join(piece.read_text() for piece in pieces) == "0.5,0.0,1.0\n10.5,10.0,11.0\n20.0,20.0\n21.5,21.0,22.0\n"
-    assert len(pieces) > 4 and (tmp_path / "out/clusters/_IN_PIECES").exists()
-
-    members = spark.range(12).selectExpr("1 AS owner", "IF(id < 2, 'a', 'b') AS centroid", "id", "string(id) AS member")
-    write_member_lists(members, "owner", ["id"], f"{tmp_path}/lists", max_members_in_task=5)
-    assert_rows(read_member_lists(spark, f"{tmp_path}/lists", "owner"), [("a,0,1", 1), ("b,2,3,4,5,6,7,8,9,10,11", 1)])
-
-
-def test_files_are_joined_by_the_file_system_where_it_can(spark, tmp_path, monkeypatch):
-    joining = storage._file_system(spark, str(tmp_path)).getRawFileSystem()
-    monkeypatch.setattr(storage, "_file_system", lambda *_: joining)
-    monkeypatch.setattr(storage, "_copy_into", None)
-    for name in "ab":
-        (tmp_path / name).write_text(name * 2)
-    storage.concatenate(spark, [f"{tmp_path}/b", f"{tmp_path}/a"], f"{tmp_path}/both")
-    assert (tmp_path / "both").read_text() == "bbaa"
+def test_a_centroid_without_members_is_a_line_of_its_own(spark, either_store, tmp_path):
+    labelled = spark.range(1).selectExpr("1L AS centroid_id", "array(3D) AS member")
+    write_clusters(labelled, Centroids.numbered([[1.0], [2.0]]), SCALAR_LINES, f"{tmp_path}/an out é")
+    assert text_lines(tmp_path / "an out é") == ["1.0", "2.0,3.0"]
 
 
 def test_malformed_cluster_lines_get_a_reason(spark):

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from rankmeans import Centroids, fit_points
 from rankmeans.frames import local_table
 from rankmeans.operators.resumable import fit_resumably, refit_periods
+from rankmeans.plans.upkeep import relabel_for_new_centroids
+from rankmeans.sources import storage
 from rankmeans.sources.point_store import PointStore
 from rankmeans.sources.storage import shared_folder
 from rankmeans.sources.versions import LatestRows, Versions
-from tests.support import assert_rows, points_frame
+from tests import brute_force as brute
+from tests.support import assert_rows, points_frame, rows_of
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -55,6 +58,25 @@ def test_merges_may_come_in_any_order_and_any_number_of_times(spark, tmp_path):
     assert table.versions.numbers() == [0, 1, 2, 3] and (tmp_path / "v00000002/snapshot").is_dir()
 
 
+def test_readers_see_all_old_labels_until_they_see_all_new_ones(spark, data_dir, tmp_path, monkeypatch):
+    table, rename, seen = Versions(spark, str(tmp_path)), storage.rename, []
+
+    def visible():
+        return sorted(rows_of(table.read_latest("labels").select("employee_id", "centroid_id")))
+
+    def read_then_publish(*paths):
+        seen.extend(visible() for _ in table.numbers())
+        rename(*paths)
+
+    def labels_by(set_name):
+        staff, points = brute.staff(data_dir)
+        return sorted(zip((row["employee_id"] for row in staff), brute.nearest(points, brute.centroid_set(data_dir, set_name))[0]))
+
+    monkeypatch.setattr(storage, "rename", read_then_publish)
+    relabel_for_new_centroids(spark, data_dir, str(tmp_path))
+    assert seen == [labels_by("personas")] and visible() == labels_by("personas_revised")
+
+
 def test_a_stopped_fit_ends_like_one_that_never_stopped(spark, tmp_path):
     points = points_frame(spark, np.random.default_rng(0).exponential(size=(40, 2)))
     stopped = fit_resumably(points, 2, 3, str(tmp_path), stop_after=2)
@@ -62,8 +84,10 @@ def test_a_stopped_fit_ends_like_one_that_never_stopped(spark, tmp_path):
     # What a run that was killed while saving its third pass leaves behind.
     (tmp_path / "passes/_work-0/draft").mkdir(parents=True)
     (tmp_path / "passes/_work-0/draft/fit.json").write_text('{"passes": 3, "centr')
-    with pytest.raises(ValueError, match="was made with the parameters"):
-        fit_resumably(points, 2, 4, str(tmp_path))
+    shifted = points.withColumn("features", F.transform("features", lambda value: value + 1000))
+    for other_points, k in ((points, 4), (shifted, 3)):
+        with pytest.raises(ValueError, match="was made with the parameters"):
+            fit_resumably(other_points, 2, k, str(tmp_path))
 
     resumed, unbroken = fit_resumably(points.repartition(3), 2, 3, str(tmp_path)), fit_points(points, 2, 3)
     assert resumed.signatures == unbroken.signatures and resumed.passes > 3
