@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.support import stored_tables
 
 # Tables that the tests build, and the most rows they have. Any other name is a folder under TEST_DATA_DIR.
 BUILT_TABLES = {"made-up": None, "two-rows": 2, "empty": 0}
@@ -29,7 +29,7 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 @pytest.fixture(scope="module")
 def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
     if request.param not in BUILT_TABLES:
-        return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+        return stored_tables(request.param)
     folder = tmp_path_factory.mktemp(request.param)
     made_up.write_tables(folder, BUILT_TABLES[request.param])
     return str(folder)

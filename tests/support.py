@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Sequence
 from math import isclose
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmeans.frames import local_table
 
 
+def stored_tables(name: str) -> str:
+    """A folder under ``TEST_DATA_DIR``. Without that variable the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))

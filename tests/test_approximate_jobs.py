@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 from collections import Counter
 from math import ceil, floor
 
@@ -14,7 +13,7 @@ import pytest
 from rankmeans.plans import fits, insight, labels, prediction, ranks, streams, wide
 from rankmeans.sources.tables import centroid_set
 from tests import brute_force as brute
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, stored_tables
 
 
 def leading_points(data_dir):
@@ -175,7 +174,7 @@ def test_attrition_risk_is_the_rate_among_those_not_held_out(spark, data_dir):
 
 
 def test_attrition_risk_ranks_held_out_leavers_first(spark, tmp_path):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    data_dir = stored_tables("sf0.01")
     outcomes = {row["employee_id"]: row["resigned"] for row in brute.table(data_dir, "staff")}
     scores = rows_of(prediction.attrition_risk_from_clusters(spark, data_dir, f"{tmp_path}/out"))
     known = [(risk, outcomes[id_]) for id_, held_out, _, risk in scores if held_out and outcomes[id_] is not None]
