@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -10,10 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankmeans.functions.blocks import as_matrix
+from rankmeans.functions.blocks import as_lists, as_matrix
 from rankmeans.functions.distances import elements, literals
 from rankmeans.operators.points import per_dimension
 
+FACTORS_PER_MERGE = 64
+
 
 class Scaler(NamedTuple):
     """The mean and population standard deviation of every dimension."""
@@ -23,8 +27,11 @@ class Scaler(NamedTuple):
 
     @classmethod
     def fit(cls, points: DataFrame, width: int) -> Scaler:
-        moments = points.agg(per_dimension("avg", width), per_dimension("stddev_pop", width)).first()
-        return cls(*(np.array([value or 0.0 for value in values]) for values in moments))
+        aggregates = points.agg(*(per_dimension(name, width) for name in ("avg", "stddev_pop", "min", "max"))).first()
+        mean, deviation, least, greatest = (np.array([value or 0.0 for value in values]) for values in aggregates)
+        # Merging the partial aggregates of equal values can leave a deviation of pure floating-point error.
+        constant = least == greatest
+        return cls(np.where(constant, least, mean), np.where(constant, 0.0, deviation))
 
     def apply(self, points: DataFrame) -> DataFrame:
         """Centres and scales ``features``. A dimension that was constant becomes 0, and so drops out of distances."""
@@ -45,19 +52,26 @@ class Projection(NamedTuple):
 
     @classmethod
     def fit(cls, points: DataFrame, width: int, n_axes: int) -> Projection:
-        """Takes two scans, one for the mean and one for the scatter matrix. An axis's largest element is positive."""
+        """Takes two scans, one for the mean and one for a QR factorisation. An axis's largest element is positive.
+
+        The triangular factors of the tasks are merged in a tree. Unlike a scatter matrix, they do not square the
+        range of the data, so the lesser axes survive a huge outlier.
+        """
         mean = np.array([value or 0.0 for value in points.agg(per_dimension("avg", width)).first()[0]])
 
-        def partial_scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((width, width))
+        def triangle(origin: np.ndarray | float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            factor = np.zeros((width, width))
             for batch in batches:
-                centred = as_matrix(batch["features"], width) - mean
-                total += centred.T @ centred
-            yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
-
-        partial = points.select("features").mapInArrow(partial_scatter, "cell bigint, product double")
-        scatter = [product for _, product in sorted(partial.groupBy("cell").sum("product").collect())]
-        axes = np.linalg.eigh(np.reshape(scatter, (width, width))).eigenvectors[:, ::-1][:, :n_axes]
+                factor = np.linalg.qr(np.vstack([factor, as_matrix(batch["features"], width) - origin]), mode="r")
+            yield pa.record_batch({"features": as_lists(factor)})
+
+        points, schema = points.select("features"), "features array<double>"
+        factors, n_factors = points.mapInArrow(partial(triangle, mean), schema), points.rdd.getNumPartitions()
+        while n_factors > FACTORS_PER_MERGE:
+            n_factors = ceil(n_factors / FACTORS_PER_MERGE)
+            factors = factors.repartition(n_factors).mapInArrow(partial(triangle, 0.0), schema)
+        (merged,) = triangle(0.0, factors.toArrow().to_batches())
+        axes = np.linalg.svd(as_matrix(merged["features"], width)).Vh[:n_axes].T
         return cls(mean, axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(n_axes)]))
 
     def apply(self, points: DataFrame) -> DataFrame:
