@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import by_dimension
+from rankmeans.frames import by_dimension, cached, checkpoint
+from rankmeans.functions.cluster_text import FLOAT32_LINES, VECTOR_LINES, LineFormat
 from rankmeans.functions.distances import Metric, distance
 from rankmeans.operators.saved_clusters import match_revisions, refine_once, unnest_members
-from rankmeans.sources.cluster_files import parse_scalar_clusters, parse_vector_clusters
+from rankmeans.operators.saved_fits import converge_groupings
+from rankmeans.sources.cluster_files import parse_scalar_clusters, parse_vector_clusters, write_member_lists
 from rankmeans.sources.delimited import good_lines, set_aside
-from rankmeans.sources.storage import fresh_folder
+from rankmeans.sources.storage import fresh_folder, publishing
 from rankmeans.sources.tables import MEASURES, N_MEASURES, text_rows
 
 DRAFT = ("grouping_id", "revision")
@@ -55,6 +57,19 @@ def refine_vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordinates.select("line_id", "dim", *DRAFT, "old_centroid", "new_centroid", "n_members", "n_moved")
 
 
+def converge_saved_groupings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refines every scalar and vector draft to a fixpoint from its own centroids, and counts the members that moved.
+
+    For each kind, ``out_dir`` gets the converged ``drafts`` in their own format and the ``malformed`` lines.
+    """
+    with publishing(spark, out_dir or fresh_folder(spark, "converged-drafts")) as draft:
+        scalar = _converge(_scalar_lines(spark, data_dir), 1, Metric.FLOAT32, FLOAT32_LINES, f"{draft}/scalar")
+        vector = _converge(_vector_lines(spark, data_dir), N_MEASURES, Metric.EUCLIDEAN, VECTOR_LINES, f"{draft}/vector")
+    both = scalar.withColumn("job", F.lit("scalar")).union(vector.withColumn("job", F.lit("vector")))
+    figures = "start_value", "centroid", "n_members", "n_moved", "rounds"
+    return by_dimension(both, "start_value", "centroid").select("job", "line_id", "dim", *DRAFT, *figures)
+
+
 def match_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells for each scalar draft whether its centroids are still those of the revision before."""
     return match_revisions(good_lines(_scalar_lines(spark, data_dir)), *DRAFT)
@@ -65,6 +80,17 @@ def match_vector_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_revisions(good_lines(_vector_lines(spark, data_dir)), *DRAFT)
 
 
+def _converge(lines: DataFrame, width: int, metric: Metric, layout: LineFormat, folder: str) -> DataFrame:
+    set_aside(lines, f"{folder}/malformed")
+    with cached(converge_groupings(good_lines(lines), DRAFT, width, metric)) as members:
+        order = ["line_id", "member_no"]
+        texts = layout.item(F.col("coords")).alias("centroid"), layout.item(F.col("features")).alias("member")
+        write_member_lists(members.select(*DRAFT, *order, *texts), list(DRAFT), order, f"{folder}/drafts")
+        counts = F.count("*").alias("n_members"), F.expr("count_if(line_id != centroid_id) AS n_moved")
+        clusters = members.groupBy("centroid_id", *DRAFT, "start", "coords", "passes").agg(*counts)
+        return checkpoint(clusters.toDF("line_id", *DRAFT, "start_value", "centroid", "rounds", "n_members", "n_moved"))
+
+
 def _scalar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_scalar_clusters(text_rows(spark, data_dir, "scalar_groupings"))
 

@@ -110,7 +110,7 @@ def _export(points: DataFrame, centroids: Centroids, layout: LineFormat, out_dir
     heads = centroids.distinct().to_table(spark).select("centroid_id", layout.item(F.col("coords")).alias("centroid"))
     labelled = assign(points, centroids).join(F.broadcast(heads), "centroid_id", "left")
     members = labelled.select("employer_id", "centroid", *order, layout.item(F.col("features")).alias("member"))
-    write_member_lists(members, "employer_id", order, out_dir)
+    write_member_lists(members, ["employer_id"], order, out_dir)
 
     lines = read_member_lists(spark, out_dir, "employer_id").withColumn("centroid", layout.head(line))
     counted = lines.withColumn("n_members", layout.n_members(line))

@@ -9,12 +9,22 @@ from rankmeans.frames import by_dimension, checkpoint
 from rankmeans.functions.distances import Metric
 from rankmeans.operators.grouped import GroupFits, fit_groups, refused_groups
 from rankmeans.operators.lloyd import Rules
-from rankmeans.operators.points import group_means, value_counts
+from rankmeans.operators.peer_groups import peer_groups
+from rankmeans.operators.points import group_means, is_complete, value_counts
 from rankmeans.operators.seeding import SeedRule
 from rankmeans.operators.skew import lookup_join
 from rankmeans.sources.delimited import all_values, points_per_file, values_at
-from rankmeans.sources.storage import fresh_folder
-from rankmeans.sources.tables import N_SKILLS, RATING_FIELD, read_table, skill_points, text_rows
+from rankmeans.sources.storage import fresh_folder, publishing
+from rankmeans.sources.tables import (
+    MEASURES,
+    N_MEASURES,
+    N_SKILLS,
+    RATING_FIELD,
+    read_table,
+    skill_points,
+    staff_points,
+    text_rows,
+)
 
 DEFAULT_K = 3
 
@@ -57,6 +67,22 @@ def group_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_dimension(means, "centroid").select("employer_id", "department", "dim", "centroid", "n_members")
 
 
+def small_peer_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_size: int = 5) -> DataFrame:
+    """Divides each employer's staff into small groups of similar people, whose means can be shared in their place.
+
+    ``out_dir`` gets the ``groups`` without any employee, and the employers that are ``too_small`` for one.
+    """
+    members = peer_groups(staff_points(spark, data_dir), "employer_id", "employee_id", N_MEASURES, min_size)
+    means = (F.col("mean")[dim].alias(name) for dim, name in enumerate(MEASURES))
+    members = checkpoint(members.select("employee_id", "employer_id", "group_no", "n_members", *means))
+    n_points = F.count_if(is_complete(MEASURES)).alias("n_points")
+    sizes = read_table(spark, data_dir, "staff").groupBy("employer_id").agg(n_points)
+    with publishing(spark, out_dir or fresh_folder(spark, "peer-groups")) as draft:
+        members.drop("employee_id").distinct().write.parquet(f"{draft}/groups")
+        sizes.where(F.col("n_points") < min_size).write.parquet(f"{draft}/too_small")
+    return members
+
+
 def _tiers_per_group(values: DataFrame, key: str) -> GroupFits:
     fits = fit_groups(checkpoint(values), key, "value", SeedRule.FROM_TOP, Rules(Metric.FLOAT32))
     return fits._replace(clusters=fits.clusters.withColumn("centroid", F.col("centroid")[0].cast("float")))

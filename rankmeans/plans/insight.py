@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from rankmeans.operators.assign import assign
 from rankmeans.operators.describe import approximate_spread, exemplars, outliers, profile
+from rankmeans.operators.explanation import learn_boxes, rule_table
 from rankmeans.operators.kmeans import fit_points
 from rankmeans.operators.summary import summarize
 from rankmeans.sources.delimited import leading_points
+from rankmeans.sources.storage import fresh_folder
 from rankmeans.sources.tables import (
     MEASURES,
     N_MEASURES,
@@ -29,6 +31,14 @@ def cluster_profile(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
     return described.selectExpr("int(centroid_id) AS cluster_id", "dim", *figures)
 
 
+def explain_clusters_by_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Describes the personas by at most 16 threshold rules, tells how well each fits, and saves them in ``out_dir``."""
+    personas = centroid_set(spark, data_dir, "personas")
+    rules = rule_table(spark, learn_boxes(staff_points(spark, data_dir), personas, depth=4), personas)
+    rules.coalesce(1).write.parquet(out_dir or fresh_folder(spark, "persona-rules"))
+    return rules
+
+
 def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags the employees who are farther from their persona than 99% of its members."""
     personas = centroid_set(spark, data_dir, "personas")

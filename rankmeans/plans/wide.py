@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rankmeans.centroids import Centroids
 from rankmeans.frames import by_dimension, cached, local_table
 from rankmeans.operators.assign import members_of
+from rankmeans.operators.consolidation import MERGE_COLUMNS, ward_merges, with_merged_ids
 from rankmeans.operators.kmeans import cluster_table, fit_points, refine_points
 from rankmeans.operators.lloyd import Rules
 from rankmeans.operators.points import points_from_array
@@ -75,3 +76,18 @@ def train_codebook(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     rows = zip(codebook.ids, codebook.coords, fit.tally.sizes, fit.tally.sse)
     codes = local_table(spark, rows, "code_no int, centroid array<double>, n_members bigint, sse double")
     return by_dimension(codes, "centroid").select("code_no", "dim", "centroid", "n_members", "sse")
+
+
+def consolidate_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_clusters: int = 12
+) -> DataFrame:
+    """Merges the codebook's clusters two at a time without refitting, and shows what each merge costs.
+
+    Every employee's own cluster, and the one left of it among ``max_clusters``, go to ``out_dir``.
+    """
+    labelled = members_of(skill_points(spark, data_dir), centroid_set(spark, data_dir, "skill_codebook"))
+    with cached(labelled):
+        merges = ward_merges(labelled, N_SKILLS)
+        relabelled = with_merged_ids(labelled.select("employee_id", "centroid_id"), merges, max_clusters)
+        relabelled.write.parquet(out_dir or fresh_folder(spark, "consolidated-clusters"))
+    return local_table(spark, merges, MERGE_COLUMNS)

@@ -77,13 +77,13 @@ def count_members(spark: SparkSession, folder: str, layout: LineFormat) -> dict[
     return dict(per_file.select(_cluster_of_file(), F.col("count") - 1).collect())
 
 
-def write_member_lists(members: DataFrame, owner: str, order: list[str], folder: str) -> None:
-    """Writes a new folder with one subfolder for each integer ``owner``, which holds one line per ``centroid``.
+def write_member_lists(members: DataFrame, owner: list[str], order: list[str], folder: str) -> None:
+    """Writes a new folder that is partitioned by the integer ``owner`` columns, with one line per ``centroid``.
 
     ``members`` has both the ``centroid`` and the ``member`` as text. Members are listed by the ``order`` columns, of
     which the last should be unique so that many equal members can be shared among tasks.
     """
-    spark, line_key = members.sparkSession, [owner, "centroid"]
+    spark, line_key = members.sparkSession, [*owner, "centroid"]
     with storage.publishing(spark, folder) as draft, cached(members):
         too_long = members.groupBy(*line_key).count().where(F.col("count") > MAX_MEMBERS_IN_TASK)
         long_lines = checkpoint(too_long.select(*line_key, F.monotonically_increasing_id().alias("line_no")))
@@ -93,8 +93,8 @@ def write_member_lists(members: DataFrame, owner: str, order: list[str], folder:
         tagged = lookup_join(members, long_lines, line_key, "left")
         _write_short_lines(tagged.where("line_no IS NULL"), owner, order, draft)
         items = tagged.where("line_no IS NOT NULL").orderBy("line_no", *order).withColumnRenamed("member", "item")
-        names = {"head": F.col("centroid"), "file": F.format_string(f"{owner}=%d/part-%05d", owner, "line_no")}
-        write_long_lines(items, long_lines.withColumns(names), draft)
+        file = F.format_string("".join(f"{name}=%d/" for name in owner) + "part-%05d", *owner, "line_no")
+        write_long_lines(items, long_lines.withColumns({"head": F.col("centroid"), "file": file}), draft)
 
 
 def read_member_lists(spark: SparkSession, folder: str, owner: str) -> DataFrame:
@@ -118,11 +118,12 @@ def _split_head(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(parts).drop("_items")
 
 
-def _write_short_lines(members: DataFrame, owner: str, order: list[str], folder: str) -> None:
+def _write_short_lines(members: DataFrame, owner: list[str], order: list[str], folder: str) -> None:
     listed = F.sort_array(F.collect_list(F.struct(*order, "member")))["member"]
     lines = (
-        members.repartition(shuffle_partitions(members.sparkSession), owner, "centroid")
-        .groupBy(owner, "centroid")
+        members.repartition(shuffle_partitions(members.sparkSession), *owner, "centroid")
+        .groupBy(*owner, "centroid")
         .agg(F.concat_ws(SEPARATOR, "centroid", listed).alias("line"))
+        .sortWithinPartitions(*owner, "centroid")
     )
-    lines.sortWithinPartitions(owner, "centroid").drop("centroid").write.mode("append").partitionBy(owner).text(folder)
+    lines.drop("centroid").write.mode("append").partitionBy(*owner).text(folder)

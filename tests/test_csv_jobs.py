@@ -167,13 +167,13 @@ def test_long_member_lists_are_joined_from_fragments_in_order(spark, many_tasks,
         "-id AS place",
         "string(id) AS member",
     )
-    write_member_lists(members, "owner", ["place"], f"{tmp_path}/out")
+    write_member_lists(members, ["owner"], ["place"], f"{tmp_path}/out")
     for owner in (1, 2):
         own = [row for row in sorted(rows_of(members), key=lambda row: row[2]) if row[0] == owner]
         expected = [",".join([head, *(row[3] for row in own if row[1] == head)]) for head in ("few", "many")]
         assert sorted(text_lines(tmp_path / f"out/owner={owner}")) == expected
     with pytest.raises(FileExistsError):
-        write_member_lists(members, "owner", ["place"], f"{tmp_path}/out")
+        write_member_lists(members, ["owner"], ["place"], f"{tmp_path}/out")
 
 
 def test_a_centroid_without_members_is_a_line_of_its_own(spark, either_store, tmp_path):
