@@ -1,7 +1,8 @@
 """The streaming jobs, run over the stored tables.
 
 A table is replayed in order of arrival, in a few deliveries. The job is stopped after each and started again for the
-next, and its final output is returned.
+next, and its final output is returned. The deliveries, the progress and the output are all kept in ``out_dir``, so a
+call that was broken off is carried on by another with the same folder. After the last delivery, a call changes nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmeans.frames import by_dimension
-from rankmeans.sources.storage import fresh_folder, require_absent
+from rankmeans.sources.storage import fresh_folder
 from rankmeans.sources.tables import MEASURES, RATING_FIELD, centroid_set, read_table
 from rankmeans.streaming.adaptive import Adaptation, adapt_clusters, cluster_history
 from rankmeans.streaming.batches import stream_output
@@ -22,7 +23,7 @@ from rankmeans.streaming.membership import current_means, track_means, track_mov
 from rankmeans.streaming.online import drifted_centroids, follow_drift
 from rankmeans.streaming.replay import replay
 
-N_DELIVERIES = 3
+MIN_DELIVERIES = 3
 
 # In the units of the measures. Nearly all members lie within the radius of their persona.
 PERSONA_ADAPTATION = Adaptation(radius=60.0, merge_distance=25.0)
@@ -30,8 +31,8 @@ PERSONA_ADAPTATION = Adaptation(radius=60.0, merge_distance=25.0)
 
 def stream_exports_to_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keeps the size and mean of each employer's rating bands current as export files land."""
-    bands, out_dir = centroid_set(spark, data_dir, "rating_bands"), _new_folder(spark, out_dir, "export-totals")
-    for lines in replay(read_table(spark, data_dir, "export_lines"), "landed_at", N_DELIVERIES):
+    bands, out_dir = centroid_set(spark, data_dir, "rating_bands"), out_dir or fresh_folder(spark, "export-totals")
+    for lines in replay(read_table(spark, data_dir, "export_lines"), "landed_at", f"{out_dir}/feed", MIN_DELIVERIES):
         total_by_employer(lines, RATING_FIELD, bands, out_dir)
     totals = stream_output(spark, out_dir).read_latest("totals")
     return totals.select("employer_id", "centroid_id", "n_members", "mean_value", "last_landed_at")
@@ -39,40 +40,40 @@ def stream_exports_to_clusters(spark: SparkSession, data_dir: str, out_dir: str
 
 def stream_assign_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labels every review with its persona exactly once, although the feed may deliver it several times."""
-    personas, out_dir = centroid_set(spark, data_dir, "personas"), _new_folder(spark, out_dir, "labelled-reviews")
-    for reviews in _review_feed(spark, data_dir):
+    personas, out_dir = centroid_set(spark, data_dir, "personas"), out_dir or fresh_folder(spark, "labelled-reviews")
+    for reviews in _review_feed(spark, data_dir, out_dir):
         label_reviews(reviews, MEASURES, personas, out_dir)
     return stream_output(spark, out_dir).read_appended("labelled")
 
 
 def stream_weekly_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts and costs each persona's reviews by the week they were made. Those over two weeks late are set aside."""
-    personas, out_dir = centroid_set(spark, data_dir, "personas"), _new_folder(spark, out_dir, "weekly-totals")
-    for reviews in _review_feed(spark, data_dir):
+    personas, out_dir = centroid_set(spark, data_dir, "personas"), out_dir or fresh_folder(spark, "weekly-totals")
+    for reviews in _review_feed(spark, data_dir, out_dir):
         total_by_week(reviews, MEASURES, personas, timedelta(days=14), out_dir)
     return stream_output(spark, out_dir).read_latest("totals")
 
 
 def stream_current_centroids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keeps each persona's size and mean over everyone's latest review, taking back what is replaced or erased."""
-    personas, out_dir = centroid_set(spark, data_dir, "personas"), _new_folder(spark, out_dir, "current-means")
-    for reviews in _review_feed(spark, data_dir):
+    personas, out_dir = centroid_set(spark, data_dir, "personas"), out_dir or fresh_folder(spark, "current-means")
+    for reviews in _review_feed(spark, data_dir, out_dir):
         track_means(reviews, MEASURES, personas, out_dir)
     return current_means(stream_output(spark, out_dir).read_latest("totals"))
 
 
 def stream_cluster_moves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Records an event whenever a fresh review moves an employee to another persona."""
-    personas, out_dir = centroid_set(spark, data_dir, "personas"), _new_folder(spark, out_dir, "moves")
-    for reviews in _review_feed(spark, data_dir):
+    personas, out_dir = centroid_set(spark, data_dir, "personas"), out_dir or fresh_folder(spark, "moves")
+    for reviews in _review_feed(spark, data_dir, out_dir):
         track_moves(reviews, MEASURES, personas, out_dir)
     return stream_output(spark, out_dir).read_appended("moves")
 
 
 def stream_online_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lets the personas follow the reviews month by month, with each month counting half as much as the next."""
-    personas, out_dir = centroid_set(spark, data_dir, "personas"), _new_folder(spark, out_dir, "online-centroids")
-    for reviews in _review_feed(spark, data_dir):
+    personas, out_dir = centroid_set(spark, data_dir, "personas"), out_dir or fresh_folder(spark, "online-centroids")
+    for reviews in _review_feed(spark, data_dir, out_dir):
         follow_drift(reviews, MEASURES, personas, out_dir)
     drifted = by_dimension(drifted_centroids(spark, personas, out_dir), "centroid")
     return drifted.select("centroid_id", "dim", "centroid", "weight")
@@ -80,19 +81,12 @@ def stream_online_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_adaptive_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lets new personas open for new kinds of employee, and old ones merge or retire. Returns each month's clusters."""
-    personas, out_dir = centroid_set(spark, data_dir, "personas"), _new_folder(spark, out_dir, "adaptive-clusters")
-    for reviews in _review_feed(spark, data_dir):
+    personas, out_dir = centroid_set(spark, data_dir, "personas"), out_dir or fresh_folder(spark, "adaptive-clusters")
+    for reviews in _review_feed(spark, data_dir, out_dir):
         adapt_clusters(reviews, MEASURES, personas, PERSONA_ADAPTATION, out_dir)
     measures = {name: F.col("centroid")[dim] for dim, name in enumerate(MEASURES)}
     return cluster_history(spark, out_dir).withColumns(measures).drop("centroid")
 
 
-def _review_feed(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    return replay(read_table(spark, data_dir, "reviews"), "entered_at", N_DELIVERIES)
-
-
-def _new_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
-    """A replay delivers the whole table, so it must not be added to the output of an earlier one."""
-    folder = out_dir or fresh_folder(spark, purpose)
-    require_absent(spark, folder)
-    return folder
+def _review_feed(spark: SparkSession, data_dir: str, out_dir: str) -> Iterator[DataFrame]:
+    return replay(read_table(spark, data_dir, "reviews"), "entered_at", f"{out_dir}/feed", MIN_DELIVERIES)

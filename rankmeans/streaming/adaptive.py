@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations, count
 from math import dist
-from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -65,19 +64,18 @@ def adapt_clusters(
 
     def step(state: dict, arrivals: Arrivals) -> dict:
         if arrivals.begin_month:
-            state = {"at_month_start": state["clusters"], "n_points": 0, "totals": None}
+            state = {"at_month_start": state["clusters"], "n_points": 0}
         before, n_points = state["at_month_start"], state["n_points"] + arrivals.n_points
         amounts = _place_points(arrivals.points, before["live"], start.width, rules.radius)
-        if state["totals"]:
-            amounts = amounts.unionByName(spark.read.schema(amounts.schema).parquet(f"{folder}/{state['totals']}"))
+        if arrivals.carried:
+            amounts = amounts.unionByName(spark.read.schema(amounts.schema).parquet(arrivals.carried))
         sums = per_dimension("sum", start.width, "sums")
         totals = amounts.groupBy("home", "cell").agg(F.sum("n").alias("n"), sums.alias("sums"))
 
-        saved_as = f"open-months/{uuid4().hex}" if arrivals.may_continue else None
-        if saved_as:
-            totals.write.parquet(f"{folder}/{saved_as}")
-            totals = spark.read.schema(totals.schema).parquet(f"{folder}/{saved_as}")
-        return state | {"n_points": n_points, "totals": saved_as, "clusters": _adapt(before, totals, n_points, rules)}
+        if arrivals.carry_on:
+            totals.write.parquet(arrivals.carry_on)
+            totals = spark.read.schema(totals.schema).parquet(arrivals.carry_on)
+        return state | {"n_points": n_points, "clusters": _adapt(before, totals, n_points, rules)}
 
     live = [asdict(_Cluster(*centroid)) for centroid in zip(start.ids.tolist(), start.coords.tolist())]
     initial = {"clusters": {"live": live, "next_id": max(start.ids.tolist(), default=-1) + 1}}

@@ -48,14 +48,13 @@ def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str
     query.awaitTermination()
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Passes each distinct row on once, however late it comes again, unless a watermark lets it be forgotten.
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Passes on one row for each key, however late it comes again. Rows that share a key must be equal.
 
-    ``dropDuplicates`` would send every copy to one task. An aggregate merges them before the shuffle. A row is new if
-    the first and the last batch that it was seen in are the same.
+    The first step thins out the copies from each input partition separately, so those of one key do not all meet.
     """
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
+    thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([key, "_origin"])
+    return thinned.dropDuplicates([key]).drop("_origin")
 
 
 def add_to_totals(output: Versions, amounts: DataFrame, keys: Sequence[str], combine: Mapping[str, str]) -> DataFrame:

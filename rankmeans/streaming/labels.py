@@ -26,7 +26,7 @@ def label_reviews(reviews: DataFrame, features: Sequence[str], centroids: Centro
         with_features(batch, features).where("features IS NULL").drop("features").write.parquet(f"{version}/rejected")
 
     wanted = reviews.where(~F.col("erased")).select("review_id", "employee_id", *features)
-    run_batches(first_deliveries(wanted), folder, handle)
+    run_batches(first_deliveries(wanted, "review_id"), folder, handle)
 
 
 def total_by_week(
@@ -51,7 +51,7 @@ def total_by_week(
         combine = {"n_members": "sum", "sse": "sum", "max_distance": "max"}
         add_to_totals(output, amounts, ["week_start", "centroid_id"], combine).write.parquet(f"{version}/totals")
 
-    run_batches(first_deliveries(reviews.where("NOT erased AND reviewed_at IS NOT NULL")), folder, handle)
+    run_batches(first_deliveries(reviews.where("NOT erased AND reviewed_at IS NOT NULL"), "review_id"), folder, handle)
 
 
 def total_by_employer(lines: DataFrame, column: int, centroids: Centroids, folder: str) -> None:

@@ -1,7 +1,6 @@
 """Streams that follow which cluster each employee is in.
 
-What is known about the employees is a :class:`LatestRows` table. A batch looks up only its own employees there and
-writes only its own changes, which are published together with its output.
+Each employee's latest review is in Spark's keyed state, so a batch costs what it holds, however many employees are known.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from rankmeans.operators.assign import assign
 from rankmeans.operators.history import REVIEW_ORDER, label_changes
 from rankmeans.operators.ordering import with_preceding_max
 from rankmeans.operators.points import points_from_columns
-from rankmeans.sources.versions import LatestRows
 from rankmeans.streaming.batches import add_to_totals, run_batches, stream_output
+from rankmeans.streaming.latest import with_remembered
 
 
 def track_means(reviews: DataFrame, features: Sequence[str], centroids: Centroids, folder: str) -> None:
@@ -28,21 +27,20 @@ def track_means(reviews: DataFrame, features: Sequence[str], centroids: Centroid
     huge outlier that comes and goes leaves no floating-point error in those of ordinary points.
     """
     output = stream_output(reviews.sparkSession, folder)
-    latest = LatestRows(output, "employee_id", REVIEW_ORDER)
+    told = [*REVIEW_ORDER, "centroid_id", "features"]
     magnitude = F.expr("int(log2(greatest(abs(total), 1)) / 12)")
 
-    def handle(changes: DataFrame, version: str) -> None:
-        before = latest.read(changes.schema, keys=changes)
-        after = latest.winners(before.unionByName(changes))
+    def handle(batch: DataFrame, version: str) -> None:
+        before = batch.where("NOT fresh").select(*told)
+        after = batch.groupBy("employee_id").agg(F.max(F.struct(*told)).alias("last")).select("last.*")
         signed = after.withColumn("n_members", F.expr("1L")).unionByName(before.withColumn("n_members", F.expr("-1L")))
         amounts = by_dimension(signed, "features").withColumn("total", F.col("features") * F.col("n_members"))
         keys, combine = ["centroid_id", "dim", "magnitude"], {"n_members": "sum", "total": "sum"}
         totals = add_to_totals(output, amounts.withColumn("magnitude", magnitude), keys, combine)
         totals.where("n_members > 0").write.parquet(f"{version}/totals")
-        latest.write(changes, version)
 
-    labelled = label_changes(reviews, features, centroids)
-    run_batches(labelled.select("employee_id", *REVIEW_ORDER, "centroid_id", "features"), folder, handle)
+    labelled = label_changes(reviews, features, centroids).withColumn("reviewed_at", F.unix_micros("reviewed_at"))
+    run_batches(with_remembered(labelled.select("employee_id", *told), "employee_id", REVIEW_ORDER), folder, handle)
 
 
 def current_means(totals: DataFrame) -> DataFrame:
@@ -59,18 +57,17 @@ def track_moves(reviews: DataFrame, features: Sequence[str], centroids: Centroid
     finds without going through the reviews one by one. A repeat is no greater than its original, and changes nothing.
     """
     arrival = ["entered_at", "review_id"]
-    accepted = LatestRows(stream_output(reviews.sparkSession, folder), "employee_id", ["reviewed_at", *arrival])
+    order = ["reviewed_at", *arrival]
 
-    def handle(fresh: DataFrame, version: str) -> None:
-        known = accepted.read(fresh.schema, keys=fresh)
-        together = known.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
-        with cached(together.distinct()) as once_each:
-            steps = once_each.withColumn("this", F.struct(*accepted.order, "centroid_id"))
+    def handle(batch: DataFrame, version: str) -> None:
+        with cached(batch.distinct()) as once_each:
+            steps = once_each.withColumn("this", F.struct(*order, "centroid_id"))
             steps = with_preceding_max(steps, ["employee_id"], ["fresh", *arrival], "this", "last")
             moves = steps.where("this > last AND centroid_id != last.centroid_id")
             named = moves.selectExpr("review_id", "employee_id", "last.centroid_id AS from_id", "centroid_id AS to_id")
             named.write.parquet(f"{version}/moves")
-        accepted.write(fresh, version)
 
     points = points_from_columns(reviews.where("NOT erased AND reviewed_at IS NOT NULL"), features)
-    run_batches(assign(points, centroids).select("employee_id", *accepted.order, "centroid_id"), folder, handle)
+    timed = assign(points, centroids).withColumns({name: F.unix_micros(name) for name in ("reviewed_at", "entered_at")})
+    labelled = timed.select("employee_id", *order, "centroid_id")
+    run_batches(with_remembered(labelled, "employee_id", order), folder, handle)

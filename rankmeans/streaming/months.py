@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankmeans.functions.dates import period_start
 from rankmeans.operators.points import points_from_columns
 from rankmeans.sources import storage
+from rankmeans.sources.versions import Versions
 from rankmeans.streaming.batches import first_deliveries, run_batches, stream_output
 
 
@@ -22,8 +23,10 @@ class Arrivals(NamedTuple):
     n_points: int
     begin_month: bool
     """These are the month's first points."""
-    may_continue: bool
-    """A later batch may bring more for the same month."""
+    carried: str | None
+    """The folder in which the month's last step left what this one needs, unless this is its first."""
+    carry_on: str | None
+    """A folder to fill for the month's next step, unless the month is over."""
 
 
 def fold_months(
@@ -31,26 +34,29 @@ def fold_months(
 ) -> None:
     """Takes a JSON state through the usable reviews of each UTC month of ``entered_at``, and saves it after each.
 
-    Reviews must first arrive in order of ``entered_at``. A repeat has the same timestamp as its original, so only the
-    last day's reviews are remembered, and anything older is taken for a repeat. A month that is spread over several
-    batches takes several steps.
+    Repeats are recognized by ``review_id``. A month stays open, to reviews in any order, until a batch brings a later
+    one, and takes a step for each batch. A review of a month that is closed is appended to ``late``, with a reason.
     """
+    spark = reviews.sparkSession
+    output = stream_output(spark, folder)
 
     def handle(batch: DataFrame, version: str) -> None:
-        current, state = latest_month(reviews.sparkSession, folder) or (date.min, initial)
+        current, state = latest_month(spark, folder) or (date.min, initial)
         states = {} if current == date.min else {current: state}
-        month_so_far = F.greatest(period_start("entered_at", "month"), F.lit(current.isoformat()).cast("date"))
-        points = points_from_columns(batch, features).withColumn("month", month_so_far)
-        sizes = dict(points.groupBy("month").count().collect())
+        points = points_from_columns(batch, features).withColumn("month", period_start("entered_at", "month"))
+        closed = F.col("month") < F.lit(current.isoformat()).cast("date")
+        points.where(closed).select(*batch.columns, F.lit("month_closed").alias("reason")).write.parquet(f"{version}/late")
+
+        sizes = dict(points.where(~closed).groupBy("month").count().collect())
         for month in sorted(sizes):
+            carried = _last_carried(output) if month == current else None
+            carry_on = f"{version}/open-month" if month == max(sizes) else None
             own = points.where(F.col("month") == month)
-            state = states[month] = step(state, Arrivals(own, sizes[month], month > current, month == max(sizes)))
-        storage.write_json(reviews.sparkSession, f"{version}/months.json", {str(day): states[day] for day in states})
+            state = states[month] = step(state, Arrivals(own, sizes[month], month > current, carried, carry_on))
+        storage.write_json(spark, f"{version}/months.json", {str(day): states[day] for day in states})
 
-    # A watermark starts in 1970, and would drop anything earlier as late.
-    arrived = F.greatest("entered_at", F.timestamp_seconds(F.lit(1))).alias("arrived")
-    wanted = reviews.where(~F.col("erased")).select("review_id", "entered_at", arrived, *features)
-    run_batches(first_deliveries(wanted.withWatermark("arrived", "1 day")), folder, handle)
+    wanted = reviews.where(~F.col("erased")).select("review_id", "entered_at", *features)
+    run_batches(first_deliveries(wanted, "review_id"), folder, handle)
 
 
 def latest_month(spark: SparkSession, folder: str) -> tuple[date, dict] | None:
@@ -63,6 +69,11 @@ def saved_months(spark: SparkSession, folder: str) -> dict[date, dict]:
     return _read_states(spark, folder, slice(None))
 
 
+def _last_carried(output: Versions) -> str | None:
+    newest_first = (f"{output.folder(number)}/open-month" for number in reversed(output.numbers()))
+    return next((folder for folder in newest_first if storage.exists(output.spark, folder)), None)
+
+
 def _read_states(spark: SparkSession, folder: str, versions: slice) -> dict[date, dict]:
     output = stream_output(spark, folder)
     saved = (storage.read_json(spark, f"{output.folder(number)}/months.json") for number in output.numbers()[versions])

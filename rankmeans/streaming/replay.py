@@ -8,37 +8,52 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import shuffle_partitions
+from rankmeans.frames import fingerprint, shuffle_partitions
 from rankmeans.sources import storage
 from rankmeans.sources.periods import write_batches
 
+ROWS_PER_DELIVERY = 50_000_000
 _MIN_ROWS_PER_PARTITION = 20_000
 
 
-def replay(table: DataFrame, arrival: str, n_deliveries: int) -> Iterator[DataFrame]:
+def replay(
+    table: DataFrame, arrival: str, folder: str, min_deliveries: int, rows_per_delivery: int = ROWS_PER_DELIVERY
+) -> Iterator[DataFrame]:
     """Delivers a table to a file stream in order of its ``arrival`` timestamp, yielding the stream after each part.
 
-    The parts are about equally large. Run the job on every yielded stream, with the same folder; it restarts from its
-    checkpoint each time.
+    The parts are about equally large, at most about ``rows_per_delivery``, and each becomes one micro-batch. Run the
+    job on every yielded stream; it restarts from its checkpoint each time.
+
+    The parts wait in ``folder`` and are moved to its inbox one by one. So a replay that was stopped carries on when it
+    is given the same folder, and one that had ended delivers nothing more. A folder of another table is refused.
     """
-    spark = table.sparkSession
-    moment = F.unix_seconds(arrival)
+    spark, content = table.sparkSession, fingerprint(table, F.xxhash64(*table.columns))
+    if not storage.exists(spark, folder):
+        with storage.publishing(spark, folder) as draft:
+            n_deliveries = max(min_deliveries, ceil(content["n_rows"] / rows_per_delivery))
+            _write_deliveries(table, arrival, n_deliveries, f"{draft}/waiting")
+            storage.make_folder(spark, f"{draft}/inbox")
+            storage.write_json(spark, f"{draft}/table.json", content)
+    elif storage.read_json(spark, f"{folder}/table.json") != content:
+        raise ValueError(f"{folder} was filled from another table")
+
+    reader = _session_for(spark, content["n_rows"]).readStream.schema(table.schema)
+    stream = reader.parquet(f"{folder}/inbox", recursiveFileLookup=True)
+    if storage.children(spark, f"{folder}/inbox"):
+        yield stream
+    for name in sorted(storage.children(spark, f"{folder}/waiting"), key=lambda name: (len(name), name)):
+        storage.rename(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name.partition('=')[2]}")
+        yield stream
+
+
+def _write_deliveries(table: DataFrame, arrival: str, n_deliveries: int, folder: str) -> None:
+    moment = F.unix_micros(arrival)
     shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
-    ends, n_rows = table.agg(F.percentile_approx(moment, shares, 100), F.count("*")).first()
-    with storage.work_folder(spark) as work:
-        if n_rows:
-            deliveries = write_batches(table, sum((moment > end).cast("int") for end in ends), f"{work}/waiting")
-        else:
-            # One empty file still makes a batch, so the job's tables come to exist.
-            deliveries = {"0": f"{work}/waiting"}
-            table.write.parquet(deliveries["0"])
-
-        storage.make_folder(spark, f"{work}/inbox")
-        reader = _session_for(spark, n_rows).readStream.schema(table.schema)
-        stream = reader.parquet(f"{work}/inbox", recursiveFileLookup=True)
-        for number in sorted(deliveries, key=int):
-            storage.rename(spark, deliveries[number], f"{work}/inbox/{number}")
-            yield stream
+    if ends := table.agg(F.percentile_approx(moment, shares, 30 * n_deliveries)).first()[0]:
+        write_batches(table, F.size(F.filter(F.lit(ends), lambda end: end < moment)), folder)
+    else:
+        # One empty file still makes a batch, so the job's tables come to exist.
+        table.write.parquet(f"{folder}/batch=0")
 
 
 def _session_for(spark: SparkSession, n_rows: int) -> SparkSession:

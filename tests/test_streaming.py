@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rankmeans import Centroids
 from rankmeans.frames import local_table
+from rankmeans.plans import streams
+from rankmeans.plans.catalog import JOBS
 from rankmeans.sources import storage
 from rankmeans.streaming.adaptive import Adaptation, adapt_clusters, cluster_history
 from rankmeans.streaming.batches import stream_output
 from rankmeans.streaming.labels import label_reviews, total_by_employer, total_by_week
 from rankmeans.streaming.membership import current_means, track_means, track_moves
 from rankmeans.streaming.online import drifted_centroids, follow_drift
-from tests.support import assert_rows
+from rankmeans.streaming.replay import replay
+from tests.support import assert_rows, rows_of
 
 REVIEW_COLUMNS = (
     "review_id bigint, employee_id bigint, reviewed_at timestamp, entered_at timestamp, erased boolean, x double"
@@ -117,6 +123,50 @@ def test_a_month_cut_in_two_is_applied_as_one(spark, run, tmp_path):
     assert_rows(drifted_centroids(spark, CENTROIDS, str(tmp_path)), [(LOW, [1.5], 2.0), (HIGH, [6.0], 0.5)])
 
 
+@pytest.mark.parametrize("adaptive", [False, True], ids=["online", "adaptive"])
+def test_a_straggler_counts_in_the_open_month_and_is_set_aside_after_it(spark, run, tmp_path, adaptive):
+    job = partial(adapt_clusters, rules=Adaptation(radius=5, merge_distance=1)) if adaptive else follow_drift
+    output = run(
+        lambda stream, folder: job(stream, ["x"], CENTROIDS, folder=folder),
+        [review(1, 1.0), review(2, 1.0, made=50)],
+        [review(1, 1.0), review(3, 1.0, made=30), review(4, 1.0, made=2)],
+    )
+    clusters = cluster_history(spark, str(tmp_path)) if adaptive else drifted_centroids(spark, CENTROIDS, str(tmp_path))
+    assert_rows(clusters.selectExpr("max(weight)"), [(2.5,)])
+    assert_rows(output.read_appended("late").select("review_id", "reason"), [(4, "month_closed")])
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_ready_made_stream_carries_on_after_a_stop(spark, data_dir, tmp_path, monkeypatch, name):
+    job, rename = JOBS[name], storage.rename
+
+    def stop_after_second_delivery(spark, source, target):
+        rename(spark, source, target)
+        if len(list(tmp_path.glob("feed/inbox/*"))) == 2:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, suppress(KeyboardInterrupt):
+        patch.setattr(storage, "rename", stop_after_second_delivery)
+        job(spark, data_dir, str(tmp_path))
+    assert stream_output(spark, str(tmp_path)).numbers() == [0]
+    resumed = rows_of(job(spark, data_dir, str(tmp_path)))
+
+    written = sorted(tmp_path.glob("output/**/*"))
+    assert_rows(job(spark, data_dir, str(tmp_path)), resumed)
+    assert sorted(tmp_path.glob("output/**/*")) == written
+    monkeypatch.setattr(streams, "MIN_DELIVERIES", 1)
+    assert_rows(job(spark, data_dir), resumed)
+
+
+def test_a_replay_bounds_its_deliveries_and_refuses_another_table(spark, tmp_path):
+    table, folder = spark.range(1_200).selectExpr("id", "timestamp_seconds(id) AS at"), f"{tmp_path}/feed"
+    delivered = [pq.read_table(f"{folder}/inbox")["id"].to_pylist() for _ in replay(table, "at", folder, 3, 100)]
+    assert all(sorted(ids) == list(range(len(ids))) for ids in delivered)
+    assert [len(ids) for ids in delivered] == pytest.approx(range(100, 1_201, 100), abs=5)
+    with pytest.raises(ValueError, match="another table"):
+        next(replay(table.withColumn("id", table.id + 1), "at", folder, 3))
+
+
 def test_clusters_open_merge_and_retire_wherever_the_batches_end(spark, run, tmp_path):
     rules = Adaptation(radius=5, merge_distance=3, opening_count=3, retiring_share=0.2, decay=0.1)
     months = [[0, 0, 10, 10, 50, 50, 50, 99], [4] * 6 + [6] * 4]
