@@ -106,12 +106,14 @@ def host_reputation(
         levels.append((nodes, parent, prior))
         nodes = nodes.groupBy(*_LEVELS[no + 1 :]).agg(F.sum("told").alias("n"), F.sum("told_bad").alias("n_bad"))
 
-    # Downwards, from a uniform prior. A node's prior leaves out what the node itself told its parent.
+    # Downwards, from a uniform prior. A node's prior leaves out what the node itself told its parent, and is the
+    # weaker the less else is known about that parent.
     above = nodes.withColumns({"weight": F.col("n") + 2, "weight_bad": F.col("n_bad") + 1})
     for nodes, parent, prior in reversed(levels):
         inherited = above.select(parent, F.col("weight").alias("all"), F.col("weight_bad").alias("all_bad"))
-        expected = F.expr("(all_bad - told_bad) / (`all` - told)")
-        posterior = {"weight": F.col("n") + prior, "weight_bad": F.col("n_bad") + prior * expected}
+        others, others_bad = F.col("all") - F.col("told"), F.col("all_bad") - F.col("told_bad")
+        discount = prior / (prior + others + 1)
+        posterior = {"weight": F.col("n") + discount * others, "weight_bad": F.col("n_bad") + discount * others_bad}
         above = lookup_join(nodes, inherited, [parent]).withColumns(posterior)
 
     weight, z = F.col("weight"), NormalDist().inv_cdf(confidence)
