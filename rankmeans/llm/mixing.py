@@ -24,6 +24,9 @@ from rankmeans.llm.texts import Words, by_slices
 from rankmeans.operators.ordering import with_rank
 from rankmeans.operators.skew import lookup_join
 
+# Its multiples spread their fractions evenly.
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -38,8 +41,8 @@ class Recipe:
     scale: float = 1.0
     max_copies: int = 3
     length_bias: float = 0.5
-    tolerance: float = 0.002
-    max_draws: int = 64
+    tolerance: float = 0.005
+    max_draws: int = 128
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -117,11 +120,13 @@ def _designs(histogram: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFr
     rated = sized.withColumn("rate", proposed).withColumn("rate", F.greatest(F.max("rate").over(in_source), F.lit(0.0)))
 
     chance = _chance(size, F.col("rate"), recipe)
-    miss = F.sqrt(_exact_sum(chance * (1 - chance) * n * size * size)) / (F.col("target") * recipe.tolerance + 1)
+    spread = F.sqrt(_exact_sum(chance * (1 - chance) * n * size * size))
+    # With five draws for each tolerance in the spread of the words taken, one is within it 98 times out of 100.
+    n_draws = F.floor(5 * spread / (F.col("target") * recipe.tolerance + 1)) + 1
     return rated.groupBy("source", "source_size", "target", "whole_copies", "rate").agg(
-        F.round(_exact_sum(F.when(chance < 1, chance * n))).cast("bigint").alias("n_sampled"),
+        _exact_sum(F.when(chance < 1, chance * n)).cast("double").alias("n_expected"),
         (rest - F.sum(F.when(chance == 1, size * n).otherwise(0))).alias("words_wanted"),
-        F.least(F.floor(miss) + 1, F.lit(recipe.max_draws)).alias("n_draws"),
+        F.least(n_draws, F.lit(recipe.max_draws)).alias("n_draws"),
     )
 
 
@@ -135,11 +140,13 @@ def _best_samples(sizes: DataFrame, designs: DataFrame, recipe: Recipe) -> DataF
         .select("source", "draw", "size", _ranking(F.col("id"), F.col("size"), chance, F.col("draw"), recipe))
         .transform(with_rank, ["ranking", "size"], ["source", "draw"])
     )
+    # The size of a sample is the sum of the chances. The first draw rounds it, and later ones round it either way.
+    sampled = F.col("rank_no") < F.floor(F.col("n_expected") + (0.5 + (F.col("draw") - 1) * _GOLDEN_RATIO) % 1)
+    miss = F.abs(F.sum(F.when(sampled, F.col("size")).otherwise(0)) - F.col("words_wanted"))
     samples = (
-        lookup_join(ranked, designs.select("source", "n_sampled", "words_wanted"), ["source"])
-        .where("rank_no < n_sampled")
+        lookup_join(ranked, designs.select("source", "n_expected", "words_wanted"), ["source"])
         .groupBy("source", "draw", "words_wanted")
-        .agg(F.abs(F.sum("size") - F.col("words_wanted")).alias("miss"), F.max("ranking").alias("last_ranking"))
+        .agg(miss.alias("miss"), F.max(F.when(sampled, F.col("ranking"))).alias("last_ranking"))
     )
     best = samples.groupBy("source").agg(F.min(F.struct("miss", "draw", "last_ranking")).alias("best"))
     return best.select("source", "best.draw", "best.last_ranking")
