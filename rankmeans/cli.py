@@ -84,4 +84,5 @@ def _run_job(options: Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or SparkSession.builder.appName("rankmeans").config(map=SETTINGS).getOrCreate()
+    builder = SparkSession.builder.appName("rankmeans").config(map=SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()

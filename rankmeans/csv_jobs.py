@@ -88,7 +88,8 @@ def _stored(checked: DataFrame) -> Iterator[DataFrame]:
     """Keeps checked lines in a working table for the length of a block, with the id and text of bad lines only."""
     spark = checked.sparkSession
     bad = F.coalesce(*(name for name in checked.columns if name.endswith("problem"))).isNotNull()
-    kept = checked.drop("n_fields", "features").withColumns({name: F.when(bad, F.col(name)) for name in ("line_id", "line")})
+    if_bad = {name: F.when(bad, F.col(name)) for name in ("line_id", "line")}
+    kept = checked.drop("n_fields", "features").withColumns(if_bad)
     with storage.work_folder(spark) as work:
         kept.write.parquet(f"{work}/parsed")
         yield spark.read.schema(kept.schema).parquet(f"{work}/parsed")

@@ -27,8 +27,8 @@ class Merge(NamedTuple):
 def ward_merges(labelled: DataFrame, width: int) -> list[Merge]:
     """Merges the two clusters whose union adds the least squared distance to the means, until one is left.
 
-    A union keeps the higher id. Ties go to the highest kept id, then the highest absorbed one. Only a size, a mean and a
-    variance per cluster are collected, so the labels must come from a set of centroids that fits in memory.
+    A union keeps the higher id. Ties go to the highest kept id, then the highest absorbed one. Only a size, a mean and
+    a variance per cluster are collected, so the labels must come from a set of centroids that fits in memory.
     """
     totals = F.count("*"), per_dimension("avg", width), per_dimension("var_pop", width)
     clusters = sorted(labelled.groupBy("centroid_id").agg(*totals).collect())

@@ -63,10 +63,9 @@ def rule_table(spark: SparkSession, boxes: list[Box], centroids: Centroids) -> D
 def label_by_rules(rules: DataFrame) -> Column:
     """The ``centroid_id`` that a :func:`rule_table` gives to ``features``, as plain comparisons."""
     fits: dict[tuple[int, int], Column] = {}
-    for rule in rules.collect():
+    for rule in rules.fillna({"low_bound": -np.inf, "high_bound": np.inf}).collect():
         key, value = (rule.rule_no, rule.centroid_id), F.col("features")[rule.dim]
-        low, high = -np.inf if rule.low_bound is None else rule.low_bound, np.inf if rule.high_bound is None else rule.high_bound
-        fits[key] = fits.get(key, F.lit(True)) & (value > low) & (value <= high)
+        fits[key] = fits.get(key, F.lit(True)) & (value > rule.low_bound) & (value <= rule.high_bound)
     return F.coalesce(*(F.when(fit, centroid_id) for (_, centroid_id), fit in fits.items()), F.lit(None)).cast("bigint")
 
 
@@ -77,7 +76,8 @@ def _count(labelled: DataFrame, centroids: Centroids, boxes: list[Box], threshol
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
         for batch in batches:
-            points, slots = as_matrix(batch["features"], centroids.width), centroids.ids.searchsorted(batch["centroid_id"])
+            points = as_matrix(batch["features"], centroids.width)
+            slots = centroids.ids.searchsorted(batch["centroid_id"])
             box_nos = np.argmax([((points > box.low) & (points <= box.high)).all(axis=1) for box in boxes], axis=0)
             for dim, own in enumerate(thresholds):
                 np.add.at(counts, (box_nos, dim, own.searchsorted(points[:, dim]), slots), 1)

@@ -69,7 +69,7 @@ def _halve_to_the_end(points: np.ndarray, min_size: int) -> tuple[np.ndarray, np
     order = np.arange(len(points))
     starts = order[:1]
     while ((sizes := np.diff(starts, append=len(points))) >= 2 * min_size).any():
-        widest = (np.maximum.reduceat(points[order], starts) - np.minimum.reduceat(points[order], starts)).argmax(axis=1)
-        order = order[np.lexsort((order, points[order, widest.repeat(sizes)], starts.repeat(sizes)))]
+        ranges = np.maximum.reduceat(points[order], starts) - np.minimum.reduceat(points[order], starts)
+        order = order[np.lexsort((order, points[order, ranges.argmax(axis=1).repeat(sizes)], starts.repeat(sizes)))]
         starts = np.union1d(starts, starts + sizes // (2 * min_size) * min_size)
     return order, starts

@@ -62,9 +62,10 @@ def converge_saved_groupings(spark: SparkSession, data_dir: str, out_dir: str |
 
     For each kind, ``out_dir`` gets the converged ``drafts`` in their own format and the ``malformed`` lines.
     """
+    scalar_lines, vector_lines = _scalar_lines(spark, data_dir), _vector_lines(spark, data_dir)
     with publishing(spark, out_dir or fresh_folder(spark, "converged-drafts")) as draft:
-        scalar = _converge(_scalar_lines(spark, data_dir), 1, Metric.FLOAT32, FLOAT32_LINES, f"{draft}/scalar")
-        vector = _converge(_vector_lines(spark, data_dir), N_MEASURES, Metric.EUCLIDEAN, VECTOR_LINES, f"{draft}/vector")
+        scalar = _converge(scalar_lines, 1, Metric.FLOAT32, FLOAT32_LINES, f"{draft}/scalar")
+        vector = _converge(vector_lines, N_MEASURES, Metric.EUCLIDEAN, VECTOR_LINES, f"{draft}/vector")
     both = scalar.withColumn("job", F.lit("scalar")).union(vector.withColumn("job", F.lit("vector")))
     figures = "start_value", "centroid", "n_members", "n_moved", "rounds"
     return by_dimension(both, "start_value", "centroid").select("job", "line_id", "dim", *DRAFT, *figures)

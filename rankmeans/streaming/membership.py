@@ -1,6 +1,7 @@
 """Streams that follow which cluster each employee is in.
 
-Each employee's latest review is in Spark's keyed state, so a batch costs what it holds, however many employees are known.
+Each employee's latest review is in Spark's keyed state, so a batch costs what it holds, however many employees are
+known.
 """
 
 from __future__ import annotations

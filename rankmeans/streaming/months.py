@@ -45,7 +45,8 @@ def fold_months(
         states = {} if current == date.min else {current: state}
         points = points_from_columns(batch, features).withColumn("month", period_start("entered_at", "month"))
         closed = F.col("month") < F.lit(current.isoformat()).cast("date")
-        points.where(closed).select(*batch.columns, F.lit("month_closed").alias("reason")).write.parquet(f"{version}/late")
+        late = points.where(closed).select(*batch.columns, F.lit("month_closed").alias("reason"))
+        late.write.parquet(f"{version}/late")
 
         sizes = dict(points.where(~closed).groupBy("month").count().collect())
         for month in sorted(sizes):

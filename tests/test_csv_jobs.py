@@ -95,9 +95,9 @@ def test_a_finished_command_leaves_only_its_outputs(spark, data_dir, tmp_path):
 
 
 def test_lines_are_laid_out_without_a_shuffle_and_keep_a_byte_order_mark(spark, tmp_path):
-    lines = local_table(spark, enumerate(["\ufeff1,2", "1,2,3", "\ufeff4", ""]), "line_id bigint, line string").coalesce(1)
+    lines = local_table(spark, enumerate(["\ufeff1,2", "1,2,3", "\ufeff4", ""]), "line_id bigint, line string")
     spark.sparkContext.setJobGroup("layout", "")
-    write_lines(lines, f"{tmp_path}/text")
+    write_lines(lines.coalesce(1), f"{tmp_path}/text")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     tracker = spark.sparkContext.statusTracker()
     assert_rows(read_lines(spark, f"{tmp_path}/text").select("line"), rows_of(lines.select("line")))

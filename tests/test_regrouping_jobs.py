@@ -40,7 +40,8 @@ def test_consolidate_clusters(spark, data_dir, tmp_path):
 
 
 def test_equally_cheap_merges_go_to_the_highest_ids(spark):
-    labelled = local_table(spark, [(1, [0.0]), (2, [4.0]), (3, [2.0]), (0, [6.0])], "centroid_id long, features array<double>")
+    rows = [(1, [0.0]), (2, [4.0]), (3, [2.0]), (0, [6.0])]
+    labelled = local_table(spark, rows, "centroid_id long, features array<double>")
     assert [merge[1:3] for merge in ward_merges(labelled, 1)] == [(3, 2), (3, 1), (3, 0)]
 
 
@@ -71,7 +72,8 @@ def test_converge_saved_groupings(spark, data_dir, tmp_path):
             for line_id, mean in passes[-1].means.items():
                 own = saved_on[passes[-1].labels == line_id]
                 counts = len(own), (own != line_id).sum(), len(passes)
-                expected += [(job, line_id, dim, *draft, *ends, *counts) for dim, ends in enumerate(zip(lines[line_id][0], mean))]
+                by_dim = enumerate(zip(lines[line_id][0], mean))
+                expected += [(job, line_id, dim, *draft, *ends, *counts) for dim, ends in by_dim]
             folder = tmp_path / "out" / job / "drafts/grouping_id={}/revision={}".format(*draft)
             written = sorted(saved_points(job, line)[1:] for line in text_lines(folder))
             assert written == sorted(points[mask].tolist() for _, mask in passes[-1].clusters())
@@ -116,7 +118,8 @@ def test_explain_clusters_by_rules(spark, data_dir, tmp_path):
     assert n_correct >= correct_by_exact_splits(points, labels, 4) - 0.005 * len(points)
 
     labelled = assign(staff_points(spark, data_dir), centroid_set(spark, data_dir, "personas"))
-    assert labelled.where(label_by_rules(spark.read.parquet(f"{tmp_path}/out")) == labelled.centroid_id).count() == n_correct
+    by_saved_rules = label_by_rules(spark.read.parquet(f"{tmp_path}/out"))
+    assert labelled.where(by_saved_rules == labelled.centroid_id).count() == n_correct
 
 
 def halves(members):
@@ -143,5 +146,7 @@ def test_small_peer_groups(spark, data_dir, tmp_path):
 
 @pytest.mark.usefixtures("many_tasks")
 def test_a_large_employer_gets_the_groups_that_one_task_would_give(spark):
-    points = spark.range(300).selectExpr("id", "greatest(id div 70, 2) AS key", "array(id % 7 + 0D, id % 11 + 0D) AS features")
-    assert_rows(peer_groups(points, "key", "id", 2, 5, max_points_in_task=60), rows_of(peer_groups(points, "key", "id", 2, 5)))
+    features = "array(id % 7 + 0D, id % 11 + 0D) AS features"
+    points = spark.range(300).selectExpr("id", "greatest(id div 70, 2) AS key", features)
+    in_one_task = rows_of(peer_groups(points, "key", "id", 2, 5))
+    assert_rows(peer_groups(points, "key", "id", 2, 5, max_points_in_task=60), in_one_task)

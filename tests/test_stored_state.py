@@ -70,7 +70,8 @@ def test_readers_see_all_old_labels_until_they_see_all_new_ones(spark, data_dir,
 
     def labels_by(set_name):
         staff, points = brute.staff(data_dir)
-        return sorted(zip((row["employee_id"] for row in staff), brute.nearest(points, brute.centroid_set(data_dir, set_name))[0]))
+        labels, _ = brute.nearest(points, brute.centroid_set(data_dir, set_name))
+        return sorted(zip((row["employee_id"] for row in staff), labels))
 
     monkeypatch.setattr(storage, "rename", read_then_publish)
     relabel_for_new_centroids(spark, data_dir, str(tmp_path))
