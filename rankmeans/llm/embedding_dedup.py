@@ -74,9 +74,9 @@ def near_duplicate_vectors(
     column named by ``within``, if any. A component is named by its least id, and that vector is kept.
 
     A vector that is null, empty or zero, has a null or non-finite element, or a null in ``within``, links with nothing.
-    Nor do vectors of different widths link. Copies are compared once, but each counts as a link, repeated rows too. Rows
-    that share an id are in one component, and a null id is replaced by :func:`id_or_stand_in`. An empty table gives no
-    rows, and other columns are ignored.
+    Nor do vectors of different widths link. Copies are compared once, but each counts as a link, repeated rows too.
+    Rows that share an id are in one component, and a null id is replaced by :func:`id_or_stand_in`. An empty table
+    gives no rows, and other columns are ignored.
     """
     vector, label = F.col("embedding").cast("array<double>"), F.col(within) if within else F.lit(0)
     finite = F.forall(vector, lambda element: F.coalesce(F.abs(element) < float("inf"), F.lit(False)))
@@ -137,7 +137,7 @@ def _hash_vectors(hashing: StableHashing, vectors: pa.ListArray) -> dict:
 
 
 def _link_block(hashing: StableHashing, block: pa.RecordBatch) -> Iterator[dict]:
-    """Yields no pairs, but for each linked vector of a tile the number of its links and one edge that stands for them."""
+    """Yields no pairs, but each linked vector's number of links in a tile, and one edge that stands for them."""
     for rows, matrix in _by_width(block["vector"]):
         part = block.drop_columns("vector").take(rows)
         copies, nodes = part["copies"].to_numpy(), part["least"].to_numpy()
@@ -145,7 +145,8 @@ def _link_block(hashing: StableHashing, block: pa.RecordBatch) -> Iterator[dict]
         n_links = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
         linked = np.flatnonzero(n_links)
         others = nodes[local_roots(len(rows), left, right)[linked]]
-        yield {"digest": part["digest"].take(linked), "n_links": n_links[linked], "node": nodes[linked], "other": others}
+        edges = {"node": nodes[linked], "other": others}
+        yield edges | {"digest": part["digest"].take(linked), "n_links": n_links[linked]}
 
 
 def _linked_pairs(hashing: StableHashing, block: pa.RecordBatch, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -52,7 +52,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Removes every run of 35 words that occurs twice, and tells what each document loses, with a digest of the rest."""
+    """Removes every repeated run of 35 words, and tells what each document loses, with a digest of the rest."""
     cut = remove_repeated_passages(read_corpus(spark, data_dir, "documents", "doc_id", "text"), min_words=35)
     kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

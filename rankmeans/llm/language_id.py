@@ -60,7 +60,7 @@ class PieceTrie:
         """Reads a file with one piece in Base64 and its rank on each line."""
         return cls(b64decode(line.partition(b" ")[0]) for line in Path(path).read_bytes().splitlines())
 
-    def matches(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def matches(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For each length from 1 on: the starts at which a piece of that length fits into ``room``, and the pieces."""
         nodes, length = np.zeros(len(starts), np.int64), 0
         while len(starts):
@@ -147,13 +147,14 @@ def fit_languages(
     even = np.full((n_pieces, len(sizes)), 1 / n_pieces)
     models = LanguageModels(trie, tuple(lang for lang, _ in sizes), n_documents / max(1, n_documents.sum()), even)
 
-    numbered = local_table(docs.sparkSession, [(no, *size) for no, size in enumerate(sizes)], "no int, lang string, n long")
+    rows = ((no, lang, n) for no, (lang, n) in enumerate(sizes))
+    numbered = local_table(docs.sparkSession, rows, "no int, lang string, n long")
     sample = usable.join(F.broadcast(numbered), "lang").where(F.pmod(F.xxhash64("text"), "n") < documents_per_language)
     words = sample.select("no", "text").mapInArrow(_count_words, "no int, word binary, copies bigint")
     words = checkpoint(words.groupBy("no", "word").agg(F.sum("copies").alias("copies")).sortWithinPartitions("no"))
     for _ in range(passes):
-        expect = partial(_expect_uses, trie, models.weights())
-        found = words.mapInArrow(expect, "no int, piece bigint, uses double").groupBy("no", "piece").sum("uses").toArrow()
+        expected = words.mapInArrow(partial(_expect_uses, trie, models.weights()), "no int, piece bigint, uses double")
+        found = expected.groupBy("no", "piece").sum("uses").toArrow()
         uses = np.zeros_like(even)
         uses[found["piece"], found["no"]] = found["sum(uses)"]
         probabilities = (1 - smoothing) * uses / np.maximum(1, uses.sum(axis=0)) + smoothing * even
@@ -165,9 +166,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Adds ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
-    A text that is null or has no letter is ``und`` with a score of 0, as is every text if no language was learned. A tie
-    goes to the first language. Only ``text`` is read, so repeated rows agree. An empty table gives no rows. Other columns
-    pass through, unless a result has their name.
+    A text that is null or has no letter is ``und`` with a score of 0, as is every text if no language was learned. A
+    tie goes to the first language. Only ``text`` is read, so repeated rows agree. An empty table gives no rows. Other
+    columns pass through, unless a result has their name.
     """
     identify = partial(_identify, models.trie, models.weights(), models.languages, models.priors)
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))

@@ -51,12 +51,12 @@ class Recipe:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Adds each row's ``size`` in words, its source's ``source_size`` and ``target``, its ``copies`` and words ``taken``.
+    """Adds each row's ``size``, ``copies`` and words ``taken``, and its source's ``source_size`` and ``target``.
 
-    Only sizes are shuffled, and a large source is ranked in many tasks. The result depends on the seed, not on how the
-    rows are partitioned. Null is a source like any other. Null and empty texts have size 0 and no copies. Rows that are
-    equal in id and size tie, and are sampled together; a null id is replaced by a hash of the text. An empty table gives
-    no rows. Other columns pass through, unless a result has their name.
+    Sizes count words. Only they are shuffled, and a large source is ranked in many tasks. The result depends on the
+    seed, not on how the rows are partitioned. Null is a source like any other. Null and empty texts have size 0 and no
+    copies. Rows that are equal in id and size tie, and are sampled together; a null id is replaced by a hash of the
+    text. An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     size = by_slices(lambda texts: {"n": np.diff(Words(texts).offsets)}, "n bigint", F.col("text"))["n"]
     # This key is never null, and sorts as the sources do with null last.
@@ -88,7 +88,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 
 def _targets(histogram: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's ``source_size`` and ``target``: its weight times a common level, unless that is beyond its limit."""
+    """Each source's ``source_size`` and ``target``: its weight times a common level, up to its limit."""
     totals = histogram.groupBy("source").agg(F.sum(F.expr("size * n")).alias("source_size"))
     weights = F.lit([float(weight) for weight in recipe.weights])
     sources = with_rank(totals, ["source"])
@@ -106,7 +106,7 @@ def _targets(histogram: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _designs(histogram: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
-    """Adds to each target its ``whole_copies``, the ``rate`` that gives the chances, and what the sample must supply."""
+    """Adds to each target its ``whole_copies``, the ``rate`` that sets the chances, and what a sample must give."""
     size, n = F.col("size"), F.col("n")
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - F.col("whole_copies") * F.col("source_size")

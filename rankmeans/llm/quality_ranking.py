@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from math import log
+from statistics import fmean
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -56,7 +57,8 @@ def fit_ranking(statistics: DataFrame, pairs: DataFrame, max_pairs: int = 100_00
 
     Pairs that name a null or unknown id are ignored. Repeated pairs count each time, and opposed ones cancel.
     """
-    chosen = pairs.select("winner_id", "loser_id").dropna().orderBy(F.xxhash64("winner_id", "loser_id")).limit(max_pairs)
+    pairs = pairs.select("winner_id", "loser_id").dropna()
+    chosen = pairs.orderBy(F.xxhash64("winner_id", "loser_id")).limit(max_pairs)
     named = chosen.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id"))
     known = statistics.join(F.broadcast(named), "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.min(F.array(*_features())).alias("features")).toArrow().sort_by("doc_id")
@@ -122,8 +124,8 @@ def score_quality(statistics: DataFrame, ranking: Ranking, reject_share: float,
     def around_quantile(_: int, n: int) -> set[int]:
         return {min(n - 1, max(0, round(reject_share * n) - below)) for below in (0, 1)}
 
-    around = [value for ranked in order_statistics(values, 1, around_quantile).values() for value in ranked.values.values()]
-    cut = sum(around) / max(1, len(around))
+    found = order_statistics(values, 1, around_quantile)
+    cut = fmean(found[0].values.values()) if found else 0.0
     shifted = _logistic(utility - cut + log(pass_mark / (1 - pass_mark)))
     score = F.when(~worded, 0.0).when(utility >= cut, F.greatest(shifted, F.lit(pass_mark))).otherwise(shifted)
     return statistics.withColumns({"utility": utility, "score": score}).withColumn(

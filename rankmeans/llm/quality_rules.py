@@ -86,7 +86,7 @@ def apply_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
 def cover_sequentially(
     features: pd.DataFrame, bad: np.ndarray, max_rules: int = 16, max_conditions: int = 4, min_precision: float = 0.75
 ) -> DecisionList:
-    """Learns rules until the bad examples are covered, or the next one rejects them with less than ``min_precision``."""
+    """Learns rules until the bad examples are covered, or the next one falls short of ``min_precision``."""
     rules, random = [], np.random.default_rng(0)
     while bad.any() and len(rules) < max_rules:
         held_back = np.zeros(len(bad), bool)
@@ -137,7 +137,7 @@ def _grow(features: pd.DataFrame, bad: np.ndarray, max_conditions: int) -> Rule:
 
 
 def _best_split(feature: pd.Series, bad: np.ndarray, above: bool) -> tuple[float, float, Condition | None]:
-    """The greatest FOIL gain on one side of a feature, the relative gap in which its threshold lies, and the condition."""
+    """The greatest FOIL gain on one side of a feature, the relative gap around its threshold, and the condition."""
     values, value_nos = np.unique(feature, return_inverse=True)
     if len(values) < 2:
         return 0.0, 0.0, None

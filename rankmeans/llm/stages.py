@@ -21,7 +21,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops the documents that fail the base checks or a rule learned from the folder's labels, null texts among them."""
+    """Drops the documents that fail the base checks, as null texts do, or a rule learned from the folder's labels."""
     rules = learn_rules(docs, read_corpus(spark, data_dir, "labels"))
     return apply_rules(docs.select("text", F.struct("*").alias("row")), rules).where("kept").select("row.*")
 
@@ -32,7 +32,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts out every run of 35 words that occurs twice, and updates ``n_chars``. A document that loses all words goes."""
+    """Cuts out every repeated run of 35 words, and updates ``n_chars``. A document that loses all words goes."""
     others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
     cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct(*map(_exactly, others)).alias("others")), 35)
     left = with_column_once(cut, "left", F.struct("kept_text", F.expr("n_removed < greatest(n_words, 1) AS stays")))

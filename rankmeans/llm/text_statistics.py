@@ -9,7 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankmeans.llm.arrays import count_marked, mark_ranges, offsets_of, opens_run, scramble, starts_window, window_hashes
+from rankmeans.llm.arrays import (
+    count_marked,
+    mark_ranges,
+    offsets_of,
+    opens_run,
+    scramble,
+    starts_window,
+    window_hashes,
+)
 from rankmeans.llm.rows import with_fields
 from rankmeans.llm.texts import Words, by_slices
 

@@ -43,7 +43,8 @@ class UrlRule:
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case. Empty if there is none."""
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def url_path(url: Column) -> Column:
@@ -59,15 +60,15 @@ def filter_urls(
     confidence: float = 0.95,
     long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
-    """Adds to each ``url`` its ``host``, ``path``, the ``rule`` that fits it, if any, and a ``verdict``: allow or block.
+    """Adds to each ``url`` its ``host``, ``path``, any ``rule`` that fits it, and a ``verdict``: allow or block.
 
-    The longest rule wins, and among equally long ones the first. Without a rule, a URL is blocked if its host's share of
-    bad pages is above ``max_bad_share`` with the given confidence, going by ``outcomes`` of ``(url, bad)``. The estimate
-    and its bound are added as ``bad_share`` and ``bad_share_low``.
+    The longest rule wins, and among equally long ones the first. Without a rule, a URL is blocked if its host's share
+    of bad pages is above ``max_bad_share`` with the given confidence, going by ``outcomes`` of ``(url, bad)``. The
+    estimate and its bound are added as ``bad_share`` and ``bad_share_low``.
 
     A null or malformed URL has an empty host and path, and all of them share one reputation. Null outcomes are ignored,
-    repeated ones count each time, and with none every host is allowed. Repeated pages agree, and an empty table gives no
-    rows. Other columns pass through, unless a result has their name.
+    repeated ones count each time, and with none every host is allowed. Repeated pages agree, and an empty table gives
+    no rows. Other columns pass through, unless a result has their name.
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("bad"))
     hosts = host_reputation(unlabelled.union(outcomes.select("url", "bad")), confidence, long_suffixes)
@@ -142,10 +143,16 @@ def _ancestors(name: Column, long_suffixes: Sequence[str]) -> dict[str, Column]:
 
 def _prior_weight(nodes: DataFrame, parent: str) -> float:
     """The beta prior's weight that explains how much more siblings differ than chance would make them."""
-    sums = "count(*) AS k", "sum(n) AS n", "sum(n_bad) / sum(n) AS p", "sum(pow(n, 2)) AS n2", "sum(n_bad / n * n_bad) AS q"
+    sums = (
+        "count(*) AS k",
+        "sum(n) AS n",
+        "sum(n_bad) / sum(n) AS p",
+        "sum(pow(n, 2)) AS squared_sizes",
+        "sum(n * pow(n_bad / n, 2)) AS squared_shares",
+    )
     families = nodes.where("n > 0").groupBy(parent).agg(*map(F.expr, sums)).where("k > 1")
     excess, possible = families.selectExpr(
-        "sum(q - n * p * p - p * (1 - p) * (k - 1))", "sum(p * (1 - p) * (n - n2 / n - (k - 1)))"
+        "sum(squared_shares - n * p * p - p * (1 - p) * (k - 1))", "sum(p * (1 - p) * (n - squared_sizes / n - k + 1))"
     ).first()
     if not possible or possible < 1e-9:
         return _DEFAULT_PRIOR

@@ -131,7 +131,8 @@ def test_a_stopped_run_carries_on_after_its_completed_stages(spark, data_dir, tm
     def stop(*args):
         raise KeyboardInterrupt
 
+    stages = [("few", lambda _, docs, __: docs.where("doc_id < 3")), ("ids", stop)]
     with pytest.raises(KeyboardInterrupt):
-        run_stages(spark, [("few", lambda _, docs, __: docs.where("doc_id < 3")), ("ids", stop)], data_dir, str(tmp_path))
+        run_stages(spark, stages, data_dir, str(tmp_path))
     stages = [("few", stop), ("ids", lambda _, docs, __: docs.select("doc_id"))]
     assert_rows(run_stages(spark, stages, data_dir, str(tmp_path)), [(0,), (1,), (2,)])

@@ -22,6 +22,7 @@ from tests.llm import brute_force as brute
 from tests.llm.made_up import corpus_with_repeats, documents, edited, prose
 from tests.support import assert_rows, rows_of
 
+SMALL_SETS = st.lists(st.frozensets(st.integers(0, 11)), min_size=2, max_size=14)
 VECTOR_COLUMNS = "vec_id bigint, embedding array<double>, label int"
 
 
@@ -46,7 +47,7 @@ def test_any_two_members_that_are_not_both_settled_meet_in_one_tile(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.frozensets(st.integers(0, 11)), min_size=2, max_size=14), st.sampled_from([3, 64]), st.integers(1, 10))
+@given(SMALL_SETS, st.sampled_from([3, 64]), st.integers(1, 10))
 def test_signature_trees_lose_no_link(sets, signature_bits, tenths):
     def join(every_link):
         return TileJoin(as_arrays(sets), Fraction(tenths, 10), every_link, signature_bits)

@@ -49,12 +49,16 @@ def rank(docs):
     return score_quality(statistics, ranking, estimate_bad_share(statistics, labels, ranking))
 
 
+def judge_urls(docs):
+    return filter_urls(docs.withColumn("url", F.col("text")), docs.selectExpr("text AS url", "doc_id > 1 AS bad"))
+
+
 OPERATORS = {
     "rules": lambda docs: apply_rules(docs, learn_rules(docs, labels_of(docs))),
     "passages": remove_repeated_passages,
     "bytes": remove_repeated_bytes,
     "mix": plan_mix,
-    "urls": lambda docs: filter_urls(docs.withColumn("url", F.col("text")), docs.selectExpr("text AS url", "doc_id > 1 AS bad")),
+    "urls": judge_urls,
     "vectors": lambda docs: near_duplicate_vectors(docs.selectExpr("*", "doc_id vec_id", "array(n_chars) embedding")),
     "jaccard": similar_groups,
     "ranking": rank,

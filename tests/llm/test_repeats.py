@@ -107,7 +107,8 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_come_last(spark):
 
 def test_no_group_grows_with_a_line_that_every_document_has(spark):
     chance = random.Random(0)
-    docs = documents(spark, [f"{prose(chance, 20)} {'the same long line, ' * 4}{prose(chance, 20)}" for _ in range(4_000)])
+    line = "the same long line, " * 4
+    docs = documents(spark, [f"{prose(chance, 20)} {line}{prose(chance, 20)}" for _ in range(4_000)])
     search = passages.RepeatSearch(Bytes, 100, mark_later_windows, True, segments_per_group=100)
     routes = passages._routes(docs, docs.selectExpr("doc_id AS doc", "0 AS version", "struct(text) AS row"), search)
     assert routes.count() > 4_000 and max(n for _, n in rows_of(routes.groupBy("group").count())) < 500

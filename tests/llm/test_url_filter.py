@@ -30,7 +30,8 @@ def test_the_longest_rule_that_fits_decides(spark):
         *[(url, "", "", None, "allow") for url in ("example.com/en/", "", None, None)],
     ]
     pages = local_table(spark, [row[:1] for row in expected], "url string")
-    assert_rows(filter_urls(pages, outcomes(spark, {}), URL_RULES).select("url", "host", "path", "rule", "verdict"), expected)
+    judged = filter_urls(pages, outcomes(spark, {}), URL_RULES)
+    assert_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
 
 
 FINE_DOMAINS = [f"fine{no}.{suffix}" for no in range(6) for suffix in ("test", "co.uk")]
