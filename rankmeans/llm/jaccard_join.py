@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankmeans.frames import checkpoint
-from rankmeans.llm.arrays import opens_run, scramble, window_hashes
+from rankmeans.llm.arrays import offsets_of, opens_run, scramble, window_hashes
 from rankmeans.llm.components import connected_components
 from rankmeans.llm.frequent import SAMPLE_ONE_IN, FrequentKeys, frequent_keys
 from rankmeans.llm.groups import TILE, all_tiles, fill_tiles, map_blocks, tile_sides
@@ -109,10 +109,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """The sorted, distinct shingle hashes of each text."""
+    """The sorted, distinct shingle hashes of each text.
+
+    Their top bits put long shingles first. Those are seldom shared by chance, unlike runs of short, everyday words.
+    """
     words = Words(pc.ascii_lower(texts))
-    hashes = words.hashes()
-    shingles = scramble(window_hashes(hashes, shingle_words))
+    hashes, letters = words.hashes(), offsets_of(words.ends - words.starts)
+    shortness = np.maximum(0, 63 - (letters[shingle_words:] - letters[:-shingle_words])).view(np.uint64)
+    shingles = scramble(window_hashes(hashes, shingle_words)) >> np.uint64(6) | shortness << np.uint64(58)
     sets = []
     for start, end in pairwise(words.offsets.tolist()):
         if end - start >= shingle_words:
