@@ -19,12 +19,18 @@ TILE = ("group", "low_chunk", "high_chunk")
 
 
 def map_blocks(
-    rows: DataFrame, keys: Sequence[str], load: Column, kernel: Callable[[pa.RecordBatch], Iterable[Mapping]], ddl: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    load: Column,
+    kernel: Callable[[pa.RecordBatch], Iterable[Mapping]],
+    ddl: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Like ``applyInArrow`` for very many small groups: ``kernel`` is given a *block* of whole groups at a time.
 
     ``load`` is the share of a block that a row fills. The kernel yields dicts of the columns in ``ddl``.
-    The caller must bound the size of a group.
+    The caller must bound the size of a group, and give an ``order`` if the kernel's rows depend on it: a task that is
+    repeated after the loss of an executor must give the same ones.
     """
     schema = arrow_schema(ddl)
 
@@ -33,7 +39,7 @@ def map_blocks(
             for columns in kernel(pa.concat_batches([part for _, part in parts])):
                 yield record_batch(columns, schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).withColumn("load", load).mapInArrow(run, ddl)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).withColumn("load", load).mapInArrow(run, ddl)
 
 
 def opens_group(block: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -180,8 +180,8 @@ class _Join:
         """The links inside the tiles: all of them, or just enough to connect what they connect."""
         load = F.coalesce(F.octet_length("text"), F.lit(0)) / SLICE_BYTES
         kernel = partial(_link_block, self.similarity, every_link)
-        rows = fill_tiles(tiles, self.texts, "node")
-        return map_blocks(rows, TILE, load, kernel, "node bigint, other bigint, n_shared bigint, n_union bigint")
+        ddl = "node bigint, other bigint, n_shared bigint, n_union bigint"
+        return map_blocks(fill_tiles(tiles, self.texts, "node"), TILE, load, kernel, ddl, order=["node", "text"])
 
     def _guests(self, sets: DataFrame, common: bool) -> DataFrame:
         """Sends each set to the groups of other documents, by the rare or by the common shingles of its prefix."""
