@@ -53,10 +53,10 @@ class Recipe:
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Adds each row's ``size``, ``copies`` and words ``taken``, and its source's ``source_size`` and ``target``.
 
-    Sizes count words. Only they are shuffled, and a large source is ranked in many tasks. The result depends on the
-    seed, not on how the rows are partitioned. Null is a source like any other. Null and empty texts have size 0 and no
-    copies. Rows that are equal in id and size tie, and are sampled together; a null id is replaced by a hash of the
-    text. An empty table gives no rows. Other columns pass through, unless a result has their name.
+    Sizes count all words of a text. Only they are shuffled, and a large source is ranked in many tasks. The result
+    depends on the seed, not on how the rows are partitioned. Null is a source like any other. Null and empty texts have
+    size 0 and no copies. Rows that are equal in id and size tie, and are sampled together; a null id is replaced by a
+    hash of the text. An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     size = by_slices(lambda texts: {"n": np.diff(Words(texts).offsets)}, "n bigint", F.col("text"))["n"]
     # This key is never null, and sorts as the sources do with null last.

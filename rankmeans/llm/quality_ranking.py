@@ -113,8 +113,8 @@ def score_quality(statistics: DataFrame, ranking: Ranking, reject_share: float,
     """Adds ``utility``, a ``score`` from 0 to 1 that rises with it, and ``predicted``, 1 from ``pass_mark`` on.
 
     Scores are shifted so that the pass mark lies at the exact ``reject_share`` quantile of all documents with words.
-    Those that tie there pass. Null and empty texts score 0. A score reads no id, so repeated rows agree. An empty table
-    gives no rows. Other columns pass through, unless a result has their name.
+    Those that tie there pass. Null and empty texts score 0, and long ones are scored whole. A score reads no id, so
+    repeated rows agree. An empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     if not (0 <= reject_share <= 1 and 0 < pass_mark < 1):
         raise ValueError(f"a share and a pass mark lie between 0 and 1, got {reject_share} and {pass_mark}")

@@ -1,4 +1,8 @@
-"""The operators as steps from one table of documents to the next, and a runner that stores each step's result."""
+"""The operators as steps from one table of documents to the next, and a runner that stores each step's result.
+
+Every step reads whole texts of any length, gives no rows for an empty table, and passes extra columns through whatever
+they are called. Only the last one adds columns. Nulls outside ``text`` never make a row go.
+"""
 
 from __future__ import annotations
 
@@ -21,18 +25,27 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops the documents that fail the base checks, as null texts do, or a rule learned from the folder's labels."""
+    """Drops the documents that fail the base checks, as null texts do, or a rule learned from the folder's labels.
+
+    Empty texts go too. Repeated rows all stay or all go.
+    """
     rules = learn_rules(docs, read_corpus(spark, data_dir, "labels"))
     return apply_rules(docs.select("text", F.struct("*").alias("row")), rules).where("kept").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first of the documents that share 80% of their 5-word shingles. Those without words all stay."""
+    """Keeps the first of the documents that share 80% of their 5-word shingles. Those without words all stay.
+
+    The first has the least id, and a null id comes last. Of rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts out every repeated run of 35 words, and updates ``n_chars``. A document that loses all words goes."""
+    """Cuts out every repeated run of 35 words, and updates ``n_chars``. A document that loses all words goes.
+
+    Null and empty texts stay as they are. Rows that are equal in id and text do not count as repeats of each other.
+    """
     others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
     cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct(*map(_exactly, others)).alias("others")), 35)
     left = with_column_once(cut, "left", F.struct("kept_text", F.expr("n_removed < greatest(n_words, 1) AS stays")))
@@ -41,12 +54,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources weigh 1, 2 and 3 in turn. Those without words go."""
+    """Repeats or leaves out documents so that the sources weigh 1, 2 and 3 in turn. Those without words go.
+
+    A null source comes last. Repeated rows are taken equally often.
+    """
     return mix_sources(docs, SOURCE_MIX)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replaces each row's text by its ``token_ids`` and ``n_tokens``. A null text has no tokens."""
+    """Replaces each row's text by its ``token_ids`` and ``n_tokens``. A null or empty text has no tokens.
+
+    Every row is encoded, repeated ones too. Input columns of those two names are replaced.
+    """
     encoded = docs.withColumn("token_ids", encode(F.col("text"), WordBpe(vocabulary_file(TOKENIZER_FILE))))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 

@@ -66,9 +66,9 @@ def filter_urls(
     of bad pages is above ``max_bad_share`` with the given confidence, going by ``outcomes`` of ``(url, bad)``. The
     estimate and its bound are added as ``bad_share`` and ``bad_share_low``.
 
-    A null or malformed URL has an empty host and path, and all of them share one reputation. Null outcomes are ignored,
-    repeated ones count each time, and with none every host is allowed. Repeated pages agree, and an empty table gives
-    no rows. Other columns pass through, unless a result has their name.
+    URLs may be of any length. A null, empty or malformed one has an empty host and path, and all of them share one
+    reputation. Null outcomes are ignored, repeated ones count each time, and with none every host is allowed. Repeated
+    pages agree, and an empty table gives no rows. Other columns pass through, unless a result has their name.
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("bad"))
     hosts = host_reputation(unlabelled.union(outcomes.select("url", "bad")), confidence, long_suffixes)
