@@ -6,8 +6,10 @@ relies on the file system renaming a folder in one step.
 
 from __future__ import annotations
 
+import atexit
 import json
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -20,14 +22,18 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all machines of the cluster can reach. Only a single-machine session may leave it unset."""
+    """The folder that all machines of the cluster can reach.
+
+    Only a single-machine session may leave it unset. It then gets a temporary one, which ends with the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rankmeans-"))
+    context.setCheckpointDir(temporary := tempfile.mkdtemp(prefix="rankmeans-"))
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
     return context.getCheckpointDir()
 
 
