@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rankmeans.frames import releasing_checkpoints
 from rankmeans.llm import stages
 from rankmeans.sources.storage import fresh_folder
 
@@ -23,3 +26,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     carries on when it is given the same ``out_dir``.
     """
     return stages.run_stages(spark, STAGES, sf_dir, out_dir or fresh_folder(spark, "corpus"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="the folder for the tables of the stages")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    with releasing_checkpoints(spark):
+        encoded = run(spark, options.data_dir, options.out_dir)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
