@@ -40,7 +40,7 @@ def learn_boxes(points: DataFrame, centroids: Centroids, depth: int = 4) -> list
     shares = F.expr(f"array({', '.join(f'{no / N_THRESHOLDS}D' for no in range(N_THRESHOLDS))})")
     with cached(labelled):
         quantiles = (F.percentile_approx(labelled.features[dim], shares) for dim in range(centroids.width))
-        if None in (found := labelled.agg(*quantiles).first()):
+        if not all(found := labelled.agg(*quantiles).first()):
             return []
         thresholds, everywhere = [np.unique(values) for values in found], np.full(centroids.width, np.inf)
         boxes = [Box(-everywhere, everywhere, np.zeros(len(centroids), np.int64))]

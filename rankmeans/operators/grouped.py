@@ -1,8 +1,8 @@
 """One independent fit for every group, for any number of groups of any size.
 
-A group that is measured to be small is sent to one task and fitted there, which takes one shuffle however many
-passes it needs. A large group is never gathered. Large groups are fitted side by side by ordinary distributed passes,
-in waves of a bounded number of groups.
+A group that is measured to be small is sent to one task and fitted there along with many others, which takes one
+shuffle however many passes it needs. A large group is never gathered. Large groups are fitted side by side by ordinary
+distributed passes, in waves of a bounded number of groups.
 """
 
 from __future__ import annotations
@@ -12,16 +12,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankmeans.centroids import Centroids
 from rankmeans.frames import checkpoint, local_table, shuffle_partitions
-from rankmeans.functions.blocks import as_matrix, nearest_slots
+from rankmeans.functions.blocks import as_lists, as_matrix
+from rankmeans.functions.distances import Metric
 from rankmeans.operators.assign import nearest_by_part
-from rankmeans.operators.kmeans import TO_FIXPOINT, fit_from_ranks
-from rankmeans.operators.lloyd import Block, Rules, refine_block
+from rankmeans.operators.kmeans import fit_from_ranks
+from rankmeans.operators.lloyd import Rules
+from rankmeans.operators.lockstep import GroupCentroids, group_numbers, in_lots, refine_in_lockstep
 from rankmeans.operators.seeding import SeedRequest, SeedRule
 from rankmeans.operators.skew import lookup_join
 from rankmeans.operators.training import TrainingSet
@@ -45,7 +47,7 @@ def fit_groups(
     key: str,
     member: str,
     seeding: SeedRule,
-    rules: Rules = TO_FIXPOINT,
+    metric: Metric = Metric.EUCLIDEAN,
     max_coordinates_in_task: int = MAX_COORDINATES_IN_TASK,
     groups_per_wave: int = GROUPS_PER_WAVE,
     groups: DataFrame | None = None,
@@ -67,13 +69,13 @@ def fit_groups(
     fair_share = total // shuffle_partitions(points.sparkSession)
     limit = min(max(fair_share, MIN_COORDINATES_IN_TASK), max_coordinates_in_task)
     if greatest <= limit:
-        return GroupFits(_fit_in_tasks(points, key, seeding, rules), sizes)
+        return GroupFits(_fit_in_tasks(points, key, seeding, metric, total), sizes)
 
     large = groups.where(F.col("n_coordinates") > limit)
-    of_small = _fit_in_tasks(lookup_join(points, large.select(key), [key], "left_anti"), key, seeding, rules)
+    of_small = _fit_in_tasks(lookup_join(points, large.select(key), [key], "left_anti"), key, seeding, metric, total)
     n_waves = ceil(large.count() / groups_per_wave)
     waves = large.where(seedable).withColumn("wave", F.pmod(F.xxhash64(key), F.lit(n_waves)))
-    return GroupFits(of_small.unionByName(_fit_in_waves(points, waves, key, seeding, rules)), sizes)
+    return GroupFits(of_small.unionByName(_fit_in_waves(points, waves, key, seeding, metric)), sizes)
 
 
 def refused_groups(sizes: DataFrame, expected: DataFrame, key: str, seeding: SeedRule) -> DataFrame:
@@ -87,40 +89,45 @@ def _why_refused(seeding: SeedRule) -> Column:
     return F.when(F.col("k") < seeding.least_k, "k_too_small").when(F.col("k") > F.col("n_points"), "too_few_points")
 
 
-def _fit_in_tasks(points: DataFrame, key: str, seeding: SeedRule, rules: Rules) -> DataFrame:
-    def fit_group(group):
+def _fit_in_tasks(points: DataFrame, key: str, seeding: SeedRule, metric: Metric, n_coordinates: int) -> DataFrame:
+    def fit_equally_wide(rows: pa.Table) -> pa.Table:
+        groups, copies = group_numbers(rows, [key]), rows["copies"].to_numpy()
+        matrix = as_matrix(rows["features"], len(rows["features"][0]))
+        seeds = _seeds_of_groups(matrix, copies, groups, rows["k"].to_numpy(), seeding)
+        ended, _ = refine_in_lockstep(matrix, copies, groups, seeds, metric, reorder=True)
+        labelled = rows.append_column("slot", [ended.nearest(matrix, groups, metric)[0]])
+        totals = [("copies", "sum"), ("member", "min"), ("member", "max")]
+        keys, slots, *counted = labelled.group_by([key, "slot"], use_threads=False).aggregate(totals).columns
+        cluster_ids = (slots - ended.groups.searchsorted(ended.groups[slots])).astype(np.int32)
+        return pa.table([keys, cluster_ids, as_lists(ended.coords[slots]), *counted], names=schema.names)
+
+    def fit_lot(lot):
         # Sorting fixes the order of addition, so the result does not depend on how the rows arrived.
-        group = group.sort_by("member")
-        members, copies = group["member"].to_numpy(), group["copies"].to_numpy()
-        block = Block.weighted(as_matrix(group["features"], len(group["features"][0])), copies)
-        ranks = seeding.ranks(int(copies.sum()), group["k"][0].as_py())
-        if not ranks:
-            return pa.table({})
-        fit = refine_block(block, _seeds_in_block(block, ranks), rules)
-        slots, _ = nearest_slots(block.points, fit.centroids.coords, rules.metric)
-        occupied = np.unique(slots)
-        return pa.table(
-            {
-                key: pa.repeat(group[key][0], len(occupied)),
-                "cluster_id": occupied.astype(np.int32),
-                "centroid": fit.centroids.coords[occupied].tolist(),
-                "n_members": [copies[slots == slot].sum() for slot in occupied],
-                "min_member": np.array([members[slots == slot][0] for slot in occupied]),
-                "max_member": np.array([members[slots == slot][-1] for slot in occupied]),
-            }
-        )
-
-    usable = points.where(F.col("k") >= seeding.least_k)
-    return usable.groupBy(key).applyInArrow(fit_group, _cluster_schema(points, key))
-
-
-def _seeds_in_block(block: Block, ranks: list[int]) -> Centroids:
-    orders = block.points.argsort(axis=0).T
-    rows = [order[block.copies[order].cumsum().searchsorted(ranks, side="right")] for order in orders]
-    return Centroids.ordered(np.take_along_axis(block.points, np.transpose(rows), axis=0))
-
-
-def _fit_in_waves(points: DataFrame, groups: DataFrame, key: str, seeding: SeedRule, rules: Rules) -> DataFrame:
+        lot = lot.sort_by([(key, "ascending"), ("member", "ascending")])
+        groups = group_numbers(lot, [key])
+        lot = lot.filter(np.bincount(groups, lot["copies"])[groups] >= lot["k"].to_numpy())
+        widths = pc.list_value_length(lot["features"]).to_numpy()
+        fitted = [fit_equally_wide(lot.filter(widths == width)) for width in np.unique(widths)]
+        return pa.concat_tables(fitted or [pa.table({})])
+
+    schema = _cluster_schema(points, key)
+    return in_lots(points.where(F.col("k") >= seeding.least_k), [key], n_coordinates).applyInArrow(fit_lot, schema)
+
+
+def _seeds_of_groups(
+    points: np.ndarray, copies: np.ndarray, groups: np.ndarray, ks: np.ndarray, seeding: SeedRule
+) -> GroupCentroids:
+    firsts = np.flatnonzero(np.diff(groups, prepend=-1))
+    sizes = np.add.reduceat(copies, firsts)
+    ranks = [seeding.ranks(size, k) for size, k in zip(sizes.tolist(), ks[firsts].tolist())]
+    owners = np.arange(len(ranks)).repeat([len(own) for own in ranks])
+    places = np.concatenate(ranks) + (sizes.cumsum() - sizes)[owners]
+    orders = (np.lexsort((values, groups)) for values in points.T)
+    rows = [order[copies[order].cumsum().searchsorted(places, side="right")] for order in orders]
+    return GroupCentroids(np.take_along_axis(points, np.transpose(rows), axis=0), owners, np.arange(len(owners)))
+
+
+def _fit_in_waves(points: DataFrame, groups: DataFrame, key: str, seeding: SeedRule, metric: Metric) -> DataFrame:
     """Files the points by wave first, so that each wave reads only its own."""
     spark = points.sparkSession
     folder, results = fresh_folder(spark, "clusters-of-large-groups"), []
@@ -131,22 +138,25 @@ def _fit_in_waves(points: DataFrame, groups: DataFrame, key: str, seeding: SeedR
         for width, wave, keys_and_ks in waves.toLocalIterator():
             wave_points = spark.read.schema(points.schema).parquet(f"{work}/points/width={width}/wave={wave}")
             results.append(f"{folder}/{width}-{wave}")
-            _fit_side_by_side(wave_points, key, dict(keys_and_ks), width, seeding, rules).write.parquet(results[-1])
+            _fit_side_by_side(wave_points, key, dict(keys_and_ks), width, seeding, metric).write.parquet(results[-1])
     return spark.read.schema(_cluster_schema(points, key)).parquet(*results)
 
 
-def _fit_side_by_side(points: DataFrame, key: str, ks: dict, width: int, seeding: SeedRule, rules: Rules) -> DataFrame:
+def _fit_side_by_side(
+    points: DataFrame, key: str, ks: dict, width: int, seeding: SeedRule, metric: Metric
+) -> DataFrame:
     spark = points.sparkSession
     parts = local_table(spark, enumerate(ks), StructType().add("part", "integer").add(points.schema[key]))
     points = points.join(F.broadcast(parts), key)
     with TrainingSet(points, width, part="part", copies="copies") as training:
-        fits = fit_from_ranks(training, [SeedRequest(k, seeding, part) for part, k in enumerate(ks.values())], rules)
+        requests = [SeedRequest(k, seeding, part) for part, k in enumerate(ks.values())]
+        fits = fit_from_ranks(training, requests, Rules(metric))
 
     by_part = {part: fit.centroids for part, fit in enumerate(fits)}
 
     @F.arrow_udf("int")
     def nearest(features, parts):
-        return pa.array(nearest_by_part(as_matrix(features, width), parts.to_numpy(), by_part, rules.metric))
+        return pa.array(nearest_by_part(as_matrix(features, width), parts.to_numpy(), by_part, metric))
 
     rows = ((part, *centroid) for part, own in by_part.items() for centroid in enumerate(own.coords))
     centroids = local_table(spark, rows, "part int, cluster_id int, centroid array<double>")

@@ -11,15 +11,15 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rankmeans.centroids import Centroids
 from rankmeans.frames import checkpoint, fingerprint
-from rankmeans.functions.blocks import as_lists, as_matrix, nearest_slots
+from rankmeans.functions.blocks import as_lists, as_matrix
 from rankmeans.functions.distances import Metric
-from rankmeans.operators.lloyd import Block, Rules, refine_block
+from rankmeans.operators.lockstep import GroupCentroids, group_numbers, in_lots, refine_in_lockstep
 from rankmeans.operators.pivot_search import assign_within_groups
 from rankmeans.operators.points import per_dimension
 from rankmeans.operators.skew import lookup_join
@@ -50,37 +50,42 @@ def converge_groupings(
         as_arrays = "array(double(centroid)) AS centroid", "transform(members, x -> array(double(x))) AS members"
         lines = lines.selectExpr("line_id", *keys, *as_arrays)
     lines = checkpoint(lines)
-    terms = (F.sum(F.size("members")).cast("double") * F.count("*") * width).alias("terms")
-    large = checkpoint(lines.groupBy(*keys).agg(terms).where(F.col("terms") > max_terms_in_task).select(*keys))
+    n_coordinates = (F.sum(F.size("members")) * width).alias("n_coordinates")
+    sizes = checkpoint(lines.groupBy(*keys).agg(n_coordinates, F.count("*").alias("n_lines")))
+    large = sizes.where(F.col("n_coordinates") > max_terms_in_task / F.col("n_lines")).select(*keys)
+    total = sizes.agg(F.sum(F.col("n_coordinates") + F.col("n_lines") * width)).first()[0] or 0
     if large.isEmpty():
-        return _converge_in_tasks(lines, keys, width, metric)
-    small = _converge_in_tasks(lookup_join(lines, large, keys, "left_anti"), keys, width, metric)
+        return _converge_in_tasks(lines, keys, width, metric, total)
+    small = _converge_in_tasks(lookup_join(lines, large, keys, "left_anti"), keys, width, metric, total)
     return small.union(_converge_together(lookup_join(lines, large, keys), keys, width, metric).select(small.columns))
 
 
-def _converge_in_tasks(lines: DataFrame, keys: list[str], width: int, metric: Metric) -> DataFrame:
-    def converge(grouping):
-        grouping = grouping.sort_by("line_id")
-        members = grouping["members"].combine_chunks()
-        points, saved_slots = as_matrix(members.flatten(), width), members.value_parent_indices().to_numpy()
-        if not len(points):
+def _converge_in_tasks(lines: DataFrame, keys: list[str], width: int, metric: Metric, n_coordinates: int) -> DataFrame:
+    def converge(lot):
+        lot = lot.sort_by([(name, "ascending") for name in (*keys, "line_id")])
+        groups = group_numbers(lot, keys)
+        lot = lot.filter(np.bincount(groups, pc.list_value_length(lot["members"]))[groups] > 0)
+        if not len(lot):
             return pa.table({})
-        start = Centroids(grouping["line_id"].to_numpy(), as_matrix(grouping["centroid"], width))
-        fit = refine_block(Block.weighted(points, np.ones(len(points), np.int64)), start, Rules(metric, keep_ids=True))
-        ended = fit.centroids[nearest_slots(points, fit.centroids.coords, metric)[0]]
+        members, line_ids = lot["members"].combine_chunks(), lot["line_id"].to_numpy()
+        points, saved_on = as_matrix(members.flatten(), width), members.value_parent_indices().to_numpy()
+        start = GroupCentroids(as_matrix(lot["centroid"], width), group_numbers(lot, keys), np.arange(len(lot)))
+        groups = start.groups[saved_on]
+        ended, passes = refine_in_lockstep(points, np.ones(len(points)), groups, start, metric, reorder=False)
+        joined = ended.take(ended.nearest(points, groups, metric)[0])
         found = {
-            "line_id": start.ids[saved_slots],
-            "member_no": np.arange(len(points), dtype=np.int32) - members.offsets.to_numpy()[saved_slots],
+            "line_id": line_ids[saved_on],
+            "member_no": np.arange(len(points), dtype=np.int32) - members.offsets.to_numpy()[saved_on],
             "features": as_lists(points),
-            "centroid_id": ended.ids,
-            "start": as_lists(start.coords[start.ids.searchsorted(ended.ids)]),
-            "coords": as_lists(ended.coords),
-            "passes": np.full(len(points), fit.passes, np.int32),
+            "centroid_id": line_ids[joined.ids],
+            "start": as_lists(start.coords[joined.ids]),
+            "coords": as_lists(joined.coords),
+            "passes": passes[groups],
         }
-        return pa.table({key: pa.repeat(grouping[key][0], len(points)) for key in keys} | found)
+        return pa.table({key: lot[key].take(saved_on) for key in keys} | found)
 
     schema = StructType([*lines.select(*keys).schema, *StructType.fromDDL(_MEMBER_COLUMNS)])
-    return lines.groupBy(*keys).applyInArrow(converge, schema)
+    return in_lots(lines, keys, n_coordinates).applyInArrow(converge, schema)
 
 
 def _converge_together(lines: DataFrame, keys: list[str], width: int, metric: Metric) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rankmeans.frames import by_dimension, checkpoint
 from rankmeans.functions.distances import Metric
 from rankmeans.operators.grouped import GroupFits, fit_groups, refused_groups
-from rankmeans.operators.lloyd import Rules
 from rankmeans.operators.peer_groups import peer_groups
 from rankmeans.operators.points import group_means, is_complete, value_counts
 from rankmeans.operators.seeding import SeedRule
@@ -84,5 +83,5 @@ def small_peer_groups(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _tiers_per_group(values: DataFrame, key: str) -> GroupFits:
-    fits = fit_groups(checkpoint(values), key, "value", SeedRule.FROM_TOP, Rules(Metric.FLOAT32))
+    fits = fit_groups(checkpoint(values), key, "value", SeedRule.FROM_TOP, Metric.FLOAT32)
     return fits._replace(clusters=fits.clusters.withColumn("centroid", F.col("centroid")[0].cast("float")))

@@ -16,7 +16,6 @@ from functools import partial
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rankmeans.frames import shuffle_partitions
 from rankmeans.functions.cluster_text import SEPARATOR

@@ -18,7 +18,6 @@ from rankmeans.sources.cluster_files import (
     parse_scalar_clusters,
     parse_vector_clusters,
     read_clusters,
-    read_member_lists,
     write_clusters,
     write_member_lists,
 )

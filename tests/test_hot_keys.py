@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rankmeans import Metric, Rules, SeedRule
+from rankmeans import Metric, SeedRule
 from rankmeans.frames import local_table
 from rankmeans.operators.assign import assign_from_table
 from rankmeans.operators.grouped import fit_groups, refused_groups
@@ -119,7 +119,7 @@ def test_large_groups_get_the_same_clusters_without_being_gathered(spark):
     ]
     points = local_table(spark, rows, "key string, k int, id bigint, copies int, features array<double>")
     in_tasks = fit_groups(points, "key", "id", SeedRule.FROM_BOTTOM)
-    in_waves = fit_groups(points, "key", "id", SeedRule.FROM_BOTTOM, Rules(), 100, groups_per_wave=2)
+    in_waves = fit_groups(points, "key", "id", SeedRule.FROM_BOTTOM, max_coordinates_in_task=100, groups_per_wave=2)
     assert_rows(in_waves.clusters, rows_of(in_tasks.clusters))
     assert {row[0] for row in rows_of(in_waves.clusters)} == shapes.keys() - {"no k"}
 
