@@ -16,6 +16,9 @@ from rankmeans.llm.texts import arrow_schema, record_batch
 from rankmeans.operators.skew import lookup_join
 
 TILE = ("group", "low_chunk", "high_chunk")
+# More chunks mean more copies of each member. So beyond this many they grow instead, to at most this load.
+_ENOUGH_CHUNKS = 32
+_GREATEST_LOAD = 8
 
 
 def map_blocks(
@@ -47,6 +50,12 @@ def opens_group(block: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return opens_run(*(block[key].to_numpy() for key in keys))
 
 
+def chunks_for(load: Column) -> Column:
+    """An aggregate: how many chunks a group is cut into. The loads are added exactly, so a retry finds the same."""
+    total = F.sum(F.ceil(load * 1e6)) / 1e6
+    return F.ceil(F.greatest(F.least(total, F.lit(_ENOUGH_CHUNKS)), total / _GREATEST_LOAD))
+
+
 def all_tiles(members: DataFrame, member: str) -> DataFrame:
     """Places the members of groups in *tiles*, so that any two of a group meet in exactly one.
 
@@ -55,7 +64,7 @@ def all_tiles(members: DataFrame, member: str) -> DataFrame:
     a pair of them. So a group of any size is shared among tasks. Groups with nothing to compare give no rows.
     """
     settled, load = F.col("settled"), F.col("load")
-    n_open, n_settled = (F.ceil(F.sum(F.when(kind, load).otherwise(0))) for kind in (~settled, settled))
+    n_open, n_settled = (chunks_for(F.when(kind, load).otherwise(0)) for kind in (~settled, settled))
     plans = members.groupBy("group").agg(n_open.alias("n_open"), n_settled.alias("n_settled"), F.count("*").alias("n"))
     planned = lookup_join(members, plans.where("n > 1 AND n_open > 0").drop("n"), ["group"])
 

@@ -5,7 +5,9 @@ walked together, and a pair of nodes is dropped as soon as the most that their s
 
 A bitmap over a whole corpus would have every bit set, so Spark first forms groups that lose no link. With all shingles
 in one order, rare ones first, two similar sets share one near the start of both (Xiao, Wang, Lin and Yu, 2008). Each
-set joins the groups of the first documents that have such a shingle. Trees are built over tiles of these groups.
+set joins the groups of the first documents of about its size that have such a shingle. The prefixes are made a little
+longer than needed, so that similar sets share several shingles (Wang, Li and Feng, 2012) and each can leave the groups
+that it has only one or two in common with. Trees are built over tiles of the groups.
 
 A document's set holds the 64-bit hashes of its distinct runs of ``shingle_words`` words, with A-Z in lower case. A text
 with fewer words has all of them as its one shingle. Null texts and those without words link with nothing.
@@ -24,22 +26,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankmeans.frames import checkpoint
 from rankmeans.llm.arrays import offsets_of, opens_run, scramble, window_hashes
 from rankmeans.llm.components import connected_components
 from rankmeans.llm.frequent import SAMPLE_ONE_IN, FrequentKeys, frequent_keys
-from rankmeans.llm.groups import TILE, all_tiles, fill_tiles, map_blocks, tile_sides
+from rankmeans.llm.groups import TILE, all_tiles, chunks_for, fill_tiles, map_blocks, tile_sides
 from rankmeans.llm.rows import free_name, id_or_stand_in, with_lookup
 from rankmeans.llm.signature_tree import TileJoin
 from rankmeans.llm.texts import SLICE_BYTES, Words, by_slices
 from rankmeans.operators.skew import lookup_join
 
-CHUNK_SETS = 512
+CHUNK_SETS = 96
 # In the load of a chunk, a set counts once more for every so many shingles.
 _SHINGLES_PER_SET = 1_024
+# A prefix has one more shingle for every so many of its set.
+_SHINGLES_PER_EXTRA = 50
+_SIZE_CLASS_FACTOR = 1.25
 _PROFILE = "n_shingles bigint, digest binary, rare array<bigint>, common array<bigint>"
 
 
@@ -69,9 +74,10 @@ class SimilarPairs(NamedTuple):
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), chunk_sets: int = CHUNK_SETS) -> DataFrame:
     """Returns ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, for every row.
 
-    Documents that are known to be connected are not compared, so a large group of near copies costs about as much as
-    it has members. Texts of any length are taken whole. Rows that share an id are in one component, and a null id is
-    replaced by :func:`id_or_stand_in`. An empty table gives no rows, and other columns are ignored.
+    Documents that are known to be connected are not compared, so a large group of near copies costs in proportion to
+    its members, but for those that narrowly link with none. Texts of any length are taken whole. Rows that share an id
+    are in one component, and a null id is replaced by :func:`id_or_stand_in`. An empty table gives no rows, and other
+    columns are ignored.
     """
     join = _Join(docs, similarity, chunk_sets)
     labelled = lookup_join(join.profiles.select("doc_id", "node", "n_shingles"), join.components(), ["node"], "left")
@@ -142,21 +148,21 @@ class _Join:
 
         firsts = (F.first(name).alias(name) for name in ("n_shingles", "rare", "common"))
         sets = self.profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), *firsts)
-        guests = self._guests(sets, common=False).union(self._guests(sets, common=True))
-        # The document that a group is named after is a member too. Its load is taken from the smallest guest.
+        guests = self._guests(self._matches(sets, common=False).union(self._matches(sets, common=True)))
+        # The document that a group is named after is a member too, and about as large as its guests.
         members = guests.select("group", F.explode(F.array("node", "group")).alias("node"), "n_shingles")
         load = (1 + F.min("n_shingles") / _SHINGLES_PER_SET) / chunk_sets
         self.members = checkpoint(members.groupBy("group", "node").agg(F.least(load, F.lit(0.5)).alias("load")))
 
     def with_representatives(self) -> DataFrame:
-        """Each row's ``doc_id`` and ``node``, and as ``other`` the least node with the same set, if there are several."""
+        """Each row's ``doc_id`` and ``node``, and if its set has copies, the least node among them as ``other``."""
         rows = self.profiles.select("doc_id", "node", "digest")
-        copies = rows.dropna(subset="digest").groupBy("digest").agg(F.min("node").alias("other"), F.count("*").alias("n"))
+        copies = rows.groupBy("digest").agg(F.min("node").alias("other"), F.count("digest").alias("n"))
         return lookup_join(rows, copies.where("n > 1").drop("n"), ["digest"], "left")
 
     def components(self) -> DataFrame:
-        """Links inside chunks first. Across chunks, only what is outside a group's main component is left to compare."""
-        n_chunks = self.members.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_chunks")).where("n_chunks > 1")
+        """Links inside chunks first. Across chunks, only sets outside a group's main component are compared."""
+        n_chunks = self.members.groupBy("group").agg(chunks_for(F.col("load")).alias("n_chunks")).where("n_chunks > 1")
         members = lookup_join(self.members, n_chunks, ["group"], "left")
         # Each member is in two chunks, which ties the chunks of a large group together.
         draws = (F.pmod(F.xxhash64("node", "group", F.lit(no)), F.coalesce("n_chunks", F.lit(1))) for no in range(2))
@@ -183,26 +189,37 @@ class _Join:
         ddl = "node bigint, other bigint, n_shared bigint, n_union bigint"
         return map_blocks(fill_tiles(tiles, self.texts, "node"), TILE, load, kernel, ddl, order=["node", "text"])
 
-    def _guests(self, sets: DataFrame, common: bool) -> DataFrame:
-        """Sends each set to the groups of other documents, by the rare or by the common shingles of its prefix."""
+    def _matches(self, sets: DataFrame, common: bool) -> DataFrame:
+        """A row for each rare, or each common, shingle of a prefix that leads to the group of another document."""
         prefix, skipped = (F.col("common"), F.size("rare")) if common else (F.col("rare"), F.lit(0))
-        shingles = sets.select("node", "n_shingles", skipped.alias("skipped"), F.posexplode(prefix)).select(
-            "node", F.col("n_shingles").cast("int"), F.expr("skipped + pos AS place"), F.col("col").alias("shingle")
+        size, ratio = F.col("n_shingles"), self.similarity.ratio
+        shingles = sets.select("node", size, skipped.alias("skipped"), F.posexplode(prefix)).select(
+            "node", size, F.expr("skipped + pos AS place"), F.col("col").alias("shingle")
         )
+        leading = shingles.where(self._leaves_room(size)).drop("place")
+        # Rare shingles are shuffled once, for both the aggregate and the join. Common ones would skew that shuffle.
         hosts = (
-            shingles.where(self._leaves_room(F.col("n_shingles")))
-            .groupBy("shingle")
-            .agg(F.min("node").alias("group"), F.min("n_shingles").alias("smallest"))
+            (leading if common else leading.repartition("shingle"))
+            .groupBy("shingle", F.floor(F.log(_SIZE_CLASS_FACTOR, size)).alias("size_class"))
+            .agg(F.min("node").alias("group"), F.min(size).alias("smallest"), F.max(size).alias("largest"))
         )
-        # The common shingles would skew a shuffle. There are at most ``frequent.MAX_KEYS`` of them.
-        met = shingles.join(F.broadcast(hosts) if common else hosts, "shingle")
-        fits = (F.col("n_shingles") >= F.col("smallest")) & self._leaves_room(F.col("smallest"))
-        return met.where(fits & (F.col("node") != F.col("group"))).select("group", "node", "n_shingles")
+        met = lookup_join(shingles, hosts, ["shingle"]) if common else shingles.join(hosts, "shingle")
+        near_in_size = (size >= F.col("smallest")) & (size * ratio.numerator <= F.col("largest") * ratio.denominator)
+        fits = near_in_size & self._leaves_room(F.col("smallest")) & (F.col("node") != F.col("group"))
+        return met.where(fits).select("group", "node", size)
+
+    def _guests(self, matches: DataFrame) -> DataFrame:
+        """Each set's groups, but for its weakest. Two linked sets give up no more matches than the lesser has extra."""
+        ratio, own = self.similarity.ratio, ["node", "n_shingles"]
+        given_up = F.sum("count").over(Window.partitionBy(*own).orderBy("count", "group"))
+        needed = given_up * 2 * _SHINGLES_PER_EXTRA * ratio.denominator > F.col("n_shingles") * ratio.numerator
+        return matches.groupBy("group", *own).count().withColumn("needed", needed).where("needed")
 
     def _leaves_room(self, other_size: Column) -> Column:
-        """Whether a set can link with one of this size if the shingle at ``place`` is the first that they share."""
-        ratio, size = self.similarity.ratio, F.col("n_shingles").cast("bigint")
-        return (size - F.col("place")) * (ratio.numerator + ratio.denominator) >= (size + other_size) * ratio.numerator
+        """Whether a set can link with one of this size if at most its extra shingles are shared before ``place``."""
+        ratio, most_shared = self.similarity.ratio, F.expr(f"n_shingles - place + n_shingles div {_SHINGLES_PER_EXTRA}")
+        both_sizes = F.col("n_shingles") + other_size
+        return most_shared * (ratio.numerator + ratio.denominator) >= both_sizes * ratio.numerator
 
 
 def _profile(similarity: Similarity, frequent: FrequentKeys, texts: pa.Array) -> dict:
@@ -212,7 +229,7 @@ def _profile(similarity: Similarity, frequent: FrequentKeys, texts: pa.Array) ->
     rare, common = [], []
     for own, counts in zip(sets, np.split(frequent.count(np.concatenate(sets)), np.cumsum(sizes))):
         length = len(own) * (ratio.denominator - ratio.numerator) // ratio.denominator + 1
-        first = np.argsort(counts, kind="stable")[:length]
+        first = np.argsort(counts, kind="stable")[: length + len(own) // _SHINGLES_PER_EXTRA]
         prefix, n_rare = own[first].view(np.int64), counts[first].searchsorted(1)
         rare.append(prefix[:n_rare])
         common.append(prefix[n_rare:])

@@ -78,6 +78,18 @@ def test_groups_are_those_of_brute_force_however_they_are_tiled(spark, many_task
     assert_rows(result, [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in sets])
 
 
+def test_no_link_is_lost_among_large_sets_that_only_just_reach_the_threshold(spark):
+    chance, texts = random.Random(0), []
+    for family in range(60):
+        shared = [f"{family}-{no}" for no in range(chance.randint(100, 900))]
+        for member in range(4):
+            n_own = len(shared) // 8 + chance.randint(-3, 3)
+            texts.append(" ".join(shared + [f"long-and-rare-{family}-{member}-{no}" for no in range(n_own)]))
+    expected = brute.jaccard_links(dict(enumerate(brute.shingles(text, 1) for text in texts)), 0.8)
+    assert 100 < len(expected) < 300
+    assert_rows(similar_pairs(documents(spark, texts), Similarity(1, 0.8)).pairs, expected)
+
+
 def test_pairs_of_representatives_hold_every_link(spark):
     texts = corpus_with_repeats(1)
     sets = [brute.shingles(text, 5) for text in texts]
