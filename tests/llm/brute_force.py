@@ -93,3 +93,10 @@ def components(ids, links):
         if group[a] is not group[b]:
             group.update(dict.fromkeys(merged := group[a] | group[b], merged))
     return {node: min(group[node]) for node in ids}
+
+
+def vector_groups(rows, threshold=0.98):
+    """``(id, number of links, component, kept)`` for ``(id, vector, label)`` rows."""
+    links = cosine_links(rows, threshold)
+    n_links, least = Counter(node for link in links for node in link), components([row[0] for row in rows], links)
+    return [(vec_id, n_links[vec_id], least[vec_id], least[vec_id] == vec_id) for vec_id in least]

@@ -15,7 +15,6 @@ from rankmeans.llm import jobs, jobs_sql
 from rankmeans.llm.stages import run_stages
 from rankmeans.llm.vocabularies import vocabulary_file
 from tests.llm import brute_force as brute
-from tests.llm.test_near_duplicates import expected_vector_rows
 from tests.support import assert_rows, rows_of
 
 DEFAULT_TABLES = ["sf0.01"]
@@ -83,7 +82,7 @@ def test_url_verdicts(spark, data_dir):
 
 
 def test_embedding_dedup(spark, data_dir):
-    expected = expected_vector_rows(rows_of(jobs.read_corpus(spark, data_dir, "embeddings")))
+    expected = brute.vector_groups(rows_of(jobs.read_corpus(spark, data_dir, "embeddings")))
     assert_rows(jobs.embedding_dedup(spark, data_dir), expected)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -113,12 +112,6 @@ def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
     assert_rows(drop_near_duplicates(local_table(spark, rows, "doc_id bigint, text string")), [rows[0], *rows[4:]])
 
 
-def expected_vector_rows(rows):
-    links = brute.cosine_links(rows, 0.98)
-    n_links, least = Counter(node for link in links for node in link), brute.components([row[0] for row in rows], links)
-    return [(vec_id, n_links[vec_id], least[vec_id], least[vec_id] == vec_id) for vec_id in least]
-
-
 @pytest.mark.parametrize("chunk_vectors", [512, 7])
 def test_vectors_link_as_by_brute_force(spark, many_tasks, chunk_vectors):
     chance = np.random.default_rng(0)
@@ -128,7 +121,7 @@ def test_vectors_link_as_by_brute_force(spark, many_tasks, chunk_vectors):
     rows = [(no, vector, None if no % 11 == 0 else no % 3 // 2) for no, vector in enumerate(vectors + odd * 3)]
     hashing = StableHashing(recall=1 - 1e-9, projections=8)
     result = near_duplicate_vectors(local_table(spark, rows, VECTOR_COLUMNS), hashing, "label", chunk_vectors)
-    assert_rows(result, expected_vector_rows(rows))
+    assert_rows(result, brute.vector_groups(rows))
 
 
 def test_default_hashing_finds_pairs_just_above_the_threshold_and_none_below(spark):
