@@ -6,7 +6,7 @@ A *window* is a fixed number of consecutive units, bytes or words, of one docume
    Neighbouring windows mostly share theirs and form a *segment*. Only the places of the segments are shuffled.
 2. A segment whose anchor occurs nowhere else cannot hold a repeat. The others are given a group. A rare anchor is
    grouped by the place where it first occurs, so that the segments of a copied passage join up to one *piece* again.
-3. The pieces are cut out of the documents and shuffled to their groups. Identical pieces are indexed once.
+3. The pieces are cut out of the documents and shuffled to their groups. Of identical pieces, two are indexed.
 4. A frequent anchor is split over several groups. Each of them also reports a 128-bit hash of its distinct windows,
    and a last shuffle on that hash finds the repeats across the groups.
 
@@ -43,7 +43,7 @@ from rankmeans.llm.rows import free_name, id_or_stand_in, with_fields
 from rankmeans.llm.texts import Bytes, Words, binary_array, slices
 
 # An anchor with more segments is split into groups of about this many.
-SEGMENTS_PER_GROUP = 2_048
+SEGMENTS_PER_GROUP = 512
 
 # Anchors with at most so many segments share a group if they first occur in the same stretch of a document.
 _RARE_SEGMENTS = 64
@@ -51,7 +51,7 @@ _STRETCH_UNITS = 8_192
 _MAX_SEGMENT_WINDOWS = 512
 _SEGMENTS_PER_BUCKET = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 15
-_BLOCK_BYTES = 1 << 17
+_BLOCK_UNITS = 1 << 17
 
 # Rows that share an id are told apart by the version, a hash of the text.
 _DOCUMENT = ["doc", "version"]
@@ -97,9 +97,9 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch, cut: Callable[[Column, Co
     keyed = docs.select(id_or_stand_in().alias("doc"), F.hash("text").alias("version"), F.struct("*").alias("row"))
     routes = _per_document(_routes(docs, keyed, search), "start", "n_windows", "group")
     pieces = keyed.join(routes, _DOCUMENT).mapInArrow(
-        partial(_cut_pieces, search), "doc bigint, version int, start int, group bigint, piece binary"
+        partial(_cut_pieces, search), "doc bigint, version int, start int, length int, group bigint, piece binary"
     )
-    load = F.octet_length("piece") / _BLOCK_BYTES
+    load = F.col("length") / _BLOCK_UNITS
     findings = map_blocks(pieces, ["group"], load, partial(_search_block, search), _FINDINGS)
     spans = _per_document(_across_groups(findings, search.spare_first), "start", "end")
 
@@ -223,7 +223,8 @@ def _cut_pieces(search: RepeatSearch, batches: Iterator[pa.RecordBatch]) -> Iter
         low, high = units.byte_ranges(starts + units.offsets[text], ends + units.offsets[text])
         pieces = binary_array(units.data[positions_in(low, high - low)], offsets_of(high - low)).cast(pa.binary())
         identity = {name: part[name].take(text) for name in _DOCUMENT}
-        yield pa.record_batch(identity | {"start": starts, "group": groups[opens], "piece": pieces})
+        place = {"start": starts, "length": ends - starts, "group": groups[opens]}
+        yield pa.record_batch(identity | place | {"piece": pieces})
 
 
 def _search_block(search: RepeatSearch, block: pa.RecordBatch) -> Iterator[dict]:
@@ -231,39 +232,41 @@ def _search_block(search: RepeatSearch, block: pa.RecordBatch) -> Iterator[dict]
     block = block.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
     # A repeated row has given each of its pieces more than once.
     block = block.filter(opens_group(block, (*_DOCUMENT, "start")))
-    distinct = block["piece"].dictionary_encode()
-    piece_of = distinct.indices.to_numpy()
-    _, first_row, n_copies = np.unique(piece_of, return_index=True, return_counts=True)
-    units = search.units(distinct.dictionary)
+    indexed, piece_of_row = np.unique(_first_or_second_copy(block["piece"]), return_inverse=True)
+    units = search.units(block["piece"].take(indexed))
+    piece, place = owners(units.offsets), positions_in(0, np.diff(units.offsets))
 
-    def findings(rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, *hashes: np.ndarray) -> dict:
-        starts = starts + block["start"].to_numpy()[rows]
+    def findings(rows: np.ndarray, positions: np.ndarray, lengths: np.ndarray, *hashes: np.ndarray) -> dict:
+        starts = block["start"].to_numpy()[rows] + place[positions]
         hash_1, hash_2 = hashes or [pa.nulls(len(rows))] * 2
         identity = {name: block[name].take(rows) for name in _DOCUMENT}
         return identity | {"start": starts, "end": starts + lengths, "hash_1": hash_1, "hash_2": hash_2}
 
-    def located(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        piece = units.offsets.searchsorted(positions, "right") - 1
-        return first_row[piece], positions - units.offsets[piece]
-
-    is_copy = n_copies[piece_of] > 1
-    if search.spare_first:
-        is_copy[first_row] = False
-    yield findings(np.flatnonzero(is_copy), 0, np.diff(units.offsets)[piece_of[is_copy]])
-
-    piece = owners(units.offsets)
-    repeated = search.mark(units.codes(), units.offsets, search.width) & ~is_copy[first_row][piece]
+    repeated = search.mark(units.codes(), units.offsets, search.width)
     bounds = run_offsets(opens_run(repeated, piece))
-    runs = np.flatnonzero(repeated[bounds[:-1]])
-    yield findings(*located(bounds[runs]), np.diff(bounds)[runs] + search.width - 1)
+    starts, n_windows = bounds[:-1][repeated[bounds[:-1]]], np.diff(bounds)[repeated[bounds[:-1]]]
+    span_offsets = starts.searchsorted(units.offsets)
+    n_spans = np.diff(span_offsets)[piece_of_row]
+    spans = positions_in(span_offsets[piece_of_row], n_spans)
+    yield findings(owners(offsets_of(n_spans)), starts[spans], n_windows[spans] + search.width - 1)
 
-    is_split = np.bincount(piece_of, block["group"].to_numpy() < 0) > 0
-    if is_split.any():
+    if (is_split := block["group"].to_numpy()[indexed] < 0).any():
         windows = np.flatnonzero(is_split[piece] & starts_window(units.offsets, search.width))
         hashes = [window_hashes(of, search.width)[windows] for of in (units.hashes(), scramble(units.hashes()))]
         order = np.lexsort(hashes)
         firsts = order[opens_run(*(half[order] for half in hashes))]
-        yield findings(*located(windows[firsts]), search.width, *(half[firsts].view(np.int64) for half in hashes))
+        halves = (half[firsts].view(np.int64) for half in hashes)
+        yield findings(indexed[piece[windows[firsts]]], windows[firsts], search.width, *halves)
+
+
+def _first_or_second_copy(pieces: pa.Array) -> np.ndarray:
+    """For each piece its own row, or that of the second identical piece, whose result holds for all later ones."""
+    kinds = pieces.dictionary_encode().indices.to_numpy()
+    order = np.argsort(kinds, kind="stable")
+    earlier_copies = positions_in(0, np.bincount(kinds))
+    rows = np.empty_like(order)
+    rows[order] = order[np.arange(len(order)) - np.maximum(0, earlier_copies - 1)]
+    return rows
 
 
 def _across_groups(findings: DataFrame, spare_first: bool) -> DataFrame:
