@@ -4,17 +4,18 @@ The distinct words of a batch lie in one linked list of symbols. The merges that
 rank, each at all its positions in one step, and only the position lists of the pairs beside them are updated. For each
 word this is the same as always merging its own best pair first.
 
-The result equals that of the ``tokenizers`` library without added special tokens. That library is used only to
-normalise and split words, so that its Unicode tables apply.
+The result equals that of the ``tokenizers`` library without added special tokens. That library takes no part in
+the merges. It normalises and splits unusual words, so that its Unicode tables apply.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,11 +28,13 @@ from tokenizers import Tokenizer
 
 from rankmeans.llm.arrays import offsets_of, opens_run, positions_in, run_offsets
 from rankmeans.llm.rows import with_fields
-from rankmeans.llm.texts import Words, by_slices
+from rankmeans.llm.texts import Bytes, Words, binary_array, by_slices
 
 # Larger batches repeat more of their words, and share each merge among more of them.
 _TEXT_BYTES_AT_ONCE = 6 << 20
 _NO_SYMBOL = -1
+_END_OF_CYRILLIC = 0x530
+_COMMON_MARKS = "!\"#$%&)*,.:;?"
 
 
 @dataclass(frozen=True)
@@ -98,39 +101,94 @@ class PairIndex:
         self._list(np.concatenate((earlier[symbols[earlier] != made], firsts)))
 
 
+class WordSplitter:
+    """Normalises words and cuts them into the pieces that merges stay inside, as a tokenizer's settings say.
+
+    Most words are plain letters and perhaps some punctuation, and Arrow cuts them all at once. The ``tokenizers``
+    library cuts the others, and is asked beforehand which characters are plain. A special token gives a piece that
+    begins with a space, as no other does.
+    """
+
+    def __init__(self, settings: dict) -> None:
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self._settings = json.dumps(settings | no_model)
+        specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
+        self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+
+        split = self._by_library()
+        if split("a b") != [b"a", b"b"]:
+            raise ValueError("the tokenizer does not drop white space")
+        signs = sorted({*map(chr, range(0x21, _END_OF_CYRILLIC))} - {special[0] for special in specials})
+        letters, marks = " ", " "
+        for sign, lower in zip(signs, pc.utf8_lower(pa.array(signs)).to_pylist()):
+            pieces = split(f"b{sign}{sign}b")
+            if pieces == [f"b{lower}{lower}b".encode()]:
+                letters += re.escape(sign)
+            elif sign in _COMMON_MARKS and pieces == [b"b", 2 * sign.encode(), b"b"]:
+                marks += re.escape(sign)
+        self._plain = f"^[{letters}]+[{marks}]*$"
+
+    def split(self, words: pa.Array) -> pa.ListArray:
+        """The pieces of each word, as bytes. Some may be empty."""
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), self._plain).to_numpy(zero_copy_only=False)
+        plain = pc.utf8_lower(words.filter(is_plain).view(pa.large_string()))
+        raw, n_letters = Bytes(plain), pc.binary_length(pc.ascii_rtrim(plain, _COMMON_MARKS)).to_numpy()
+        halves = binary_array(raw.data, np.sort(np.concatenate((raw.offsets, raw.offsets[:-1] + n_letters))))
+        quick = pa.ListArray.from_arrays(np.arange(len(plain) + 1) * 2, halves)
+
+        split = self._by_library()
+        others = [split(word.decode(errors="replace")) for word in words.filter(~is_plain).to_pylist()]
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([quick, pa.array(others, quick.type)]).take(places)
+
+    def _by_library(self) -> Callable[[str], list[bytes]]:
+        library, byte_of = Tokenizer.from_str(self._settings), str.maketrans(dict(zip(_byte_alphabet(), range(256))))
+        normalise = library.normalizer.normalize_str if library.normalizer else str
+        cut = library.pre_tokenizer.pre_tokenize_str
+
+        def split(word: str) -> list[bytes]:
+            pieces = []
+            for no, part in enumerate(self._specials.split(word)):
+                if no % 2:
+                    pieces.append(f" {part}".encode())
+                else:
+                    pieces += [piece.translate(byte_of).encode("latin-1") for piece, _ in cut(normalise(part))]
+            return pieces
+
+        return split
+
+
 class WordBpe:
     """A byte-level BPE tokenizer that marks the ends of words and drops white space, from its ``tokenizer.json``."""
 
     def __init__(self, path: str | Path) -> None:
         settings = json.loads(Path(path).read_bytes())
         model, added = settings["model"], settings["added_tokens"]
-        vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._splitter = json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
-        self._specials = {token["content"]: token["id"] for token in added}
-        by_id = {token_id: token for token, token_id in (vocabulary | self._specials).items()}
-        self._tokens = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 1)])
-
+        vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model.get("merges", [])]
         ids = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs], np.int32).reshape(-1, 3)
-        self._merges = Merges(*ids.T)
-        letters = [token for token in vocabulary if len(token) == 1 and token + suffix in vocabulary]
         options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
         options += [token[name] for token in added for name in ("single_word", "normalized")]
         # Merging by ascending rank is right only if each merge makes a new symbol out of older ones.
         in_order = (np.diff(ids[:, 2]) > 0).all() and (ids[:, :2] < ids[:, 2:]).all()
-        if not suffix or settings["decoder"] or any(options) or len(letters) != 256 or not in_order:
+        if not suffix or settings["decoder"] or any(options) or not in_order:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer with word ends")
-        # The symbol of each letter of the byte alphabet, inside a word and at its end.
-        self._symbol_of = np.zeros((2, ord(max(letters)) + 1), np.int32)
-        for letter in letters:
-            self._symbol_of[:, ord(letter)] = vocabulary[letter], vocabulary[letter + suffix]
+
+        self._splitter, self._merges = WordSplitter(settings), Merges(*ids.T)
+        self._inner, self._final = ([vocabulary[letter + end] for letter in _byte_alphabet()] for end in ("", suffix))
+        self._special_pieces = pa.array([f" {token['content']}" for token in added], pa.large_binary())
+        self._special_ids = pa.array([[token["id"]] for token in added], pa.list_(pa.int32()))
+        by_id = {no: token for token, no in vocabulary.items()} | {token["id"]: token["content"] for token in added}
+        self._tokens = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 1)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
+        """The token ids of each text. Equal words are split once, and equal pieces merged once."""
         words = Words(texts)
-        distinct = words.to_arrow().dictionary_encode()
-        by_word = self._encode_words(distinct.dictionary.to_pylist()).take(distinct.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        distinct_words = words.to_arrow().dictionary_encode()
+        pieces = self._splitter.split(distinct_words.dictionary)
+        distinct_pieces = pieces.values.dictionary_encode()
+        by_word = _gather(self._encode_pieces(distinct_pieces.dictionary), distinct_pieces.indices, pieces.offsets)
+        return _gather(by_word, distinct_words.indices, words.offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens of each list, joined by spaces. Null and unknown ids are left out."""
@@ -138,40 +196,25 @@ class WordBpe:
         tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         unknown = np.flatnonzero(tokens.is_null())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets - unknown.searchsorted(offsets), tokens.drop_null()), " ")
-
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
-        pieces, piece_offsets, specials = self._split(words)
-        offsets = offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        letters = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
-        symbols = self._symbol_of[0, letters]
-        symbols[offsets[1:] - 1] = self._symbol_of[1, letters[offsets[1:] - 1]]
-        symbols[offsets[list(specials)]] = list(specials.values())
-        ids, offsets = PairIndex(self._merges, symbols, offsets).merge_all()
-        return pa.ListArray.from_arrays(offsets[piece_offsets], ids)
-
-    def _split(self, words: list[bytes]) -> tuple[list[str], list[int], dict[int, int]]:
-        """The pieces that merges stay inside, those of each word, and the ids of the pieces that are special tokens."""
-        splitter = Tokenizer.from_str(self._splitter)
-        normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
-        split = splitter.pre_tokenizer.pre_tokenize_str
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        pieces, offsets, specials = [], [0], {}
-        for word in words:
-            for part in around_specials(word.decode(errors="replace")):
-                if part in self._specials:
-                    specials[len(pieces)] = self._specials[part]
-                    pieces.append("?")
-                else:
-                    pieces += [piece for piece, _ in split(normalise(part))]
-            offsets.append(len(pieces))
-        return pieces, offsets, specials
+        known = pa.ListArray.from_arrays(offsets - unknown.searchsorted(offsets), tokens.drop_null())
+        return pc.binary_join(known, " ")
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        raw = Bytes(pieces)
+        symbols, lasts = np.take(self._inner, raw.data), raw.offsets[1:][np.diff(raw.offsets) > 0] - 1
+        symbols[lasts] = np.take(self._final, raw.data[lasts])
+        ids, offsets = PairIndex(self._merges, symbols, raw.offsets).merge_all()
+        special = self._special_ids.take(pc.index_in(pieces, self._special_pieces))
+        return pc.coalesce(special, pa.ListArray.from_arrays(offsets, ids))
 
 
 def encode(text: Column, tokenizer: WordBpe) -> Column:
     """The token ids of whole texts. A null or empty text has none, and the text of a special token gives its id."""
-    return by_slices(lambda texts: {"ids": tokenizer.encode(texts)}, "ids array<int>", text, size=_TEXT_BYTES_AT_ONCE).ids
+
+    def kernel(texts: pa.Array) -> dict:
+        return {"ids": tokenizer.encode(texts)}
+
+    return by_slices(kernel, "ids array<int>", text, size=_TEXT_BYTES_AT_ONCE)["ids"]
 
 
 def decode(ids: Column, tokenizer: WordBpe) -> Column:
@@ -194,5 +237,17 @@ def round_trip(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
     return with_fields(docs, by_slices(kernel, ddl, F.col("text"), size=_TEXT_BYTES_AT_ONCE))
 
 
+def _gather(lists: pa.ListArray, chosen: pa.Array, offsets: np.ndarray | pa.Array) -> pa.ListArray:
+    """Picks lists, and joins those between two offsets into one."""
+    picked = lists.take(chosen)
+    return pa.ListArray.from_arrays(picked.offsets.take(offsets), picked.values)
+
+
+def _byte_alphabet() -> list[str]:
+    """The letter that a vocabulary writes for each byte: itself if it is visible, or else the next one from U+0100."""
+    spare = map(chr, count(0x100))
+    return [letter if letter.isprintable() and letter != " " else next(spare) for letter in map(chr, range(256))]
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(np.int64) << 32) | right
