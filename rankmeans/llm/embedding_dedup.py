@@ -26,7 +26,7 @@ from rankmeans.llm.rows import id_or_stand_in
 from rankmeans.llm.texts import by_slices
 from rankmeans.operators.skew import lookup_join
 
-CHUNK_VECTORS = 512
+CHUNK_VECTORS = 160
 _BLOCK_VECTORS = 2_048
 # A slot is this many times as wide as the distance between two vectors at the threshold.
 _SLOT_WIDTH = 8.0
