@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankmeans.frames import checkpoint
 from rankmeans.llm.rows import labelled_sample
 from rankmeans.llm.text_statistics import RATIOS, ratio
 from rankmeans.operators.selection import order_statistics
@@ -41,10 +42,8 @@ def preference_pairs(
 
     At most ``max_documents`` take part, so there are at most ``rivals`` times as many pairs.
     """
-    of_kind = Window.partitionBy("good")
-    numbered = labelled_sample(statistics, labels, max_documents).withColumn(
-        "no", F.row_number().over(of_kind.orderBy(F.xxhash64("doc_id"), "doc_id")) - 1
-    )
+    no = F.row_number().over(Window.partitionBy("good").orderBy(F.xxhash64("doc_id"), "doc_id")) - 1
+    numbered = checkpoint(labelled_sample(statistics, labels, max_documents).withColumn("no", no))
     bad = numbered.where("NOT good").select(F.col("doc_id").alias("loser_id"), "no")
     n_bad = max(1, bad.count())
     rival_nos = F.array_distinct(F.array(*((F.col("no") * rivals + turn) % n_bad for turn in range(rivals))))
