@@ -73,6 +73,19 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows.repartition(cores, unique_key) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
+def free_name(rows: DataFrame, name: str, *others: DataFrame) -> str:
+    """A name for a working column that no column of these tables has, in any case."""
+    taken = {column.lower() for table in (rows, *others) for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def quoted(name: str) -> str:
+    """Quotes a column name, which may hold dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly expression that later filters must not compute again.
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import checkpoint, shuffle_partitions
+from rankmeans.frames import checkpoint, free_name, quoted, shuffle_partitions
 
+MAX_BROADCAST_SETTING = "spark.rankmeans.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
@@ -33,36 +34,45 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.select(*keys, F.ceil(F.col("count") / share).alias("n_shares")).where("n_shares > 1")
 
 
-def salt_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Adds a ``_salt`` to both sides of a lookup, which splits the rows of hot keys and repeats their table rows.
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: list[str], salt: str = "_salt"
+) -> tuple[DataFrame, DataFrame]:
+    """Adds a column ``salt`` to both sides of a lookup, which splits the rows of hot keys and repeats their table rows.
 
     The salt is a hash of a row's content, so that it is the same in a retry. Rows should carry something unique.
     """
-    hot = F.broadcast(checkpoint(hot_keys(rows, keys)))
-    n_splits = F.coalesce(F.col("n_shares") * _SPLITS_PER_SHARE, F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_splits))
-    repeated = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_splits - 1)))
-    return salted.drop("n_shares"), repeated.drop("n_shares")
-
-
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+    hot = F.broadcast(checkpoint(hot_keys(rows, keys)).withColumnRenamed("n_shares", salt))
+    n_splits = F.coalesce(F.col(salt) * _SPLITS_PER_SHARE, F.lit(1))
+    split = F.when(n_splits > 1, F.pmod(_content_hash(rows), n_splits)).otherwise(0)
+    repeated = table.join(hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_splits - 1)))
+    return rows.join(hot, keys, "left").withColumn(salt, split), repeated
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which this session broadcasts a lookup table."""
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Joins many rows to a table with one row per key. ``how`` is ``inner``, ``left`` or ``left_anti``.
 
-    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled, with hot keys salted.
+    The table is measured, and broadcast up to :func:`max_broadcast_bytes`. Otherwise both sides are shuffled, with hot
+    keys salted. Either way the other columns pass through, whatever their names and types.
     """
     keys = list(keys)
     table = checkpoint(table)
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if size <= max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), keys, how)
-    rows, table = salt_hot_keys(rows, table, keys)
-    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+    salt = free_name(rows, "_salt", table)
+    rows, table = salt_hot_keys(rows, table, keys, salt)
+    return rows.join(table, [*keys, salt], how).drop(salt)
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    """A hash of a whole row. Spark hashes neither maps nor variants, so columns that hold any count by their text."""
+    columns = ((F.col(quoted(name)), "map<" in kind or "variant" in kind) for name, kind in rows.dtypes)
+    return F.xxhash64(*(column.cast("string") if by_text else column for column, by_text in columns))
 
 
 def _fair_share(rows: DataFrame, total: Column) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from rankmeans.operators.skew import MAX_BROADCAST_SETTING
 from tests import made_up
 from tests.support import stored_tables
 
@@ -61,6 +62,16 @@ def spark() -> Iterator[SparkSession]:
 def many_tasks(spark: SparkSession) -> Iterator[None]:
     """Makes Spark use many tasks even on small files and shuffles, so that mistakes at their boundaries show."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "4096"}
+    yield from _with_settings(spark, settings)
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Makes every lookup take the way of a table that is too large to broadcast."""
+    yield from _with_settings(spark, {MAX_BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

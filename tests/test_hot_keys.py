@@ -29,13 +29,22 @@ def lopsided(spark, many_tasks):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, lopsided, how):
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, lopsided, no_broadcasts, how):
     table = spark.range(0, 400).selectExpr("id AS key", "id * 2 AS twice")
     assert rows_of(hot_keys(lopsided, ["key"])) == [(0, 3)]
-    salted = lookup_join(lopsided, table, ["key"], how, max_broadcast_bytes=0)
+    salted = lookup_join(lopsided, table, ["key"], how)
     assert_rows(salted, rows_of(lopsided.join(table, "key", how)))
 
 
+def test_a_salted_lookup_splits_a_hot_key_and_keeps_columns_of_any_name_and_type(spark, lopsided, no_broadcasts):
+    awkward = "1 AS `a.b`", "2 AS _SALT", "3 AS n_shares", "array(map(id, x)) AS maps", "parse_json('[1]') AS extras"
+    rows, table = lopsided.selectExpr("*", *awkward), spark.range(1).selectExpr("id AS key", "4 AS _salt_")
+    salted = lookup_join(rows, table, ["key"])
+    assert salted.columns == rows.join(table, "key").columns
+    assert_rows(salted.groupBy("`a.b`", "_SALT", "n_shares", "_salt_").count(), [(1, 2, 3, 4, 6_024)])
+    assert max(n for _, n in rows_of(salted.groupBy(F.spark_partition_id()).count())) < 2_250
+
+
 def test_the_preceding_maximum_is_carried_across_the_runs_of_a_hot_key(lopsided):
     assert has_hot_key(lopsided, ["key"]) and not has_hot_key(lopsided.where("key > 0"), ["key"])
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
