@@ -29,12 +29,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankmeans.frames import checkpoint
+from rankmeans.frames import checkpoint, free_name
 from rankmeans.llm.arrays import offsets_of, opens_run, scramble, window_hashes
 from rankmeans.llm.components import connected_components
 from rankmeans.llm.frequent import SAMPLE_ONE_IN, FrequentKeys, frequent_keys
 from rankmeans.llm.groups import TILE, all_tiles, chunks_for, fill_tiles, map_blocks, tile_sides
-from rankmeans.llm.rows import free_name, id_or_stand_in, with_lookup
+from rankmeans.llm.rows import id_or_stand_in, with_lookup
 from rankmeans.llm.signature_tree import TileJoin
 from rankmeans.llm.texts import SLICE_BYTES, Words, by_slices
 from rankmeans.operators.skew import lookup_join

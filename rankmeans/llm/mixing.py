@@ -18,8 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankmeans.frames import checkpoint
-from rankmeans.llm.rows import free_name, id_or_stand_in, with_lookup
+from rankmeans.frames import checkpoint, free_name
+from rankmeans.llm.rows import id_or_stand_in, with_lookup
 from rankmeans.llm.texts import Words, by_slices
 from rankmeans.operators.ordering import with_rank
 from rankmeans.operators.skew import lookup_join

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankmeans.frames import shuffle_partitions
+from rankmeans.frames import free_name, shuffle_partitions
 from rankmeans.llm.arrays import (
     offsets_of,
     opens_run,
@@ -39,7 +39,7 @@ from rankmeans.llm.arrays import (
 )
 from rankmeans.llm.frequent import FrequentKeys, frequent_keys
 from rankmeans.llm.groups import map_blocks, opens_group
-from rankmeans.llm.rows import free_name, id_or_stand_in, with_fields
+from rankmeans.llm.rows import id_or_stand_in, with_fields
 from rankmeans.llm.texts import Bytes, Words, binary_array, slices
 
 # An anchor with more segments is split into groups of about this many.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankmeans.frames import free_name
 from rankmeans.operators.skew import lookup_join
 
 _FIRST_STAND_IN = 1 << 62
@@ -16,14 +17,6 @@ def id_or_stand_in(id_column: str = "doc_id", *content: str) -> Column:
     return F.coalesce(F.col(id_column).cast("bigint"), stand_in)
 
 
-def free_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that no column of ``rows`` has, in any case."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Adds every field of a struct as a column."""
     name = free_name(rows, "_fields")

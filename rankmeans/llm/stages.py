@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import with_column_once
+from rankmeans.frames import quoted, with_column_once
 from rankmeans.llm.bpe import WordBpe, encode
 from rankmeans.llm.jaccard_join import Similarity, drop_near_duplicates
 from rankmeans.llm.jobs import SOURCE_MIX, TOKENIZER_FILE, read_corpus
@@ -47,10 +47,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     Null and empty texts stay as they are. Rows that are equal in id and text do not count as repeats of each other.
     """
     others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct(*map(_exactly, others)).alias("others")), 35)
+    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct(*map(quoted, others)).alias("others")), 35)
     left = with_column_once(cut, "left", F.struct("kept_text", F.expr("n_removed < greatest(n_words, 1) AS stays")))
     texts = F.col("left.kept_text").alias("text"), F.length("left.kept_text").cast("bigint").alias("n_chars")
-    return left.where("left.stays").select("doc_id", *texts, "others.*").select(*map(_exactly, docs.columns))
+    return left.where("left.stays").select("doc_id", *texts, "others.*").select(*map(quoted, docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -83,8 +83,3 @@ def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_di
                 stage(spark, docs, data_dir).write.mode("append").parquet(draft)
         docs = spark.read.parquet(folder)
     return docs
-
-
-def _exactly(name: str) -> str:
-    """Quotes a column name, which may hold dots."""
-    return "`" + name.replace("`", "``") + "`"
