@@ -8,7 +8,7 @@ A *window* is a fixed number of consecutive units, bytes or words, of one docume
    grouped by the place where it first occurs, so that the segments of a copied passage join up to one *piece* again.
 3. The pieces are cut out of the documents and shuffled to their groups. Of identical pieces, two are indexed.
 4. A frequent anchor is split over several groups. Each of them also reports a 128-bit hash of its distinct windows,
-   and a last shuffle on that hash finds the repeats across the groups.
+   and a shuffle on that hash finds the repeats across the groups, in several steps if there are very many.
 
 No step samples or caps what it compares, and the size of a group does not follow the number of copies.
 """
@@ -87,6 +87,11 @@ class RepeatSearch:
     def anchors_per_window(self) -> int:
         return self.width - self.anchor_width + 1
 
+    @property
+    def reports_per_heat(self) -> int:
+        """How many groups' reports of one window meet in a task. A report is far lighter than a segment."""
+        return 8 * self.segments_per_group
+
 
 def cut_repeats(docs: DataFrame, search: RepeatSearch, cut: Callable[[Column, Column], Column]) -> DataFrame:
     """Adds the fields of ``cut(text, spans)`` to every row.
@@ -95,13 +100,14 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch, cut: Callable[[Column, Co
     """
     # Both joins take whole rows on the same keys, so that Spark shuffles the texts once and reads them twice.
     keyed = docs.select(id_or_stand_in().alias("doc"), F.hash("text").alias("version"), F.struct("*").alias("row"))
-    routes = _per_document(_routes(docs, keyed, search), "start", "n_windows", "group")
+    frequent = _frequent_anchors(docs, search)
+    routes = _per_document(_routes(keyed, search, frequent), "start", "n_windows", "group")
     pieces = keyed.join(routes, _DOCUMENT).mapInArrow(
         partial(_cut_pieces, search), "doc bigint, version int, start int, length int, group bigint, piece binary"
     )
     load = F.col("length") / _BLOCK_UNITS
     findings = map_blocks(pieces, ["group"], load, partial(_search_block, search), _FINDINGS)
-    spans = _per_document(_across_groups(findings, search.spare_first), "start", "end")
+    spans = _per_document(_across_groups(findings, search, int(frequent.counts.max(initial=0))), "start", "end")
 
     name = free_name(docs, "_spans")
     marked = keyed.join(spans, _DOCUMENT, "left").select("row.*", F.col("ranges").alias(name))
@@ -124,10 +130,14 @@ def _per_document(rows: DataFrame, *fields: str) -> DataFrame:
     return rows.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*fields)).alias("ranges"))
 
 
-def _routes(docs: DataFrame, keyed: DataFrame, search: RepeatSearch) -> DataFrame:
+def _frequent_anchors(docs: DataFrame, search: RepeatSearch) -> FrequentKeys:
+    """The anchors with too many segments for one group."""
+    return frequent_keys(docs, lambda texts: _segments(search, texts)[0], search.segments_per_group + 1)
+
+
+def _routes(keyed: DataFrame, search: RepeatSearch, frequent: FrequentKeys) -> DataFrame:
     """The segments that may hold a repeat, each with its group. The groups of split anchors are negative."""
-    frequent = frequent_keys(docs, lambda texts: _segments(search, texts)[0], search.segments_per_group + 1)
-    n_tasks = shuffle_partitions(docs.sparkSession)
+    n_tasks = shuffle_partitions(keyed.sparkSession)
     n_buckets = n_tasks * (1 + frequent.total // (n_tasks * _SEGMENTS_PER_BUCKET))
     packs = keyed.select(*_DOCUMENT, "row.text").mapInArrow(
         partial(_pack_segments, search, frequent, n_buckets), "bucket int, segments binary"
@@ -269,9 +279,22 @@ def _first_or_second_copy(pieces: pa.Array) -> np.ndarray:
     return rows
 
 
-def _across_groups(findings: DataFrame, spare_first: bool) -> DataFrame:
-    """Keeps the spans, and the windows that several groups have reported. A group reports a window once."""
-    is_span = F.col("hash_1").isNull()
-    equal = Window.partitionBy("hash_1", F.coalesce("hash_2", "doc"))
-    seen = F.row_number().over(equal.orderBy(*_DOCUMENT, "start")) if spare_first else F.count("*").over(equal)
-    return findings.withColumn("seen", seen).where(is_span | (F.col("seen") > 1))
+def _across_groups(findings: DataFrame, search: RepeatSearch, most_segments: int) -> DataFrame:
+    """Keeps the spans, and the windows that several groups have reported. A group reports a window once.
+
+    If the most frequent anchor has too many groups for one task, the reports meet in heats. Only the first of a heat
+    goes on as a window. The others are known to repeat, and go on as spans.
+    """
+    hashes = "hash_1", "hash_2"
+
+    def meet(reports: DataFrame, *heat: Column) -> DataFrame:
+        equal = Window.partitionBy("hash_1", F.coalesce("hash_2", "doc"), *heat)
+        later = F.row_number().over(equal.orderBy(*_DOCUMENT, "start")) > 1
+        repeated = F.col("repeated") | (later if search.spare_first else F.count("*").over(equal) > 1)
+        return reports.withColumns({"repeated": repeated} | {name: F.when(~later, F.col(name)) for name in hashes})
+
+    reports = findings.withColumn("repeated", F.isnull("hash_1"))
+    n_heats = -(-most_segments // search.segments_per_group)
+    while (n_heats := -(-n_heats // search.reports_per_heat)) > 1:
+        reports = meet(reports, F.pmod(F.xxhash64(*_DOCUMENT, "start"), n_heats))
+    return meet(reports).where("repeated")

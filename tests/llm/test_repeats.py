@@ -110,7 +110,8 @@ def test_no_group_grows_with_a_line_that_every_document_has(spark):
     line = "the same long line, " * 4
     docs = documents(spark, [f"{prose(chance, 20)} {line}{prose(chance, 20)}" for _ in range(4_000)])
     search = passages.RepeatSearch(Bytes, 100, mark_later_windows, True, segments_per_group=100)
-    routes = passages._routes(docs, docs.selectExpr("doc_id AS doc", "0 AS version", "struct(text) AS row"), search)
+    keyed = docs.selectExpr("doc_id AS doc", "0 AS version", "struct(text) AS row")
+    routes = passages._routes(keyed, search, passages._frequent_anchors(docs, search))
     assert routes.count() > 4_000 and max(n for _, n in rows_of(routes.groupBy("group").count())) < 500
 
 
@@ -121,3 +122,15 @@ def test_the_texts_are_shuffled_once(spark, tmp_path):
     result = remove_repeated_passages(session.read.parquet(f"{tmp_path}/docs"))
     result.collect()
     assert "ReusedExchange" in physical_plan(result)
+
+
+@pytest.mark.parametrize(
+    "remove, repeated, width",
+    [(remove_repeated_passages, brute.repeated_words, 5), (remove_repeated_bytes, brute.repeated_bytes, 16)],
+    ids=["words", "bytes"],
+)
+def test_reports_from_very_many_groups_meet_in_heats(spark, many_tasks, remove, repeated, width):
+    texts = [f"{no % 290} x{no % 7} in every text y{no % 11} {no}" for no in range(400)]
+    result = remove(documents(spark, texts), width, segments_per_group=1).select("doc_id", "n_removed")
+    assert physical_plan(result).count("row_number()") >= 3
+    assert_rows(result, [(doc_id, len(gone)) for doc_id, gone in enumerate(repeated(texts, width))])
