@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankmeans.frames import checkpoint
+from rankmeans.llm.beta import beta_quantiles
 from rankmeans.llm.rows import with_lookup
+from rankmeans.llm.texts import by_slices
 from rankmeans.operators.skew import lookup_join
 
 # Common public suffixes of two labels. Any other host has its last label as its suffix.
@@ -26,6 +29,8 @@ LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za",
 
 # The weight of a prior, in pages: its limits, and its value where no two siblings have labels to compare.
 _WEAKEST_PRIOR, _DEFAULT_PRIOR, _STRONGEST_PRIOR = 1.0, 10.0, 1_000.0
+# Where nearly all pages agree, rounding can leave the other kind no weight at all.
+_LEAST_SHAPE = 1e-9
 _LEVELS = ("host", "domain", "suffix", "everything")
 
 
@@ -91,8 +96,10 @@ def host_reputation(
     """One row for each host in ``(url, bad)``, labelled or not: its counts, and the beta posterior of its bad share.
 
     The columns are ``host``, ``domain``, ``suffix``, ``n_labelled``, ``n_bad``, the posterior's mean ``bad_share`` and
-    its ``weight`` in pages, and ``bad_share_low``, a Wilson bound on those pages that stands in for the beta quantile.
+    its ``weight`` in pages, and ``bad_share_low``, the quantile that the share exceeds with that ``confidence``.
     """
+    if not 0 < confidence < 1:
+        raise ValueError(f"a confidence lies between 0 and 1, got {confidence}")
     counts = F.count("bad").alias("n"), F.count_if("bad").alias("n_bad")
     hosts = outcomes.groupBy(_bare(url_host(F.col("url"))).alias("host")).agg(*counts)
     nodes = hosts.withColumns(_ancestors(F.col("host"), long_suffixes))
@@ -117,13 +124,17 @@ def host_reputation(
         posterior = {"weight": F.col("n") + discount * others, "weight_bad": F.col("n_bad") + discount * others_bad}
         above = lookup_join(nodes, inherited, [parent]).withColumns(posterior)
 
-    weight, z = F.col("weight"), NormalDist().inv_cdf(confidence)
-    share = F.col("weight_bad") / weight
-    low = (share * weight + z * z / 2 - z * F.sqrt(share * (1 - share) * weight + z * z / 4)) / (weight + z * z)
-    estimates = share.alias("bad_share"), "weight", low.alias("bad_share_low")
+    weight, bad = F.col("weight"), F.col("weight_bad")
+    low = by_slices(partial(_lower_bounds, confidence), "low double", F.array(bad, weight - bad))["low"]
+    estimates = (bad / weight).alias("bad_share"), "weight", low.alias("bad_share_low")
     return above.select("host", "domain", "suffix", F.col("n").alias("n_labelled"), "n_bad", *estimates)
 
 
+def _lower_bounds(confidence: float, shapes: pa.ListArray) -> dict:
+    a, b = shapes.flatten().to_numpy().reshape(-1, 2).clip(min=_LEAST_SHAPE).T
+    return {"low": beta_quantiles(1 - confidence, a, b)}
+
+
 def _bare(host: Column) -> Column:
     """A host without user, port or final dot, which must not give it a fresh reputation."""
     return F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", "")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from math import comb
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 
 from rankmeans.frames import local_table
+from rankmeans.llm.beta import beta_quantiles
 from rankmeans.llm.jobs import URL_RULES
 from rankmeans.llm.url_filter import filter_urls, host_reputation
 from tests.support import assert_rows, rows_of
@@ -57,7 +61,7 @@ def test_hosts_inherit_from_their_domain_until_their_own_labels_prevail(spark, m
     assert dict(rows_of(judged)) == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
 
 
-def test_the_prior_is_learned_and_the_bound_is_near_the_beta_quantile(spark):
+def test_the_prior_is_learned_and_the_bound_is_the_beta_quantile(spark):
     chance = np.random.default_rng(0)
     shares = chance.beta(4, 16, 800)
     counts = {f"h{no:03d}.site.test": (chance.binomial(25, share), 25) for no, share in enumerate(shares)}
@@ -66,4 +70,14 @@ def test_the_prior_is_learned_and_the_bound_is_near_the_beta_quantile(spark):
     assert np.mean((hosts.bad_share - shares) ** 2) < 0.7 * np.mean((hosts.n_bad / 25 - shares) ** 2)
     assert 0.91 < np.mean(shares > hosts.bad_share_low) < 0.98
     draws = chance.beta(hosts.bad_share * hosts.weight, (1 - hosts.bad_share) * hosts.weight, (4_000, 800))
-    assert hosts.bad_share_low.to_numpy() == pytest.approx(np.quantile(draws, 0.05, axis=0), abs=0.02)
+    assert hosts.bad_share_low.to_numpy() == pytest.approx(np.quantile(draws, 0.05, axis=0), abs=0.008)
+
+
+@pytest.mark.parametrize("level", [0.001, 0.05, 0.5, 0.95])
+def test_beta_quantiles_are_right_from_a_sliver_of_a_page_to_billions(level):
+    shapes, ones = np.array([1e-9, 0.01, 0.5, 1, 1, 7.5, 1e4]), np.ones(7)
+    assert beta_quantiles(level, shapes, ones) == pytest.approx(level ** (1 / shapes), abs=1e-9)
+    assert beta_quantiles(level, ones, shapes) == pytest.approx(1 - (1 - level) ** (1 / shapes), abs=1e-9)
+    few, many = beta_quantiles(level, np.array([4, 3e9]), np.array([17, 7e9]))
+    assert sum(comb(20, k) * few**k * (1 - few) ** (20 - k) for k in range(4, 21)) == pytest.approx(level)
+    assert many == pytest.approx(NormalDist(0.3, (0.21 / 1e10) ** 0.5).inv_cdf(level), abs=1e-8)
