@@ -2,13 +2,14 @@
 
 Unit vectors are projected on Gaussian directions, shifted at random and cut into slots (Datar, Immorlica, Indyk and
 Mirrokni, 2004). A few slots together name a bucket, and vectors that share a bucket in any of several tables are
-compared. The number of tables follows from the recall that is asked for.
+compared. The number of slots grows with the logarithm of the number of vectors, which keeps chance meetings rare, and
+the number of tables follows from the recall that is asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil, erf, exp, log, pi, sqrt
 
@@ -36,7 +37,8 @@ _SLOT_WIDTH = 8.0
 class StableHashing:
     """Finds a pair at exactly ``min_cosine`` with a chance of ``recall`` or more, and closer pairs more surely.
 
-    Each further projection of a table cuts chance meetings of unrelated vectors by more than half.
+    A table has at least ``projections``. Each further one cuts chance meetings of unrelated vectors, at the default
+    cosine by more than half, and costs about a tenth more tables.
     """
 
     min_cosine: float = 0.98
@@ -50,8 +52,18 @@ class StableHashing:
 
     @property
     def n_tables(self) -> int:
-        same_slot = erf(_SLOT_WIDTH / sqrt(2)) - sqrt(2 / pi) * (1 - exp(-(_SLOT_WIDTH**2) / 2)) / _SLOT_WIDTH
-        return ceil(log(1 - self.recall) / log(1 - same_slot**self.projections))
+        return ceil(log(1 - self.recall) / log(1 - self.same_bucket(self.min_cosine)))
+
+    def same_bucket(self, cosine: float) -> float:
+        """The chance that two different unit vectors with this cosine share their bucket in one table."""
+        width = _SLOT_WIDTH * sqrt((1 - self.min_cosine) / (1 - cosine))
+        return (erf(width / sqrt(2)) - sqrt(2 / pi) * (1 - exp(-(width**2) / 2)) / width) ** self.projections
+
+    def suited_to(self, n_chunks: float) -> StableHashing:
+        """Adds projections for as long as that puts so many chunks of unrelated vectors into fewer tiles."""
+        finer = replace(self, projections=self.projections + 1)
+        tiles, finer_tiles = (each.n_tables * (1 + n_chunks * each.same_bucket(0)) for each in (self, finer))
+        return finer.suited_to(n_chunks) if finer_tiles < tiles else self
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """The bucket of each unit vector in each table."""
@@ -78,6 +90,7 @@ def near_duplicate_vectors(
     Rows that share an id are in one component, and a null id is replaced by :func:`id_or_stand_in`. An empty table
     gives no rows, and other columns are ignored.
     """
+    hashing = hashing.suited_to(vectors.count() / chunk_vectors)
     vector, label = F.col("embedding").cast("array<double>"), F.col(within) if within else F.lit(0)
     finite = F.forall(vector, lambda element: F.coalesce(F.abs(element) < float("inf"), F.lit(False)))
     usable = label.isNotNull() & finite & F.exists(vector, lambda element: element != 0)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from rankmeans.frames import local_table
 from rankmeans.llm.components import connected_components
-from rankmeans.llm.embedding_dedup import StableHashing, near_duplicate_vectors
+from rankmeans.llm.embedding_dedup import CHUNK_VECTORS, StableHashing, near_duplicate_vectors
 from rankmeans.llm.groups import all_tiles
 from rankmeans.llm.jaccard_join import Similarity, drop_near_duplicates, similar_groups, similar_pairs
 from rankmeans.llm.signature_tree import TileJoin
@@ -133,6 +133,15 @@ def test_default_hashing_finds_pairs_just_above_the_threshold_and_none_below(spa
     assert len(linked) / 1_600 >= 0.98 and max(linked.to_pylist()) < 1_600
 
 
+@pytest.mark.parametrize("n_vectors", [0, 10**6, 10**9, 10**12])
+def test_more_vectors_get_finer_buckets_at_the_same_recall(n_vectors):
+    hashing = StableHashing().suited_to(n_vectors / CHUNK_VECTORS)
+    assert n_vectors * hashing.same_bucket(0) < CHUNK_VECTORS and hashing.n_tables < 128
+    one, other = np.linalg.qr(np.random.default_rng(0).normal(size=(2_000, 64, 2))).Q.transpose(2, 0, 1)
+    near = 0.98 * one + np.sqrt(1 - 0.98**2) * other
+    assert (hashing.buckets(one) == hashing.buckets(near)).any(axis=1).mean() >= 0.99
+
+
 def test_repeated_vector_rows_link_and_null_ids_are_not_kept_before_others(spark):
     rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (None, [2.0, 0.0], 0)]
     result = near_duplicate_vectors(local_table(spark, rows, VECTOR_COLUMNS))
