@@ -16,6 +16,9 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MIN_HOT_ROWS = 2_000
 # Splits are placed by hash. Making them smaller than a task's share evens out the collisions.
 _SPLITS_PER_SHARE = 8
+# A 64-bit word of a Bloom filter: what it takes in a broadcast, and the keys beyond which it lets most rows through.
+_BYTES_PER_WORD = 32
+_MAX_KEYS_PER_WORD = 32
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -48,6 +51,23 @@ def salt_hot_keys(
     return rows.join(hot, keys, "left").withColumn(salt, split), repeated
 
 
+def screen(rows: DataFrame, table: DataFrame, keys: list[str], n_words: int) -> DataFrame:
+    """Drops most rows whose key is not in the table, and no others, without shuffling them.
+
+    Only a Bloom filter of ``n_words`` words is broadcast, whatever the table's size. Keys whose types differ between
+    the sides would hash differently, so then all rows stay.
+    """
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        return rows
+    draw, word_no, word = F.xxhash64(*keys), free_name(rows, "_word_no"), free_name(rows, "_word")
+    place = F.shiftrightunsigned(draw, 12) % n_words
+    low, high = (F.shiftright(draw, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no) for bit_no in (low, high))
+    bits = one.bitwiseOR(other)
+    words = table.groupBy(place.alias(word_no)).agg(F.bit_or(bits).alias(word))
+    return rows.join(F.broadcast(words), (place == F.col(word_no)) & (bits.bitwiseAND(F.col(word)) == bits), "semi")
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The size up to which this session broadcasts a lookup table."""
     return int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
@@ -57,13 +77,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Joins many rows to a table with one row per key. ``how`` is ``inner``, ``left`` or ``left_anti``.
 
     The table is measured, and broadcast up to :func:`max_broadcast_bytes`. Otherwise both sides are shuffled, with hot
-    keys salted. Either way the other columns pass through, whatever their names and types.
+    keys salted, and for an inner join after :func:`screen`. The other columns pass through, whatever their names and
+    types.
     """
     keys = list(keys)
     table = checkpoint(table)
-    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes(rows.sparkSession):
+    n_keys, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    limit = max_broadcast_bytes(rows.sparkSession)
+    if (size or 0) <= limit:
         return rows.join(F.broadcast(table), keys, how)
+    n_words = min(n_keys, limit // _BYTES_PER_WORD)
+    if how == "inner" and 0 < n_keys <= n_words * _MAX_KEYS_PER_WORD:
+        rows = screen(rows, table, keys, n_words)
     salt = free_name(rows, "_salt", table)
     rows, table = salt_hot_keys(rows, table, keys, salt)
     return rows.join(table, [*keys, salt], how).drop(salt)

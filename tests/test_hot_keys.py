@@ -15,10 +15,10 @@ from rankmeans.operators.optimal_tiers import optimal_tiers
 from rankmeans.operators.ordering import with_preceding_max, with_rank
 from rankmeans.operators.pivot_search import assign_within_groups
 from rankmeans.operators.selection import order_statistics
-from rankmeans.operators.skew import has_hot_key, hot_keys, lookup_join
+from rankmeans.operators.skew import MAX_BROADCAST_SETTING, has_hot_key, hot_keys, lookup_join, screen
 from rankmeans.operators.summary import summarize
 from tests import brute_force as brute
-from tests.support import assert_rows, points_frame, rows_of
+from tests.support import assert_rows, physical_plan, points_frame, rows_of
 
 
 @pytest.fixture
@@ -45,6 +45,23 @@ def test_a_salted_lookup_splits_a_hot_key_and_keeps_columns_of_any_name_and_type
     assert max(n for _, n in rows_of(salted.groupBy(F.spark_partition_id()).count())) < 2_250
 
 
+def test_a_screen_keeps_every_match_and_few_other_rows(spark):
+    rows, table = spark.range(-10_000, 10_000), spark.range(-10_000, 10_000, 20)
+    passed = {no for (no,) in rows_of(screen(rows, table, ["id"], n_words=128))}
+    assert passed >= set(range(-10_000, 10_000, 20)) and len(passed) < 2_400
+    assert screen(rows, table.selectExpr("int(id) AS id"), ["id"], n_words=128).count() == 20_000
+
+
+def test_a_screened_lookup_gives_the_rows_of_a_plain_join(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_SETTING, "1024")
+    rows = session.range(3_000).selectExpr("id", "nullif(id % 1000, 7) AS key", "'mine' AS _word")
+    table = session.range(0, 2_000, 7).selectExpr("id AS key", "id * 2 AS twice")
+    screened = lookup_join(rows, table, ["key"])
+    assert "bit_or" in physical_plan(screened)
+    assert_rows(screened, rows_of(rows.join(table, "key")))
+
+
 def test_the_preceding_maximum_is_carried_across_the_runs_of_a_hot_key(lopsided):
     assert has_hot_key(lopsided, ["key"]) and not has_hot_key(lopsided.where("key > 0"), ["key"])
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
