@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankmeans.frames import checkpoint, free_name
+from rankmeans.frames import checkpoint, free_name, with_column_once
 from rankmeans.llm.arrays import offsets_of, opens_run, scramble, window_hashes
 from rankmeans.llm.components import connected_components
 from rankmeans.llm.frequent import SAMPLE_ONE_IN, FrequentKeys, frequent_keys
@@ -146,8 +146,10 @@ class _Join:
         profiles = docs.select("doc_id", id_or_stand_in().alias("node"), profile.alias("profile"))
         self.profiles = checkpoint(profiles.select("doc_id", "node", "profile.*"))
 
-        firsts = (F.first(name).alias(name) for name in ("n_shingles", "rare", "common"))
-        sets = self.profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), *firsts)
+        # Counted here, the rare shingles need not travel with the common ones.
+        worded = self.profiles.where("n_shingles > 0").withColumn("n_rare", F.size("rare"))
+        firsts = (F.first(name).alias(name) for name in ("n_shingles", "n_rare", "rare", "common"))
+        sets = worded.groupBy("digest").agg(F.min("node").alias("node"), *firsts)
         guests = self._guests(self._matches(sets, common=False).union(self._matches(sets, common=True)))
         # The document that a group is named after is a member too, and about as large as its guests.
         members = guests.select("group", F.explode(F.array("node", "group")).alias("node"), "n_shingles")
@@ -191,15 +193,18 @@ class _Join:
 
     def _matches(self, sets: DataFrame, common: bool) -> DataFrame:
         """A row for each rare, or each common, shingle of a prefix that leads to the group of another document."""
-        prefix, skipped = (F.col("common"), F.size("rare")) if common else (F.col("rare"), F.lit(0))
+        prefix, skipped = (F.col("common"), F.col("n_rare")) if common else (F.col("rare"), F.lit(0))
         size, ratio = F.col("n_shingles"), self.similarity.ratio
         shingles = sets.select("node", size, skipped.alias("skipped"), F.posexplode(prefix)).select(
             "node", size, F.expr("skipped + pos AS place"), F.col("col").alias("shingle")
         )
-        leading = shingles.where(self._leaves_room(size)).drop("place")
-        # Rare shingles are shuffled once, for both the aggregate and the join. Common ones would skew that shuffle.
+        if not common:
+            # Rare shingles are shuffled once, for both the aggregate and the join. Common ones would skew that shuffle.
+            # Spark shares it only if neither side pushes a filter below it, not even one against nulls.
+            shingles = shingles.fillna(0).repartition("shingle")
         hosts = (
-            (leading if common else leading.repartition("shingle"))
+            with_column_once(shingles, "leads", self._leaves_room(size))
+            .where("leads")
             .groupBy("shingle", F.floor(F.log(_SIZE_CLASS_FACTOR, size)).alias("size_class"))
             .agg(F.min("node").alias("group"), F.min(size).alias("smallest"), F.max(size).alias("largest"))
         )
