@@ -5,7 +5,7 @@ A cluster may be far larger than any one machine's memory, and so may its line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankmeans.centroids import Centroids
@@ -81,18 +81,20 @@ def write_member_lists(members: DataFrame, owner: list[str], order: list[str], f
     """Writes a new folder that is partitioned by the integer ``owner`` columns, with one line per ``centroid``.
 
     ``members`` has both the ``centroid`` and the ``member`` as text. Members are listed by the ``order`` columns, of
-    which the last should be unique so that many equal members can be shared among tasks.
+    which the last should be unique so that many equal members can be shared among tasks. An owner with few members
+    gets one file. The lines of the others are numbered, and go to tasks one by one.
     """
     spark, line_key = members.sparkSession, [*owner, "centroid"]
     with storage.publishing(spark, folder) as draft, cached(members):
-        too_long = members.groupBy(*line_key).count().where(F.col("count") > MAX_MEMBERS_IN_TASK)
-        long_lines = checkpoint(too_long.select(*line_key, F.monotonically_increasing_id().alias("line_no")))
-        if long_lines.isEmpty():
+        numbered = checkpoint(_lines_of_large_owners(members, owner))
+        if numbered.isEmpty():
             _write_short_lines(members, owner, order, draft)
             return
-        tagged = lookup_join(members, long_lines, line_key, "left")
-        _write_short_lines(tagged.where("line_no IS NULL"), owner, order, draft)
-        items = tagged.where("line_no IS NOT NULL").orderBy("line_no", *order).withColumnRenamed("member", "item")
+        tagged, long_lines = lookup_join(members, numbered, line_key, "left"), numbered.where("is_long")
+        _write_short_lines(tagged.where("is_long IS NOT TRUE"), owner, order, draft, "line_no")
+        if long_lines.isEmpty():
+            return
+        items = tagged.where("is_long").orderBy("line_no", *order).withColumnRenamed("member", "item")
         file = F.format_string("".join(f"{name}=%d/" for name in owner) + "part-%05d", *owner, "line_no")
         write_long_lines(items, long_lines.withColumns({"head": F.col("centroid"), "file": file}), draft)
 
@@ -118,12 +120,20 @@ def _split_head(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(parts).drop("_items")
 
 
-def _write_short_lines(members: DataFrame, owner: list[str], order: list[str], folder: str) -> None:
+def _lines_of_large_owners(members: DataFrame, owner: list[str]) -> DataFrame:
+    """The lines of owners that are too large for one task, each with a ``line_no`` and whether it ``is_long`` too."""
+    size = F.col("count")
+    lines = members.groupBy(*owner, "centroid").count().withColumn("total", F.sum(size).over(Window.partitionBy(owner)))
+    marks = F.monotonically_increasing_id().alias("line_no"), (size > MAX_MEMBERS_IN_TASK).alias("is_long")
+    return lines.where(F.col("total") > MAX_MEMBERS_IN_TASK).select(*owner, "centroid", *marks)
+
+
+def _write_short_lines(members: DataFrame, owner: list[str], order: list[str], folder: str, *split_by: str) -> None:
     listed = F.sort_array(F.collect_list(F.struct(*order, "member")))["member"]
     lines = (
-        members.repartition(shuffle_partitions(members.sparkSession), *owner, "centroid")
-        .groupBy(*owner, "centroid")
+        members.repartition(shuffle_partitions(members.sparkSession), *owner, *split_by)
+        .groupBy(*owner, *split_by, "centroid")
         .agg(F.concat_ws(SEPARATOR, "centroid", listed).alias("line"))
         .sortWithinPartitions(*owner, "centroid")
     )
-    lines.drop("centroid").write.mode("append").partitionBy(*owner).text(folder)
+    lines.select(*owner, "line").write.mode("append").partitionBy(*owner).text(folder)
