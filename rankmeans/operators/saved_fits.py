@@ -27,8 +27,8 @@ from rankmeans.operators.skew import lookup_join
 # A grouping is small if its members' coordinates, times its centroids, are no more than this.
 MAX_TERMS_IN_TASK = 16_000_000
 
-_MEMBER_COLUMNS = (
-    "line_id bigint, member_no int, features array<double>, centroid_id bigint, start array<double>, "
+_FLOW_COLUMNS = (
+    "line_id bigint, member_nos array<int>, members array<array<double>>, centroid_id bigint, start array<double>, "
     "coords array<double>, passes int"
 )
 
@@ -39,11 +39,13 @@ def converge_groupings(
     width: int,
     metric: Metric = Metric.EUCLIDEAN,
     max_terms_in_task: int = MAX_TERMS_IN_TASK,
+    nested: bool = False,
 ) -> DataFrame:
     """Makes passes over each grouping until one neither moves nor drops a centroid. The highest ``line_id`` wins ties.
 
     There is one row per member: the keys, the ``line_id`` and ``member_no`` that it was saved under, its ``features``,
     the line that it ends on as ``centroid_id``, that line's saved ``start`` and final ``coords``, and the ``passes``.
+    If ``nested``, all that go from one line to one line share a row, as ascending ``member_nos`` and their ``members``.
     """
     keys, lines = list(keys), clusters.select("line_id", *keys, "centroid", "members")
     if not isinstance(lines.schema["centroid"].dataType, ArrayType):
@@ -55,9 +57,14 @@ def converge_groupings(
     large = sizes.where(F.col("n_coordinates") > max_terms_in_task / F.col("n_lines")).select(*keys)
     total = sizes.agg(F.sum(F.col("n_coordinates") + F.col("n_lines") * width)).first()[0] or 0
     if large.isEmpty():
-        return _converge_in_tasks(lines, keys, width, metric, total)
-    small = _converge_in_tasks(lookup_join(lines, large, keys, "left_anti"), keys, width, metric, total)
-    return small.union(_converge_together(lookup_join(lines, large, keys), keys, width, metric).select(small.columns))
+        flows = _converge_in_tasks(lines, keys, width, metric, total)
+    else:
+        small = _converge_in_tasks(lookup_join(lines, large, keys, "left_anti"), keys, width, metric, total)
+        flows = small.unionByName(_converge_together(lookup_join(lines, large, keys), keys, width, metric))
+    if nested:
+        return flows
+    each = F.inline(F.arrays_zip("member_nos", "members")).alias("member_no", "features")
+    return flows.select(*keys, "line_id", each, "centroid_id", "start", "coords", "passes")
 
 
 def _converge_in_tasks(lines: DataFrame, keys: list[str], width: int, metric: Metric, n_coordinates: int) -> DataFrame:
@@ -72,19 +79,24 @@ def _converge_in_tasks(lines: DataFrame, keys: list[str], width: int, metric: Me
         start = GroupCentroids(as_matrix(lot["centroid"], width), group_numbers(lot, keys), np.arange(len(lot)))
         groups = start.groups[saved_on]
         ended, passes = refine_in_lockstep(points, np.ones(len(points)), groups, start, metric, reorder=False)
-        joined = ended.take(ended.nearest(points, groups, metric)[0])
+        slots = ended.nearest(points, groups, metric)[0]
+        order = np.lexsort((slots, saved_on))
+        saved_on, slots = saved_on[order], slots[order]
+        member_nos = (order - members.offsets.to_numpy()[saved_on]).astype(np.int32)
+        firsts = np.flatnonzero(np.diff(saved_on, prepend=-1) | np.diff(slots, prepend=-1))
+        offsets, left, joined = np.append(firsts, len(order)), saved_on[firsts], ended.take(slots[firsts])
         found = {
-            "line_id": line_ids[saved_on],
-            "member_no": np.arange(len(points), dtype=np.int32) - members.offsets.to_numpy()[saved_on],
-            "features": as_lists(points),
+            "line_id": line_ids[left],
+            "member_nos": pa.ListArray.from_arrays(offsets, member_nos),
+            "members": pa.ListArray.from_arrays(offsets, as_lists(points[order])),
             "centroid_id": line_ids[joined.ids],
             "start": as_lists(start.coords[joined.ids]),
             "coords": as_lists(joined.coords),
-            "passes": passes[groups],
+            "passes": passes[joined.groups],
         }
-        return pa.table({key: lot[key].take(saved_on) for key in keys} | found)
+        return pa.table({key: lot[key].take(left) for key in keys} | found)
 
-    schema = StructType([*lines.select(*keys).schema, *StructType.fromDDL(_MEMBER_COLUMNS)])
+    schema = StructType([*lines.select(*keys).schema, *StructType.fromDDL(_FLOW_COLUMNS)])
     return in_lots(lines, keys, n_coordinates).applyInArrow(converge, schema)
 
 
@@ -112,4 +124,6 @@ def _converge_together(lines: DataFrame, keys: list[str], width: int, metric: Me
 
     passes = centroids.groupBy(*keys).agg((F.max("last_change") + 1).alias("passes"))
     ended = lookup_join(live, passes, keys).select("centroid_id", "start", "coords", "passes")
-    return lookup_join(assigned, ended, ["centroid_id"])
+    listed = F.sort_array(F.collect_list(F.struct("member_no", "features")))
+    lists = listed["member_no"].alias("member_nos"), listed["features"].alias("members")
+    return lookup_join(assigned.groupBy(*keys, "line_id", "centroid_id").agg(*lists), ended, ["centroid_id"])

@@ -18,6 +18,7 @@ from rankmeans.sources.long_lines import write_long_lines
 
 # Lines of up to so many members are put together by one task. Longer ones are written by many.
 MAX_MEMBERS_IN_TASK = 50_000
+_OWNER_END = "\t"
 
 
 def parse_scalar_clusters(lines: DataFrame) -> DataFrame:
@@ -77,26 +78,33 @@ def count_members(spark: SparkSession, folder: str, layout: LineFormat) -> dict[
     return dict(per_file.select(_cluster_of_file(), F.col("count") - 1).collect())
 
 
-def write_member_lists(members: DataFrame, owner: list[str], order: list[str], folder: str) -> None:
+def write_member_lists(
+    members: DataFrame, owner: list[str], order: list[str], folder: str, shared_files: bool = False, size: str = "1"
+) -> None:
     """Writes a new folder that is partitioned by the integer ``owner`` columns, with one line per ``centroid``.
 
     ``members`` has both the ``centroid`` and the ``member`` as text. Members are listed by the ``order`` columns, of
     which the last should be unique so that many equal members can be shared among tasks. An owner with few members
     gets one file. The lines of the others are numbered, and go to tasks one by one.
+
+    A folder costs far more than a short line. So with ``shared_files`` the owners get no folders. Each line stands
+    after its owner's columns instead, as the last field of a tab-separated row. See :func:`read_shared_lists`.
+    A ``member`` may be a run of members, already joined by commas. The column or SQL expression ``size`` counts them.
     """
     spark, line_key = members.sparkSession, [*owner, "centroid"]
+    folders, head = ([], _owner_and_centroid(owner)) if shared_files else (owner, F.col("centroid"))
     with storage.publishing(spark, folder) as draft, cached(members):
-        numbered = checkpoint(_lines_of_large_owners(members, owner))
+        numbered = checkpoint(_lines_of_large_owners(members, owner, size))
         if numbered.isEmpty():
-            _write_short_lines(members, owner, order, draft)
+            _write_short_lines(members, owner, order, head, folders, draft)
             return
         tagged, long_lines = lookup_join(members, numbered, line_key, "left"), numbered.where("is_long")
-        _write_short_lines(tagged.where("is_long IS NOT TRUE"), owner, order, draft, "line_no")
+        _write_short_lines(tagged.where("is_long IS NOT TRUE"), owner, order, head, folders, draft, "line_no")
         if long_lines.isEmpty():
             return
         items = tagged.where("is_long").orderBy("line_no", *order).withColumnRenamed("member", "item")
-        file = F.format_string("".join(f"{name}=%d/" for name in owner) + "part-%05d", *owner, "line_no")
-        write_long_lines(items, long_lines.withColumns({"head": F.col("centroid"), "file": file}), draft)
+        file = F.format_string("".join(f"{name}=%d/" for name in folders) + "part-%05d", *folders, "line_no")
+        write_long_lines(items, long_lines.withColumns({"head": head, "file": file}), draft)
 
 
 def read_member_lists(spark: SparkSession, folder: str, owner: str) -> DataFrame:
@@ -105,6 +113,13 @@ def read_member_lists(spark: SparkSession, folder: str, owner: str) -> DataFrame
     return spark.read.schema(schema).text(folder) if storage.children(spark, folder) else local_table(spark, [], schema)
 
 
+def read_shared_lists(spark: SparkSession, folder: str, owner: list[str]) -> DataFrame:
+    """Like :func:`read_member_lists`, for a folder that was written with ``shared_files``."""
+    rows = spark.read.text(folder).select(F.split("value", _OWNER_END).alias("fields"))
+    owners = (F.col("fields")[no].try_cast("bigint").alias(name) for no, name in enumerate(owner))
+    return rows.select(*owners, F.col("fields")[len(owner)].alias("line"))
+
+
 def _read_items(spark: SparkSession, folder: str, layout: LineFormat) -> DataFrame:
     """With the boundary between items as the end of a record, many tasks share the reading of even a single line."""
     text = spark.read.text(folder, lineSep=layout.boundary)
@@ -120,20 +135,33 @@ def _split_head(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(parts).drop("_items")
 
 
-def _lines_of_large_owners(members: DataFrame, owner: list[str]) -> DataFrame:
+def _lines_of_large_owners(members: DataFrame, owner: list[str], per_row: str) -> DataFrame:
     """The lines of owners that are too large for one task, each with a ``line_no`` and whether it ``is_long`` too."""
     size = F.col("count")
-    lines = members.groupBy(*owner, "centroid").count().withColumn("total", F.sum(size).over(Window.partitionBy(owner)))
+    counted = members.groupBy(*owner, "centroid").agg(F.sum(F.expr(per_row)).alias("count"))
+    lines = counted.withColumn("total", F.sum(size).over(Window.partitionBy(owner)))
     marks = F.monotonically_increasing_id().alias("line_no"), (size > MAX_MEMBERS_IN_TASK).alias("is_long")
     return lines.where(F.col("total") > MAX_MEMBERS_IN_TASK).select(*owner, "centroid", *marks)
 
 
-def _write_short_lines(members: DataFrame, owner: list[str], order: list[str], folder: str, *split_by: str) -> None:
+def _owner_and_centroid(owner: list[str]) -> Column:
+    return F.concat_ws(_OWNER_END, *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in owner), "centroid")
+
+
+def _write_short_lines(
+    members: DataFrame,
+    owner: list[str],
+    order: list[str],
+    head: Column,
+    folders: list[str],
+    folder: str,
+    *split_by: str,
+) -> None:
     listed = F.sort_array(F.collect_list(F.struct(*order, "member")))["member"]
     lines = (
         members.repartition(shuffle_partitions(members.sparkSession), *owner, *split_by)
         .groupBy(*owner, *split_by, "centroid")
-        .agg(F.concat_ws(SEPARATOR, "centroid", listed).alias("line"))
+        .agg(F.concat_ws(SEPARATOR, head, listed).alias("line"))
         .sortWithinPartitions(*owner, "centroid")
     )
-    lines.select(*owner, "line").write.mode("append").partitionBy(*owner).text(folder)
+    lines.select(*folders, "line").write.mode("append").partitionBy(folders).text(folder)

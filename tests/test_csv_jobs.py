@@ -192,3 +192,13 @@ def test_malformed_cluster_lines_get_a_reason(spark):
     }
     parsed = parse_vector_clusters(local_table(spark, zip(reasons), "line string"), 2)
     assert dict(rows_of(parsed.select("line", "problem"))) == reasons
+
+
+def test_short_and_long_lines_in_shared_files_read_back_with_their_owners(spark, tmp_path, either_store, monkeypatch):
+    monkeypatch.setattr(cluster_files, "MAX_MEMBERS_IN_TASK", 5)
+    sizes = {(1, "0.5"): 40, (1, "7.0"): 2, (2, "0.5"): 3, (None, "1.0"): 1}
+    rows = [(*line, place, str(place)) for line, size in sizes.items() for place in reversed(range(size))]
+    members = local_table(spark, rows, "owner bigint, centroid string, place int, member string")
+    write_member_lists(members, ["owner"], ["place"], f"{tmp_path}/out", shared_files=True)
+    expected = [(owner, ",".join([centroid, *map(str, range(size))])) for (owner, centroid), size in sizes.items()]
+    assert_rows(cluster_files.read_shared_lists(spark, f"{tmp_path}/out", ["owner"]), expected)

@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from rankmeans import Metric, assign
-from rankmeans.frames import local_table
+from rankmeans.frames import local_table, shuffle_partitions
 from rankmeans.operators.consolidation import ward_merges
 from rankmeans.operators.explanation import label_by_rules
 from rankmeans.operators.peer_groups import peer_groups
 from rankmeans.operators.saved_fits import converge_groupings
 from rankmeans.plans import drafts, groups, insight, wide
-from rankmeans.sources.tables import centroid_set, staff_points
+from rankmeans.sources.tables import SCHEMAS, centroid_set, staff_points
 from tests import brute_force as brute
 from tests.support import assert_rows, rows_of, text_lines
 
@@ -63,6 +63,10 @@ def test_converge_saved_groupings(spark, data_dir, tmp_path):
             else:
                 malformed.append(row["line_id"])
         assert_rows(pq.read_table(tmp_path / "out" / job / "malformed", columns=["line_id"]), zip(malformed))
+        saved = defaultdict(list)
+        for row in text_lines(tmp_path / "out" / job / "drafts"):
+            grouping_id, revision, line = row.split("\t")
+            saved[int(grouping_id), int(revision)].append(line)
 
         for draft, lines in by_draft.items():
             saved_on = np.array([line_id for line_id, items in lines.items() for _ in items[1:]])
@@ -74,12 +78,25 @@ def test_converge_saved_groupings(spark, data_dir, tmp_path):
                 counts = len(own), (own != line_id).sum(), len(passes)
                 by_dim = enumerate(zip(lines[line_id][0], mean))
                 expected += [(job, line_id, dim, *draft, *ends, *counts) for dim, ends in by_dim]
-            folder = tmp_path / "out" / job / "drafts/grouping_id={}/revision={}".format(*draft)
-            written = sorted(saved_points(job, line)[1:] for line in text_lines(folder))
+            written = sorted(saved_points(job, line)[1:] for line in saved.pop(draft))
             assert written == sorted(points[mask].tolist() for _, mask in passes[-1].clusters())
+        assert not saved
     assert_rows(result, expected)
 
 
+def test_many_converged_drafts_share_a_few_files(spark, tmp_path):
+    ids, point = list(range(60)), '"(1.0,2.0,3.0,4.0,5.0)"'
+    settled = {"scalar": "2.0,1.0,3.0", "vector": f"{point},{point}"}
+    for job, line in settled.items():
+        rows = local_table(spark, [(no, no, 1, line) for no in ids], SCHEMAS[f"{job}_groupings"])
+        rows.write.parquet(f"{tmp_path}/{job}_groupings.parquet")
+    drafts.converge_saved_groupings(spark, str(tmp_path), f"{tmp_path}/out")
+    for job, line in settled.items():
+        folder = tmp_path / "out" / job / "drafts"
+        assert len(list(folder.rglob("[!._]*"))) <= shuffle_partitions(spark)
+        assert sorted(text_lines(folder)) == sorted(f"{no}\t1\t{line}" for no in ids)
+
+
 def test_a_large_grouping_converges_as_it_would_in_one_task(spark):
     values = np.random.default_rng(0).integers(0, 20, 24) / 10
     rows = [(no, no // 4, centroid, values[no::8].tolist()) for no, centroid in enumerate([0.1, 0.4, 0.4, 9, 0.5, 1])]
@@ -88,6 +105,16 @@ def test_a_large_grouping_converges_as_it_would_in_one_task(spark):
     assert_rows(converge_groupings(lines, ["draft"], 1, Metric.FLOAT32, max_terms_in_task=0), rows_of(in_tasks))
 
 
+def test_members_that_go_the_same_way_can_share_a_row(spark):
+    rows = [(1, 0, 0.0, [1.0, 9.0, 3.0]), (2, 0, 10.0, [11.0])]
+    lines = local_table(spark, rows, "line_id long, draft int, centroid float, members array<float>")
+    nested = converge_groupings(lines, ["draft"], 1, nested=True)
+    expected = [(1, 1, [0, 2], [[1.0], [3.0]]), (1, 2, [1], [[9.0]]), (2, 2, [0], [[11.0]])]
+    assert_rows(nested.select("line_id", "centroid_id", "member_nos", "members"), expected)
+    flat = converge_groupings(lines, ["draft"], 1).select("line_id", "centroid_id", "member_no", "features")
+    assert_rows(flat, [(*ids, *member) for *ids, nos, members in expected for member in zip(nos, members)])
+
+
 def correct_by_exact_splits(points, labels, depth):
     ones, cuts = labels[:, None] == np.unique(labels), []
     for dim, column in enumerate(points.T if depth and ones.shape[1] > 1 else []):
