@@ -36,6 +36,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def stored(rows: DataFrame, parent: str | None = None) -> Iterator[DataFrame]:
+    """Keeps a DataFrame in a working Parquet table for the length of a block, by default in the shared folder.
+
+    Unlike a cache, it is read column by column in splits of bounded size, and without the plan that made it.
+    """
+    spark = rows.sparkSession
+    with work_folder(spark, parent) as work:
+        rows.write.parquet(f"{work}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{work}/rows")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Computes a DataFrame now and stores it in the shared folder, where it outlives any executor."""
     context = rows.sparkSession.sparkContext

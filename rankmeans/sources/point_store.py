@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankmeans.frames import cached
+from rankmeans.frames import stored
 from rankmeans.functions.numbers import is_finite
 from rankmeans.sources.delimited import cut_to_width, with_numbers
 from rankmeans.sources.versions import Versions
@@ -34,9 +34,13 @@ class PointStore:
         is_number = F.transform("numbers", lambda number: F.coalesce(is_finite(number), F.lit(False)))
         bad_position = (F.nullifzero(F.array_position(is_number, False)) - 1).cast("int").alias("bad_position")
         status = F.col("problem").alias("status")
-        with cached(checked) as checked, self.versions.publish() as folder:
-            checked.where(good).select(*kept, "n_fields", *typed).write.parquet(f"{folder}/points")
-            bad = checked.where(~good).select(*kept, "n_fields", status, bad_position, "line")
+        # Each line is parsed once, and stored only with what its own table needs.
+        point = F.when(good, F.struct(*kept, "n_fields", *typed)).alias("point")
+        fault = F.when(~good, F.struct(*kept, "n_fields", "problem", "numbers", "line")).alias("fault")
+        either = checked.select(good.alias("good"), point, fault)
+        with self.versions.publish() as folder, stored(either, folder) as parsed:
+            parsed.where("good").select("point.*").write.parquet(f"{folder}/points")
+            bad = parsed.where("NOT good").select("fault.*").select(*kept, "n_fields", status, bad_position, "line")
             bad.write.parquet(f"{folder}/quarantine")
 
     def points(self) -> DataFrame:

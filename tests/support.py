@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from math import isclose
 from pathlib import Path
 
@@ -66,3 +67,19 @@ def physical_plan(result: DataFrame) -> str:
         return result._jdf.queryExecution().executedPlan().toString()
     finally:
         result.sparkSession.conf.unset(setting)
+
+
+def task_figures(spark: SparkSession, work: Callable[[], object], figure: Callable) -> list[int]:
+    """A figure from the metrics of every task that some work runs."""
+    context, group, figures = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 1_000)
+        figures += [figure(tasks.apply(no).taskMetrics().get()) for no in range(tasks.size())]
+    return figures

@@ -18,7 +18,7 @@ from rankmeans.sources.point_store import PointStore
 from rankmeans.sources.storage import shared_folder
 from rankmeans.sources.versions import LatestRows, Versions
 from tests import brute_force as brute
-from tests.support import assert_rows, points_frame, rows_of
+from tests.support import assert_rows, points_frame, rows_of, task_figures
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -42,6 +42,16 @@ def test_loading_again_adds_only_new_lines(spark, tmp_path):
     assert_rows(store.quarantine(), [(1, 2, "not_number", 1, "1,x"), (3, 0, "empty", None, "")])
 
 
+def test_no_task_of_a_load_reads_its_whole_input_in_parsed_form(spark, tmp_path):
+    n_lines, fields = 50_000, list("abcdefgh")
+    lines = spark.range(n_lines, numPartitions=1).selectExpr("id AS line_id", "repeat(id % 7 || ',', 8) AS line")
+    store = PointStore(Versions(spark, str(tmp_path)), fields)
+    bytes_read = task_figures(spark, lambda: store.load(lines), lambda task: task.inputMetrics().bytesRead())
+    assert max(bytes_read) < n_lines * len(fields) * 8 / 2
+    assert store.points().count() == n_lines
+    assert sorted(path.name for path in (tmp_path / "v00000000").iterdir()) == ["points", "quarantine"]
+
+
 def test_merges_may_come_in_any_order_and_any_number_of_times(spark, tmp_path):
     def batch(*rows):
         return local_table(spark, rows, "key int, at int, label string")
