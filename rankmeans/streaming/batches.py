@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import cached
+from rankmeans.frames import stored
 from rankmeans.sources.versions import Versions
 
 # Used for a stream unless the session says otherwise. RocksDB keeps state on disk, where it may outgrow the heap.
@@ -31,16 +31,18 @@ def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str
     """Works off all available input. ``handle`` gets each micro-batch and the folder to write its output in.
 
     After a stop, Spark repeats the last batch under the same number. If that version exists, it is not written again.
+
+    The batch is handed over as a working table. A cache would keep the stream's plan in every task that reads it, and
+    each of those would report a metric for every partition of the stream's state.
     """
     output = stream_output(stream.sparkSession, folder)
 
     def commit(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # This also brings the state of upstream operators up to date when there is nothing left to write.
-            batch.count()
+        # This also brings the state of upstream operators up to date when there is nothing left to write.
+        with stored(batch, folder) as rows:
             if not output.has(number):
                 with output.publish(number) as version:
-                    handle(batch, version)
+                    handle(rows, version)
 
     writer = stream.writeStream.foreachBatch(commit).outputMode("update").trigger(availableNow=True)
     with _defaults(stream.sparkSession, _STREAM_DEFAULTS):

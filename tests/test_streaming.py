@@ -16,7 +16,7 @@ from rankmeans.plans import streams
 from rankmeans.plans.catalog import JOBS
 from rankmeans.sources import storage
 from rankmeans.streaming.adaptive import Adaptation, adapt_clusters, cluster_history
-from rankmeans.streaming.batches import stream_output
+from rankmeans.streaming.batches import first_deliveries, run_batches, stream_output
 from rankmeans.streaming.labels import label_reviews, total_by_employer, total_by_week
 from rankmeans.streaming.membership import current_means, track_means, track_moves
 from rankmeans.streaming.online import drifted_centroids, follow_drift
@@ -186,3 +186,15 @@ def test_clusters_open_merge_and_retire_wherever_the_batches_end(spark, run, tmp
             (february, 0, 3, "retired", 0, None),
         ],
     )
+
+
+def test_work_on_a_batch_does_not_carry_the_state_of_the_stream(spark, tmp_path):
+    local_table(spark, [(1,), (1,), (2,)], "id bigint").write.parquet(f"{tmp_path}/inbox")
+    stream, seen = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/inbox"), []
+
+    def handle(batch, version):
+        seen.append((sorted(rows_of(batch)), b"StateStoreRDD" in batch.rdd.toDebugString()))
+
+    run_batches(first_deliveries(stream, "id"), f"{tmp_path}/job", handle)
+    assert seen == [([(1,), (2,)], False)]
+    assert sorted(path.name for path in (tmp_path / "job").iterdir()) == ["output", "progress"]
