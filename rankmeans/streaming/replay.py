@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +60,13 @@ def _session_for(spark: SparkSession, n_rows: int) -> SparkSession:
     """A copy of the session, with no more shuffle partitions than the rows need.
 
     Spark does not merge the small partitions of a stream's state, and each of them is a store to open and commit.
+    Each also reports a metric for all the others. So once all cores have one, their number grows only with the square
+    root of the rows, in whole waves, and the reports grow no faster than the table.
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(key, value)
-    needed = max(1, ceil(n_rows / _MIN_ROWS_PER_PARTITION))
+    worth_opening, cores = max(1, ceil(n_rows / _MIN_ROWS_PER_PARTITION)), spark.sparkContext.defaultParallelism
+    needed = min(worth_opening, cores * ceil(sqrt(worth_opening) / cores))
     session.conf.set("spark.sql.shuffle.partitions", min(needed, shuffle_partitions(spark)))
     return session

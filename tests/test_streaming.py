@@ -198,3 +198,13 @@ def test_work_on_a_batch_does_not_carry_the_state_of_the_stream(spark, tmp_path)
     run_batches(first_deliveries(stream, "id"), f"{tmp_path}/job", handle)
     assert seen == [([(1,), (2,)], False)]
     assert sorted(path.name for path in (tmp_path / "job").iterdir()) == ["output", "progress"]
+
+
+def test_state_partitions_grow_with_the_square_root_of_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rankmeans.streaming.replay._MIN_ROWS_PER_PARTITION", 1)
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 100 * cores)
+    for n_rows, expected in ((1, 1), (4 * cores**2, 2 * cores), (16 * cores**2, 4 * cores)):
+        table = session.range(n_rows).selectExpr("timestamp_seconds(id) AS at")
+        stream = next(replay(table, "at", f"{tmp_path}/{n_rows}", 1))
+        assert int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")) == expected
