@@ -8,14 +8,13 @@ The text is parsed once, into a working table from which each later step reads o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import checkpoint
+from rankmeans.frames import checkpoint, stored
 from rankmeans.functions.cluster_text import FLOAT32_LINES, VECTOR_LINES, LineFormat
 from rankmeans.functions.distances import Metric
 from rankmeans.operators.assign import assign
@@ -29,6 +28,9 @@ from rankmeans.sources.cluster_files import count_members, fill_cluster_folder
 SCALAR_SEEDING = SeedRule.FROM_TOP
 VECTOR_SEEDING = SeedRule.FROM_BOTTOM
 
+# A fit caches each split of the working table as one block, which takes 8 bytes a coordinate however small the file.
+MAX_COORDINATES_IN_TASK = 4_000_000
+
 
 class CsvClusters(NamedTuple):
     scalar: DataFrame
@@ -48,7 +50,8 @@ def cluster_csv(
     VECTOR_SEEDING.check(k)
     lines = delimited.with_value_and_numbers(delimited.read_lines(spark, path), column, "float")
     width = width or delimited.infer_width(spark, path) or 1
-    with storage.publishing(spark, out_dir) as draft, _stored(delimited.cut_to_width(lines, F.lit(width))) as parsed:
+    checked = delimited.cut_to_width(lines, F.lit(width))
+    with storage.publishing(spark, out_dir) as draft, _stored(checked, width) as parsed:
         scalar = _cluster_values(parsed.withColumn("problem", F.col("value_problem")), f"{draft}/scalar", k, strict)
         return CsvClusters(scalar, _cluster_numbers(parsed, f"{draft}/vector", k, strict, width))
 
@@ -83,16 +86,12 @@ def cluster_csv_rows(
         return _cluster_numbers(parsed, draft, k, strict, width)
 
 
-@contextmanager
-def _stored(checked: DataFrame) -> Iterator[DataFrame]:
+def _stored(checked: DataFrame, width: int = 1) -> AbstractContextManager[DataFrame]:
     """Keeps checked lines in a working table for the length of a block, with the id and text of bad lines only."""
-    spark = checked.sparkSession
     bad = F.coalesce(*(name for name in checked.columns if name.endswith("problem"))).isNotNull()
     if_bad = {name: F.when(bad, F.col(name)) for name in ("line_id", "line")}
     kept = checked.drop("n_fields", "features").withColumns(if_bad)
-    with storage.work_folder(spark) as work:
-        kept.write.parquet(f"{work}/parsed")
-        yield spark.read.schema(kept.schema).parquet(f"{work}/parsed")
+    return stored(kept, rows_per_task=max(1, MAX_COORDINATES_IN_TASK // width))
 
 
 def _cluster_values(parsed: DataFrame, folder: str, k: int, strict: bool) -> DataFrame:

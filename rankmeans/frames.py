@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -37,15 +37,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def stored(rows: DataFrame, parent: str | None = None) -> Iterator[DataFrame]:
+def stored(rows: DataFrame, parent: str | None = None, rows_per_task: int | None = None) -> Iterator[DataFrame]:
     """Keeps a DataFrame in a working Parquet table for the length of a block, by default in the shared folder.
 
     Unlike a cache, it is read column by column in splits of bounded size, and without the plan that made it.
+    Splits are measured in compressed bytes, which may hold any number of rows unless ``rows_per_task`` is given.
     """
-    spark = rows.sparkSession
+    spark, reading, writer = rows.sparkSession, rows.sparkSession, rows.write
+    if rows_per_task:
+        # If opening a file counts as a whole split, no task gets two files.
+        whole_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        reading = session_with(spark, {"spark.sql.files.openCostInBytes": whole_split})
+        writer = writer.option("maxRecordsPerFile", rows_per_task)
     with work_folder(spark, parent) as work:
-        rows.write.parquet(f"{work}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{work}/rows")
+        writer.parquet(f"{work}/rows")
+        table = reading.read.schema(rows.schema).parquet(f"{work}/rows")
+        # A union belongs to the session of its first table, so the setting reaches no other scan.
+        yield table if reading is spark else local_table(spark, [], table.schema).union(table)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -74,6 +82,14 @@ def fingerprint(rows: DataFrame, row_hash: Column) -> dict[str, int]:
     return {"n_rows": n_rows, "hash_sum": int(total or 0)}
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some other settings. The session itself stays as it is."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks read a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ from math import ceil, sqrt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.frames import fingerprint, shuffle_partitions
+from rankmeans.frames import fingerprint, session_with, shuffle_partitions
 from rankmeans.sources import storage
 from rankmeans.sources.periods import write_batches
 
@@ -63,10 +63,6 @@ def _session_for(spark: SparkSession, n_rows: int) -> SparkSession:
     Each also reports a metric for all the others. So once all cores have one, their number grows only with the square
     root of the rows, in whole waves, and the reports grow no faster than the table.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
     worth_opening, cores = max(1, ceil(n_rows / _MIN_ROWS_PER_PARTITION)), spark.sparkContext.defaultParallelism
     needed = min(worth_opening, cores * ceil(sqrt(worth_opening) / cores))
-    session.conf.set("spark.sql.shuffle.partitions", min(needed, shuffle_partitions(spark)))
-    return session
+    return session_with(spark, {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))})

@@ -202,3 +202,27 @@ def test_short_and_long_lines_in_shared_files_read_back_with_their_owners(spark,
     write_member_lists(members, ["owner"], ["place"], f"{tmp_path}/out", shared_files=True)
     expected = [(owner, ",".join([centroid, *map(str, range(size))])) for (owner, centroid), size in sizes.items()]
     assert_rows(cluster_files.read_shared_lists(spark, f"{tmp_path}/out", ["owner"]), expected)
+
+
+@pytest.fixture
+def fitted_partitions(monkeypatch):
+    """Allows a task four coordinates, and lists the sizes of the partitions that fits of whole lines are given."""
+    sizes, fit_points = [], csv_jobs.fit_points
+
+    def measure_and_fit(points, width, *args, **options):
+        if width > 1:
+            sizes.extend(n for _, n in points.groupBy(F.spark_partition_id()).count().collect())
+        return fit_points(points, width, *args, **options)
+
+    monkeypatch.setattr(csv_jobs, "MAX_COORDINATES_IN_TASK", 4)
+    monkeypatch.setattr(csv_jobs, "fit_points", measure_and_fit)
+    return sizes
+
+
+def test_the_combined_job_fits_on_partitions_of_bounded_size(spark, source, tmp_path, fitted_partitions):
+    settings = spark.conf.getAll
+    clusters = cluster_csv(spark, str(source), f"{tmp_path}/out")
+    assert sorted(fitted_partitions) == [1, 2, 2, 2]
+    assert [sum(row.n_members for row in result.collect()) for result in clusters] == [7, 7]
+    assert all(result.sparkSession is spark for result in clusters)
+    assert spark.conf.getAll == spark.getActiveSession().conf.getAll == settings
