@@ -226,3 +226,9 @@ def test_the_combined_job_fits_on_partitions_of_bounded_size(spark, source, tmp_
     assert [sum(row.n_members for row in result.collect()) for result in clusters] == [7, 7]
     assert all(result.sparkSession is spark for result in clusters)
     assert spark.conf.getAll == spark.getActiveSession().conf.getAll == settings
+
+
+def test_whole_lines_are_fitted_on_partitions_of_bounded_size(spark, source, tmp_path, fitted_partitions):
+    clusters = cluster_csv_rows(spark, str(source), f"{tmp_path}/out")
+    assert sorted(fitted_partitions) == [1, 2, 2, 2]
+    assert sum(row.n_members for row in clusters.collect()) == 7
