@@ -28,10 +28,12 @@ from tokenizers import Tokenizer
 
 from rankmeans.llm.arrays import offsets_of, opens_run, positions_in, run_offsets
 from rankmeans.llm.rows import with_fields
-from rankmeans.llm.texts import Bytes, Words, binary_array, by_slices
+from rankmeans.llm.texts import Bytes, Words, binary_array, by_slices, release_memory, slices
 
 # Larger batches repeat more of their words, and share each merge among more of them.
 _TEXT_BYTES_AT_ONCE = 6 << 20
+_UNUSUAL_BYTES_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 16
 _NO_SYMBOL = -1
 _END_OF_CYRILLIC = 0x530
 _COMMON_MARKS = "!\"#$%&)*,.:;?"
@@ -53,13 +55,15 @@ class PairIndex:
         self._merges, self._offsets = merges, offsets
         self._ranks = pd.Index(_pair_keys(merges.left, merges.right))
         # The last slot holds no symbol. Both ends of every sequence link to it.
-        self._symbols = np.append(symbols, _NO_SYMBOL).astype(np.int32)
+        self._symbols = np.concatenate((symbols, [_NO_SYMBOL]), dtype=np.int32)
         self._after = np.arange(1, len(symbols) + 2, dtype=np.int32)
         self._before = self._after - 2
         self._after[offsets[1:] - 1] = self._before[offsets[:-1]] = self._after[-1] = -1
-        self._positions: dict[int, list[np.ndarray]] = {}
+        self._positions: dict[int, bytes] = {}
         self._active: list[int] = []
-        self._list(np.arange(len(symbols), dtype=np.int32))
+        positions = np.arange(len(symbols), dtype=np.int32)
+        parts = np.array_split(positions, len(positions) // _PAIRS_AT_ONCE + 1)
+        self._list(positions, np.concatenate([self._ranks_at(part).astype(np.int32) for part in parts]))
 
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
         """The symbols that are left when no merge applies, and their offsets."""
@@ -68,21 +72,23 @@ class PairIndex:
         alive = np.flatnonzero(self._symbols != _NO_SYMBOL)
         return self._symbols[alive], alive.searchsorted(self._offsets)
 
-    def _list(self, positions: np.ndarray) -> None:
-        """Files the pairs that start at these positions under their ranks."""
-        ranks = self._ranks.get_indexer(_pair_keys(self._symbols[positions], self._symbols[self._after[positions]]))
+    def _ranks_at(self, positions: np.ndarray) -> np.ndarray:
+        return self._ranks.get_indexer(_pair_keys(self._symbols[positions], self._symbols[self._after[positions]]))
+
+    def _list(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        """Files the pairs that start at these positions under their ranks, as bytes: most lists are very short."""
         order = np.argsort(ranks)
         ranks, positions = ranks[order], positions[order]
         bounds = run_offsets(opens_run(ranks) & (ranks >= 0))
         for rank, (start, end) in zip(ranks[bounds[:-1]].tolist(), pairwise(bounds.tolist())):
             if rank not in self._positions:
                 heappush(self._active, rank)
-            self._positions.setdefault(rank, []).append(positions[start:end])
+            self._positions[rank] = self._positions.get(rank, b"") + positions[start:end].tobytes()
 
     def _merge(self, rank: int) -> None:
         symbols, after, before = self._symbols, self._after, self._before
         left, right = self._merges.left[rank], self._merges.right[rank]
-        firsts = np.concatenate(self._positions.pop(rank))
+        firsts = np.frombuffer(self._positions.pop(rank), np.int32)
         # A position is out of date if an earlier merge has taken one of its symbols.
         firsts = firsts[(symbols[firsts] == left) & (symbols[after[firsts]] == right)]
         if not len(firsts):
@@ -98,7 +104,8 @@ class PairIndex:
         after[firsts] = after[seconds]
         before[after[firsts]] = firsts
         earlier = before[firsts]
-        self._list(np.concatenate((earlier[symbols[earlier] != made], firsts)))
+        changed = np.concatenate((earlier[symbols[earlier] != made], firsts))
+        self._list(changed, self._ranks_at(changed))
 
 
 class WordSplitter:
@@ -136,10 +143,13 @@ class WordSplitter:
         halves = binary_array(raw.data, np.sort(np.concatenate((raw.offsets, raw.offsets[:-1] + n_letters))))
         quick = pa.ListArray.from_arrays(np.arange(len(plain) + 1) * 2, halves)
 
-        split = self._by_library()
-        others = [split(word.decode(errors="replace")) for word in words.filter(~is_plain).to_pylist()]
+        split, unusual = self._by_library(), words.filter(~is_plain)
+        others = (
+            pa.array([split(word.decode(errors="replace")) for word in unusual[rows].to_pylist()], quick.type)
+            for rows in slices(unusual, _UNUSUAL_BYTES_AT_ONCE)
+        )
         places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
-        return pa.concat_arrays([quick, pa.array(others, quick.type)]).take(places)
+        return pa.concat_arrays([quick, *others]).take(places)
 
     def _by_library(self) -> Callable[[str], list[bytes]]:
         library, byte_of = Tokenizer.from_str(self._settings), str.maketrans(dict(zip(_byte_alphabet(), range(256))))
@@ -183,12 +193,12 @@ class WordBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Equal words are split once, and equal pieces merged once."""
-        words = Words(texts)
-        distinct_words = words.to_arrow().dictionary_encode()
+        distinct_words, offsets = _numbered_words(texts)
         pieces = self._splitter.split(distinct_words.dictionary)
         distinct_pieces = pieces.values.dictionary_encode()
+        release_memory()
         by_word = _gather(self._encode_pieces(distinct_pieces.dictionary), distinct_pieces.indices, pieces.offsets)
-        return _gather(by_word, distinct_words.indices, words.offsets)
+        return _gather(by_word, distinct_words.indices, offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens of each list, joined by spaces. Null and unknown ids are left out."""
@@ -201,7 +211,7 @@ class WordBpe:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         raw = Bytes(pieces)
-        symbols, lasts = np.take(self._inner, raw.data), raw.offsets[1:][np.diff(raw.offsets) > 0] - 1
+        symbols, lasts = np.array(self._inner, np.int32)[raw.data], raw.offsets[1:][np.diff(raw.offsets) > 0] - 1
         symbols[lasts] = np.take(self._final, raw.data[lasts])
         ids, offsets = PairIndex(self._merges, symbols, raw.offsets).merge_all()
         special = self._special_ids.take(pc.index_in(pieces, self._special_pieces))
@@ -237,6 +247,16 @@ def round_trip(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
     return with_fields(docs, by_slices(kernel, ddl, F.col("text"), size=_TEXT_BYTES_AT_ONCE))
 
 
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, and each text's offset. Finding words takes many times the text's memory, so it goes by slices."""
+    chunks, counts = [], []
+    for rows in list(slices(texts)) or [slice(0)]:
+        words = Words(texts[rows])
+        chunks.append(words.to_arrow())
+        counts.append(np.diff(words.offsets))
+    return pa.concat_arrays(chunks).dictionary_encode(), offsets_of(np.concatenate(counts))
+
+
 def _gather(lists: pa.ListArray, chosen: pa.Array, offsets: np.ndarray | pa.Array) -> pa.ListArray:
     """Picks lists, and joins those between two offsets into one."""
     picked = lists.take(chosen)

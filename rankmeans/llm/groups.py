@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankmeans.llm.arrays import offsets_of, opens_run, run_offsets
-from rankmeans.llm.texts import arrow_schema, record_batch
+from rankmeans.llm.texts import arrow_schema, record_batch, release_memory
 from rankmeans.operators.skew import lookup_join
 
 TILE = ("group", "low_chunk", "high_chunk")
@@ -41,6 +41,7 @@ def map_blocks(
         for _, parts in groupby(_numbered_parts(batches, keys), itemgetter(0)):
             for columns in kernel(pa.concat_batches([part for _, part in parts])):
                 yield record_batch(columns, schema)
+        release_memory()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).withColumn("load", load).mapInArrow(run, ddl)
 

@@ -112,6 +112,12 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(run_offsets(opens_run(run_numbers))))
 
 
+def release_memory() -> None:
+    """Returns what Arrow and NumPy have freed to the system. Spark reuses a worker, which would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def by_slices(kernel: Callable[..., Mapping], ddl: str, *columns: Column, size: int = SLICE_BYTES) -> Column:
     """A struct column that ``kernel`` computes from Arrow arrays, given :func:`slices` of the first at a time."""
     schema = arrow_schema(ddl)
@@ -121,6 +127,9 @@ def by_slices(kernel: Callable[..., Mapping], ddl: str, *columns: Column, size:
             arrays = batch.flatten()
             for rows in slices(arrays[0], size):
                 yield record_batch(kernel(*(array[rows] for array in arrays)), schema).to_struct_array()
+                if size > SLICE_BYTES:
+                    release_memory()
+            release_memory()
 
     arguments = F.struct(*(column.alias(f"argument_{no}") for no, column in enumerate(columns)))
     return F.arrow_udf(compute, ddl)(arguments)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -53,6 +55,20 @@ def test_odd_and_very_long_texts_make_the_round_trip(spark, ours, library):
     assert_rows(docs.select("doc_id", decode(encode(F.col("text"), ours), ours)), enumerate(decoded))
 
 
+def test_a_large_batch_needs_little_working_memory(ours, library):
+    text, n_texts = "so many words in a row, " * 100, 2_500
+    batch = pa.array([text] * n_texts)
+    tracemalloc.start()
+    try:
+        ids = ours.encode(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * batch.nbytes
+    assert ids.to_pylist() == expected_ids(library, [text]) * n_texts
+    assert ours.encode(batch[:0]).to_pylist() == []
+
+
 def test_null_and_unknown_ids_are_left_out(spark, ours):
     ids = local_table(spark, [(None,), ([],), ([-1, 320, None, 10**6, 49407],)], "ids array<int>")
     assert_rows(ids.select(decode(F.col("ids"), ours)), [("",), ("",), ("a</w> <|endoftext|>",)])
